@@ -1,3 +1 @@
 """Retail sales analytics on Spark: load till exports, keep a sales table and report on it."""
-
-__version__ = "0.1.0"

@@ -15,3 +15,8 @@ def sql_for(name: str) -> str:
     (path,) = _PACKAGE.glob(f"*/sql/{name}.sql")
     text = path.read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda other: f"\n{sql_for(other[1])}", text)
+
+
+def has_sql(name: str) -> bool:
+    """Whether there is a statement for ``name``. Estimates and fitted models have none."""
+    return any(_PACKAGE.glob(f"*/sql/{name}.sql"))

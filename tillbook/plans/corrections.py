@@ -57,6 +57,8 @@ def record_corrections(corrections: DataFrame, warehouse: Warehouse) -> None:
 
 def apply_journal(warehouse: Warehouse) -> None:
     """Rewrite the months in which the journal changes something, and publish them together."""
+    if not has_unapplied_corrections(warehouse):
+        return
     table, recorded = warehouse.sales, journal(warehouse).version().number
     winners = checkpointed(winning_corrections(journal(warehouse).read()))
     deciding = broadcast_if_small(winners.select("invoice_id", "correction_id"))

@@ -12,7 +12,7 @@ from tillbook.session import checkpointed
 from tillbook.sources import database
 from tillbook.sources.csv_files import read_csv, write_csv_folder
 from tillbook.sources.exports import read_export
-from tillbook.sources.sales_table import FROM_EXPORT, FROM_LEDGER, for_storage
+from tillbook.sources.sales_table import FROM_EXPORT, FROM_LEDGER, block_rows_for, for_storage
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 
@@ -60,7 +60,8 @@ def clean_and_load(raw: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     """
     screened = cleaning.screen(raw)
     counts = set_aside(screened, warehouse)
-    warehouse.sales.replace(for_storage(cleaning.kept_rows(screened), FROM_EXPORT))
+    sales = for_storage(cleaning.kept_rows(screened), FROM_EXPORT)
+    warehouse.sales.replace(sales, block_rows_for(counts["rows_kept"]))
     export_cleaned_csv(warehouse.sales.read(), warehouse)
     log.info("%d rows loaded into %s", counts["rows_kept"], warehouse.sales.path)
     return counts
@@ -73,7 +74,7 @@ def load_export(path: str, warehouse: Warehouse) -> dict[str, int]:
 
 def load_ledger(ledger: DataFrame, warehouse: Warehouse) -> None:
     """Replace the sales table with sales that are already typed."""
-    warehouse.sales.replace(for_storage(ledger, FROM_LEDGER))
+    warehouse.sales.replace(for_storage(ledger, FROM_LEDGER), block_rows_for(ledger.count()))
 
 
 def load_checks(raw: DataFrame) -> DataFrame:
@@ -108,12 +109,13 @@ def load_checks(raw: DataFrame) -> DataFrame:
 def strict_load(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the sales table only if the whole export passes ``load_checks``; return them."""
     checks = checkpointed(load_checks(raw))
-    failed = checks.where(F.col("rows_failed") > 0).collect()
-    if failed:
+    results = checks.collect()
+    if failed := [check for check in results if check.rows_failed]:
         findings = ", ".join(f"{check.check_name} in {check.rows_failed} rows" for check in failed)
         log.warning("load refused, the sales table stays as it was: %s", findings)
     else:
-        warehouse.sales.replace(for_storage(cleaning.clean(raw), FROM_EXPORT))
+        block_rows = block_rows_for(max(check.rows_checked for check in results))
+        warehouse.sales.replace(for_storage(cleaning.clean(raw), FROM_EXPORT), block_rows)
         log.info("all checks passed, %s replaced", warehouse.sales.path)
     return checks
 

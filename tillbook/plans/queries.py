@@ -144,7 +144,7 @@ def full_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_table_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger, and answer an example lookup on each of its five lookup columns."""
-    stored = ledger_warehouse(spark, data_dir).sales.read()
+    stored = _ledger_warehouse(spark, data_dir).sales.read()
     lookups = {
         "branch": F.col("branch") == "BR000002",
         "city": F.col("city") == "Vélmorra",
@@ -175,7 +175,7 @@ def approx_distinct_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_new_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the export's new invoices to the stored ledger, and total the table by month."""
-    warehouse = ledger_warehouse(spark, data_dir)
+    warehouse = _ledger_warehouse(spark, data_dir)
     incremental.append_new_invoices(read_input(spark, data_dir, "pos_export"), warehouse)
     appended = F.count_if(F.col("source") == FROM_EXPORT).alias("appended_rows")
     return _by_month(warehouse.sales.read(), F.count("*").alias("row_count"), appended, _revenue())
@@ -183,7 +183,7 @@ def append_new_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_exported_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored ledger's months that the export covers, and total the table by month."""
-    warehouse = ledger_warehouse(spark, data_dir)
+    warehouse = _ledger_warehouse(spark, data_dir)
     before = _by_month(warehouse.sales.read(), F.count("*").alias("rows_before"))
     incremental.replace_exported_months(read_input(spark, data_dir, "pos_export"), warehouse)
     refreshed = F.bool_or(F.col("source") == FROM_EXPORT).alias("refreshed")
@@ -194,7 +194,7 @@ def replace_exported_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the corrections into the stored ledger, and return all its rows."""
-    warehouse = ledger_warehouse(spark, data_dir)
+    warehouse = _ledger_warehouse(spark, data_dir)
     corrections.merge_corrections(read_input(spark, data_dir, "ledger_corrections"), warehouse)
     return warehouse.sales.read().select(*FIELDS, F.col("source_id").alias("correction_id"))
 
@@ -212,7 +212,7 @@ def restate_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(corrections.monthly_figures(warehouse).read().withColumns(shown))
 
 
-def ledger_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def _ledger_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A fresh warehouse whose sales table holds the data folder's ledger."""
     warehouse = Warehouse.scratch(spark)
     load.load_ledger(read_ledger(spark, data_dir), warehouse)

@@ -42,20 +42,20 @@ class RefreshRecord:
         marks = files.names(self.warehouse.spark, self._path("stages"), "*.json")
         return {stage: int(run) for stage, run, _ in (mark.split(".") for mark in marks)}
 
-    def can_resume(self, export: dict[str, str]) -> bool:
-        """Whether stages are left, and neither the export nor the loaded table has changed."""
+    def can_resume(self, inputs: dict) -> bool:
+        """Whether stages are left, and neither the inputs nor the loaded table have changed."""
         finished = self.finished()
-        if not self._runs() or len(finished) == len(STAGES) or self._read("runs/0001") != export:
+        if not self._runs() or len(finished) == len(STAGES) or self._read("runs/0001") != inputs:
             return False
         return LOAD not in finished or (
             self._read(f"stages/{LOAD}.{finished[LOAD]}")["table_version"]
             == self.warehouse.sales.version().number
         )
 
-    def begin_run(self, export: dict[str, str]) -> int:
+    def begin_run(self, inputs: dict) -> int:
         """Record that a run starts, and return its number."""
         run = self._runs() + 1
-        self._create(f"runs/{run:04}", export)
+        self._create(f"runs/{run:04}", inputs)
         return run
 
     def finish(self, stage: str, run: int, **facts: int) -> None:
@@ -75,18 +75,20 @@ class RefreshRecord:
         return f"{self.warehouse.state('refresh')}/{self.number:06}/{name}"
 
 
-def run_refresh(export_path: str, warehouse: Warehouse, stop_after: str = STAGES[-1]) -> list[str]:
+def run_refresh(
+    export_path: str, warehouse: Warehouse, stop_after: str = STAGES[-1], ignore_case: bool = False
+) -> list[str]:
     """Run or resume a refresh up to the stage ``stop_after``; return the stages that were run.
 
     A step that fails raises, and later steps are not started.
     """
     spark = warehouse.spark
     wanted = STAGES[: STAGES.index(stop_after) + 1]
-    export = {"path": export_path, "fingerprint": fingerprint(spark, export_path)}
+    inputs = {"export": fingerprint(spark, export_path), "ignore_case": ignore_case}
     record = RefreshRecord.latest(warehouse)
-    if not record.can_resume(export):
+    if not record.can_resume(inputs):
         record = RefreshRecord(warehouse, record.number + 1)
-    run = record.begin_run(export)
+    run = record.begin_run(inputs)
     finished = record.finished()
     due = [stage for stage in wanted if stage not in finished]
     log.info("refresh %d, run %d: %d of %d stages to do", record.number, run, len(due), len(STAGES))
@@ -96,7 +98,8 @@ def run_refresh(export_path: str, warehouse: Warehouse, stop_after: str = STAGES
         version = warehouse.sales.version().number
         record.finish(LOAD, run, row_count=counts["rows_kept"], table_version=version)
 
-    built = build_reports(warehouse.sales.read(), [REPORTS[s] for s in due if s != LOAD])
+    reports = [REPORTS[stage] for stage in due if stage != LOAD]
+    built = build_reports(warehouse.sales.read(), reports, ignore_case)
     for step in (CORE_REPORTS, CUSTOMER_REPORTS):
         write_reports(
             {report.name: built[report.name] for report in step if report.name in built},

@@ -18,9 +18,11 @@ log = logging.getLogger(__name__)
 MEASURED_REPORTS = (REPORTS["branch_performance"], REPORTS["underperforming_branches"])
 
 
-def export_reports(sales: DataFrame, reports: Sequence[Report], warehouse: Warehouse) -> None:
+def export_reports(
+    sales: DataFrame, reports: Sequence[Report], warehouse: Warehouse, ignore_case: bool = False
+) -> None:
     """Replace the files of ``reports`` from one pass over the sales, and show their headlines."""
-    write_reports(build_reports(sales, reports), warehouse)
+    write_reports(build_reports(sales, reports, ignore_case), warehouse)
     show_headlines(reports, warehouse)
 
 

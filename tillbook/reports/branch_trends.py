@@ -93,8 +93,8 @@ def branch_trading_gaps(sales: DataFrame, min_days: int = 14) -> DataFrame:
 
     A branch that never came back is ``still_silent``, and its gap ends on the latest day of all.
     """
-    days = dated(sales).where(F.col("branch").isNotNull()).select("branch", "sale_date").distinct()
-    latest_day = days.agg(F.max("sale_date")).scalar()
+    days = sales.select("branch", "sale_date").dropna().distinct()
+    latest_day = days.select("sale_date").orderBy(F.desc("sale_date")).limit(1).scalar()
     next_sale = F.lead("sale_date").over(Window.partitionBy("branch").orderBy("sale_date"))
     gaps = days.withColumn("next_sale", next_sale).withColumn(
         "gap_end", F.coalesce(F.date_sub("next_sale", 1), latest_day)

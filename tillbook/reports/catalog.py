@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType, StructType
 
+from tillbook.operators.spellings import with_usual_spellings
 from tillbook.operators.totals import Grain, totals_by_each
 from tillbook.reports import core, customer
 from tillbook.schema import OUTLET, TEXT, WHOLE, record
@@ -155,9 +156,16 @@ CUSTOMER_REPORTS = (
 REPORTS = {report.name: report for report in CORE_REPORTS + CUSTOMER_REPORTS}
 
 
-def build_reports(sales: DataFrame, reports: Sequence[Report]) -> dict[str, DataFrame]:
-    """Several reports by name, from one pass over the sales instead of one pass each."""
+def build_reports(
+    sales: DataFrame, reports: Sequence[Report], ignore_case: bool = False
+) -> dict[str, DataFrame]:
+    """Several reports by name, from one pass over the sales instead of one pass each.
+
+    With ``ignore_case``, names that differ only in case or accents are reported as one.
+    """
     if not reports:
         return {}
     totals = totals_by_each(sales, [report.grain for report in reports])
+    if ignore_case:
+        totals = {grain: with_usual_spellings(rows) for grain, rows in totals.items()}
     return {report.name: report.build(totals[report.grain]) for report in reports}

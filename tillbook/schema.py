@@ -64,6 +64,7 @@ OUTLET = ("branch", "city")
 
 # Characters that the name columns hold in a relational sales table.
 TEXT_WIDTHS = {"branch": 20, "city": 50, "category": 50, "payment_method": 20}
+NAME_FIELDS = tuple(TEXT_WIDTHS)
 
 # Columns that analysts filter the sales table by.
 LOOKUP_COLUMNS = ("branch", "city", "category", "sale_date", "payment_method")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.csv_lines import split_fields, unquote
 from tillbook.functions.parsing import read_text
 from tillbook.operators.joins import broadcast_if_small
-from tillbook.schema import FIELDS
+from tillbook.schema import FIELDS, HEADER_NAME
 from tillbook.session import checkpointed
+from tillbook.sources.exports import STANDARD_HEADERS
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +41,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def standard_header_names(spark: SparkSession) -> DataFrame:
+    """The headers of the standard export and the fields' own names, each with its field."""
+    known = {field: field for field in FIELDS} | STANDARD_HEADERS
+    return spark.createDataFrame(list(known.items()), HEADER_NAME)
+
+
 def file_layouts(lines: DataFrame, header_names: DataFrame) -> DataFrame:
     """Per file with a header: its ``column_count`` and, in ``place``, each field's position.
 

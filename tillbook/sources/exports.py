@@ -34,15 +34,13 @@ def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     if absent := [field for field in REQUIRED_FIELDS if field not in header_of]:
         raise ValueError(f"the export at {path} has no column for {', '.join(absent)}")
 
-    declared = record(**dict.fromkeys([*headers, "uneven_line"], TEXT))
-    rows = spark.read.csv(
-        path, declared, enforceSchema=False, columnNameOfCorruptRecord="uneven_line", **dialect
-    )
+    # The reader notices a line of the wrong length only if it parses all columns.
+    checks = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": "uneven"}
+    declared = record(**dict.fromkeys([*headers, "uneven"], TEXT))
+    rows = spark.read.schema(declared).options(**dialect, **checks).csv(path)
     text = {f: F.col(header_of[f]) if f in header_of else F.lit(None).cast(TEXT) for f in FIELDS}
-    line = F.col("uneven_line")
-    # The reader notices uneven lines only while it parses every column, so all are referred to.
-    whole = F.struct(*(F.col(f"`{h.replace('`', '``')}`") for h in headers)).cast(TEXT).isNotNull()
-    too_long = line.isNotNull() & whole & (F.size(split_fields(line)) > len(headers))
+    line = F.col("uneven")
+    too_long = F.size(split_fields(line)) > len(headers)
     return rows.select(
         read_invoice_number(text["invoice_id"]).alias("invoice_id"),
         *(text[field].alias(field) for field in RAW_TEXT_FIELDS),

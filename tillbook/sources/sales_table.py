@@ -1,9 +1,9 @@
 """The sales table: its columns, its layout on storage and the lookups that the layout serves.
 
 Months are partitions, so a date filter opens only its own months. Within a file, rows are sorted
-by city, branch, category and payment method and cut into small row groups and pages. Parquet's
-statistics and dictionaries then let a filter on those columns skip most of the rest, which is
-the work that indexes do in a relational database.
+by city, branch, category and payment method and cut into many row groups. Parquet's statistics
+and dictionaries then let a filter on those columns skip the groups without a match, which is the
+work that indexes do in a relational database.
 """
 
 import datetime
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
 from tillbook.schema import DAY, MOMENT, SALE, TEXT, WHOLE, record
-from tillbook.sources.tables import Table
+from tillbook.sources.tables import DEFAULT_BLOCK_ROWS, Table
 
 # Where a row came from. ``source_id`` is then the number of its file, correction or message.
 FROM_LEDGER = "ledger"
@@ -25,12 +25,18 @@ FROM_TILL = "till"
 STORED_SALE = record(SALE, source=TEXT, source_id=WHOLE, received_at=MOMENT, sales_month=DAY)
 
 _SORT_ORDER = ("city", "branch", "category", "payment_method")
-_SKIPPABLE_BLOCKS = {"parquet.block.row.count.limit": 200_000, "parquet.page.row.count.limit": 1_000}
+_WANTED_BLOCKS = 1_000
+_MIN_BLOCK_ROWS = 1_000
 
 
 def sales_table(spark: SparkSession, path: str) -> Table:
     """The sales table at ``path``, whether or not it has been loaded yet."""
-    return Table(spark, path, STORED_SALE, "sales_month", _SORT_ORDER, _SKIPPABLE_BLOCKS)
+    return Table(spark, path, STORED_SALE, "sales_month", _SORT_ORDER)
+
+
+def block_rows_for(row_count: int) -> int:
+    """A row group length that gives a table of this size enough groups for lookups to skip."""
+    return min(max(row_count // _WANTED_BLOCKS, _MIN_BLOCK_ROWS), DEFAULT_BLOCK_ROWS)
 
 
 def for_storage(sales: DataFrame, source: str, source_id: str | None = None) -> DataFrame:

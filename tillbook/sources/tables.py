@@ -26,6 +26,8 @@ from tillbook.sources import files
 # A partition is named by its date as yyyy-MM-dd, or by None for rows without one.
 Partition = str | None
 
+DEFAULT_BLOCK_ROWS = 500_000
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -35,17 +37,20 @@ class Version:
 
     ``progress`` holds how far each of its inputs has been taken in. It is published together
     with the rows, which is what lets a job recognise work that it has already done.
-    ``generation`` counts how often the whole content has been replaced.
+    ``generation`` counts how often the whole content has been replaced, and ``block_rows`` is
+    the length of the Parquet row groups chosen then.
     """
 
     number: int = 0
     generation: int = 0
+    block_rows: int = DEFAULT_BLOCK_ROWS
     folders: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
 
     def followed_by(self, folders: list[str], progress: Mapping[str, int]) -> "Version":
         """The next state within the same generation."""
-        return Version(self.number + 1, self.generation, folders, {**self.progress, **progress})
+        progress = {**self.progress, **progress}
+        return Version(self.number + 1, self.generation, self.block_rows, folders, progress)
 
 
 @dataclass(frozen=True)
@@ -57,7 +62,6 @@ class Table:
     schema: StructType
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
-    parquet_options: Mapping[str, int] = field(default_factory=dict)
 
     def version(self) -> Version:
         """The latest published state; number 0, without rows, if nothing was published yet."""
@@ -90,22 +94,24 @@ class Table:
         days = rows.select(self.partition_by).distinct()
         return {day for (day,) in days.select(F.col(self.partition_by).cast("string")).collect()}
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> None:
         """Make ``rows`` the whole content of the table."""
         before = self.version()
-        self._publish(Version(before.number + 1, before.generation + 1, self._write(rows)))
+        written = self._write(rows, block_rows)
+        self._publish(Version(before.number + 1, before.generation + 1, block_rows, written))
 
     def append(self, rows: DataFrame, **progress: int) -> None:
         """Add ``rows`` without rewriting anything."""
         before = self.version()
-        self._publish(before.followed_by(before.folders + self._write(rows), progress))
+        written = self._write(rows, before.block_rows)
+        self._publish(before.followed_by(before.folders + written, progress))
 
     def replace_partitions(
         self, rows: DataFrame, also: Collection[Partition] = (), **progress: int
     ) -> None:
         """Replace the partitions that ``rows`` fall in, and ``also`` these even if none does."""
         before = self.version()
-        written = self._write(rows)
+        written = self._write(rows, before.block_rows)
         replaced = {_partition(folder) for folder in written} | set(also)
         staying = [folder for folder in before.folders if _partition(folder) not in replaced]
         self._publish(before.followed_by(staying + written, progress))
@@ -137,7 +143,7 @@ class Table:
             )
         )
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, block_rows: int) -> list[str]:
         """Write to a new folder. Rebalancing splits a hot partition and packs small ones."""
         write = f"write={uuid.uuid4().hex}"
         target = f"{self.path}/data/{write}"
@@ -145,7 +151,8 @@ class Table:
         rows = self._conformed(rows).hint("rebalance", *partition)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partition, *self.sort_by)
-        rows.write.options(**self.parquet_options).partitionBy(*partition).parquet(target)
+        writer = rows.write.option("parquet.block.row.count.limit", block_rows)
+        writer.partitionBy(*partition).parquet(target)
         if not partition:
             return [write]
         return [f"{write}/{name}" for name in files.names(self.spark, target, f"{partition[0]}=*")]

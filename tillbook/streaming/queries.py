@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.exact import as_doubles
-from tillbook.plans.corrections import current_sales
-from tillbook.plans.queries import ledger_warehouse
+from tillbook.plans.corrections import apply_journal
+from tillbook.plans.load import load_ledger
 from tillbook.schema import OUTLET, SALE
 from tillbook.sources.inputs import input_path, read_ledger
 from tillbook.sources.sales_table import FROM_CORRECTION
@@ -29,15 +29,17 @@ def stream_clean_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply corrections to the stored ledger as they arrive, and total the table by branch."""
-    warehouse = ledger_warehouse(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    load_ledger(read_ledger(spark, data_dir), warehouse)
     feed = read_correction_feed(spark, input_path(data_dir, "ledger_corrections"))
     await_all(ingest.apply_corrections(feed, warehouse))
+    apply_journal(warehouse)
     figures = [
         F.count("*").alias("row_count"),
         F.count_if(F.col("source") == FROM_CORRECTION).alias("corrected_rows"),
         F.sum("total_revenue").alias("total_revenue"),
     ]
-    return as_doubles(current_sales(warehouse).groupBy(*OUTLET).agg(*figures))
+    return as_doubles(warehouse.sales.read().groupBy(*OUTLET).agg(*figures))
 
 
 def stream_branch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
