@@ -43,12 +43,12 @@ _TIME = r"\A(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
 
 def is_missing(text: Column) -> Column:
     """Whether the text is null, empty or exactly one of the missing markers."""
-    return text.isNull() | text.isin(*MISSING_MARKERS)
+    return text.isNull() | _is_marker(text)
 
 
 def read_text(text: Column) -> Column:
     """The text as it stands, or null if it is missing."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(~_is_marker(text), text)
 
 
 def read_number(text: Column, kind: DecimalType) -> Column:
@@ -86,6 +86,11 @@ def read_second_of_day(text: Column) -> Column:
     return F.when(text.rlike(_TIME), hour * 3600 + minute * 60 + second)
 
 
+def _is_marker(text: Column) -> Column:
+    """One SQL constant is far quicker to hand to Spark than a literal for each marker."""
+    return F.array_contains(F.expr(f"array{MISSING_MARKERS}"), text)
+
+
 def _three_parts(text: Column, separator: str) -> tuple[Column, Column, Column]:
     first_two = F.substring_index(text, separator, 2)
     return (
