@@ -88,9 +88,9 @@ def raw_frame(spark, rows):
 
 
 def evaluate(spark, expression, texts):
-    """What a column expression gives for each of some texts."""
+    """What an expression, given the name of a text column, gives for each of some texts."""
     inputs = frame(spark, [{"text": text} for text in texts], schema.record(text=schema.TEXT))
-    return [value for (value,) in inputs.select(expression(inputs.text)).collect()]
+    return [value for (value,) in inputs.select(expression("text")).collect()]
 
 
 def tuples(rows, *columns):

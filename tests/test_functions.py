@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tests.rows import evaluate, frame, tuples
+from tests.rows import evaluate, frame, sale, sales_frame, tuples
 from tillbook.functions import bands, parsing
 from tillbook.functions.csv_lines import split_fields, unquote
 from tillbook.functions.dates import utc_day, utc_moment
@@ -99,12 +99,10 @@ def test_invoice_numbers(session):
 
 
 def test_moments_are_in_utc_whatever_the_session_says(session):
-    def moment(day):
-        return utc_moment(day.cast("date"), F.lit("0:30:00"))
-
-    days = ["1969-12-31", "2018-11-04"]
-    assert evaluate(session, lambda day: F.unix_seconds(moment(day)), days) == [-84_600, 1541291400]
-    assert evaluate(session, lambda day: utc_day(moment(day)).cast("string"), days) == days
+    seconds = {"1969-12-31": -84_600, "2018-11-04": 1_541_291_400}
+    sales = sales_frame(session, [sale(sale_date=day, sale_time="0:30:00") for day in seconds])
+    moment = utc_moment("sale_date", "sale_time")
+    assert dict(tuples(sales, utc_day(moment).cast("string"), F.unix_seconds(moment))) == seconds
 
 
 def test_bands_end_where_the_next_begins(session):
@@ -112,7 +110,8 @@ def test_bands_end_where_the_next_begins(session):
     times |= dict.fromkeys(["17:00:00", "xx", None], bands.EVENING)
     check(session, lambda text: bands.time_of_day(parsing.read_hour(text)), times)
     tiers = {"5.9": bands.LOW, "6": bands.MEDIUM, "7.9": bands.MEDIUM, "8": bands.HIGH}
-    check(session, lambda text: bands.rating_tier(text.cast(RATING)), tiers | {None: bands.HIGH})
+    tiers |= {None: bands.HIGH}
+    check(session, lambda text: bands.rating_tier(F.col(text).cast(RATING)), tiers)
 
 
 def divide(spark, pairs):
@@ -146,7 +145,8 @@ def test_lines_split_into_the_fields_they_were_written_from(spark, records, quot
     text = io.StringIO()
     csv.writer(text, quoting=quoting, lineterminator="\n").writerows(records)
     lines = text.getvalue().split("\n")[:-1]
-    assert evaluate(spark, lambda line: F.transform(split_fields(line), unquote), lines) == records
+    fields = evaluate(spark, lambda line: F.transform(split_fields(F.col(line)), unquote), lines)
+    assert fields == records
 
 
 def test_folding_removes_case_and_accents_but_nothing_else(spark):

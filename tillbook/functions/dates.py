@@ -39,9 +39,9 @@ def utc_midnight(day: Column | str) -> Column:
     return F.timestamp_seconds(_epoch_second(day))
 
 
-def utc_moment(day: Column | str, time_text: Column) -> Column:
+def utc_moment(day: Column | str, time_field: str) -> Column:
     """A day plus a time of day in UTC; null without a day or with an unreadable time."""
-    return F.timestamp_seconds(_epoch_second(day) + read_second_of_day(time_text))
+    return F.timestamp_seconds(_epoch_second(day) + read_second_of_day(time_field))
 
 
 def utc_day(moment: Column | str) -> Column:

@@ -1,7 +1,8 @@
 """Read the raw text of a till export.
 
-Every reader gives null for text that it cannot read and never raises, whatever the session's
-ANSI mode. Telling a missing value from a malformed one is left to ``is_missing``.
+Every reader takes the name of a text column. It gives null for text that it cannot read and never
+raises, whatever the session's ANSI mode. Telling a missing value from a malformed one is left to
+``is_missing``.
 """
 
 from pyspark.sql import Column
@@ -41,60 +42,65 @@ _DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z"
 _TIME = r"\A(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
 
 
-def is_missing(text: Column) -> Column:
+def is_missing(field: str) -> Column:
     """Whether the text is null, empty or exactly one of the missing markers."""
-    return text.isNull() | _is_marker(text)
+    return F.isnull(field) | _is_marker(field)
 
 
-def read_text(text: Column) -> Column:
+def read_text(field: str) -> Column:
     """The text as it stands, or null if it is missing."""
-    return F.when(~_is_marker(text), text)
+    return F.when(~_is_marker(field), F.col(field))
 
 
-def read_number(text: Column, kind: DecimalType) -> Column:
+def read_number(field: str, kind: DecimalType) -> Column:
     """A plain signed decimal, outer spaces allowed, that fits ``kind`` without losing a digit."""
-    plain = rf"\A *+[+-]?(?=\.?[0-9])[0-9]*+(?:\.[0-9]{{0,{kind.scale}}}+0*+)? *+\z"
-    return F.when(text.rlike(plain), text.try_cast(kind))
+    return _plain_decimal(F.col(field), kind)
 
 
-def read_price(text: Column) -> Column:
+def read_price(field: str) -> Column:
     """A number from which every dollar sign is removed first."""
-    return read_number(F.replace(text, F.lit("$")), PRICE)
+    return _plain_decimal(F.replace(field, F.lit("$")), PRICE)
 
 
-def read_invoice_number(text: Column) -> Column:
+def read_invoice_number(field: str) -> Column:
     """A whole number, also when a spreadsheet has written it as ``17.0``."""
-    return read_number(text, DecimalType(19, 0)).try_cast("bigint")
+    return read_number(field, DecimalType(19, 0)).try_cast("bigint")
 
 
-def read_date(text: Column) -> Column:
+def read_date(field: str) -> Column:
     """A real day written as day/month/year with a two-digit year."""
-    day, month, year = _three_parts(text, "/")
+    day, month, year = _three_parts(field, "/")
     century = F.when(year <= LAST_YEAR_OF_THIS_CENTURY, "20").otherwise("19")
     iso = F.concat_ws("-", F.concat(century, year), month, day)
-    return F.when(text.rlike(_DATE), iso.try_cast("date"))
+    return F.when(F.col(field).rlike(_DATE), iso.try_cast("date"))
 
 
-def read_hour(text: Column) -> Column:
+def read_hour(field: str) -> Column:
     """The hour, 0 to 23, of a time written as hour:minute:second."""
-    return F.when(text.rlike(_TIME), F.substring_index(text, ":", 1).try_cast("int"))
+    return F.when(F.col(field).rlike(_TIME), F.substring_index(field, ":", 1).try_cast("int"))
 
 
-def read_second_of_day(text: Column) -> Column:
+def read_second_of_day(field: str) -> Column:
     """Seconds since midnight of a time written as hour:minute:second."""
-    hour, minute, second = (part.try_cast("int") for part in _three_parts(text, ":"))
-    return F.when(text.rlike(_TIME), hour * 3600 + minute * 60 + second)
+    hour, minute, second = (part.try_cast("int") for part in _three_parts(field, ":"))
+    return F.when(F.col(field).rlike(_TIME), hour * 3600 + minute * 60 + second)
+
 
+def _is_marker(field: str) -> Column:
+    """One SQL list is far quicker to hand to Spark than a literal for each marker."""
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return F.expr(f"`{field}` IN ({markers})")
 
-def _is_marker(text: Column) -> Column:
-    """One SQL constant is far quicker to hand to Spark than a literal for each marker."""
-    return F.array_contains(F.expr(f"array{MISSING_MARKERS}"), text)
+
+def _plain_decimal(text: Column, kind: DecimalType) -> Column:
+    plain = rf"\A *+[+-]?(?=\.?[0-9])[0-9]*+(?:\.[0-9]{{0,{kind.scale}}}+0*+)? *+\z"
+    return F.when(text.rlike(plain), text.try_cast(kind))
 
 
-def _three_parts(text: Column, separator: str) -> tuple[Column, Column, Column]:
-    first_two = F.substring_index(text, separator, 2)
+def _three_parts(field: str, separator: str) -> tuple[Column, Column, Column]:
+    first_two = F.substring_index(field, separator, 2)
     return (
-        F.substring_index(text, separator, 1),
+        F.substring_index(field, separator, 1),
         F.substring_index(first_two, separator, -1),
-        F.substring_index(text, separator, -1),
+        F.substring_index(field, separator, -1),
     )

@@ -85,7 +85,7 @@ def low_rating_classifier(sales: DataFrame, first_day: datetime.date) -> DataFra
 
 
 def _circumstances() -> dict[str, Column]:
-    evening = read_hour(F.col("sale_time")) >= EVENING_FROM
+    evening = read_hour("sale_time") >= EVENING_FROM
     items = F.least(F.greatest(F.round("quantity"), F.lit(0)), F.lit(LARGEST_BASKET))
     return {
         "evening": F.when(evening, 1.0).otherwise(0.0),

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.bands import EVENING_FROM, MIN_SAMPLE
 from tillbook.functions.dates import is_weekend
 from tillbook.functions.exact import ratio
-from tillbook.functions.parsing import read_hour
-from tillbook.operators.totals import dated, rated
+from tillbook.operators.totals import dated, rated, timed
 from tillbook.schema import OUTLET
 
 SPEND_TERMS = ("rating", "weekend", "evening")
@@ -57,17 +56,13 @@ def spend_driver_regression(sales: DataFrame) -> DataFrame:
     coefficients are null when the terms cannot be told apart.
     """
     variables = (*SPEND_TERMS, "revenue")
-    observed = (
-        rated(dated(sales))
-        .select(
-            *OUTLET,
-            "category",
-            F.col("rating").cast("decimal(8,1)"),
-            is_weekend("sale_date").cast("tinyint").alias("weekend"),
-            (read_hour(F.col("sale_time")) >= EVENING_FROM).cast("tinyint").alias("evening"),
-            F.col("total_revenue").alias("revenue"),
-        )
-        .where(F.col("evening").isNotNull())
+    observed = timed(rated(dated(sales))).select(
+        *OUTLET,
+        "category",
+        F.col("rating").cast("decimal(8,1)"),
+        is_weekend("sale_date").cast("tinyint").alias("weekend"),
+        (F.col("hour") >= EVENING_FROM).cast("tinyint").alias("evening"),
+        F.col("total_revenue").alias("revenue"),
     )
     pairs = [(a, b) for a, b in combinations_with_replacement(variables, 2) if a != "revenue"]
     groups = observed.groupBy(*OUTLET, "category").agg(

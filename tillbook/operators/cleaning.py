@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import is_missing, read_date, read_number, read_price, read_text
+from tillbook.operators.columns import with_computed_once
 from tillbook.schema import MARGIN, PROFIT, QUANTITY, RATING, RAW_TEXT_FIELDS, REVENUE, TEXT_WIDTHS
 
 KEPT = "kept"
 DROPPED = "dropped"
 TOO_MANY_FIELDS = "too_many_fields"
 
-READERS: dict[str, Callable[[Column], Column]] = {
+READERS: dict[str, Callable[[str], Column]] = {
     "unit_price": read_price,
     "quantity": partial(read_number, kind=QUANTITY),
     "sale_date": read_date,
@@ -35,32 +36,37 @@ MALFORMED = {
 }
 OVERLONG = {field: f"long_{field}" for field in TEXT_WIDTHS}
 
+_PARSED = {field: f"parsed_{field}" for field in READERS}
+
 
 def screen(raw: DataFrame, check_widths: bool = False) -> DataFrame:
-    """Add ``parsed``, a struct of the numbers and the date, and each row's ``outcome``.
+    """Add what the numbers and the date read as, and each row's ``outcome``.
 
     A malformed price always counts against a row. Otherwise a row without a price or a quantity
     is dropped, whatever else is wrong with it. With ``check_widths``, names too long for a
     relational table count against a row as well.
     """
-    parsed = F.struct(*(read(F.col(field)).alias(field) for field, read in READERS.items()))
-
-    bad_price, *bad_values = (F.when(is_malformed(f), reason) for f, reason in MALFORMED.items())
+    bad_price, *bad_values = (
+        F.when(is_malformed(field), reason) for field, reason in MALFORMED.items()
+    )
     outcomes = [bad_price, F.when(lacks_amount(), DROPPED), *bad_values]
     if "misaligned_line" in raw.columns:
         outcomes.insert(0, F.when(F.col("misaligned_line").isNotNull(), TOO_MANY_FIELDS))
     if check_widths:
         outcomes += [F.when(is_overlong(field), reason) for field, reason in OVERLONG.items()]
 
-    # Filters are not pushed through a generator, so each field is parsed once. Through a plain
-    # projection, a later filter on the outcome would get its own copy of all the parsing.
-    once = raw.withColumn("parsed", F.explode(F.array(parsed)))
-    return once.withColumn("outcome", F.coalesce(*outcomes, F.lit(KEPT)))
+    values = {_PARSED[field]: read(field) for field, read in READERS.items()}
+    return with_computed_once(raw, values).withColumn("outcome", F.coalesce(*outcomes, F.lit(KEPT)))
+
+
+def parsed(field: str) -> Column:
+    """What a screened row's number or date reads as; null if it is missing or malformed."""
+    return F.col(_PARSED[field])
 
 
 def is_malformed(field: str) -> Column:
     """Whether a screened row's number or date is neither missing nor readable."""
-    return F.col(f"parsed.{field}").isNull() & ~is_missing(F.col(field))
+    return parsed(field).isNull() & ~is_missing(field)
 
 
 def is_overlong(field: str) -> Column:
@@ -70,7 +76,7 @@ def is_overlong(field: str) -> Column:
 
 def lacks_amount() -> Column:
     """Whether a raw row has no price or no quantity, so that its revenue is unknown."""
-    return is_missing(F.col("unit_price")) | is_missing(F.col("quantity"))
+    return is_missing("unit_price") | is_missing("quantity")
 
 
 def is_rejected() -> Column:
@@ -81,16 +87,16 @@ def is_rejected() -> Column:
 def kept_rows(screened: DataFrame) -> DataFrame:
     """The usable rows, typed, with revenue and profit."""
     typed = {
-        field: F.col(f"parsed.{field}") if field in READERS else read_text(F.col(field))
-        for field in RAW_TEXT_FIELDS
+        field: parsed(field) if field in READERS else read_text(field) for field in RAW_TEXT_FIELDS
     }
-    kept = screened.where(F.col("outcome") == KEPT)
-    return with_amounts(kept.withColumns(typed).drop("parsed", "outcome", "misaligned_line"))
+    kept = screened.where(F.col("outcome") == KEPT).withColumns(typed)
+    return with_amounts(kept.drop(*_PARSED.values(), "outcome", "misaligned_line"))
 
 
 def rejected_rows(screened: DataFrame) -> DataFrame:
     """The rows that need repair, exactly as they came, each with its ``reason``."""
-    return screened.where(is_rejected()).drop("parsed").withColumnRenamed("outcome", "reason")
+    rejected = screened.where(is_rejected())
+    return rejected.drop(*_PARSED.values()).withColumnRenamed("outcome", "reason")
 
 
 def reject_where(screened: DataFrame, condition: Column, reason: str) -> DataFrame:

@@ -22,6 +22,11 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
+def common_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The non-null values of ``key`` on both sides. Repeats are removed before the shuffle."""
+    return left.select(key).distinct().join(right.select(key).distinct(), key)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute ``lookup`` once and mark it for broadcast only if its measured size allows.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.bands import rating_tier, time_of_day
 from tillbook.functions.dates import month_start
 from tillbook.functions.parsing import read_hour
+from tillbook.operators.columns import with_computed_once
 from tillbook.session import checkpointed
 
 Grain = tuple[str, ...]
@@ -23,7 +24,7 @@ _DERIVED_KEYS: dict[str, Callable[[], Column]] = {
     "sales_year": lambda: F.year("sale_date"),
     "sales_month": lambda: month_start("sale_date"),
     "weekday": lambda: F.dayofweek("sale_date"),
-    "time_of_day": lambda: time_of_day(read_hour(F.col("sale_time"))),
+    "time_of_day": lambda: time_of_day(read_hour("sale_time")),
     "rating_tier": lambda: rating_tier(F.col("rating")),
 }
 
@@ -77,6 +78,12 @@ def rated(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("rating").isNotNull())
 
 
+def timed(sales: DataFrame) -> DataFrame:
+    """The sales whose time can be read, with its ``hour``."""
+    with_hour = with_computed_once(sales, {"hour": read_hour("sale_time")})
+    return with_hour.where(F.col("hour").isNotNull())
+
+
 def _with_keys(sales: DataFrame, keys: Iterable[str]) -> DataFrame:
     held = sales.columns
     return sales.withColumns(

@@ -51,7 +51,7 @@ def load_delivery(lines: DataFrame, header_names: DataFrame, warehouse: Warehous
     new_files = broadcast_if_small(accepted.join(present, "file_id", "left_anti"))
 
     records = read_records(lines.join(new_files, "file_id", "left_semi"), layouts)
-    numbered = records.withColumn("invoice_id", read_invoice_number(F.col("invoice_id")))
+    numbered = records.withColumn("invoice_id", read_invoice_number("invoice_id"))
     warehouse.sales.append(for_storage(cleaning.clean(numbered), FROM_FILE, "file_id"))
     file_register(warehouse).upsert(verdicts, ["file_id"])
     log.info("files by verdict: %s", dict(verdicts.groupBy("verdict").count().collect()))
@@ -61,7 +61,7 @@ def load_delivery(lines: DataFrame, header_names: DataFrame, warehouse: Warehous
 def _verdicts(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     outcome = F.col("outcome")
     kept = outcome == cleaning.KEPT
-    revenue = F.col("parsed.unit_price") * F.col("parsed.quantity")
+    revenue = cleaning.parsed("unit_price") * cleaning.parsed("quantity")
     findings = (
         cleaning.screen(read_records(lines, layouts))
         .groupBy("file_id")

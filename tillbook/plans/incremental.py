@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.cleaning import kept_rows, reject_where, screen
+from tillbook.operators.cleaning import kept_rows, parsed, reject_where, screen
+from tillbook.operators.joins import broadcast_if_small, common_keys
 from tillbook.plans.load import set_aside
 from tillbook.sources.sales_table import FROM_EXPORT, for_storage
 from tillbook.sources.warehouse import Warehouse
@@ -14,13 +15,16 @@ def append_new_invoices(raw: DataFrame, warehouse: Warehouse) -> None:
 
     A row without an invoice number could never be recognised again, so it is quarantined. All
     new rows are published at once, which is why a repeated or resumed run adds nothing twice.
-    Only stored invoices within the export's range of numbers are read.
+
+    The known invoices are found from the numbers alone, and only within the export's range of
+    numbers. Whole rows then meet just that overlap, which is usually small enough to broadcast.
     """
     number = F.col("invoice_id")
     screened = reject_where(screen(raw), number.isNull(), "no_invoice_id")
     seen = set_aside(screened, warehouse, F.min(number).alias("first"), F.max(number).alias("last"))
     stored = warehouse.sales.read().where(number.between(seen["first"], seen["last"]))
-    new = kept_rows(screened).join(stored.select(number).distinct(), "invoice_id", "left_anti")
+    known = broadcast_if_small(common_keys(stored, raw, "invoice_id"))
+    new = kept_rows(screened).join(known, "invoice_id", "left_anti")
     warehouse.sales.append(for_storage(new, FROM_EXPORT))
 
 
@@ -29,6 +33,6 @@ def replace_exported_months(raw: DataFrame, warehouse: Warehouse) -> None:
 
     An undated row belongs to no month, so it is quarantined.
     """
-    screened = reject_where(screen(raw), F.col("parsed.sale_date").isNull(), "no_sale_date")
+    screened = reject_where(screen(raw), parsed("sale_date").isNull(), "no_sale_date")
     set_aside(screened, warehouse)
     warehouse.sales.replace_partitions(for_storage(kept_rows(screened), FROM_EXPORT))

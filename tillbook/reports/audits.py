@@ -17,8 +17,8 @@ def quality_report(raw: DataFrame) -> DataFrame:
     """One row that accounts for every raw row as kept, dropped or malformed."""
     counts = cleaning.screen(raw).agg(
         *cleaning.outcome_counts(),
-        F.count_if(is_missing(F.col("unit_price"))).alias("missing_price"),
-        F.count_if(is_missing(F.col("quantity"))).alias("missing_quantity"),
+        F.count_if(is_missing("unit_price")).alias("missing_price"),
+        F.count_if(is_missing("quantity")).alias("missing_quantity"),
     )
     return counts.withColumn("dropped_pct", ratio(100 * F.col("rows_dropped"), "rows_in"))
 
@@ -38,8 +38,10 @@ def raw_field_profile(raw: DataFrame) -> DataFrame:
         F.explode(F.lit(list(RAW_TEXT_FIELDS))).alias("field_name"), F.lit(0).alias("rows")
     )
     readers = {**cleaning.READERS, "sale_time": read_hour}
-    unread = F.coalesce(*(F.when(field == f, read(text).isNull()) for f, read in readers.items()))
-    missing = is_missing(text)
+    unread = F.coalesce(
+        *(F.when(field == name, read("text").isNull()) for name, read in readers.items())
+    )
+    missing = is_missing("text")
     return (
         values.unionByName(every_field, allowMissingColumns=True)
         .groupBy(field)

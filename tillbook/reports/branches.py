@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.bands import HIGH_RATING_FROM, MEDIUM_RATING_FROM, MIN_SAMPLE
 from tillbook.functions.dates import weekday_name
 from tillbook.functions.exact import change_pct, ratio, rounded_ratio
-from tillbook.functions.parsing import read_hour
 from tillbook.operators.joins import join_on
 from tillbook.operators.ranking import rank_by, with_running_totals
-from tillbook.operators.totals import dated, rated, totals_by
+from tillbook.operators.totals import dated, rated, timed, totals_by
 from tillbook.reports.core import below_network_average
 from tillbook.schema import OUTLET
 from tillbook.session import checkpointed
@@ -157,14 +156,12 @@ def branch_peak_hours(sales: DataFrame) -> DataFrame:
     from at most 24 hours and one row per date.
     """
     keys = [*OUTLET, "weekday"]
-    timed = (
-        dated(sales)
-        .withColumns({"weekday": F.dayofweek("sale_date"), "hour": read_hour(F.col("sale_time"))})
-        .where(F.col("hour").isNotNull())
-    )
-    hours_and_dates = timed.groupingSets(
-        [[*keys, "hour"], [*keys, "sale_date"]], *keys, "hour", "sale_date"
-    ).agg(F.count("*").alias("sales"))
+    hours_and_dates = (
+        timed(dated(sales))
+        .withColumn("weekday", F.dayofweek("sale_date"))
+        .groupingSets([[*keys, "hour"], [*keys, "sale_date"]], *keys, "hour", "sale_date")
+        .agg(F.count("*").alias("sales"))
+    )
 
     def of_hours(value: Column) -> Column:
         return F.when(F.col("hour").isNotNull(), value)

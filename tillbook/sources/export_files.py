@@ -90,4 +90,4 @@ def read_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         too_many.alias("too_many_fields"),
     )
     unquoted = picked.withColumns({field: unquote(F.col(field)) for field in FIELDS})
-    return unquoted.withColumns({field: read_text(F.col(field)) for field in FIELDS})
+    return unquoted.withColumns({field: read_text(field) for field in FIELDS})

@@ -38,14 +38,14 @@ def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     checks = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": "uneven"}
     declared = record(**dict.fromkeys([*headers, "uneven"], TEXT))
     rows = spark.read.schema(declared).options(**dialect, **checks).csv(path)
-    text = {f: F.col(header_of[f]) if f in header_of else F.lit(None).cast(TEXT) for f in FIELDS}
+    fields = [
+        (F.col(header_of[field]) if field in header_of else F.lit(None).cast(TEXT)).alias(field)
+        for field in FIELDS
+    ]
     line = F.col("uneven")
-    too_long = F.size(split_fields(line)) > len(headers)
-    return rows.select(
-        read_invoice_number(text["invoice_id"]).alias("invoice_id"),
-        *(text[field].alias(field) for field in RAW_TEXT_FIELDS),
-        F.when(too_long, line).alias("misaligned_line"),
-    )
+    misaligned = F.when(F.size(split_fields(line)) > len(headers), line)
+    raw = rows.select(*fields, misaligned.alias("misaligned_line"))
+    return raw.withColumn("invoice_id", read_invoice_number("invoice_id"))
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
+from tillbook.operators.cleaning import with_amounts
 from tillbook.schema import DAY, MOMENT, SALE, TEXT, WHOLE, record
 from tillbook.sources.tables import DEFAULT_BLOCK_ROWS, Table
 
@@ -31,7 +32,7 @@ _MIN_BLOCK_ROWS = 1_000
 
 def sales_table(spark: SparkSession, path: str) -> Table:
     """The sales table at ``path``, whether or not it has been loaded yet."""
-    return Table(spark, path, STORED_SALE, "sales_month", _SORT_ORDER)
+    return Table(spark, path, STORED_SALE, "sales_month", _SORT_ORDER, derive=with_amounts)
 
 
 def block_rows_for(row_count: int) -> int:

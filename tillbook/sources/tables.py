@@ -12,7 +12,7 @@ which another was published fails and changes nothing.
 """
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +26,7 @@ from tillbook.sources import files
 # A partition is named by its date as yyyy-MM-dd, or by None for rows without one.
 Partition = str | None
 
-DEFAULT_BLOCK_ROWS = 500_000
+DEFAULT_BLOCK_ROWS = 100_000
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -55,13 +55,18 @@ class Version:
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path``, optionally partitioned by a date column and sorted in each file."""
+    """A table at ``path``, optionally partitioned by a date column and sorted in each file.
+
+    ``derive`` fills in the columns that follow from the others. It runs last, so that they add
+    nothing to the shuffle and the sort.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
+    derive: Callable[[DataFrame], DataFrame] | None = None
 
     def version(self) -> Version:
         """The latest published state; number 0, without rows, if nothing was published yet."""
@@ -151,6 +156,8 @@ class Table:
         rows = self._conformed(rows).hint("rebalance", *partition)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partition, *self.sort_by)
+        if self.derive:
+            rows = self.derive(rows)
         writer = rows.write.option("parquet.block.row.count.limit", block_rows)
         writer.partitionBy(*partition).parquet(target)
         if not partition:

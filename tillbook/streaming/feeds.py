@@ -1,15 +1,20 @@
 """Read feeds as streams, and the steps that the till jobs share."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.dates import SECONDS_PER_DAY, utc_moment
+from tillbook.operators.columns import with_computed_once
 from tillbook.schema import CORRECTION, TILL_MESSAGE
 from tillbook.sources import files
 
-# Bounds a micro-batch, and with it the largest task that a flood of one message can cause.
-BATCH_BYTES = 4 * 1024**3
+# A backlog is worked off in batches of this many bytes, so that a failure repeats no more of it.
+BATCH_BYTES = 64 * 1024**3
 
 # A sale that reaches the server later than this is left out of the live figures.
 MAX_DELAY_SECONDS = SECONDS_PER_DAY
@@ -19,6 +24,9 @@ LATE = "late"
 EARLY = "early"
 UNTIMED = "untimed"
 
+# The time of arrival is the same in every copy. As part of the key it lets a watermark free state.
+_MESSAGE_KEY = ["message_id", "received_at"]
+
 
 def read_till_feed(
     spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES, forget_after: str | None = None
@@ -38,17 +46,28 @@ def read_correction_feed(spark: SparkSession, path: str, batch_bytes: int = BATC
     return _read_files(spark, path, CORRECTION, batch_bytes)
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each message once. Repeats are identical rows, so jobs filter first to keep state small."""
-    return messages.dropDuplicates(["message_id", "received_at"])
+def first_deliveries(messages: DataFrame, *columns: str) -> DataFrame:
+    """Each message once, with its id, its time of arrival and ``columns``.
+
+    Repeats are identical rows, so jobs filter first to keep the state small. Unlike a batch
+    query, a stream shuffles every copy to the task that holds its key's state. Copies are
+    therefore thinned out where they are read, or a till stuck on one message would flood that task.
+    """
+
+    def without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    needed = messages.select(*_MESSAGE_KEY, *columns)
+    return needed.mapInArrow(without_copies, needed.schema).dropDuplicates(_MESSAGE_KEY)
 
 
 def with_timing(messages: DataFrame) -> DataFrame:
     """Add ``sold_at``, ``delay_seconds`` and ``timing`` to messages with a typed sale date."""
     delay = (F.unix_micros("received_at") - F.unix_micros("sold_at")) / 1_000_000
-    sold_at = utc_moment("sale_date", F.col("sale_time"))
     return (
-        messages.withColumn("sold_at", F.explode(F.array(sold_at)))
+        with_computed_once(messages, {"sold_at": utc_moment("sale_date", "sale_time")})
         .withColumn("delay_seconds", delay)
         .withColumn("timing", _timing(F.col("delay_seconds")))
     )

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators import cleaning
 from tillbook.plans.corrections import apply_journal, record_corrections
-from tillbook.schema import TEXT, TILL_MESSAGE, WHOLE, record
+from tillbook.schema import FIELDS, TEXT, TILL_MESSAGE, WHOLE, record
 from tillbook.sources.sales_table import FROM_TILL, for_storage
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
@@ -49,7 +49,7 @@ def clean_and_load(
         append_once(message_counts(warehouse), counts, stream, number)
         log.info("batch %d of till messages loaded", number)
 
-    screened = cleaning.screen(first_deliveries(messages))
+    screened = cleaning.screen(first_deliveries(messages, *FIELDS))
     return [start(screened, warehouse.state(stream), load, every)]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.dates import utc_day
-from tillbook.operators.cleaning import clean
+from tillbook.operators.cleaning import clean, with_amounts
 from tillbook.operators.totals import totals_by
 from tillbook.reports.core import branch_figures
 from tillbook.schema import DAY, MOMENT, OUTLET, SALE, TEXT, TOTAL, WHOLE, record
@@ -56,7 +56,9 @@ def branch_performance(
     messages: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the branch performance report over all usable messages, however late they come."""
-    figures = branch_figures(totals_by(first_deliveries(clean(messages)), *OUTLET))
+    numbers = ("unit_price", "quantity", "rating", "profit_margin")
+    sales = with_amounts(first_deliveries(clean(messages), *OUTLET, *numbers))
+    figures = branch_figures(totals_by(sales, *OUTLET))
     checkpoint = warehouse.state("live_branch_performance")
     return [start_upserts(figures, checkpoint, branch_table(warehouse), OUTLET, every)]
 
@@ -73,7 +75,7 @@ def hourly_revenue(
     on_time = F.col("timing") == ON_TIME
 
     hours = (
-        first_deliveries(sales.where(on_time))
+        first_deliveries(sales.where(on_time), "sold_at", "category", "quantity", "total_revenue")
         .groupBy(F.window("sold_at", "1 hour"), "category")
         .agg(
             F.count("*").alias("transaction_count"),
@@ -87,7 +89,7 @@ def hourly_revenue(
     def list_apart(batch: DataFrame, number: int) -> None:
         append_once(untimely_table(warehouse), batch, "untimely_sales", number)
 
-    untimely = first_deliveries(sales.where(~on_time))
+    untimely = first_deliveries(sales.where(~on_time), *SALE.names, "timing")
     return [
         start_upserts(hours, warehouse.state("hourly_revenue"), hourly_table(warehouse), keys, every),
         start(untimely, warehouse.state("untimely_sales"), list_apart, every),

@@ -65,10 +65,10 @@ def late_arrivals(
     A message that arrives before its own sale time comes from a till whose clock runs ahead.
     """
     typed = messages.withColumns(
-        {"branch": read_text(F.col("branch")), "sale_date": read_date(F.col("sale_date"))}
+        {"branch": read_text("branch"), "sale_date": read_date("sale_date")}
     )
     figures = (
-        first_deliveries(with_timing(typed))
+        first_deliveries(with_timing(typed), "branch", "timing", "delay_seconds")
         .groupBy("branch", utc_day("received_at").alias("received_day"))
         .agg(
             F.count("*").alias("message_count"),
@@ -90,7 +90,8 @@ def low_rating_alerts(
 
     An alert is withdrawn when later messages lift the mean again.
     """
-    ratings = first_deliveries(clean(messages).dropna(subset=["branch", "sale_date", "rating"]))
+    needed = ["branch", "sale_date", "rating"]
+    ratings = first_deliveries(clean(messages).dropna(subset=needed), *needed)
     week = F.window(utc_midnight("sale_date"), f"{ALERT_WINDOW_DAYS} days", "1 day")
     weeks = (
         ratings.groupBy("branch", week)
@@ -132,4 +133,5 @@ def price_check(
     def report(batch: DataFrame, number: int) -> None:
         append_once(price_finding_table(warehouse), batch, stream, number)
 
-    return [start(first_deliveries(findings), warehouse.state(stream), report, every)]
+    shown = ("branch", "category", "unit_price", "min_known_price", "max_known_price", "finding")
+    return [start(first_deliveries(findings, *shown), warehouse.state(stream), report, every)]

@@ -61,7 +61,7 @@ def track_spells(
 
     timed = with_timing(clean(messages))
     counted = timed.where((F.col("timing") == ON_TIME) & F.col("branch").isNotNull())
-    sales = first_deliveries(counted).select("branch", "sold_at", "total_revenue")
+    sales = first_deliveries(counted, "branch", "sold_at", "total_revenue")
     return [start(sales, warehouse.state(_STREAM), merge, every)]
 
 
