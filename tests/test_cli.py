@@ -64,6 +64,21 @@ def test_every_way_of_changing_the_table_works_on_the_same_warehouse(run, wareho
     run("stream-corrections", tmp_path / "arriving", root)
     assert invoices(warehouse) == [2, 5, 6, 7]
 
+    run("append", export_file(tmp_path / "e.csv", 8), root)
+    run("compact", root, "--max-writes", 1)
+    assert invoices(warehouse) == [2, 5, 6, 7, 8]
+    assert len(warehouse.sales.version().folders) == len(warehouse.sales.partitions())
+
+
+def test_an_export_can_be_examined_before_it_is_loaded(run, warehouse, tmp_path, capsys):
+    run("load", export_file(tmp_path / "old.csv", 1), warehouse.root)
+    offered = export_file(tmp_path / "new.csv", 1, 2, price="$3")
+    run("inspect", offered)
+    run("compare", offered, warehouse.root, "export_ledger_reconciliation")
+    shown = capsys.readouterr().out
+    assert all(word in shown for word in ("rows_kept", "max_length", "changed", "only_export"))
+    assert invoices(warehouse) == [1]
+
 
 def test_a_refused_load_ends_with_an_error(run, warehouse, tmp_path):
     run("load-strictly", export_file(tmp_path / "good.csv", 1), warehouse.root)

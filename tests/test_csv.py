@@ -65,6 +65,26 @@ def test_short_lines_are_padded_and_long_ones_rejected(spark, tmp_path):
     assert screened.first().city == 'Aston, "Old"'
 
 
+def test_a_quoted_line_break_stays_in_its_field(spark, tmp_path):
+    line = '1,B1,"Aston,\n""Old""",Tea,$2.50,2,05/01/19,13:08:00,Cash,9.1,0.48'
+    path = tmp_path / "export.csv"
+    path.write_text("\n".join([HEADER, line, f"{line},extra", "2,B1", line]))
+    screened = screen(read_export(spark, str(path)))
+    assert tuples(screened, "outcome") == [("kept",), ("too_many_fields",), ("dropped",), ("kept",)]
+    assert screened.first().city == 'Aston,\n"Old"'
+
+
+def test_a_file_whose_quotes_hide_no_line_break_is_read_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    line = '1,B1,"Aston, ""Old""",32" screens,$2.50,2,05/01/19,13:08:00,Cash,9.1,0.48'
+    path = tmp_path / "export.csv"
+    path.write_text("\n".join([HEADER, *[line] * 30]))
+    raw = read_export(session, str(path))
+    assert raw.rdd.getNumPartitions() > 1
+    assert tuples(clean(raw), "category") == [('32" screens',)] * 30
+
+
 def test_an_export_needs_its_money_columns_but_not_the_others(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text("till.note,unit_price,quantity,date,profit_margin\nx,$1,2,1/1/24,0.5\n")

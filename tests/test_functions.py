@@ -71,6 +71,7 @@ def test_every_day_month_and_year_reads_as_in_python(session):
             return None
 
     parts = [(d, m, y) for d in range(33) for m in range(14) for y in (0, 18, 23, 24, 68, 69, 99)]
+    parts += [(29, 2, year) for year in range(100)]
     texts = [form.format(*p) for p in parts for form in ("{}/{}/{:02}", "{:02}/{:02}/{:02}")]
     check(session, parsing.read_date, {text: strictly(text) for text in texts})
 

@@ -39,6 +39,11 @@ def test_an_export_without_faults_is_counted_too(spark, warehouse):
     assert counts == {"rows_in": 3, "rows_kept": 3, "rows_dropped": 0, "rows_malformed": 0}
 
 
+def test_an_export_of_which_nothing_is_kept_is_counted_too(spark, warehouse):
+    counts = load.clean_and_load(raw_frame(spark, [raw_row(quantity=None)] * 2), warehouse)
+    assert counts == {"rows_in": 2, "rows_kept": 0, "rows_dropped": 2, "rows_malformed": 0}
+
+
 def test_a_failure_while_cleaning_leaves_the_earlier_table(spark, warehouse):
     load.clean_and_load(raw_frame(spark, [raw_row()]), warehouse)
     unreadable = raw_frame(spark, [raw_row(invoice_id=2)]).repartition(2)

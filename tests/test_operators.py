@@ -2,13 +2,17 @@
 
 import random
 from collections import Counter
+from decimal import Decimal, localcontext
 from itertools import pairwise
 
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.rows import assert_same_rows, frame, sale, sales_frame, tuples
 from tillbook.operators import components
-from tillbook.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, join_on
+from tillbook.operators.joins import join_on
+from tillbook.operators.sizing import SMALL_LIMIT_SETTING, measured
 from tillbook.operators.ranking import with_running_totals
 from tillbook.operators.spellings import with_usual_spellings
 from tillbook.operators.totals import totals_by, totals_by_each
@@ -61,9 +65,26 @@ def test_null_keys_match_only_each_other(spark):
 
 def test_a_broadcast_is_judged_by_bytes_and_not_by_rows(spark):
     session = spark.newSession()
-    session.conf.set(BROADCAST_LIMIT_SETTING, "10000")
-    assert fits_broadcast(session.range(100))
-    assert not fits_broadcast(session.range(2).withColumn("name", F.repeat(F.lit("x"), 9000)))
+    session.conf.set(SMALL_LIMIT_SETTING, "10000")
+    assert measured(session.range(100)).is_small and measured(session.range(0).distinct()).is_small
+    assert not measured(session.range(2).withColumn("name", F.repeat(F.lit("x"), 9000))).is_small
+
+
+def hundredths(digits):
+    largest = 10**digits - 1
+    edges = st.sampled_from([largest, -largest, 0, 1, -1, 2**20 % largest, -(2**20 % largest)])
+    return (edges | st.integers(-largest, largest)).map(lambda n: Decimal(f"{n}e-2"))
+
+
+@given(st.lists(st.tuples(hundredths(12), hundredths(12), hundredths(4)), min_size=60))
+def test_totals_are_exact_for_every_value_that_the_columns_can_hold(spark, numbers):
+    rows = [sale(unit_price=p, quantity=q, profit_margin=m) for p, q, m in numbers]
+    rows.append(sale(unit_price=0, quantity=0, profit_margin=None, category="No margin"))
+    figures = ("unit_price_sum", "total_units", "total_revenue", "total_profit")
+    totals = totals_by(sales_frame(spark, rows), "category").orderBy("category")
+    with localcontext(prec=60):
+        expected = tuple(map(sum, zip(*((p, q, p * q, p * q * m) for p, q, m in numbers))))
+    assert tuples(totals, *figures) == [(0, 0, 0, None), expected]
 
 
 def test_one_pass_gives_the_totals_of_each_grain(odd_sales):

@@ -5,7 +5,7 @@ import pytest
 from tests import duck
 from tests.rows import assert_same_rows
 from tillbook.cross_check import has_sql
-from tillbook.operators.joins import BROADCAST_LIMIT_SETTING
+from tillbook.operators.sizing import SMALL_LIMIT_SETTING
 from tillbook.registry import QUERIES
 from tillbook.reports.catalog import REPORTS
 from tillbook.session import side_by_side
@@ -16,7 +16,7 @@ CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
-    BROADCAST_LIMIT_SETTING: "-1",
+    SMALL_LIMIT_SETTING: "-1",
 }
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from tests.plans import file_scans, final_plan, nodes_under
 from tillbook.operators.cleaning import clean
+from tillbook.plans.queries import read_export_files
 from tillbook.reports import branch_trends, core, customer, dashboard, estimates
 from tillbook.reports.catalog import REPORTS
 from tillbook.sources.inputs import read_input
@@ -54,4 +55,11 @@ def test_a_shortlist_needs_no_full_sort(sample_sales, report):
 def test_cleaning_neither_shuffles_nor_parses_a_field_twice(spark, sample_dir):
     plan = final_plan(clean(read_input(spark, sample_dir, "pos_export")))
     assert "Exchange" not in {node.nodeName() for node in plan}
-    assert sum(node.simpleString(1000).count("RLIKE") for node in plan) == 5
+    # A scan's description repeats the filter above it, which the scan itself does not evaluate.
+    evaluating = [node for node in plan if node not in file_scans(plan)]
+    assert sum(node.simpleString(1000).count("RLIKE") for node in evaluating) == 5
+
+
+def test_cleaning_delivered_files_splits_each_line_once(spark, sample_dir):
+    plan = final_plan(clean(read_export_files(spark, sample_dir)))
+    assert sum(node.simpleString(1000).count("regexp_extract_all") for node in plan) == 1

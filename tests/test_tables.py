@@ -102,3 +102,23 @@ def test_lookups_skip_most_of_the_sales_table(spark, data_root, warehouse):
         found = warehouse.sales.read().where(lookup).select("invoice_id")
         assert rows_scanned(found) < ledger.count() / 3, lookup
         assert found.count() == for_storage(ledger, FROM_LEDGER).where(lookup).count() > 0
+
+
+def test_a_change_to_a_snapshot_fails_if_the_table_has_moved_on(table, rows):
+    snapshot = table.snapshot()
+    table.append(rows(("other", 4, MONDAY)))
+    assert values(snapshot.read()) == [1, 2, 3]
+    with pytest.raises(FileExistsError):
+        snapshot.replace_partitions(snapshot.read([MONDAY]))
+    assert values(table.read()) == [1, 2, 3, 4]
+
+
+def test_compacting_merges_scattered_partitions_and_keeps_rows_and_progress(table, rows):
+    for batch in range(2):
+        table.append(rows(("a", 1, MONDAY)), stream=batch)
+    tuesday = table.read([TUESDAY]).inputFiles()
+    assert table.compact(max_writes=3) == set()
+    assert table.compact(max_writes=2) == {MONDAY}
+    assert values(table.read()) == [1, 1, 1, 2, 3] and table.version().progress == {"stream": 1}
+    assert len(table.read([MONDAY]).inputFiles()) == 1
+    assert table.read([TUESDAY]).inputFiles() == tuesday

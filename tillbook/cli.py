@@ -7,8 +7,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.cleaning import clean
 from tillbook.plans import corrections, deliveries, incremental, load, refresh, report_files
-from tillbook.registry import ANALYSES, PREDICTIONS, QUERIES
+from tillbook.registry import ANALYSES, COMPARISONS, PREDICTIONS, QUERIES
+from tillbook.reports import audits
 from tillbook.reports.ad_hoc import run_sql
 from tillbook.reports.catalog import CORE_REPORTS, CUSTOMER_REPORTS
 from tillbook.schema import CORRECTION, HEADER_NAME
@@ -86,8 +88,8 @@ def _load_files(spark: SparkSession, args: Arguments) -> None:
         header_names = spark.read.schema(HEADER_NAME).parquet(args.header_names)
     else:
         header_names = standard_header_names(spark)
-    verdicts = deliveries.load_delivery(read_lines(spark, args.folder), header_names, args.warehouse)
-    verdicts.show(SHOWN_ROWS, truncate=False)
+    lines = read_lines(spark, args.folder)
+    deliveries.load_delivery(lines, header_names, args.warehouse).show(SHOWN_ROWS, truncate=False)
 
 
 def _load_database(spark: SparkSession, args: Arguments) -> None:
@@ -114,6 +116,25 @@ def _correct(spark: SparkSession, args: Arguments) -> None:
     corrections.merge_corrections(issued, args.warehouse)
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files that appends and streams leave in the sales table."""
+    months = args.warehouse.sales.compact(args.max_writes)
+    print(f"{len(months)} months compacted. The table no longer needs these folders:")
+    print(*args.warehouse.sales.superseded_folders(), sep="\n")
+
+
+def _inspect(spark: SparkSession, args: Arguments) -> None:
+    """Show what cleaning would make of an export, and profile its fields. Nothing is written."""
+    raw = read_export(spark, args.export)
+    for audit in (audits.quality_report, audits.raw_field_profile):
+        audit(raw).show(truncate=False)
+
+
+def _compare(spark: SparkSession, args: Arguments) -> None:
+    """Compare an export with the loaded table before loading it."""
+    _deliver(COMPARISONS[args.name](_sales(args), clean(read_export(spark, args.export))), args)
+
+
 def _core_reports(spark: SparkSession, args: Arguments) -> None:
     """Export the ten product, branch and revenue reports of the loaded table."""
     report_files.export_reports(_sales(args), CORE_REPORTS, args.warehouse, args.ignore_case)
@@ -199,6 +220,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_load_files, "folder", "warehouse", "--header-names")
     command(_load_database, "export", "warehouse").add_argument("--table", default="sales")
     command(_correct, "corrections", "warehouse")
+    command(_compact, "warehouse").add_argument(
+        "--max-writes", type=int, default=8, help="leave months alone that have no more writes"
+    )
+    command(_inspect, "export")
+    command(_compare, "export", "warehouse", "--output").add_argument("name", choices=COMPARISONS)
     reporting(command(_core_reports, "warehouse"))
     reporting(command(_customer_reports, "warehouse"))
     command(_measures, "warehouse", "--output")

@@ -6,9 +6,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma and then a quoted or a plain field. The possessive repeats keep the matcher from
-# recursing on long fields.
-_FIELD = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+# The possessive repeats keep the matcher from recursing on long fields.
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf',({_OPEN_FIELD}"[^,]*+|[^,]*+)'
+_UNFINISHED_LINE = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 
 
 def split_fields(line: Column) -> Column:
@@ -17,6 +18,11 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the line's last field opens a quote that it does not close."""
+    return line.contains('"') & line.rlike(_UNFINISHED_LINE)
+
+
 def unquote(field: Column) -> Column:
     """A field without its wrapping quotes and with doubled quotes made single."""
     inner = field.substr(F.lit(2), F.length(field) - 2)

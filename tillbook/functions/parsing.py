@@ -1,10 +1,14 @@
 """Read the raw text of a till export.
 
-Every reader takes the name of a text column. It gives null for text that it cannot read and never
-raises, whatever the session's ANSI mode. Telling a missing value from a malformed one is left to
-``is_missing``.
+Checking a text and converting it are separate steps. A pattern alone decides whether a text is
+readable, so a job that only judges rows converts nothing, and one that needs three fields
+converts three. The ``read_`` functions do both: they take the name of a text column and give null
+for text that they cannot read. Nothing here raises, whatever the session's ANSI mode.
 """
 
+import datetime
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -34,32 +38,88 @@ MISSING_MARKERS = (
     "null",
 )
 
-# Two-digit years up to this one are 20xx; later ones are 19xx.
-LAST_YEAR_OF_THIS_CENTURY = "68"
+# Two-digit years stand for the hundred years from this one on: 69 is 1969 and 68 is 2068.
+FIRST_YEAR = 1969
+
+# The days of the calendar. Within those hundred years, every fourth is a leap year.
+_DAYS = (
+    r"(?:0?[1-9]|1\d|2[0-8])/(?:0?[1-9]|1[0-2])/\d\d",
+    r"(?:29|30)/(?:0?[13-9]|1[0-2])/\d\d",
+    r"31/(?:0?[13578]|1[02])/\d\d",
+    r"29/0?2/(?:[02468][048]|[13579][26])",
+)
+_TIME = r"(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
+
+
+@dataclass(frozen=True)
+class NumberFormat:
+    """A plain signed decimal, outer spaces allowed, that fits ``kind`` without losing a digit.
+
+    A ``symbol``, such as a currency sign, is ignored wherever it stands.
+    """
+
+    kind: DecimalType
+    symbol: str = ""
+
+    def matches(self, text: Column) -> Column:
+        """Whether the text is such a number. The usual form is quicker to match, so goes first."""
+        whole, places = self.kind.precision - self.kind.scale, self.kind.scale
+        usual = rf"\d{{1,{whole}}}(?:\.\d{{0,{places}}})?"
+        padded = rf" *[+-]?(?=\.?\d)0*\d{{0,{whole}}}(?:\.\d{{0,{places}}}0*)? *"
+        return _is_one_of(self._bare(text), usual, padded)
+
+    def value(self, text: Column) -> Column:
+        """The number that a matching text stands for."""
+        return self._bare(text).try_cast(self.kind)
+
+    def _bare(self, text: Column) -> Column:
+        return F.replace(text, F.lit(self.symbol)) if self.symbol else text
+
 
-# The patterns end in \z because $ would also accept a closing line break.
-_DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z"
-_TIME = r"\A(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
+class DateFormat:
+    """A real day written as day/month/year with a two-digit year."""
+
+    def matches(self, text: Column) -> Column:
+        """Whether the text is such a day."""
+        return _is_one_of(text, *_DAYS)
+
+    def value(self, text: Column) -> Column:
+        """The day that a matching text stands for. Unlike ``make_date``, counting cannot fail."""
+        day, month, year = _three_numbers(text, "/")
+        months = F.pmod(year - FIRST_YEAR, 100) * 12 + month - 1
+        return F.date_add(F.add_months(F.lit(datetime.date(FIRST_YEAR, 1, 1)), months), day - 1)
+
+
+TextFormat = NumberFormat | DateFormat
+
+DOLLARS = NumberFormat(PRICE, symbol="$")
+DAY_MONTH_YEAR = DateFormat()
 
 
 def is_missing(field: str) -> Column:
     """Whether the text is null, empty or exactly one of the missing markers."""
-    return F.isnull(field) | _is_marker(field)
+    return F.expr(f"`{field}` IS NULL OR {_is_marker(field)}")
 
 
 def read_text(field: str) -> Column:
     """The text as it stands, or null if it is missing."""
-    return F.when(~_is_marker(field), F.col(field))
+    return F.expr(f"if({_is_marker(field)}, NULL, `{field}`)")
+
+
+def read_as(field: str, form: TextFormat) -> Column:
+    """The value of a text in the given format."""
+    text = F.col(field)
+    return F.when(form.matches(text), form.value(text))
 
 
 def read_number(field: str, kind: DecimalType) -> Column:
-    """A plain signed decimal, outer spaces allowed, that fits ``kind`` without losing a digit."""
-    return _plain_decimal(F.col(field), kind)
+    """A plain decimal that fits ``kind``."""
+    return read_as(field, NumberFormat(kind))
 
 
 def read_price(field: str) -> Column:
-    """A number from which every dollar sign is removed first."""
-    return _plain_decimal(F.replace(field, F.lit("$")), PRICE)
+    """A price, from which every dollar sign is removed first."""
+    return read_as(field, DOLLARS)
 
 
 def read_invoice_number(field: str) -> Column:
@@ -68,39 +128,42 @@ def read_invoice_number(field: str) -> Column:
 
 
 def read_date(field: str) -> Column:
-    """A real day written as day/month/year with a two-digit year."""
-    day, month, year = _three_parts(field, "/")
-    century = F.when(year <= LAST_YEAR_OF_THIS_CENTURY, "20").otherwise("19")
-    iso = F.concat_ws("-", F.concat(century, year), month, day)
-    return F.when(F.col(field).rlike(_DATE), iso.try_cast("date"))
+    """A day written as day/month/year."""
+    return read_as(field, DAY_MONTH_YEAR)
 
 
 def read_hour(field: str) -> Column:
     """The hour, 0 to 23, of a time written as hour:minute:second."""
-    return F.when(F.col(field).rlike(_TIME), F.substring_index(field, ":", 1).try_cast("int"))
+    return F.when(is_time(F.col(field)), F.substring_index(field, ":", 1).try_cast("int"))
 
 
 def read_second_of_day(field: str) -> Column:
     """Seconds since midnight of a time written as hour:minute:second."""
-    hour, minute, second = (part.try_cast("int") for part in _three_parts(field, ":"))
-    return F.when(F.col(field).rlike(_TIME), hour * 3600 + minute * 60 + second)
+    hour, minute, second = _three_numbers(F.col(field), ":")
+    return F.when(is_time(F.col(field)), hour * 3600 + minute * 60 + second)
+
+
+def is_time(text: Column) -> Column:
+    """Whether the text is a time of day written as hour:minute:second."""
+    return _is_one_of(text, _TIME)
 
 
-def _is_marker(field: str) -> Column:
+def _is_marker(field: str) -> str:
     """One SQL list is far quicker to hand to Spark than a literal for each marker."""
     markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    return F.expr(f"`{field}` IN ({markers})")
+    return f"`{field}` IN ({markers})"
 
 
-def _plain_decimal(text: Column, kind: DecimalType) -> Column:
-    plain = rf"\A *+[+-]?(?=\.?[0-9])[0-9]*+(?:\.[0-9]{{0,{kind.scale}}}+0*+)? *+\z"
-    return F.when(text.rlike(plain), text.try_cast(kind))
+def _is_one_of(text: Column, *patterns: str) -> Column:
+    # The match ends in \z because $ would also accept a closing line break.
+    return text.rlike(rf"\A(?:{'|'.join(patterns)})\z")
 
 
-def _three_parts(field: str, separator: str) -> tuple[Column, Column, Column]:
-    first_two = F.substring_index(field, separator, 2)
-    return (
-        F.substring_index(field, separator, 1),
+def _three_numbers(text: Column, separator: str) -> list[Column]:
+    first_two = F.substring_index(text, separator, 2)
+    parts = (
+        F.substring_index(text, separator, 1),
         F.substring_index(first_two, separator, -1),
-        F.substring_index(field, separator, -1),
+        F.substring_index(text, separator, -1),
     )
+    return [part.try_cast("tinyint").cast("int") for part in parts]

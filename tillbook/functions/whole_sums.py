@@ -1,0 +1,51 @@
+"""Exact sums of decimals, added up as 64-bit integers.
+
+Spark adds a decimal of more than 18 digits through Java's BigDecimal, which allocates several
+objects per row and is then most of a report's work. Here a value is taken in whole hundredths
+and cut into parts of 20 bits. The parts are summed separately and put together as a decimal once
+per group. That leaves room for eight trillion rows in a group and for totals up to 10**18.
+
+The functions take and give SQL text, which reaches Spark in one call however long it is.
+"""
+
+from pyspark.sql.types import DecimalType
+
+_BITS = 20
+
+
+def hundredths(column: str) -> str:
+    """A decimal of up to twelve digits, two of them places, as a whole number.
+
+    A double holds fifteen digits, so nothing is lost on the way.
+    """
+    return f"bigint(rint(double({column}) * 100))"
+
+
+def sum_of(value: str, kind: DecimalType) -> str:
+    """The sum of a whole number that counts the last places of ``kind``."""
+    return _put_together([_low(value), _high(value)], kind)
+
+
+def sum_of_products(a: str, b: str, kind: DecimalType, factor: str = "1") -> str:
+    """The sum of ``a * b * factor``, which counts the last places of ``kind``.
+
+    This is long multiplication, so the product may well be too large for 64 bits: ``a`` and ``b``
+    may have twelve digits each and ``factor`` four.
+    """
+    low = f"{_low(a)} * {_low(b)} * {factor}"
+    middle = f"({_high(a)} * {_low(b)} + {_low(a)} * {_high(b)}) * {factor}"
+    high = f"{_high(a)} * {_high(b)} * {factor}"
+    return _put_together([_low(low), f"{_high(low)} + {middle}", high], kind)
+
+
+def _low(value: str) -> str:
+    return f"(({value}) % {2**_BITS})"
+
+
+def _high(value: str) -> str:
+    return f"(({value}) div {2**_BITS})"
+
+
+def _put_together(parts: list[str], kind: DecimalType) -> str:
+    total = " + ".join(f"sum({part}) * {2 ** (_BITS * n)}BD" for n, part in enumerate(parts))
+    return f"cast(({total}) * 1E-{kind.scale}BD AS {kind.simpleString()})"

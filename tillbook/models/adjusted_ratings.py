@@ -16,6 +16,7 @@ from tillbook.session import checkpointed
 
 # The fit ends when no category's level is off by more than this many rating points.
 _TOLERANCE = 1e-12
+_MAX_STEPS = 1_000
 
 
 def mix_adjusted_branch_ratings(sales: DataFrame, penalty: float = MIN_SAMPLE) -> DataFrame:
@@ -90,11 +91,13 @@ def _conjugate_gradients(
     residual = target
     direction = residual / diagonal
     energy = residual @ direction
-    while np.abs(residual / diagonal).max() > _TOLERANCE:
+    for _ in range(_MAX_STEPS):
+        if np.abs(residual / diagonal).max() <= _TOLERANCE:
+            return solution
         moved = multiply(direction)
         step = energy / (direction @ moved)
         solution = solution + step * direction
         residual = residual - step * moved
         previous, energy = energy, residual @ (residual / diagonal)
         direction = residual / diagonal + energy / previous * direction
-    return solution
+    raise RuntimeError(f"the category levels did not settle in {_MAX_STEPS} steps")

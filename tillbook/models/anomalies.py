@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.exact import ratio
-from tillbook.operators.totals import dated
+from tillbook.operators.joins import join_on
+from tillbook.operators.sizing import broadcast_if_small
+from tillbook.operators.totals import dated, totals_by_each
 from tillbook.schema import OUTLET
-from tillbook.session import checkpointed
 
 ALARM_SCORE = 4.0
 MIN_TRADING_DAYS = 28
@@ -58,48 +59,57 @@ def unusual_branch_days(
 
 
 def _branch_days(sales: DataFrame) -> DataFrame:
-    """One row per branch and trading day, with its payment score and the trade elsewhere."""
-    count, rating = F.col("sales"), F.col("rating")
-    cells = checkpointed(
-        dated(sales)
-        .where(F.col("branch").isNotNull())
-        .groupBy(*OUTLET, "sale_date", "payment_method")
-        .agg(
-            F.count("*").alias("sales"),
-            F.sum("total_revenue").alias("revenue"),
-            F.count(rating).alias("rated_count"),
-            F.sum(rating).alias("rating_sum"),
-            F.sum(rating * rating).alias("rating_squares"),
-        )
-    )
+    """One row per branch and trading day, with its payment score and the trade elsewhere.
 
-    def sales_of(*keys: str) -> Column:
-        return F.sum(count).over(Window.partitionBy(*OUTLET, *keys))
-
-    expected = sales_of("sale_date") * (sales_of("payment_method") / sales_of())
+    A branch's totals by day and payment method meet in one task and are sorted once. All windows
+    here and below run over that order.
+    """
+    sales = dated(sales).where(F.col("branch").isNotNull())
+    mix, network = _usual_trade(sales)
+    count, rating = F.col("sales"), F.col("rating").cast("double")
+    cells = sales.groupBy(*OUTLET, "sale_date", "payment_method").agg(
+        F.count("*").alias("sales"),
+        F.sum("total_revenue").alias("day_revenue"),
+        F.count(rating).alias("rated_count"),
+        F.sum(rating).alias("rating_sum"),
+        F.sum(rating * rating).alias("rating_squares"),
+    )
+    expected = F.col("usual_share") * F.sum(count).over(Window.partitionBy(*OUTLET, "sale_date"))
+    added_up = ("day_revenue", "rated_count", "rating_sum", "rating_squares", "surprise")
     days = (
-        cells.repartition(*OUTLET)
+        join_on(cells, mix, [*OUTLET, "payment_method"])
+        .repartition(*OUTLET)
         .withColumn("surprise", 2 * count * F.log(count / expected))
-        .withColumn("method_part", count / sales_of("payment_method"))
         .groupBy(*OUTLET, "sale_date")
         .agg(
             F.sum(count).alias("transaction_count"),
-            F.sum("revenue").alias("day_revenue"),
-            *(F.sum(name).alias(name) for name in ("rated_count", "rating_sum", "rating_squares")),
-            F.sum("surprise").alias("surprise"),
-            F.sum("method_part").alias("method_part"),
-            F.max(F.struct("surprise", "payment_method"))["payment_method"].alias(
-                "overused_payment_method"
-            ),
+            *(F.sum(name).alias(name) for name in added_up),
+            F.max("methods").alias("methods"),
+            F.max(F.struct("surprise", "payment_method")).alias("most_surprising"),
         )
     )
-    methods = F.round(F.sum("method_part").over(Window.partitionBy(*OUTLET)))
-    network = cells.groupBy("sale_date").agg(F.sum(count).alias("network_sales"))
-    return (
-        days.withColumn("payment_score", _chi_square_score(F.col("surprise"), methods - 1))
-        .join(network, "sale_date")
-        .withColumn("trade_elsewhere", F.cbrt(F.col("network_sales") - F.col("transaction_count")))
+    return days.join(network, "sale_date").withColumns(
+        {
+            "overused_payment_method": F.col("most_surprising.payment_method"),
+            "payment_score": _chi_square_score(F.col("surprise"), F.col("methods") - 1),
+            "trade_elsewhere": F.cbrt(F.col("network_sales") - F.col("transaction_count")),
+        }
+    )
+
+
+def _usual_trade(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each branch's shares of payment methods, and the whole network's sales on each day."""
+    count, outlet = F.col("transaction_count"), Window.partitionBy(*OUTLET)
+    grains = [(*OUTLET, "payment_method"), ("sale_date",)]
+    by_method, by_day = totals_by_each(sales, grains, ["transaction_count"]).values()
+    mix = by_method.select(
+        *OUTLET,
+        "payment_method",
+        (count / F.sum(count).over(outlet)).alias("usual_share"),
+        F.count("*").over(outlet).alias("methods"),
     )
+    network = by_day.select("sale_date", count.alias("network_sales"))
+    return broadcast_if_small(mix), broadcast_if_small(network)
 
 
 def _chi_square_score(statistic: Column, degrees_of_freedom: Column) -> Column:
@@ -117,8 +127,9 @@ def _with_revenue_score(days: DataFrame) -> DataFrame:
     outlet = Window.partitionBy(*OUTLET)
     size, elsewhere = F.cbrt("day_revenue"), F.col("trade_elsewhere")
     slope = F.zeroifnull(F.regr_slope(size, elsewhere).over(outlet))
+    median_deviation = F.percentile(F.abs(size - F.col("usual")), 0.5).over(outlet)
     scatter = F.greatest(
-        _DEVIATIONS_PER_MEDIAN_DEVIATION * F.percentile(F.abs(size - F.col("usual")), 0.5).over(outlet),
+        _DEVIATIONS_PER_MEDIAN_DEVIATION * median_deviation,
         _MIN_RELATIVE_SCATTER * F.avg(F.abs(size)).over(outlet),
     )
     return (

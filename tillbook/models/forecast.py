@@ -21,10 +21,9 @@ from tillbook.functions.exact import ratio
 from tillbook.operators import vectors
 from tillbook.operators.joins import join_on
 from tillbook.operators.totals import dated, totals_by
-from tillbook.schema import OUTLET
+from tillbook.schema import OUTLET, SERIES
 from tillbook.session import checkpointed
 
-SERIES = (*OUTLET, "category")
 YEAR = 12
 
 # How many transactions' worth of weight the network has against a series' mix, a category's

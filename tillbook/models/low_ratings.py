@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.bands import EVENING_FROM, MEDIUM_RATING_FROM
 from tillbook.functions.dates import is_weekend
 from tillbook.functions.parsing import read_hour
-from tillbook.operators.joins import broadcast_if_small, join_on
+from tillbook.operators.joins import join_on
+from tillbook.operators.sizing import broadcast_if_small
 from tillbook.operators.totals import rated
 from tillbook.session import checkpointed
 

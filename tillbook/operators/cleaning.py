@@ -4,26 +4,29 @@
 Columns beyond the eleven transaction fields pass through, and nothing is deduplicated.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.parsing import is_missing, read_date, read_number, read_price, read_text
-from tillbook.operators.columns import with_computed_once
+from tillbook.functions.parsing import (
+    DAY_MONTH_YEAR,
+    DOLLARS,
+    NumberFormat,
+    TextFormat,
+    is_missing,
+    read_text,
+)
 from tillbook.schema import MARGIN, PROFIT, QUANTITY, RATING, RAW_TEXT_FIELDS, REVENUE, TEXT_WIDTHS
 
 KEPT = "kept"
 DROPPED = "dropped"
 TOO_MANY_FIELDS = "too_many_fields"
 
-READERS: dict[str, Callable[[str], Column]] = {
-    "unit_price": read_price,
-    "quantity": partial(read_number, kind=QUANTITY),
-    "sale_date": read_date,
-    "rating": partial(read_number, kind=RATING),
-    "profit_margin": partial(read_number, kind=MARGIN),
+FORMATS: dict[str, TextFormat] = {
+    "unit_price": DOLLARS,
+    "quantity": NumberFormat(QUANTITY),
+    "sale_date": DAY_MONTH_YEAR,
+    "rating": NumberFormat(RATING),
+    "profit_margin": NumberFormat(MARGIN),
 }
 
 # The outcome of a row in which the field is malformed. The first that applies is reported.
@@ -34,44 +37,35 @@ MALFORMED = {
     "rating": "bad_rating",
     "profit_margin": "bad_margin",
 }
-OVERLONG = {field: f"long_{field}" for field in TEXT_WIDTHS}
-
-_PARSED = {field: f"parsed_{field}" for field in READERS}
 
 
-def screen(raw: DataFrame, check_widths: bool = False) -> DataFrame:
-    """Add what the numbers and the date read as, and each row's ``outcome``.
+def screen(raw: DataFrame, **further_faults: Column) -> DataFrame:
+    """Add each row's ``outcome``: kept, dropped, or the reason why it needs repair.
 
     A malformed price always counts against a row. Otherwise a row without a price or a quantity
-    is dropped, whatever else is wrong with it. With ``check_widths``, names too long for a
-    relational table count against a row as well.
+    is dropped, whatever else is wrong with it. A job may name ``further_faults`` of its own,
+    which are looked for last.
     """
-    bad_price, *bad_values = (
-        F.when(is_malformed(field), reason) for field, reason in MALFORMED.items()
+    bad_price, *other_faults = (
+        F.when(found, reason) for reason, found in (malformed_values() | further_faults).items()
     )
-    outcomes = [bad_price, F.when(lacks_amount(), DROPPED), *bad_values]
+    outcomes = [bad_price, F.when(lacks_amount(), DROPPED), *other_faults]
     if "misaligned_line" in raw.columns:
         outcomes.insert(0, F.when(F.col("misaligned_line").isNotNull(), TOO_MANY_FIELDS))
-    if check_widths:
-        outcomes += [F.when(is_overlong(field), reason) for field, reason in OVERLONG.items()]
-
-    values = {_PARSED[field]: read(field) for field, read in READERS.items()}
-    return with_computed_once(raw, values).withColumn("outcome", F.coalesce(*outcomes, F.lit(KEPT)))
+    return raw.withColumn("outcome", F.coalesce(*outcomes, F.lit(KEPT)))
 
 
-def parsed(field: str) -> Column:
-    """What a screened row's number or date reads as; null if it is missing or malformed."""
-    return F.col(_PARSED[field])
-
-
-def is_malformed(field: str) -> Column:
-    """Whether a screened row's number or date is neither missing nor readable."""
-    return parsed(field).isNull() & ~is_missing(field)
+def malformed_values() -> dict[str, Column]:
+    """By reason, whether a raw row's number or date is neither readable nor missing."""
+    return {
+        reason: ~FORMATS[field].matches(F.col(field)) & ~is_missing(field)
+        for field, reason in MALFORMED.items()
+    }
 
 
-def is_overlong(field: str) -> Column:
-    """Whether a name is longer than a relational sales table allows."""
-    return F.length(field) > TEXT_WIDTHS[field]
+def overlong_names() -> dict[str, Column]:
+    """By reason, whether a raw row's name is longer than a relational sales table allows."""
+    return {f"long_{field}": F.length(field) > width for field, width in TEXT_WIDTHS.items()}
 
 
 def lacks_amount() -> Column:
@@ -84,27 +78,21 @@ def is_rejected() -> Column:
     return ~F.col("outcome").isin(KEPT, DROPPED)
 
 
+def typed(field: str) -> Column:
+    """What a field of a kept row reads as; null if it is missing."""
+    text = read_text(field)
+    return FORMATS[field].value(text) if field in FORMATS else text
+
+
 def kept_rows(screened: DataFrame) -> DataFrame:
     """The usable rows, typed, with revenue and profit."""
-    typed = {
-        field: parsed(field) if field in READERS else read_text(field) for field in RAW_TEXT_FIELDS
-    }
-    kept = screened.where(F.col("outcome") == KEPT).withColumns(typed)
-    return with_amounts(kept.drop(*_PARSED.values(), "outcome", "misaligned_line"))
+    kept = screened.where(F.col("outcome") == KEPT).drop("outcome", "misaligned_line")
+    return with_amounts(kept.withColumns({field: typed(field) for field in RAW_TEXT_FIELDS}))
 
 
 def rejected_rows(screened: DataFrame) -> DataFrame:
     """The rows that need repair, exactly as they came, each with its ``reason``."""
-    rejected = screened.where(is_rejected())
-    return rejected.drop(*_PARSED.values()).withColumnRenamed("outcome", "reason")
-
-
-def reject_where(screened: DataFrame, condition: Column, reason: str) -> DataFrame:
-    """Also reject, for a job's own ``reason``, the kept rows that meet ``condition``."""
-    outcome = F.col("outcome")
-    return screened.withColumn(
-        "outcome", F.when((outcome == KEPT) & condition, reason).otherwise(outcome)
-    )
+    return screened.where(is_rejected()).withColumnRenamed("outcome", "reason")
 
 
 def outcome_counts() -> list[Column]:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import with_amounts
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.sizing import broadcast_if_small
 from tillbook.schema import CORRECTION, FIELDS
 
 

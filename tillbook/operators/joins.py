@@ -1,17 +1,10 @@
-"""Joins on keys that may be null, and broadcasts that are measured first."""
+"""Joins on keys that may be null or repeated."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.session import checkpointed
-
-BROADCAST_LIMIT_SETTING = "spark.tillbook.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
-_BYTES_PER_FIELD = 16
-
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -25,21 +18,3 @@ def join_on(
 def common_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """The non-null values of ``key`` on both sides. Repeats are removed before the shuffle."""
     return left.select(key).distinct().join(right.select(key).distinct(), key)
-
-
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute ``lookup`` once and mark it for broadcast only if its measured size allows.
-
-    Left alone, Spark would start shuffling the large side before it learnt that an aggregated
-    lookup is small. Above the limit the join is an ordinary shuffle join, in which adaptive
-    execution splits the partitions of hot keys.
-    """
-    lookup = checkpointed(lookup)
-    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a generous estimate of the size of ``rows`` is within the broadcast limit."""
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(rows.columns)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)

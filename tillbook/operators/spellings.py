@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.names import folded
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.sizing import broadcast_if_small
 from tillbook.operators.totals import totals_by
 from tillbook.schema import NAME_FIELDS
 

@@ -6,16 +6,18 @@ on transactions, on a stored summary or on a stream's running figures. Catalyst
 measures that a report does not use, and with them their columns in the scan.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tillbook.functions.bands import rating_tier, time_of_day
 from tillbook.functions.dates import month_start
 from tillbook.functions.parsing import read_hour
+from tillbook.functions.whole_sums import hundredths, sum_of, sum_of_products
 from tillbook.operators.columns import with_computed_once
-from tillbook.session import checkpointed
+from tillbook.operators.sizing import measured
 
 Grain = tuple[str, ...]
 
@@ -28,42 +30,44 @@ _DERIVED_KEYS: dict[str, Callable[[], Column]] = {
     "rating_tier": lambda: rating_tier(F.col("rating")),
 }
 
+_HUNDREDTHS = {
+    "price_100": hundredths("unit_price"),
+    "units_100": hundredths("quantity"),
+    "margin_100": hundredths("profit_margin"),
+}
+
 # Ratings are widened because their own sum type would overflow at about a trillion rows.
 _MEASURES = {
     "transaction_count": "count(*)",
     "rated_count": "count(rating)",
-    "total_units": "sum(quantity)",
-    "unit_price_sum": "sum(unit_price)",
+    "total_units": sum_of("units_100", DecimalType(22, 2)),
+    "unit_price_sum": sum_of("price_100", DecimalType(22, 2)),
     "rating_sum": "sum(cast(rating AS decimal(8,1)))",
-    "total_revenue": "sum(total_revenue)",
-    "total_profit": "sum(profit)",
+    "total_revenue": sum_of_products("price_100", "units_100", DecimalType(34, 4)),
+    "total_profit": sum_of_products("price_100", "units_100", DecimalType(38, 6), "margin_100"),
 }
 
 
-def measures(sales: DataFrame) -> list[Column]:
-    """The aggregates that total ``sales``, which holds either transactions or earlier totals."""
-    if "transaction_count" in sales.columns:
-        return [F.sum(name).alias(name) for name in _MEASURES]
-    return [F.expr(aggregate).alias(name) for name, aggregate in _MEASURES.items()]
-
-
 def totals_by(sales: DataFrame, *keys: str) -> DataFrame:
     """One row of totals for each combination of ``keys``; null is a key like any other."""
-    return _with_keys(sales, keys).groupBy(*keys).agg(*measures(sales))
+    return _prepared(sales, keys).groupBy(*keys).agg(*_measures(sales))
 
 
-def totals_by_each(sales: DataFrame, grains: Iterable[Grain]) -> dict[Grain, DataFrame]:
-    """Totals at several grains from a single pass over ``sales``."""
+def totals_by_each(
+    sales: DataFrame, grains: Iterable[Grain], wanted: Sequence[str] = tuple(_MEASURES)
+) -> dict[Grain, DataFrame]:
+    """The ``wanted`` totals at several grains from a single pass over ``sales``."""
     grains = list(dict.fromkeys(grains))
     keys = list(dict.fromkeys(key for grain in grains for key in grain))
     key_sets = {_grouping_id(keys, grain): list(grain) for grain in grains}
-    totals = checkpointed(
-        _with_keys(sales, keys)
+    totals = measured(
+        _prepared(sales, keys)
         .groupingSets(list(key_sets.values()), *keys)
-        .agg(F.grouping_id().alias("grain"), *measures(sales))
-    )
+        .agg(F.grouping_id().alias("grain"), *_measures(sales))
+        .select("grain", *keys, *wanted)
+    ).for_finishing()
     return {
-        grain: totals.where(F.col("grain") == _grouping_id(keys, grain)).select(*grain, *_MEASURES)
+        grain: totals.where(F.col("grain") == _grouping_id(keys, grain)).select(*grain, *wanted)
         for grain in grains
     }
 
@@ -84,11 +88,22 @@ def timed(sales: DataFrame) -> DataFrame:
     return with_hour.where(F.col("hour").isNotNull())
 
 
-def _with_keys(sales: DataFrame, keys: Iterable[str]) -> DataFrame:
+def _holds_totals(sales: DataFrame) -> bool:
+    return "transaction_count" in sales.columns
+
+
+def _prepared(sales: DataFrame, keys: Iterable[str]) -> DataFrame:
     held = sales.columns
-    return sales.withColumns(
-        {key: _DERIVED_KEYS[key]() for key in keys if key in _DERIVED_KEYS and key not in held}
-    )
+    added = {key: _DERIVED_KEYS[key]() for key in keys if key in _DERIVED_KEYS and key not in held}
+    if not _holds_totals(sales):
+        added |= {name: F.expr(value) for name, value in _HUNDREDTHS.items()}
+    return sales.withColumns(added)
+
+
+def _measures(sales: DataFrame) -> list[Column]:
+    if _holds_totals(sales):
+        return [F.expr(f"sum({name}) AS {name}") for name in _MEASURES]
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in _MEASURES.items()]
 
 
 def _grouping_id(keys: list[str], grain: Grain) -> int:

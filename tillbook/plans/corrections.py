@@ -16,7 +16,7 @@ from tillbook.operators.corrections import (
     replacement_rows,
     winning_corrections,
 )
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.sizing import measured
 from tillbook.operators.totals import totals_by
 from tillbook.schema import CORRECTION, DAY, TOTAL, WHOLE, record
 from tillbook.session import checkpointed
@@ -27,13 +27,19 @@ from tillbook.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 MONTHLY_FIGURES = record(
-    sales_month=DAY, count_before=WHOLE, count_after=WHOLE, revenue_before=TOTAL, revenue_after=TOTAL
+    sales_month=DAY,
+    count_before=WHOLE,
+    count_after=WHOLE,
+    revenue_before=TOTAL,
+    revenue_after=TOTAL,
 )
 
+_JOURNAL = "correction_journal"
+
 
 def journal(warehouse: Warehouse) -> Table:
     """The corrections recorded since the sales table was last loaded in full."""
-    return warehouse.table(f"correction_journal/{warehouse.sales.version().generation}", CORRECTION)
+    return warehouse.table(f"{_JOURNAL}/{warehouse.sales.version().generation}", CORRECTION)
 
 
 def ignored_corrections(warehouse: Warehouse) -> Table:
@@ -59,32 +65,38 @@ def apply_journal(warehouse: Warehouse) -> None:
     """Rewrite the months in which the journal changes something, and publish them together."""
     if not has_unapplied_corrections(warehouse):
         return
-    table, recorded = warehouse.sales, journal(warehouse).version().number
-    winners = checkpointed(winning_corrections(journal(warehouse).read()))
-    deciding = broadcast_if_small(winners.select("invoice_id", "correction_id"))
-
-    in_force = (F.col("source") == FROM_CORRECTION) & (F.col("source_id") == F.col("correction_id"))
-    affected = checkpointed(
-        table.read()
-        .join(deciding, "invoice_id")
-        .select("sales_month", F.when(in_force, F.col("correction_id")).alias("correction_id"))
+    table, recorded = warehouse.sales.snapshot(), journal(warehouse).snapshot()
+    winners = checkpointed(winning_corrections(recorded.read()))
+    winner = F.col("correction_id")
+    deciding = measured(winners.select("invoice_id", winner))
+
+    def with_winner(stored: DataFrame, how: str) -> DataFrame:
+        in_force = (F.col("source") == FROM_CORRECTION) & (F.col("source_id") == winner)
+        return stored.join(deciding.for_join(), "invoice_id", how).withColumn("in_force", in_force)
+
+    # Per month, the winners that are stored already, and a null if it holds any outdated row.
+    found = checkpointed(
+        with_winner(table.read(), "inner")
+        .select("sales_month", F.when(F.col("in_force"), winner).alias("correction_id"))
         .distinct()
     )
-    missing = winners.join(affected.dropna(subset="correction_id"), "correction_id", "left_anti")
-    added = for_storage(replacement_rows(missing), FROM_CORRECTION, "correction_id")
-    outdated = affected.where(F.col("correction_id").isNull())
+    pending = winners.join(found.where(winner.isNotNull()), "correction_id", "left_anti")
+    added = for_storage(replacement_rows(pending), FROM_CORRECTION, "correction_id")
+    outdated = found.where(winner.isNull())
     months = table.partitions_of(outdated.select("sales_month").union(added.select("sales_month")))
 
-    staying = table.read(months).join(deciding, "invoice_id", "left")
-    staying = staying.where(F.col("correction_id").isNull() | in_force)
-    rewritten = staying.unionByName(added, allowMissingColumns=True)
-    table.replace_partitions(rewritten, months, correction_journal=recorded)
+    staying = with_winner(table.read(months), "left").where(winner.isNull() | F.col("in_force"))
+    if deciding.is_small:
+        rewritten = table.draft(added, carried_over=staying)
+    else:
+        rewritten = table.draft(staying.unionByName(added, allowMissingColumns=True))
+    rewritten.replace_partitions(months, **{_JOURNAL: recorded.version().number})
     log.info("corrections changed %d months of %s", len(months), table.path)
 
 
 def has_unapplied_corrections(warehouse: Warehouse) -> bool:
     """Whether the journal has grown since it was last applied to the sales table."""
-    applied = warehouse.sales.version().progress.get("correction_journal", 0)
+    applied = warehouse.sales.version().progress.get(_JOURNAL, 0)
     return journal(warehouse).version().number > applied
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import read_invoice_number
 from tillbook.operators import cleaning
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.sizing import broadcast_if_small
 from tillbook.schema import TEXT, TOTAL, WHOLE, record
 from tillbook.session import checkpointed
 from tillbook.sources.export_files import file_layouts, read_records
@@ -61,7 +61,7 @@ def load_delivery(lines: DataFrame, header_names: DataFrame, warehouse: Warehous
 def _verdicts(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     outcome = F.col("outcome")
     kept = outcome == cleaning.KEPT
-    revenue = cleaning.parsed("unit_price") * cleaning.parsed("quantity")
+    revenue = cleaning.typed("unit_price") * cleaning.typed("quantity")
     findings = (
         cleaning.screen(read_records(lines, layouts))
         .groupBy("file_id")

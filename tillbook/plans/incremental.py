@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.cleaning import kept_rows, parsed, reject_where, screen
-from tillbook.operators.joins import broadcast_if_small, common_keys
-from tillbook.plans.load import set_aside
-from tillbook.sources.sales_table import FROM_EXPORT, for_storage
+from tillbook.functions.parsing import is_missing
+from tillbook.operators.cleaning import KEPT, screen
+from tillbook.operators.joins import common_keys
+from tillbook.operators.sizing import broadcast_if_small
+from tillbook.plans.load import draft_sales, quarantine
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -19,20 +20,25 @@ def append_new_invoices(raw: DataFrame, warehouse: Warehouse) -> None:
     The known invoices are found from the numbers alone, and only within the export's range of
     numbers. Whole rows then meet just that overlap, which is usually small enough to broadcast.
     """
-    number = F.col("invoice_id")
-    screened = reject_where(screen(raw), number.isNull(), "no_invoice_id")
-    seen = set_aside(screened, warehouse, F.min(number).alias("first"), F.max(number).alias("last"))
-    stored = warehouse.sales.read().where(number.between(seen["first"], seen["last"]))
-    known = broadcast_if_small(common_keys(stored, raw, "invoice_id"))
-    new = kept_rows(screened).join(known, "invoice_id", "left_anti")
-    warehouse.sales.append(for_storage(new, FROM_EXPORT))
+    number, table = F.col("invoice_id"), warehouse.sales.snapshot()
+    first, last = raw.agg(F.min(number), F.max(number)).first()
+    overlap = common_keys(table.read().where(number.between(first, last)), raw, "invoice_id")
+    known = broadcast_if_small(overlap.toDF("known_id"))
+
+    def without_known(screened: DataFrame) -> DataFrame:
+        is_known = (number == F.col("known_id")) & (F.col("outcome") == KEPT)
+        return screened.join(known, is_known, "left_anti")
+
+    screened = screen(raw, no_invoice_id=number.isNull())
+    sales, _ = draft_sales(screened, table, quarantine(warehouse), without_known)
+    sales.append()
 
 
 def replace_exported_months(raw: DataFrame, warehouse: Warehouse) -> None:
-    """Replace each month that the export has a usable row in; other months' files stay as they are.
+    """Replace each month in which the export has a usable row, and leave the others' files alone.
 
     An undated row belongs to no month, so it is quarantined.
     """
-    screened = reject_where(screen(raw), parsed("sale_date").isNull(), "no_sale_date")
-    set_aside(screened, warehouse)
-    warehouse.sales.replace_partitions(for_storage(kept_rows(screened), FROM_EXPORT))
+    screened = screen(raw, no_sale_date=is_missing("sale_date"))
+    sales, _ = draft_sales(screened, warehouse.sales, quarantine(warehouse))
+    sales.replace_partitions()

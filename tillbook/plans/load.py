@@ -1,45 +1,77 @@
 """Full loads: clean a raw export and replace the sales table with it."""
 
+import dataclasses
+import datetime
 import logging
-from typing import Any
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook.operators import cleaning
-from tillbook.schema import RAW_TRANSACTION, SALE, TEXT, record
+from tillbook.schema import RAW_TEXT_FIELDS, RAW_TRANSACTION, SALE, TEXT, record
 from tillbook.session import checkpointed
 from tillbook.sources import database
 from tillbook.sources.csv_files import read_csv, write_csv_folder
-from tillbook.sources.exports import read_export
-from tillbook.sources.sales_table import FROM_EXPORT, FROM_LEDGER, block_rows_for, for_storage
-from tillbook.sources.tables import Table
+from tillbook.sources.exports import read_export, rough_row_count
+from tillbook.sources.sales_table import FROM_EXPORT, FROM_LEDGER, for_storage
+from tillbook.sources.tables import Draft, Table
 from tillbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 QUARANTINED_ROW = record(RAW_TRANSACTION, reason=TEXT, misaligned_line=TEXT)
 
+# The partition in which a load parks its rejected rows. No month starts on this day.
+_PARKED_DAY = datetime.date(9999, 12, 31)
+
 
 def quarantine(warehouse: Warehouse) -> Table:
     """The raw rows of the latest export that need repair, each with its reason."""
     return warehouse.table("quarantine", QUARANTINED_ROW)
 
 
-def set_aside(screened: DataFrame, warehouse: Warehouse, *metrics: Column) -> dict[str, Any]:
-    """Replace the quarantine with the rejected rows.
+def set_aside(screened: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the quarantine with the rejected rows, and log the outcomes of all rows."""
+    counts = Observation()
+    counted = screened.observe(counts, *cleaning.outcome_counts())
+    quarantine(warehouse).replace(cleaning.rejected_rows(counted))
+    _log_outcomes(counts.get)
+
 
-    The same pass counts the outcomes of all rows and works out any further ``metrics``.
+def draft_sales(
+    screened: DataFrame,
+    table: Table,
+    rejects: Table,
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> tuple[Draft, dict[str, int]]:
+    """Draft the kept rows for a sales table, replace ``rejects`` and count every row's outcome.
+
+    The export is read and screened only once. Rejected rows travel in the same write, as they
+    came, into a partition that is never published, and are copied on from there. ``narrow`` may
+    leave rows out after they have been counted.
     """
-    seen = Observation()
-    observed = screened.observe(seen, *cleaning.outcome_counts(), *metrics)
-    quarantine(warehouse).replace(cleaning.rejected_rows(observed))
-    log.info(
-        "%(rows_in)d rows read, %(rows_dropped)d dropped for missing price or quantity, "
-        "%(rows_malformed)d malformed and set aside",
-        seen.get,
+    observed, kept = Observation(), F.col("outcome") == cleaning.KEPT
+    line = F.col("misaligned_line") if "misaligned_line" in screened.columns else F.lit(None)
+    values = {field: F.when(kept, cleaning.typed(field)) for field in RAW_TEXT_FIELDS}
+    values["rejected"] = F.when(~kept, F.struct(*RAW_TRANSACTION.names, "outcome", line))
+    rows = (
+        screened.observe(observed, *cleaning.outcome_counts())
+        .where(F.col("outcome") != cleaning.DROPPED)
+        .transform(narrow)
+        .withColumns(values)
+        .transform(for_storage, FROM_EXPORT)
+        .withColumn("sales_month", F.when(kept, F.col("sales_month")).otherwise(_PARKED_DAY))
     )
-    return seen.get
+    widened = dataclasses.replace(table, schema=record(table.schema, rejected=QUARANTINED_ROW))
+    draft = widened.draft(rows)
+    parked, sales = draft.split_off(_PARKED_DAY.isoformat())
+    rejects.replace(parked.select("rejected.*"))
+
+    # When a sorted write turns out to have no rows, Spark discards what it observed on the way.
+    counts = observed.get if draft.folders else _count_outcomes(screened)
+    _log_outcomes(counts)
+    return sales, counts
 
 
 def export_cleaned_csv(sales: DataFrame, warehouse: Warehouse) -> None:
@@ -52,16 +84,17 @@ def read_cleaned_csv(warehouse: Warehouse) -> DataFrame:
     return read_csv(warehouse.spark, warehouse.cleaned_csv, SALE)
 
 
-def clean_and_load(raw: DataFrame, warehouse: Warehouse) -> dict[str, int]:
+def clean_and_load(
+    raw: DataFrame, warehouse: Warehouse, rough_size: int | None = None
+) -> dict[str, int]:
     """Replace the quarantine, the sales table and its CSV copy; return the row counts.
 
     The table changes in one step at the end of its write, so a failure while cleaning leaves the
-    earlier table as it was.
+    earlier table as it was. Giving the export's ``rough_size`` in rows saves counting it first.
     """
-    screened = cleaning.screen(raw)
-    counts = set_aside(screened, warehouse)
-    sales = for_storage(cleaning.kept_rows(screened), FROM_EXPORT)
-    warehouse.sales.replace(sales, block_rows_for(counts["rows_kept"]))
+    table = warehouse.sales.sized_for(raw.count() if rough_size is None else rough_size)
+    sales, counts = draft_sales(cleaning.screen(raw), table, quarantine(warehouse))
+    sales.replace_all()
     export_cleaned_csv(warehouse.sales.read(), warehouse)
     log.info("%d rows loaded into %s", counts["rows_kept"], warehouse.sales.path)
     return counts
@@ -69,12 +102,13 @@ def clean_and_load(raw: DataFrame, warehouse: Warehouse) -> dict[str, int]:
 
 def load_export(path: str, warehouse: Warehouse) -> dict[str, int]:
     """The load step from locations: ``clean_and_load`` the CSV or Parquet export at ``path``."""
-    return clean_and_load(read_export(warehouse.spark, path), warehouse)
+    spark = warehouse.spark
+    return clean_and_load(read_export(spark, path), warehouse, rough_row_count(spark, path))
 
 
 def load_ledger(ledger: DataFrame, warehouse: Warehouse) -> None:
     """Replace the sales table with sales that are already typed."""
-    warehouse.sales.replace(for_storage(ledger, FROM_LEDGER), block_rows_for(ledger.count()))
+    warehouse.sales.sized_for(ledger.count()).replace(for_storage(ledger, FROM_LEDGER))
 
 
 def load_checks(raw: DataFrame) -> DataFrame:
@@ -83,24 +117,23 @@ def load_checks(raw: DataFrame) -> DataFrame:
     Prices are checked in all rows, everything else only in rows that would not be dropped. A row
     may fail several checks, and ``load_allowed`` is true only if no row fails any.
     """
-    has_amount = F.col("has_amount")
-    checks = {name: (has_amount, cleaning.is_malformed(f)) for f, name in cleaning.MALFORMED.items()}
-    checks |= {name: (has_amount, cleaning.is_overlong(f)) for f, name in cleaning.OVERLONG.items()}
-    checks[cleaning.MALFORMED["unit_price"]] = (F.lit(True), cleaning.is_malformed("unit_price"))
+    faults = cleaning.malformed_values() | cleaning.overlong_names()
     if "misaligned_line" in raw.columns:
-        checks[cleaning.TOO_MANY_FIELDS] = (F.lit(True), F.col("misaligned_line").isNotNull())
-
-    results = [
-        F.struct(
-            F.lit(name).alias("check_name"),
-            F.count_if(sees).alias("rows_checked"),
-            F.count_if(sees & fails).alias("rows_failed"),
-            F.min(F.when(sees & fails, F.col("invoice_id"))).alias("first_invoice_id"),
+        faults[cleaning.TOO_MANY_FIELDS] = F.col("misaligned_line").isNotNull()
+
+    def result(check: str) -> Column:
+        sees_all = check in (cleaning.MALFORMED["unit_price"], cleaning.TOO_MANY_FIELDS)
+        seen = F.lit(True) if sees_all else F.col("has_amount")
+        failed = seen & F.col(check)
+        return F.struct(
+            F.lit(check).alias("check_name"),
+            F.count_if(seen).alias("rows_checked"),
+            F.count_if(failed).alias("rows_failed"),
+            F.min(F.when(failed, F.col("invoice_id"))).alias("first_invoice_id"),
         )
-        for name, (sees, fails) in checks.items()
-    ]
-    screened = cleaning.screen(raw).withColumn("has_amount", ~cleaning.lacks_amount())
-    return screened.agg(F.array(*results).alias("checks")).select(
+
+    judged = raw.withColumns({**faults, "has_amount": ~cleaning.lacks_amount()})
+    return judged.agg(F.array(*map(result, faults)).alias("checks")).select(
         F.inline("checks"),
         F.forall("checks", lambda check: check.rows_failed == 0).alias("load_allowed"),
     )
@@ -114,8 +147,8 @@ def strict_load(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
         findings = ", ".join(f"{check.check_name} in {check.rows_failed} rows" for check in failed)
         log.warning("load refused, the sales table stays as it was: %s", findings)
     else:
-        block_rows = block_rows_for(max(check.rows_checked for check in results))
-        warehouse.sales.replace(for_storage(cleaning.clean(raw), FROM_EXPORT), block_rows)
+        table = warehouse.sales.sized_for(max(check.rows_checked for check in results))
+        table.replace(for_storage(cleaning.clean(raw), FROM_EXPORT))
         log.info("all checks passed, %s replaced", warehouse.sales.path)
     return checks
 
@@ -128,10 +161,22 @@ def load_database(
     A row with a name too long for its column is quarantined, never cut. The cleaned rows are
     stored first, so that an insert which has to be repeated sends the very same rows.
     """
-    screened = cleaning.screen(raw, check_widths=True)
+    screened = cleaning.screen(raw, **cleaning.overlong_names())
     set_aside(screened, warehouse)
     outbox = warehouse.table("database_outbox", SALE)
     outbox.replace(cleaning.kept_rows(screened))
     row_count = database.replace_sales(outbox.read(), target, table)
     log.info("%d rows loaded into database table %s", row_count, table)
     return row_count
+
+
+def _count_outcomes(screened: DataFrame) -> dict[str, int]:
+    return screened.agg(*cleaning.outcome_counts()).first().asDict()
+
+
+def _log_outcomes(counts: dict[str, int]) -> None:
+    log.info(
+        "%(rows_in)d rows read, %(rows_dropped)d dropped for missing price or quantity, "
+        "%(rows_malformed)d malformed and set aside",
+        counts,
+    )

@@ -15,6 +15,9 @@ from tillbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# How much of a report is printed where the headline is the whole report. Its file has all rows.
+SCREEN_ROWS = 1_000
+
 MEASURED_REPORTS = (REPORTS["branch_performance"], REPORTS["underperforming_branches"])
 
 
@@ -50,9 +53,8 @@ def show_headlines(reports: Iterable[Report], warehouse: Warehouse) -> None:
     """Print the rows that the merchandising and operations teams look at first."""
     for report in reports:
         if headline := dashboard.HEADLINES.get(report.name):
-            rows = read_report(report, warehouse)
             print(report.name.replace("_", " ").capitalize())
-            rows.show(headline.rows or rows.count(), truncate=False)
+            read_report(report, warehouse).show(headline.rows or SCREEN_ROWS, truncate=False)
 
 
 def dashboard_measures(warehouse: Warehouse) -> DataFrame:

@@ -19,6 +19,8 @@ from tillbook.reports import (
     cities,
     dashboard,
     estimates,
+    inventory,
+    pricing,
 )
 from tillbook.reports import queries as report_queries
 from tillbook.reports.catalog import REPORTS
@@ -51,6 +53,10 @@ ANALYSES = _by_name(
     categories.category_monthly_growth,
     categories.category_seasonality,
     categories.price_volume_bridge,
+    inventory.reorder_points,
+    inventory.stock_classes,
+    pricing.branch_price_index,
+    pricing.margin_leakage,
     cities.city_revenue_concentration,
     cities.city_revenue_ignoring_case,
     cities.linked_city_groups,
@@ -72,6 +78,9 @@ ANALYSES = _by_name(
 # Functions of the sales and the first day to predict.
 PREDICTIONS = _by_name(branch_demand_forecast, low_rating_classifier)
 
+# Functions of the loaded sales and a cleaned export.
+COMPARISONS = _by_name(audits.export_ledger_reconciliation, audits.export_drift)
+
 # Functions of a session and a data folder.
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

@@ -1,17 +1,19 @@
 """Audits of raw exports and of what has been loaded from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_label, month_start
+from tillbook.functions.dates import month_label, month_start, weekday_name
 from tillbook.functions.exact import ratio
-from tillbook.functions.parsing import is_missing, read_hour
+from tillbook.functions.parsing import is_missing, is_time
 from tillbook.operators import cleaning
-from tillbook.operators.joins import broadcast_if_small
-from tillbook.operators.totals import dated
+from tillbook.operators.sizing import measured
+from tillbook.operators.totals import dated, totals_by
 from tillbook.schema import FIELDS, RAW_TEXT_FIELDS
 from tillbook.session import checkpointed
 
+DRIFT_DIMENSIONS = ("category", "payment_method", "weekday", "time_of_day", "rating_tier")
+
 
 def quality_report(raw: DataFrame) -> DataFrame:
     """One row that accounts for every raw row as kept, dropped or malformed."""
@@ -37,10 +39,9 @@ def raw_field_profile(raw: DataFrame) -> DataFrame:
     every_field = raw.sparkSession.range(1).select(
         F.explode(F.lit(list(RAW_TEXT_FIELDS))).alias("field_name"), F.lit(0).alias("rows")
     )
-    readers = {**cleaning.READERS, "sale_time": read_hour}
-    unread = F.coalesce(
-        *(F.when(field == name, read("text").isNull()) for name, read in readers.items())
-    )
+    checks = {name: form.matches(text) for name, form in cleaning.FORMATS.items()}
+    checks["sale_time"] = is_time(text)
+    unread = ~F.coalesce(*(F.when(field == name, readable) for name, readable in checks.items()))
     missing = is_missing("text")
     return (
         values.unionByName(every_field, allowMissingColumns=True)
@@ -59,25 +60,25 @@ def repeated_invoice_audit(sales: DataFrame) -> DataFrame:
     """Invoice numbers loaded more than once, and the revenue that exact copies add.
 
     A number is a ``copy`` if all its rows are the same, ``reused`` if all differ, else ``mixed``.
-    A first pass over the numbers alone finds the repeated ones, so only their rows are compared
-    field by field.
+    A first pass over the numbers alone finds the repeated ones. If they are few, only their rows
+    are compared field by field. If not, all rows are: a join that shuffled by number would send
+    every row of a much reused number to one task.
     """
-    numbers = sales.where(F.col("invoice_id").isNotNull()).groupBy("invoice_id").count()
-    repeated = broadcast_if_small(numbers.where(F.col("count") > 1).select("invoice_id"))
-    versions = (
-        sales.join(repeated, "invoice_id", "left_semi")
-        .groupBy(*FIELDS, "total_revenue")
-        .agg(F.count("*").alias("copies"))
-    )
+    numbered = sales.where(F.col("invoice_id").isNotNull())
+    repeated = measured(numbered.groupBy("invoice_id").count().where("count > 1").drop("count"))
+    if repeated.is_small:
+        numbered = numbered.join(repeated.for_join(), "invoice_id", "left_semi")
+    versions = cleaning.with_amounts(numbered.groupBy(*FIELDS).agg(F.count("*").alias("copies")))
     rows, kinds = F.sum("copies"), F.count("*")
     kind = F.when(kinds == 1, "copy").when(kinds == rows, "reused").otherwise("mixed")
-    return versions.groupBy("invoice_id").agg(
+    invoices = versions.groupBy("invoice_id").agg(
         rows.alias("row_count"),
         kinds.alias("version_count"),
         F.count_distinct("branch").alias("branch_count"),
         kind.alias("repeat_kind"),
         F.sum((F.col("copies") - 1) * F.col("total_revenue")).alias("excess_revenue"),
     )
+    return invoices.where(F.col("row_count") > 1)
 
 
 def export_ledger_reconciliation(ledger: DataFrame, export: DataFrame) -> DataFrame:
@@ -108,6 +109,42 @@ def export_ledger_reconciliation(ledger: DataFrame, export: DataFrame) -> DataFr
     )
 
 
+def export_drift(ledger: DataFrame, export: DataFrame) -> DataFrame:
+    """How far a cleaned export's mix of sales has moved from the loaded one, in five respects.
+
+    A till that mislabels a field writes valid rows, which only their shares give away.
+    ``shifted_share`` is the fraction of the export that would have to change its value for the
+    two mixes to agree, and the value whose share moved most is named with both its shares.
+    """
+    sides = {"ledger_share": ledger, "export_share": export}
+    before, after = (_shares(sales, name) for name, sales in sides.items())
+    values = (
+        before.unionByName(after, allowMissingColumns=True)
+        .groupBy("dimension", "value")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sides))
+    )
+    move = F.abs(F.col("export_share") - F.col("ledger_share"))
+    # Moves that differ only by floating-point error tie, and the first value by name is taken.
+    largest = F.min(F.struct(-F.round(move, 12), "value", *sides))
+    return values.groupBy("dimension").agg(
+        (F.sum(move) / 2).alias("shifted_share"),
+        F.count_if(F.col("ledger_share") == 0).alias("new_values"),
+        largest["value"].alias("most_moved_value"),
+        *(largest[name].alias(name) for name in sides),
+    )
+
+
+def _shares(sales: DataFrame, name: str) -> DataFrame:
+    count = F.sum("transaction_count")
+    return (
+        totals_by(sales, *DRIFT_DIMENSIONS)
+        .withColumn("weekday", weekday_name("weekday"))
+        .unpivot("transaction_count", DRIFT_DIMENSIONS, "dimension", "value")
+        .groupBy("dimension", "value")
+        .agg((count / F.sum(count).over(Window.partitionBy("dimension"))).alias(name))
+    )
+
+
 def _invoice_rows(sales: DataFrame) -> DataFrame:
     numbered = dated(sales).where(F.col("invoice_id").isNotNull())
     month = month_start("sale_date").alias("sales_month")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.bands import MIN_SAMPLE
 from tillbook.functions.exact import ratio
-from tillbook.operators.joins import broadcast_if_small, join_on
+from tillbook.operators.joins import join_on
+from tillbook.operators.sizing import broadcast_if_small
 from tillbook.operators.ranking import with_running_totals
 from tillbook.operators.totals import rated
 

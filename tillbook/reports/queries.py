@@ -16,7 +16,10 @@ from tillbook.reports import (
     customer,
     dashboard,
     estimates,
+    inventory,
+    pricing,
 )
+from tillbook.reports.catalog import REPORTS, build_reports
 from tillbook.sources.inputs import read_input, read_ledger
 
 
@@ -226,6 +229,33 @@ def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(categories.price_volume_bridge(read_ledger(spark, data_dir)))
 
 
+def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock at which each branch should reorder each category, for a week's lead time."""
+    return inventory.reorder_points(read_ledger(spark, data_dir))
+
+
+def stock_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch's categories classed by revenue and by steadiness of demand."""
+    return as_doubles(inventory.stock_classes(read_ledger(spark, data_dir)))
+
+
+def branch_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch's price level against the network's for the same goods and months."""
+    return as_doubles(pricing.branch_price_index(read_ledger(spark, data_dir)))
+
+
+def margin_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What returns, giveaways and sales below cost take from each category's earnings."""
+    return as_doubles(pricing.margin_leakage(read_ledger(spark, data_dir)))
+
+
+def branch_performance_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The branch report with names that differ only in case or accents counted as one."""
+    wanted = [REPORTS["branch_performance"]]
+    (report,) = build_reports(read_ledger(spark, data_dir), wanted, ignore_case=True).values()
+    return as_doubles(report)
+
+
 def city_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's share of revenue and the running share."""
     return as_doubles(cities.city_revenue_concentration(read_ledger(spark, data_dir)))
@@ -287,6 +317,12 @@ def export_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return as_doubles(audits.export_ledger_reconciliation(read_ledger(spark, data_dir), export))
 
 
+def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the raw export's mix of sales has moved from the ledger's."""
+    export = clean(read_input(spark, data_dir, "pos_export"))
+    return audits.export_drift(read_ledger(spark, data_dir), export)
+
+
 def sql_text_report(
     spark: SparkSession, data_dir: str, statement: str = ad_hoc.PAYMENT_TRENDS_BY_MONTH
 ) -> DataFrame:

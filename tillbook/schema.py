@@ -62,6 +62,9 @@ HEADER_NAME = record(header_name=TEXT, field_name=TEXT)
 # A branch code that trades in two cities is two outlets, and is reported as two.
 OUTLET = ("branch", "city")
 
+# What stock is planned and demand is forecast for.
+SERIES = (*OUTLET, "category")
+
 # Characters that the name columns hold in a relational sales table.
 TEXT_WIDTHS = {"branch": 20, "city": 50, "category": 50, "payment_method": 20}
 NAME_FIELDS = tuple(TEXT_WIDTHS)

@@ -15,13 +15,16 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+# By default Spark leaves a join's hot key in one task if splitting it costs another shuffle.
+_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 def build_session(app_name: str = "tillbook") -> SparkSession:
     """A session for the command line. Master, memory and shared folder come from the cluster."""
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config(map=_SPLIT_HOT_KEYS)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
@@ -58,7 +61,8 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor cannot lose them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with configured(rows.sparkSession, _SPLIT_HOT_KEYS):
+        return rows.checkpoint()
 
 
 @contextmanager

@@ -19,6 +19,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Text may hold line breaks, so a file is read by one task. This keeps it near 128 MB.
+_FILE_ROWS = 1_000_000
+
 # The reader turns an empty field into its null marker and then every marker into null. With the
 # default marker, which is empty, quoted empty text would turn into null as well.
 _UNUSED_TEXT = f"null-{uuid.uuid4().hex}"
@@ -26,7 +29,7 @@ _UNUSED_TEXT = f"null-{uuid.uuid4().hex}"
 
 def write_csv_folder(rows: DataFrame, folder: str) -> None:
     """Replace a folder of CSV files, each with a header. All tasks write at the same time."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(folder)
+    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_FILE_ROWS).csv(folder)
 
 
 def write_csv_file(report: DataFrame, path: str) -> int:
@@ -37,7 +40,7 @@ def write_csv_file(report: DataFrame, path: str) -> int:
     """
     spark = report.sparkSession
     numbered = report.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("n"))
-    in_order = numbered.repartition(1).sortWithinPartitions("n").select("row.*")
+    in_order = numbered.coalesce(1).sortWithinPartitions("n").select("row.*")
     written = Observation()
     in_order = in_order.observe(written, F.count("*").alias("rows"))
     with files.staging_folder(spark, path.rpartition("/")[0] or ".") as staging:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.csv_lines import split_fields, unquote
 from tillbook.functions.parsing import read_text
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.columns import with_computed_once
+from tillbook.operators.sizing import broadcast_if_small
 from tillbook.schema import FIELDS, HEADER_NAME
 from tillbook.session import checkpointed
 from tillbook.sources.exports import STANDARD_HEADERS
@@ -89,5 +90,5 @@ def read_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         *(F.when(~too_many, F.get("cells", F.col(f"place.{f}"))).alias(f) for f in FIELDS),
         too_many.alias("too_many_fields"),
     )
-    unquoted = picked.withColumns({field: unquote(F.col(field)) for field in FIELDS})
-    return unquoted.withColumns({field: read_text(field) for field in FIELDS})
+    unquoted = with_computed_once(picked, {field: unquote(F.col(field)) for field in FIELDS})
+    return unquoted.withColumns({field: read_text(field) for field in FIELDS}).select(picked.columns)

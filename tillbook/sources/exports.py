@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.csv_lines import split_fields
+from tillbook.functions.csv_lines import ends_inside_quotes, split_fields
 from tillbook.functions.parsing import read_invoice_number
+from tillbook.operators.columns import with_computed_once
 from tillbook.schema import FIELDS, RAW_TEXT_FIELDS, RAW_TRANSACTION, TEXT, record
 
 # Headers of the standard export that differ from the names of the fields they stand for.
@@ -13,10 +14,12 @@ STANDARD_HEADERS = {"Branch": "branch", "City": "city", "date": "sale_date", "ti
 # Without these columns neither revenue nor profit can be placed in time.
 REQUIRED_FIELDS = ("unit_price", "quantity", "sale_date", "profit_margin")
 
+_USUAL_LINE_BYTES = 100
+
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Raw transactions from a path: Parquet if its name ends in ``.parquet``, otherwise CSV."""
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_parquet(path):
         return spark.read.schema(RAW_TRANSACTION).parquet(path)
     return read_csv_export(spark, path)
 
@@ -24,11 +27,11 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """Raw transactions from CSV with a header, whatever the order of its columns.
 
-    Every column is declared as text. No field may span lines, so that one large file is read by
-    many tasks. A line with more fields than the header has lost its alignment; it is passed on
-    whole in ``misaligned_line``, for cleaning to set aside.
+    Every column is declared as text. A large file is read by many tasks, unless some quoted field
+    spans lines; then each file takes one task. A line with more fields than the header has lost
+    its alignment, and is passed on whole in ``misaligned_line`` for cleaning to set aside.
     """
-    dialect = {"header": True, "escape": '"'}
+    dialect = {"header": True, "escape": '"', "multiLine": _has_field_across_lines(spark, path)}
     headers = spark.read.csv(path, inferSchema=False, **dialect).columns
     header_of = {STANDARD_HEADERS.get(header, header): header for header in reversed(headers)}
     if absent := [field for field in REQUIRED_FIELDS if field not in header_of]:
@@ -44,14 +47,33 @@ def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     ]
     line = F.col("uneven")
     misaligned = F.when(F.size(split_fields(line)) > len(headers), line)
-    raw = rows.select(*fields, misaligned.alias("misaligned_line"))
-    return raw.withColumn("invoice_id", read_invoice_number("invoice_id"))
+    worked_out = {"invoice_id": read_invoice_number("invoice_id"), "misaligned_line": misaligned}
+    raw = with_computed_once(rows.select(*fields, line), worked_out)
+    return raw.select(*FIELDS, "misaligned_line")
+
+
+def rough_row_count(spark: SparkSession, path: str) -> int:
+    """About how many rows an export has, from Parquet's footers or the length of CSV files."""
+    if _is_parquet(path):
+        return read_export(spark, path).count()
+    return (_listing(spark, path).agg(F.sum("length")).first()[0] or 0) // _USUAL_LINE_BYTES
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short text that changes when a file of the export does. No content is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    count, digest = listing.agg(
+    count, digest = _listing(spark, path).agg(
         F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     ).first()
     return f"{count}:{digest}"
+
+
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+
+
+def _has_field_across_lines(spark: SparkSession, path: str) -> bool:
+    return not spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty()

@@ -12,8 +12,9 @@ which another was published fails and changes nothing.
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,10 @@ from tillbook.sources import files
 # A partition is named by its date as yyyy-MM-dd, or by None for rows without one.
 Partition = str | None
 
-DEFAULT_BLOCK_ROWS = 100_000
+# Filters skip whole Parquet row groups, so even a small table is cut into many.
+_WANTED_BLOCKS = 1_000
+_MIN_BLOCK_ROWS = 1_000
+_MAX_BLOCK_ROWS = 1_000_000
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -38,12 +42,12 @@ class Version:
     ``progress`` holds how far each of its inputs has been taken in. It is published together
     with the rows, which is what lets a job recognise work that it has already done.
     ``generation`` counts how often the whole content has been replaced, and ``block_rows`` is
-    the length of the Parquet row groups chosen then.
+    the length of the table's Parquet row groups.
     """
 
     number: int = 0
     generation: int = 0
-    block_rows: int = DEFAULT_BLOCK_ROWS
+    block_rows: int = _MAX_BLOCK_ROWS
     folders: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
 
@@ -52,6 +56,10 @@ class Version:
         progress = {**self.progress, **progress}
         return Version(self.number + 1, self.generation, self.block_rows, folders, progress)
 
+    def replaced_by(self, folders: list[str]) -> "Version":
+        """The first state of the next generation."""
+        return Version(self.number + 1, self.generation + 1, self.block_rows, folders)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -67,9 +75,24 @@ class Table:
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
     derive: Callable[[DataFrame], DataFrame] | None = None
+    pinned: Version | None = None
+
+    def snapshot(self) -> "Table":
+        """The table as it is now, for a change that depends on what it reads.
+
+        Reads do not see later writes, and the change fails if there has been one.
+        """
+        return replace(self, pinned=self.version())
+
+    def sized_for(self, row_count: int) -> "Table":
+        """A snapshot whose next write, and those after it, suit a table of about this size."""
+        block_rows = min(max(row_count // _WANTED_BLOCKS, _MIN_BLOCK_ROWS), _MAX_BLOCK_ROWS)
+        return replace(self, pinned=replace(self.version(), block_rows=block_rows))
 
     def version(self) -> Version:
         """The latest published state; number 0, without rows, if nothing was published yet."""
+        if self.pinned:
+            return self.pinned
         name = files.last_name(self.spark, f"{self.path}/versions", "*.json")
         if name is None:
             return Version()
@@ -77,16 +100,8 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows published now, or some partitions of them. Later writes don't change them."""
-        folders = [
-            f"{self.path}/data/{folder}"
-            for folder in self.version().folders
-            if partitions is None or _partition(folder) in partitions
-        ]
-        if not folders:
-            return self._conformed(self.spark.range(0).select())
-        reader = self.spark.read.schema(record(self.schema, write=TEXT))
-        stored = reader.option("basePath", f"{self.path}/data").parquet(*folders)
-        return stored.select(*self.schema.names)
+        folders = self.version().folders
+        return self._read([f for f in folders if partitions is None or _partition(f) in partitions])
 
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows."""
@@ -99,27 +114,30 @@ class Table:
         days = rows.select(self.partition_by).distinct()
         return {day for (day,) in days.select(F.col(self.partition_by).cast("string")).collect()}
 
-    def replace(self, rows: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> None:
+    def draft(self, rows: DataFrame, carried_over: DataFrame | None = None) -> "Draft":
+        """Write ``rows`` in the table's layout, without publishing them yet.
+
+        ``carried_over`` are further rows, read from this table and not shuffled since. They are
+        written as they lie, which saves shuffling and sorting a large table for a few changes.
+        """
+        table, rows = self.snapshot(), self._arranged(rows)
+        if carried_over is not None:
+            rows = self._conformed(carried_over).union(rows)
+        return Draft(table, table._write(rows))
+
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        before = self.version()
-        written = self._write(rows, block_rows)
-        self._publish(Version(before.number + 1, before.generation + 1, block_rows, written))
+        self.draft(rows).replace_all()
 
     def append(self, rows: DataFrame, **progress: int) -> None:
         """Add ``rows`` without rewriting anything."""
-        before = self.version()
-        written = self._write(rows, before.block_rows)
-        self._publish(before.followed_by(before.folders + written, progress))
+        self.draft(rows).append(**progress)
 
     def replace_partitions(
         self, rows: DataFrame, also: Collection[Partition] = (), **progress: int
     ) -> None:
         """Replace the partitions that ``rows`` fall in, and ``also`` these even if none does."""
-        before = self.version()
-        written = self._write(rows, before.block_rows)
-        replaced = {_partition(folder) for folder in written} | set(also)
-        staying = [folder for folder in before.folders if _partition(folder) not in replaced]
-        self._publish(before.followed_by(staying + written, progress))
+        self.draft(rows).replace_partitions(also, **progress)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Replace or add rows by key, rewriting only their partitions.
@@ -127,11 +145,25 @@ class Table:
         A change that fails ``keep`` removes its row instead. A key must stay in one partition.
         ``changes`` is read more than once, so it should be cached or checkpointed.
         """
-        touched = self.partitions_of(changes)
+        table, rows = self.snapshot(), changes if keep is None else changes.where(keep)
+        stored = table.partitions()
+        touched = stored & table.partitions_of(changes) if stored else set()
         if touched:
-            unchanged = join_on(self.read(touched), changes.select(*keys), keys, "left_anti")
-            kept = changes if keep is None else changes.where(keep)
-            self.replace_partitions(unchanged.unionByName(self._conformed(kept)), touched)
+            unchanged = join_on(table.read(touched), changes.select(*keys), keys, "left_anti")
+            rows = unchanged.union(table._conformed(rows))
+        table.replace_partitions(rows, touched)
+
+    def compact(self, max_writes: int = 1) -> set[Partition]:
+        """Rewrite the partitions that are spread over more than ``max_writes``, and return them.
+
+        Every append adds files. Compacting merges and sorts them again and changes no row.
+        """
+        table = self.snapshot()
+        writes = Counter(_partition(folder) for folder in table.version().folders)
+        scattered = {partition for partition, count in writes.items() if count > max_writes}
+        if scattered:
+            table.replace_partitions(table.read(scattered), scattered)
+        return scattered
 
     def superseded_folders(self) -> list[str]:
         """Writes of which nothing is published any more, for a retention job to expire."""
@@ -139,36 +171,76 @@ class Table:
         writes = files.names(self.spark, f"{self.path}/data", "write=*")
         return [f"{self.path}/data/{write}" for write in writes if write not in live]
 
+    @property
+    def _partition_columns(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self._conformed(self.spark.range(0).select())
+        data = f"{self.path}/data"
+        reader = self.spark.read.schema(record(self.schema, write=TEXT)).option("basePath", data)
+        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).select(self.schema.names)
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        given = set(rows.columns)
-        return rows.select(
-            *(
-                (F.col(f.name) if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in self.schema
-            )
-        )
-
-    def _write(self, rows: DataFrame, block_rows: int) -> list[str]:
-        """Write to a new folder. Rebalancing splits a hot partition and packs small ones."""
+        values = dict.fromkeys(self.schema.names, "NULL") | {c: f"`{c}`" for c in rows.columns}
+        kinds = {column.name: column.dataType.simpleString() for column in self.schema}
+        return rows.selectExpr(*(f"cast({values[c]} AS {kinds[c]}) AS `{c}`" for c in kinds))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows in the table's layout. Rebalancing splits a hot partition and packs small ones."""
+        rows = self._conformed(rows).hint("rebalance", *self._partition_columns)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_columns, *self.sort_by)
+        return rows
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write to a new folder, and return the folders that now hold the rows."""
         write = f"write={uuid.uuid4().hex}"
         target = f"{self.path}/data/{write}"
-        partition = [self.partition_by] if self.partition_by else []
-        rows = self._conformed(rows).hint("rebalance", *partition)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*partition, *self.sort_by)
-        if self.derive:
-            rows = self.derive(rows)
-        writer = rows.write.option("parquet.block.row.count.limit", block_rows)
-        writer.partitionBy(*partition).parquet(target)
-        if not partition:
+        writer = (self.derive(rows) if self.derive else rows).write
+        writer = writer.option("parquet.block.row.count.limit", self.version().block_rows)
+        writer.partitionBy(*self._partition_columns).parquet(target)
+        if self.partition_by is None:
             return [write]
-        return [f"{write}/{name}" for name in files.names(self.spark, target, f"{partition[0]}=*")]
+        partitions = files.names(self.spark, target, f"{self.partition_by}=*")
+        return [f"{write}/{name}" for name in partitions]
 
     def _publish(self, version: Version) -> None:
         path = f"{self.path}/versions/{version.number:010}.json"
         files.create_json(self.spark, path, asdict(version))
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Folders written for a table that no reader sees yet, and the ways to publish them."""
+
+    table: Table
+    folders: list[str]
+
+    def split_off(self, partition: Partition) -> tuple[DataFrame, "Draft"]:
+        """The rows of one partition, and the draft without them."""
+        apart = [folder for folder in self.folders if _partition(folder) == partition]
+        others = [folder for folder in self.folders if folder not in apart]
+        return self.table._read(apart), Draft(self.table, others)
+
+    def replace_all(self) -> None:
+        """Publish the draft as the whole content of the table."""
+        self.table._publish(self.table.version().replaced_by(self.folders))
+
+    def append(self, **progress: int) -> None:
+        """Publish the draft in addition to what the table holds."""
+        before = self.table.version()
+        self.table._publish(before.followed_by(before.folders + self.folders, progress))
+
+    def replace_partitions(self, also: Collection[Partition] = (), **progress: int) -> None:
+        """Publish the draft in place of the partitions it has rows in, and of ``also`` these."""
+        before = self.table.version()
+        replaced = {_partition(folder) for folder in self.folders} | set(also)
+        staying = [folder for folder in before.folders if _partition(folder) not in replaced]
+        self.table._publish(before.followed_by(staying + self.folders, progress))
+
+
 def _partition(folder: str) -> Partition:
     value = folder.partition("/")[2].partition("=")[2]
     return None if value in ("", _NULL_PARTITION) else value

@@ -10,7 +10,7 @@ from tillbook.functions.dates import utc_day, utc_midnight
 from tillbook.functions.exact import ratio
 from tillbook.functions.parsing import read_date, read_text
 from tillbook.operators.cleaning import clean
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.sizing import broadcast_if_small
 from tillbook.schema import DAY, PRICE, TEXT, WHOLE, record
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
