@@ -114,7 +114,11 @@ def _edge_sales():
 
 
 def _raw_row(chance, oddness=0.12):
-    odd = {f: chance.choice(texts) for f, texts in RAW_ODDITIES.items() if chance.random() < oddness}
+    odd = {
+        field: chance.choice(texts)
+        for field, texts in RAW_ODDITIES.items()
+        if chance.random() < oddness
+    }
     usual = {
         "unit_price": f"${chance.choice(['3.49', '19.99', '1200.00'])}",
         "sale_date": f"{_day(chance, [(2022, 12), (2023, 1), (2023, 2)]):%d/%m/%y}",

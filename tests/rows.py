@@ -11,6 +11,12 @@ from pyspark.sql.types import DateType, DecimalType, TimestampType
 from tillbook import schema
 from tillbook.operators.cleaning import with_amounts
 
+# The header of the standard export.
+HEADER = (
+    "invoice_id,Branch,City,category,unit_price,quantity,date,time,"
+    "payment_method,rating,profit_margin"
+)
+
 
 def sale(**fields):
     """An ordinary typed transaction with some fields changed."""
@@ -104,12 +110,15 @@ def assert_same_rows(actual, expected, ordered=False):
     def key(row):
         doubles = [value for value in row if isinstance(value, float)]
         others = [(value is None, value or 0) for value in row if not isinstance(value, float)]
-        return [(blank, str(v.normalize() if isinstance(v, Decimal) else v)) for blank, v in others], doubles
+        plain = [(blank, v.normalize() if isinstance(v, Decimal) else v) for blank, v in others]
+        return [(blank, str(value)) for blank, value in plain], doubles
+
+    def roughly(value):
+        return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
 
     if not ordered:
         actual, expected = sorted(actual, key=key), sorted(expected, key=key)
     for got, wanted in zip(actual, expected):
         if tuple(got) != tuple(wanted):
-            close = [pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in wanted]
-            assert list(got) == close, f"{got} != {wanted}"
+            assert list(got) == [roughly(value) for value in wanted], f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

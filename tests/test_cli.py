@@ -5,13 +5,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import arrow_table, message, void
+from tests.rows import HEADER, arrow_table, message, void
 from tillbook import cli
 from tillbook.reports.catalog import REPORTS
 from tillbook.schema import CORRECTION, TILL_MESSAGE
 
-HEADER = "invoice_id,Branch,City,category,unit_price,quantity,date,time,payment_method,rating,profit_margin"
-
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):

@@ -8,15 +8,13 @@ from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.rows import assert_same_rows, frame, tuples
+from tests.rows import HEADER, assert_same_rows, frame, tuples
 from tillbook.operators.cleaning import clean, screen
 from tillbook.schema import SALE, TEXT, record
 from tillbook.sources.csv_files import read_csv, write_csv_file, write_csv_folder
 from tillbook.sources.export_files import read_lines
 from tillbook.sources.exports import fingerprint, read_export
 
-HEADER = "invoice_id,Branch,City,category,unit_price,quantity,date,time,payment_method,rating,profit_margin"
-
 texts = st.none() | st.text(' a,"\\\r\n\t#é﻿\U0001f3ec')
 
 

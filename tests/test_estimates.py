@@ -28,7 +28,7 @@ def test_percentiles_are_within_a_thousandth_of_their_rank(any_sales):
 
 def test_stored_sketches_count_invoices_across_months(any_sales, warehouse):
     exact = defaultdict(list)
-    for invoice, day in tuples(any_sales.dropna(subset=["invoice_id", "sale_date"]), "invoice_id", "sale_date"):
+    for invoice, day in tuples(any_sales.select("invoice_id", "sale_date").dropna()):
         for period in (f"{day:%Y-%m}", f"{day:%Y}", "all"):
             exact[period].append(invoice)
 
@@ -53,6 +53,7 @@ def test_a_sample_estimates_revenue_within_five_standard_errors(any_sales):
 
 def test_a_seed_repeats_its_sample(sample_sales):
     first, again, other = (
-        set(tuples(estimates.sampled_category_revenue(sample_sales, seed=seed))) for seed in (1, 1, 2)
+        set(tuples(estimates.sampled_category_revenue(sample_sales, seed=seed)))
+        for seed in (1, 1, 2)
     )
     assert first == again != other

@@ -34,6 +34,10 @@ def check(spark, expression, cases):
     assert dict(zip(cases, evaluate(spark, expression, cases))) == cases
 
 
+def read_price(field):
+    return parsing.read_as(field, parsing.DOLLARS)
+
+
 def test_readable_prices(session):
     cases = {
         "$74.69": "74.69",
@@ -47,13 +51,13 @@ def test_readable_prices(session):
         "9999999999.99": "9999999999.99",
         "0" * 60 + "1." + "0" * 60: "1",
     }
-    check(session, parsing.read_price, {text: Decimal(value) for text, value in cases.items()})
+    check(session, read_price, {text: Decimal(value) for text, value in cases.items()})
 
 
 def test_unreadable_prices(session):
     texts = ["$1,249.00", "$3.999", "1e2", "$", ".", "-", "+.", "1 2", "- 1", "\t1", "1\n", "٣"]
     texts += ["10000000000", "€4.20", "$NaN", "Infinity", "1d", "0x10", "1.2.3", "--1", "", None]
-    check(session, parsing.read_price, dict.fromkeys(texts))
+    check(session, read_price, dict.fromkeys(texts))
 
 
 def test_a_number_must_fit_its_own_column(session):

@@ -46,9 +46,10 @@ def test_an_export_of_which_nothing_is_kept_is_counted_too(spark, warehouse):
 
 def test_a_failure_while_cleaning_leaves_the_earlier_table(spark, warehouse):
     load.clean_and_load(raw_frame(spark, [raw_row()]), warehouse)
-    unreadable = raw_frame(spark, [raw_row(invoice_id=2)]).repartition(2)
+    export = raw_frame(spark, [raw_row(invoice_id=2)]).repartition(2)
+    unreadable = export.withColumn("city", F.raise_error("torn").cast("string"))
     with pytest.raises(SparkRuntimeException):
-        load.clean_and_load(unreadable.withColumn("city", F.raise_error("torn").cast("string")), warehouse)
+        load.clean_and_load(unreadable, warehouse)
     assert invoices(warehouse) == [1] and load.read_cleaned_csv(warehouse).count() == 1
 
 

@@ -57,7 +57,8 @@ def test_spend_regression_equals_a_fit_with_explicit_intercepts(odd_sales):
 
 def test_spend_regression_gives_up_when_weekends_are_always_evenings(spark):
     weekend_evening = {"sale_date": "2023-01-07", "sale_time": "18:00:00"}
-    rows = [sale(rating=n, unit_price=n * n, **(weekend_evening if n % 3 else {})) for n in range(9)]
+    times = [{}, weekend_evening, weekend_evening]
+    rows = [sale(rating=n, unit_price=n * n, **times[n % 3]) for n in range(9)]
     found = tuples(spend_driver_regression(sales_frame(spark, rows)), "coefficient", "row_count")
     assert found == [(None, 9)] * 3
 
@@ -79,7 +80,8 @@ def test_adjusted_ratings_equal_a_direct_ridge_fit(any_sales):
 def test_the_demand_index_reproduces_all_totals(any_sales):
     rows = local(any_sales).dropna(subset=["sale_date"])
     counts = pd.crosstab([rows.branch, rows.city], rows.sale_date.map("{:%Y-%m}".format))
-    index = local(like_for_like_demand_index(any_sales)).set_index("sales_month").loc[counts.columns]
+    index = local(like_for_like_demand_index(any_sales)).set_index("sales_month")
+    index = index.loc[counts.columns]
 
     factors = (counts > 0) * index.demand_index
     modelled = factors.mul(counts.sum(axis=1) / factors.sum(axis=1), axis=0)
@@ -104,7 +106,8 @@ def test_the_demand_index_follows_a_chain_of_short_lived_branches(spark):
 def test_the_demand_index_copes_with_months_that_no_branch_links(spark):
     rows = [sale(sale_date=day) for day in ("2023-01-01", "2023-02-01", "2023-02-02")]
     rows += [sale(branch="Lone", sale_date="1999-01-01")]
-    index = dict(tuples(like_for_like_demand_index(sales_frame(spark, rows)), "sales_month", "demand_index"))
+    fitted = like_for_like_demand_index(sales_frame(spark, rows))
+    index = dict(tuples(fitted, "sales_month", "demand_index"))
     assert index["2023-02"] / index["2023-01"] == pytest.approx(2)
     assert index["1999-01"] > 0 and sum(index.values()) == pytest.approx(3)
 
@@ -215,7 +218,8 @@ def test_the_forecast_lists_what_was_sold_but_does_not_learn_from_it(odd_sales):
     rows["sales_month"] = rows.sale_date.map("2023-{:%m}".format)
     for column, year in (("actual_units", 2023), ("last_year_units", 2022)):
         sold = rows[pd.to_datetime(rows.sale_date).dt.year == year].groupby(keys).quantity.sum()
-        np.testing.assert_allclose(forecast[column], sold.reindex(forecast.index).fillna(0), atol=1e-9)
+        expected = sold.reindex(forecast.index).fillna(0)
+        np.testing.assert_allclose(forecast[column], expected, atol=1e-9)
     assert len(forecast) == 12 * len(sold.groupby(keys[:3]))
 
 
@@ -244,7 +248,8 @@ def test_the_classifier_scores_every_sale_without_seeing_its_rating(odd_sales):
         {"rating": F.when(~recent, F.col("rating")), "invoice_id": -F.col("invoice_id")}
     )
     columns = ("branch", "category", "sale_date", "low_probability")
-    scores, blind = (tuples(low_rating_classifier(s, NEW_YEAR), *columns) for s in (odd_sales, masked))
+    scores = tuples(low_rating_classifier(odd_sales, NEW_YEAR), *columns)
+    blind = tuples(low_rating_classifier(masked, NEW_YEAR), *columns)
     assert_same_rows(scores, blind)
     assert len(scores) == odd_sales.where(recent).count()
     assert all(0 < score[-1] < 1 for score in scores)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tests.rows import assert_same_rows, frame, sale, sales_frame, tuples
 from tillbook.operators import components
 from tillbook.operators.joins import join_on
-from tillbook.operators.sizing import SMALL_LIMIT_SETTING, measured
 from tillbook.operators.ranking import with_running_totals
+from tillbook.operators.sizing import SMALL_LIMIT_SETTING, measured
 from tillbook.operators.spellings import with_usual_spellings
 from tillbook.operators.totals import totals_by, totals_by_each
 from tillbook.schema import TEXT, WHOLE, record
@@ -23,9 +23,9 @@ def test_running_totals_carry_over_when_a_group_spans_many_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     chance = random.Random(1)
+    groups = ["hot"] * 8 + ["cold", None]
     rows = [
-        {"group": chance.choice(["hot"] * 8 + ["cold", None]), "n": n, "size": chance.randint(-5, 9)}
-        for n in range(600)
+        {"group": chance.choice(groups), "n": n, "size": chance.randint(-5, 9)} for n in range(600)
     ]
     given = frame(session, rows, record(group=TEXT, n=WHOLE, size=WHOLE))
     summed = with_running_totals(given, ["group"], [F.desc("n")], sum=F.col("size"))

@@ -45,14 +45,15 @@ def test_equal_profits_share_a_rank_and_unknown_ones_come_last(run):
 
 
 def test_categories_rank_by_unrounded_revenue_but_sort_by_rounded(run):
-    rows = [sale(category="A", unit_price=1), sale(category="B", unit_price="0.99", quantity="1.01")]
-    rows += [sale(category="C", unit_price="3.03", quantity="0.33"), sale(category="Z", unit_price="1.43", quantity="0.7")]
+    sold = [("A", 1, 1), ("B", "0.99", "1.01"), ("C", "3.03", "0.33"), ("Z", "1.43", "0.7")]
+    rows = [sale(category=name, unit_price=price, quantity=units) for name, price, units in sold]
     ranks = run(core.highest_revenue_categories, rows, "category", "total_revenue", "revenue_rank")
     assert ranks == [("A", 1.0, 2), ("B", 1.0, 3), ("C", 1.0, 3), ("Z", 1.0, 1)]
 
 
 def test_a_branch_exactly_on_the_average_is_not_underperforming(run):
-    rows = [sale(branch=name, unit_price=price) for name, price in zip("ABC", ["0.1", "0.2", "0.3"])]
+    prices = {"A": "0.1", "B": "0.2", "C": "0.3"}
+    rows = [sale(branch=name, unit_price=price) for name, price in prices.items()]
     assert run(core.underperforming_branches, rows) == [("A", "Aston", 0.1, 0.2, -0.1)]
 
 
@@ -133,12 +134,13 @@ def test_growth_is_never_measured_against_an_older_month(run):
 
 def test_a_sale_on_the_fence_is_no_outlier(run):
     prices = ["6.99", 7, *[10] * 6, *[11] * 6, 14, "14.01"]
-    outliers = run(baskets.basket_outliers, [sale(unit_price=p) for p in prices], "total_revenue", "side")
+    rows = [sale(unit_price=price) for price in prices]
+    outliers = run(baskets.basket_outliers, rows, "total_revenue", "side")
     assert_same_rows(outliers, [(6.99, "low"), (14.01, "high")])
 
 
 def test_a_steady_rise_has_a_perfect_rank_correlation(run):
-    rows = [sale(rating=Decimal(n) / 4 // Decimal("0.1") / 10, unit_price=n**3) for n in range(1, 31)]
+    rows = [sale(rating=Decimal(10 * n // 4) / 10, unit_price=n**3) for n in range(1, 31)]
     rows += [sale(category="Flat", unit_price=n) for n in range(30)]
     found = {row[0]: row[2:] for row in run(baskets.rating_spend_correlation, rows)}
     assert found["Flat"] == (None, None)
@@ -148,7 +150,11 @@ def test_a_steady_rise_has_a_perfect_rank_correlation(run):
 def test_repeated_invoices_are_told_apart(run):
     rows = [sale(invoice_id=1, rating=None)] * 2 + [sale(invoice_id=2, branch=b) for b in "AB"]
     rows += [sale(invoice_id=3, quantity=q) for q in (1, 2, 2)] + [sale(invoice_id=None)] * 2
-    expected = [(1, 2, 1, 1, "copy", 10.0), (2, 2, 2, 2, "reused", 0.0), (3, 3, 2, 1, "mixed", 20.0)]
+    expected = [
+        (1, 2, 1, 1, "copy", 10.0),
+        (2, 2, 2, 2, "reused", 0.0),
+        (3, 3, 2, 1, "mixed", 20.0),
+    ]
     assert_same_rows(run(audits.repeated_invoice_audit, rows), expected)
 
 
@@ -197,7 +203,12 @@ def test_a_statement_keeps_its_order_and_may_describe(spark):
 
 @pytest.mark.parametrize(
     "statement",
-    ["DROP VIEW sales", "SET x=1", "WITH s AS (SELECT 1) INSERT INTO t FROM s", "SELECT 1; SET x=1"],
+    [
+        "DROP VIEW sales",
+        "SET x=1",
+        "WITH s AS (SELECT 1) INSERT INTO t FROM s",
+        "SELECT 1; SET x=1",
+    ],
 )
 def test_a_statement_that_would_change_something_is_refused(spark, statement):
     with pytest.raises(ParseException):

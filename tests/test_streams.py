@@ -117,7 +117,8 @@ def test_the_load_survives_a_rough_replay(replay_roughly, warehouse, odd_dir):
 
 def test_the_price_check_survives_a_rough_replay(replay_roughly, warehouse, odd_dir, odd_sales):
     replay_roughly(lambda messages, target: monitors.price_check(messages, odd_sales, target))
-    assert_as_in_one_go("stream_price_check", odd_dir, monitors.price_finding_table(warehouse).read())
+    findings = monitors.price_finding_table(warehouse).read()
+    assert_as_in_one_go("stream_price_check", odd_dir, findings)
 
 
 def test_corrections_survive_a_rough_replay(replay_roughly, warehouse, odd_dir, odd_sales):
@@ -168,4 +169,10 @@ def test_a_horizon_bounds_the_state_without_doubling_old_repeats(feed, warehouse
     feed.send(job, [*old, message(20, "2026-02-01 10:00:00")], forget_after="7 days")
     feed.send(job, [*old, message(21, "2026-02-01 11:00:00")], forget_after="7 days")
     assert started[-1].lastProgress.stateOperators[0].numRowsTotal == 2
-    assert warehouse.sales.read().agg(F.count("*"), F.count_distinct("source_id")).first() == (22, 22)
+    loaded = warehouse.sales.read()
+    assert loaded.agg(F.count("*"), F.count_distinct("source_id")).first() == (22, 22)
+
+
+def test_a_small_batch_is_written_as_one_file(feed, warehouse):
+    feed.send(ingest.clean_and_load, [message(number) for number in range(100)])
+    assert len(warehouse.sales.read().inputFiles()) == 1

@@ -122,3 +122,11 @@ def test_compacting_merges_scattered_partitions_and_keeps_rows_and_progress(tabl
     assert values(table.read()) == [1, 1, 1, 2, 3] and table.version().progress == {"stream": 1}
     assert len(table.read([MONDAY]).inputFiles()) == 1
     assert table.read([TUESDAY]).inputFiles() == tuesday
+
+
+def test_a_write_into_one_partition_is_shared_among_tasks(spark, warehouse):
+    key, day = F.sha2(F.col("id").cast("string"), 256), F.lit(MONDAY)
+    monday = spark.range(200_000, numPartitions=8).withColumns({"key": key, "day": day})
+    table = warehouse.table("busy day", SHAPE, "day")
+    table.sized_for(200_000).replace(monday)
+    assert len(table.read().inputFiles()) > 1 and table.read().count() == 200_000

@@ -117,11 +117,6 @@ def read_number(field: str, kind: DecimalType) -> Column:
     return read_as(field, NumberFormat(kind))
 
 
-def read_price(field: str) -> Column:
-    """A price, from which every dollar sign is removed first."""
-    return read_as(field, DOLLARS)
-
-
 def read_invoice_number(field: str) -> Column:
     """A whole number, also when a spreadsheet has written it as ``17.0``."""
     return read_number(field, DecimalType(19, 0)).try_cast("bigint")

@@ -125,7 +125,7 @@ def _with_revenue_score(days: DataFrame) -> DataFrame:
     daily revenue, and medians keep the unusual days from widening their own yardstick.
     """
     outlet = Window.partitionBy(*OUTLET)
-    size, elsewhere = F.cbrt("day_revenue"), F.col("trade_elsewhere")
+    size, elsewhere = F.col("size"), F.col("trade_elsewhere")
     slope = F.zeroifnull(F.regr_slope(size, elsewhere).over(outlet))
     median_deviation = F.percentile(F.abs(size - F.col("usual")), 0.5).over(outlet)
     scatter = F.greatest(
@@ -133,15 +133,11 @@ def _with_revenue_score(days: DataFrame) -> DataFrame:
         _MIN_RELATIVE_SCATTER * F.avg(F.abs(size)).over(outlet),
     )
     return (
-        days.withColumn("pull", slope * elsewhere)
+        days.withColumn("size", F.cbrt("day_revenue"))
+        .withColumns({"pull": slope * elsewhere, "trading_days": F.count("*").over(outlet)})
         .withColumn("usual", F.col("pull") + F.percentile(size - F.col("pull"), 0.5).over(outlet))
-        .withColumns(
-            {
-                "usual_revenue": F.pow("usual", 3),
-                "revenue_score": ratio(size - F.col("usual"), scatter),
-                "trading_days": F.count("*").over(outlet),
-            }
-        )
+        .withColumn("usual_revenue", F.pow("usual", 3))
+        .withColumn("revenue_score", ratio(size - F.col("usual"), scatter))
     )
 
 

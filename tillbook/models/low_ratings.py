@@ -39,7 +39,7 @@ class LowRatingModel:
 
     @classmethod
     def fit(cls, sales: DataFrame) -> "LowRatingModel":
-        """Learn from the rated sales. Equal ones are counted first and enter once, with a weight."""
+        """Learn from the rated sales. Equal ones enter once, weighted by their number."""
         circumstances = _circumstances()
         cells = checkpointed(
             rated(sales)
@@ -54,12 +54,11 @@ class LowRatingModel:
         if low_count in (0, rated_count):
             return cls(low_share, {}, math.log(low_share / (1 - low_share)), [])
 
-        records = {
-            name: broadcast_if_small(
-                cells.groupBy(name).agg(lows.alias(f"{name}_lows"), ratings.alias(f"{name}_ratings"))
-            )
-            for name in NAMES
-        }
+        def record_by(name: str) -> DataFrame:
+            figures = [lows.alias(f"{name}_lows"), ratings.alias(f"{name}_ratings")]
+            return broadcast_if_small(cells.groupBy(name).agg(*figures))
+
+        records = {name: record_by(name) for name in NAMES}
         # A sale's own rating is taken out of the records, or the model would learn to trust them
         # more than it can for sales it has not seen.
         features = _features(low_share, own_lows=F.col("low"), own_ratings=F.lit(1))

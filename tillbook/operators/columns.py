@@ -11,8 +11,9 @@ def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFr
 
     Catalyst pushes a filter through a projection by copying the projected expressions into it,
     which would repeat the parsing of a text for every mention of its value. It does not push a
-    filter through a generator, and inlining a one-element array is a generator that changes no row.
+    filter through a generator, and exploding a one-element array is a generator that changes no
+    row. One step per column also keeps the generated methods short enough for the JIT compiler.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(values)))
+    for name, value in columns.items():
+        rows = rows.withColumn(name, F.explode(F.array(value)))
+    return rows

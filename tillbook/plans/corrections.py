@@ -85,7 +85,9 @@ def apply_journal(warehouse: Warehouse) -> None:
     outdated = found.where(winner.isNull())
     months = table.partitions_of(outdated.select("sales_month").union(added.select("sales_month")))
 
-    staying = with_winner(table.read(months), "left").where(winner.isNull() | F.col("in_force"))
+    stored = table.read(months)
+    staying = with_winner(stored, "left").where(winner.isNull() | F.col("in_force"))
+    table = table.sized_for(stored.count())
     if deciding.is_small:
         rewritten = table.draft(added, carried_over=staying)
     else:
@@ -123,12 +125,18 @@ def monthly_figures(warehouse: Warehouse) -> Table:
 def publish_monthly_figures(ledger: DataFrame, warehouse: Warehouse) -> None:
     """Store the monthly figures of the uncorrected ledger."""
     count, revenue = F.col("transaction_count"), F.col("total_revenue")
-    figures = dict(count_before=count, count_after=count)
-    figures |= dict(revenue_before=revenue, revenue_after=revenue)
+    figures = {
+        "count_before": count,
+        "count_after": count,
+        "revenue_before": revenue,
+        "revenue_after": revenue,
+    }
     monthly_figures(warehouse).replace(totals_by(ledger, "sales_month").withColumns(figures))
 
 
-def restate_monthly_figures(ledger: DataFrame, corrections: DataFrame, warehouse: Warehouse) -> None:
+def restate_monthly_figures(
+    ledger: DataFrame, corrections: DataFrame, warehouse: Warehouse
+) -> None:
     """Update the stored figures by what the corrected invoices took away and brought.
 
     ``corrections`` are all those issued against ``ledger``. The difference is applied to the
@@ -160,5 +168,6 @@ def restate_monthly_figures(ledger: DataFrame, corrections: DataFrame, warehouse
             revenue.alias("revenue_before"),
             (revenue + revenue_change).alias("revenue_after"),
         )
+        .where(F.greatest("count_before", "count_after") > 0)
     )
-    monthly_figures(warehouse).replace(restated.where(F.greatest("count_before", "count_after") > 0))
+    monthly_figures(warehouse).replace(restated)

@@ -45,16 +45,21 @@ def load_delivery(lines: DataFrame, header_names: DataFrame, warehouse: Warehous
     layouts = file_layouts(lines, header_names)
     verdicts = checkpointed(_verdicts(lines, layouts))
 
-    stored = warehouse.sales.read().where(F.col("source") == FROM_FILE)
+    table = warehouse.sales.snapshot()
+    stored = table.read().where(F.col("source") == FROM_FILE)
     present = stored.select(F.col("source_id").alias("file_id")).distinct()
     accepted = verdicts.where(F.col("verdict") == LOADED).select("file_id")
     new_files = broadcast_if_small(accepted.join(present, "file_id", "left_anti"))
 
     records = read_records(lines.join(new_files, "file_id", "left_semi"), layouts)
     numbered = records.withColumn("invoice_id", read_invoice_number("invoice_id"))
-    warehouse.sales.append(for_storage(cleaning.clean(numbered), FROM_FILE, "file_id"))
+    sales = for_storage(cleaning.clean(numbered), FROM_FILE, "file_id")
+    sound_rows, refused, delivered = verdicts.agg(
+        F.zeroifnull(F.sum("rows_loaded")), F.count_if(F.col("verdict") != LOADED), F.count("*")
+    ).first()
+    table.sized_for(sound_rows).append(sales)
     file_register(warehouse).upsert(verdicts, ["file_id"])
-    log.info("files by verdict: %s", dict(verdicts.groupBy("verdict").count().collect()))
+    log.info("%d of %d files refused; the others hold %d sales", refused, delivered, sound_rows)
     return verdicts
 
 

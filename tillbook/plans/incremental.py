@@ -21,7 +21,7 @@ def append_new_invoices(raw: DataFrame, warehouse: Warehouse) -> None:
     numbers. Whole rows then meet just that overlap, which is usually small enough to broadcast.
     """
     number, table = F.col("invoice_id"), warehouse.sales.snapshot()
-    first, last = raw.agg(F.min(number), F.max(number)).first()
+    first, last, offered = raw.agg(F.min(number), F.max(number), F.count("*")).first()
     overlap = common_keys(table.read().where(number.between(first, last)), raw, "invoice_id")
     known = broadcast_if_small(overlap.toDF("known_id"))
 
@@ -30,7 +30,7 @@ def append_new_invoices(raw: DataFrame, warehouse: Warehouse) -> None:
         return screened.join(known, is_known, "left_anti")
 
     screened = screen(raw, no_invoice_id=number.isNull())
-    sales, _ = draft_sales(screened, table, quarantine(warehouse), without_known)
+    sales, _ = draft_sales(screened, table.sized_for(offered), quarantine(warehouse), without_known)
     sales.append()
 
 
@@ -40,5 +40,5 @@ def replace_exported_months(raw: DataFrame, warehouse: Warehouse) -> None:
     An undated row belongs to no month, so it is quarantined.
     """
     screened = screen(raw, no_sale_date=is_missing("sale_date"))
-    sales, _ = draft_sales(screened, warehouse.sales, quarantine(warehouse))
+    sales, _ = draft_sales(screened, warehouse.sales.sized_for(raw.count()), quarantine(warehouse))
     sales.replace_partitions()

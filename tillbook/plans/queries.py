@@ -14,7 +14,15 @@ from tillbook.functions.dates import month_label
 from tillbook.functions.exact import as_doubles
 from tillbook.operators import cleaning
 from tillbook.operators.joins import join_on
-from tillbook.plans import corrections, deliveries, incremental, load, refresh, report_files, summaries
+from tillbook.plans import (
+    corrections,
+    deliveries,
+    incremental,
+    load,
+    refresh,
+    report_files,
+    summaries,
+)
 from tillbook.reports.catalog import CORE_REPORTS, CUSTOMER_REPORTS, REPORTS, build_reports
 from tillbook.reports.estimates import distinct_invoices_by_period
 from tillbook.schema import FIELDS
@@ -53,7 +61,7 @@ def cleaned_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     load.export_cleaned_csv(clean_sales(spark, data_dir), warehouse)
     figures = [
-        F.count("*").alias("row_count"),
+        _row_count(),
         F.count_distinct("city").alias("city_count"),
         F.count("rating").alias("rated_count"),
         *_date_range(),
@@ -68,7 +76,7 @@ def clean_and_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     load.load_export(input_path(data_dir, "pos_export"), warehouse)
     return _by_month(
         warehouse.sales.read(),
-        F.count("*").alias("row_count"),
+        _row_count(),
         F.count_distinct("branch").alias("branch_count"),
         F.sum("quantity").alias("total_units"),
         *_amounts(),
@@ -86,14 +94,14 @@ def database_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     load.load_database(read_input(spark, data_dir, "pos_export"), warehouse, target)
     by_method = database.read_sales(spark, target).groupBy("payment_method")
-    return as_doubles(by_method.agg(F.count("*").alias("row_count"), *_date_range(), *_amounts()))
+    return as_doubles(by_method.agg(_row_count(), *_date_range(), *_amounts()))
 
 
 def strict_export_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files, each whole or not at all, and return the recorded verdicts."""
     warehouse = Warehouse.scratch(spark)
-    lines, headers = (read_input(spark, data_dir, name) for name in ("export_lines", "header_names"))
-    deliveries.load_delivery(lines, headers, warehouse)
+    lines = read_input(spark, data_dir, "export_lines")
+    deliveries.load_delivery(lines, read_input(spark, data_dir, "header_names"), warehouse)
     return as_doubles(deliveries.file_register(warehouse).read().drop("file_name"))
 
 
@@ -152,10 +160,9 @@ def sales_table_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
         "sale_date": sold_between(datetime.date(2022, 11, 20), datetime.date(2022, 12, 10)),
         "payment_method": F.col("payment_method") == "Gift voucher",
     }
+    figures = [F.count("*").alias("transaction_count"), _revenue()]
     answers = [
-        stored.where(matches).agg(
-            F.lit(column).alias("lookup_column"), F.count("*").alias("transaction_count"), _revenue()
-        )
+        stored.where(matches).agg(F.lit(column).alias("lookup_column"), *figures)
         for column, matches in lookups.items()
     ]
     return as_doubles(reduce(DataFrame.unionByName, answers))
@@ -178,7 +185,7 @@ def append_new_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _ledger_warehouse(spark, data_dir)
     incremental.append_new_invoices(read_input(spark, data_dir, "pos_export"), warehouse)
     appended = F.count_if(F.col("source") == FROM_EXPORT).alias("appended_rows")
-    return _by_month(warehouse.sales.read(), F.count("*").alias("row_count"), appended, _revenue())
+    return _by_month(warehouse.sales.read(), _row_count(), appended, _revenue())
 
 
 def replace_exported_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +194,7 @@ def replace_exported_months(spark: SparkSession, data_dir: str) -> DataFrame:
     before = _by_month(warehouse.sales.read(), F.count("*").alias("rows_before"))
     incremental.replace_exported_months(read_input(spark, data_dir, "pos_export"), warehouse)
     refreshed = F.bool_or(F.col("source") == FROM_EXPORT).alias("refreshed")
-    after = _by_month(warehouse.sales.read(), refreshed, F.count("*").alias("row_count"), _revenue())
+    after = _by_month(warehouse.sales.read(), refreshed, _row_count(), _revenue())
     compared = join_on(after, before, ["sales_month"], "left").fillna(0, "rows_before")
     return compared.select("sales_month", "refreshed", "rows_before", "row_count", "total_revenue")
 
@@ -224,6 +231,10 @@ def _by_month(stored: DataFrame, *figures: Column) -> DataFrame:
     return as_doubles(months.withColumn("sales_month", month_label("sales_month")))
 
 
+def _row_count() -> Column:
+    return F.count("*").alias("row_count")
+
+
 def _revenue() -> Column:
     return F.sum("total_revenue").alias("total_revenue")
 

@@ -8,7 +8,7 @@ from tillbook.functions.exact import ratio
 from tillbook.functions.parsing import is_missing, is_time
 from tillbook.operators import cleaning
 from tillbook.operators.sizing import measured
-from tillbook.operators.totals import dated, totals_by
+from tillbook.operators.totals import totals_by
 from tillbook.schema import FIELDS, RAW_TEXT_FIELDS
 from tillbook.session import checkpointed
 
@@ -84,7 +84,8 @@ def repeated_invoice_audit(sales: DataFrame) -> DataFrame:
 def export_ledger_reconciliation(ledger: DataFrame, export: DataFrame) -> DataFrame:
     """Invoices whose row count or revenue differs between loaded sales and a cleaned export.
 
-    Only months that both hold are compared, and the others are left out before any shuffle.
+    Only months that both hold are compared. Other months, and undated sales, are left out before
+    any shuffle.
     """
     loaded = _invoice_rows(ledger)
     exported = checkpointed(_by_invoice(_in_months_of(_invoice_rows(export), loaded), "export"))
@@ -146,7 +147,7 @@ def _shares(sales: DataFrame, name: str) -> DataFrame:
 
 
 def _invoice_rows(sales: DataFrame) -> DataFrame:
-    numbered = dated(sales).where(F.col("invoice_id").isNotNull())
+    numbered = sales.where(F.col("invoice_id").isNotNull())
     month = month_start("sale_date").alias("sales_month")
     return numbered.select(month, "invoice_id", "total_revenue")
 

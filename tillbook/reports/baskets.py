@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.bands import MIN_SAMPLE
 from tillbook.functions.exact import ratio
 from tillbook.operators.joins import join_on
-from tillbook.operators.sizing import broadcast_if_small
 from tillbook.operators.ranking import with_running_totals
+from tillbook.operators.sizing import broadcast_if_small
 from tillbook.operators.totals import rated
 
 
@@ -31,10 +31,14 @@ def revenue_quartiles(sales: DataFrame) -> DataFrame:
 
 def basket_outliers(sales: DataFrame, spreads: int = 3) -> DataFrame:
     """Sales more than ``spreads`` interquartile ranges beyond their category's quartiles."""
-    revenue, lower, upper = F.col("total_revenue"), F.col("lower_quartile"), F.col("upper_quartile")
+    lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     margin = spreads * (upper - lower)
-    side = F.when(revenue > upper + margin, "high").when(revenue < lower - margin, "low")
-    compared = join_on(sales, broadcast_if_small(revenue_quartiles(sales)), ["category"])
+    fences = revenue_quartiles(sales).withColumns(
+        {"low_fence": lower - margin, "high_fence": upper + margin}
+    )
+    revenue = F.col("total_revenue")
+    side = F.when(revenue > F.col("high_fence"), "high").when(revenue < F.col("low_fence"), "low")
+    compared = join_on(sales, broadcast_if_small(fences), ["category"])
     return compared.select(
         "invoice_id", "branch", "category", "sale_date", revenue, lower, upper, side.alias("side")
     ).where(F.col("side").isNotNull())
@@ -46,11 +50,16 @@ def rating_spend_correlation(sales: DataFrame, min_ratings: int = MIN_SAMPLE) ->
     Values and ranks are measured from their category's mean before they are multiplied, which
     keeps the sums accurate and makes them exactly zero for a value that never varies.
     """
-    scored = join_on(rated(sales), broadcast_if_small(_rating_scores(sales)), ["category", "rating"])
-    by_revenue = scored.groupBy("category", "total_revenue").agg(
-        F.count("*").alias("sales"),
-        *(F.sum(score).alias(score) for score in ("rating_value", "rating_rank")),
-        *(F.sum(F.col(s) * F.col(s)).alias(f"{s}_squared") for s in ("rating_value", "rating_rank")),
+    scores = broadcast_if_small(_rating_scores(sales))
+    kinds = ("rating_value", "rating_rank")
+    by_revenue = (
+        join_on(rated(sales), scores, ["category", "rating"])
+        .groupBy("category", "total_revenue")
+        .agg(
+            F.count("*").alias("sales"),
+            *(F.sum(kind).alias(kind) for kind in kinds),
+            *(F.sum(F.col(kind) * F.col(kind)).alias(f"{kind}_squared") for kind in kinds),
+        )
     )
     sales_here, revenue = F.col("sales"), F.col("total_revenue")
     placed = with_running_totals(

@@ -14,15 +14,26 @@ from tillbook.schema import OUTLET
 
 
 def rolling_branch_revenue(sales: DataFrame) -> DataFrame:
-    """Each branch's daily revenue with its totals over the last 7 and 28 calendar days."""
-    days = Window.partitionBy(*OUTLET).orderBy(F.unix_date("sale_date"))
+    """Each branch's daily revenue with its totals over the last 7 and 28 calendar days.
+
+    Spark would add a sliding window up afresh for every row. A running total, less what it stood
+    at when the window began, takes one subtraction.
+    """
+    days = Window.partitionBy(*OUTLET).orderBy("day_number")
     week, four_weeks = days.rangeBetween(-6, 0), days.rangeBetween(-27, 0)
-    return totals_by(dated(sales), *OUTLET, "sale_date").select(
+    so_far, revenue = F.col("so_far"), F.col("total_revenue")
+    running = (
+        totals_by(dated(sales), *OUTLET, "sale_date")
+        .withColumn("day_number", F.unix_date("sale_date"))
+        .withColumn("so_far", F.sum(revenue).over(days))
+        .withColumn("before", so_far - revenue)
+    )
+    return running.select(
         *OUTLET,
         "sale_date",
-        F.col("total_revenue").alias("day_revenue"),
-        F.sum("total_revenue").over(week).alias("revenue_7d"),
-        F.sum("total_revenue").over(four_weeks).alias("revenue_28d"),
+        revenue.alias("day_revenue"),
+        (so_far - F.first("before").over(week)).alias("revenue_7d"),
+        (so_far - F.first("before").over(four_weeks)).alias("revenue_28d"),
         F.count("*").over(four_weeks).alias("trading_days_28d"),
     )
 

@@ -115,7 +115,7 @@ def best_branch_in_multi_branch_city(sales: DataFrame) -> DataFrame:
 
 
 def satisfaction_spend_uplift(sales: DataFrame) -> DataFrame:
-    """In each branch, how much more high raters spend than low raters. Unrated sales are neither."""
+    """Per branch, how much more high raters spend than low raters. Unrated sales are neither."""
     low = F.col("rating") < MEDIUM_RATING_FROM
     high = F.col("rating") >= HIGH_RATING_FROM
     outlets = sales.groupBy(*OUTLET).agg(

@@ -42,7 +42,8 @@ def category_monthly_growth(sales: DataFrame) -> DataFrame:
 
     return (
         totals_by(dated(sales), "category", "sales_month")
-        .select("category", "sales_month", revenue, month_number("sales_month").alias("month_number"))
+        .select("category", "sales_month", revenue)
+        .withColumn("month_number", month_number("sales_month"))
         .withColumns({"month_growth_pct": growth(1), "year_growth_pct": growth(12)})
         .withColumn("year_to_date_revenue", F.sum(revenue).over(this_year))
         .withColumn("sales_month", month_label("sales_month"))
@@ -61,12 +62,19 @@ def category_seasonality(sales: DataFrame) -> DataFrame:
         )
     )
     span = monthly.agg(F.sequence(F.min("month"), F.max("month"))).scalar()
-    zeros = monthly.select("category").distinct().withColumn("span", span)
-    zeros = zeros.select("category", F.lit(0).alias("total_units"), F.explode("span").alias("month"))
+    zeros = (
+        monthly.select("category")
+        .distinct()
+        .withColumn("span", span)
+        .select("category", F.lit(0).alias("total_units"), F.explode("span").alias("month"))
+    )
     seasons = (
         monthly.unionByName(zeros)
         .groupBy("category", (F.col("month") % 12 + 1).alias("month_of_year"))
-        .agg(F.count_distinct("month").alias("months_observed"), F.sum("total_units").alias("units"))
+        .agg(
+            F.count_distinct("month").alias("months_observed"),
+            F.sum("total_units").alias("units"),
+        )
     )
     category = Window.partitionBy("category")
     usual = ratio(F.sum("units").over(category), F.sum("months_observed").over(category))

@@ -127,6 +127,7 @@ def key_insights_digest(sales: DataFrame) -> DataFrame:
 def _headline_rows(name: str, report: DataFrame) -> DataFrame:
     rows = HEADLINES[name].rows
     if rows is None:
-        return with_position(report).withColumn("report_rows", F.count("*").over(Window.partitionBy()))
+        length = F.count("*").over(Window.partitionBy())
+        return with_position(report).withColumn("report_rows", length)
     length = report.agg(F.count("*")).scalar()
     return with_position(report.limit(rows)).withColumn("report_rows", length)

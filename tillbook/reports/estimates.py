@@ -35,7 +35,8 @@ def monthly_invoice_sketches(sales: DataFrame) -> DataFrame:
 
 def distinct_invoices_by_period(sketches: DataFrame) -> DataFrame:
     """Estimated distinct invoices per month, per year and in ``all``, from monthly sketches."""
-    periods = F.array(month_label("sales_month"), F.date_format("sales_month", "yyyy"), F.lit("all"))
+    month = F.col("sales_month")
+    periods = F.array(month_label(month), F.date_format(month, "yyyy"), F.lit("all"))
     return (
         sketches.withColumn("sales_period", F.explode(periods))
         .groupBy("sales_period")

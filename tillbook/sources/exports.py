@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.csv_lines import ends_inside_quotes, split_fields
 from tillbook.functions.parsing import read_invoice_number
 from tillbook.operators.columns import with_computed_once
-from tillbook.schema import FIELDS, RAW_TEXT_FIELDS, RAW_TRANSACTION, TEXT, record
+from tillbook.schema import FIELDS, RAW_TRANSACTION, TEXT, record
 
 # Headers of the standard export that differ from the names of the fields they stand for.
 STANDARD_HEADERS = {"Branch": "branch", "City": "city", "date": "sale_date", "time": "sale_time"}

@@ -11,6 +11,7 @@ Published files are never changed or deleted. A table takes one writer at a time
 which another was published fails and changes nothing.
 """
 
+import math
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -22,15 +23,19 @@ from pyspark.sql.types import StructType
 
 from tillbook.operators.joins import join_on
 from tillbook.schema import TEXT, record
+from tillbook.session import configured
 from tillbook.sources import files
 
 # A partition is named by its date as yyyy-MM-dd, or by None for rows without one.
 Partition = str | None
 
-# Filters skip whole Parquet row groups, so even a small table is cut into many.
+# Filters skip whole Parquet row groups, so a write is cut into many, within these lengths.
 _WANTED_BLOCKS = 1_000
-_MIN_BLOCK_ROWS = 1_000
-_MAX_BLOCK_ROWS = 1_000_000
+_BLOCK_ROWS = (1_000, 100_000)
+
+# A write is shared among all cores, as far as each task's part stays within these sizes.
+_TASK_BYTES = (2 * 1024**2, 256 * 1024**2)
+_SHUFFLED_ROW_BYTES = 40
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -41,24 +46,21 @@ class Version:
 
     ``progress`` holds how far each of its inputs has been taken in. It is published together
     with the rows, which is what lets a job recognise work that it has already done.
-    ``generation`` counts how often the whole content has been replaced, and ``block_rows`` is
-    the length of the table's Parquet row groups.
+    ``generation`` counts how often the whole content has been replaced.
     """
 
     number: int = 0
     generation: int = 0
-    block_rows: int = _MAX_BLOCK_ROWS
     folders: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
 
     def followed_by(self, folders: list[str], progress: Mapping[str, int]) -> "Version":
         """The next state within the same generation."""
-        progress = {**self.progress, **progress}
-        return Version(self.number + 1, self.generation, self.block_rows, folders, progress)
+        return Version(self.number + 1, self.generation, folders, {**self.progress, **progress})
 
     def replaced_by(self, folders: list[str]) -> "Version":
         """The first state of the next generation."""
-        return Version(self.number + 1, self.generation + 1, self.block_rows, folders)
+        return Version(self.number + 1, self.generation + 1, folders)
 
 
 @dataclass(frozen=True)
@@ -76,6 +78,7 @@ class Table:
     sort_by: Sequence[str] = ()
     derive: Callable[[DataFrame], DataFrame] | None = None
     pinned: Version | None = None
+    rows_to_write: float = math.inf
 
     def snapshot(self) -> "Table":
         """The table as it is now, for a change that depends on what it reads.
@@ -85,9 +88,8 @@ class Table:
         return replace(self, pinned=self.version())
 
     def sized_for(self, row_count: int) -> "Table":
-        """A snapshot whose next write, and those after it, suit a table of about this size."""
-        block_rows = min(max(row_count // _WANTED_BLOCKS, _MIN_BLOCK_ROWS), _MAX_BLOCK_ROWS)
-        return replace(self, pinned=replace(self.version(), block_rows=block_rows))
+        """The table for a write of about this many rows. Otherwise a very large one is assumed."""
+        return replace(self, rows_to_write=row_count)
 
     def version(self) -> Version:
         """The latest published state; number 0, without rows, if nothing was published yet."""
@@ -162,7 +164,8 @@ class Table:
         writes = Counter(_partition(folder) for folder in table.version().folders)
         scattered = {partition for partition, count in writes.items() if count > max_writes}
         if scattered:
-            table.replace_partitions(table.read(scattered), scattered)
+            rows = table.read(scattered)
+            table.sized_for(rows.count()).replace_partitions(rows, scattered)
         return scattered
 
     def superseded_folders(self) -> list[str]:
@@ -199,8 +202,13 @@ class Table:
         write = f"write={uuid.uuid4().hex}"
         target = f"{self.path}/data/{write}"
         writer = (self.derive(rows) if self.derive else rows).write
-        writer = writer.option("parquet.block.row.count.limit", self.version().block_rows)
-        writer.partitionBy(*self._partition_columns).parquet(target)
+        block_rows = _within(_BLOCK_ROWS, self.rows_to_write / _WANTED_BLOCKS)
+        writer = writer.option("parquet.block.row.count.limit", block_rows)
+        rows_per_core = self.rows_to_write / self.spark.sparkContext.defaultParallelism
+        task_bytes = _within(_TASK_BYTES, rows_per_core * _SHUFFLED_ROW_BYTES)
+        task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)}
+        with configured(rows.sparkSession, task_size):
+            writer.partitionBy(*self._partition_columns).parquet(target)
         if self.partition_by is None:
             return [write]
         partitions = files.names(self.spark, target, f"{self.partition_by}=*")
@@ -244,3 +252,8 @@ class Draft:
 def _partition(folder: str) -> Partition:
     value = folder.partition("/")[2].partition("=")[2]
     return None if value in ("", _NULL_PARTITION) else value
+
+
+def _within(bounds: tuple[int, int], value: float) -> int:
+    least, most = bounds
+    return int(min(max(value, least), most))

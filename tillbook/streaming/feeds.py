@@ -41,7 +41,9 @@ def read_till_feed(
     return messages.withWatermark("received_at", forget_after) if forget_after else messages
 
 
-def read_correction_feed(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def read_correction_feed(
+    spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Back-office corrections from Parquet files as they appear at ``path``."""
     return _read_files(spark, path, CORRECTION, batch_bytes)
 

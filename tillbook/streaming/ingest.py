@@ -44,7 +44,7 @@ def clean_and_load(
     def load(batch: DataFrame, number: int) -> None:
         sales = for_storage(cleaning.kept_rows(batch), FROM_TILL, "message_id")
         counts = batch.agg(F.lit(number).alias("batch"), *cleaning.outcome_counts())
-        append_once(warehouse.sales, sales, stream, number)
+        append_once(warehouse.sales.sized_for(batch.count()), sales, stream, number)
         append_once(rejected_messages(warehouse), cleaning.rejected_rows(batch), stream, number)
         append_once(message_counts(warehouse), counts, stream, number)
         log.info("batch %d of till messages loaded", number)

@@ -84,13 +84,13 @@ def hourly_revenue(
         )
         .withColumns({"hour_start": F.col("window.start"), "sale_date": utc_day("window.start")})
     )
-    keys = ["hour_start", "category"]
+    checkpoint, keys = warehouse.state("hourly_revenue"), ["hour_start", "category"]
 
     def list_apart(batch: DataFrame, number: int) -> None:
         append_once(untimely_table(warehouse), batch, "untimely_sales", number)
 
     untimely = first_deliveries(sales.where(~on_time), *SALE.names, "timing")
     return [
-        start_upserts(hours, warehouse.state("hourly_revenue"), hourly_table(warehouse), keys, every),
+        start_upserts(hours, checkpoint, hourly_table(warehouse), keys, every),
         start(untimely, warehouse.state("untimely_sales"), list_apart, every),
     ]

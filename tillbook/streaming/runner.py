@@ -1,8 +1,9 @@
 """Start streaming queries whose batches change warehouse tables exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.session import configured
@@ -31,7 +32,8 @@ def start(
         try:
             # Counting runs every partition, which a stateful query needs to commit its state.
             if batch.count():
-                handle(batch, number)
+                with _adaptive_execution(batch.sparkSession):
+                    handle(batch, number)
         finally:
             batch.unpersist()
 
@@ -73,3 +75,18 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def _adaptive_execution(session: SparkSession) -> Iterator[None]:
+    """Spark turns it off for a stateful query, which then writes a tiny file per state partition.
+
+    Once a batch is cached its state is settled, and the writes may be planned like any others.
+    """
+    setting = "spark.sql.adaptive.enabled"
+    before = session.conf.get(setting)
+    session.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        session.conf.set(setting, before)
