@@ -94,3 +94,12 @@ def test_a_database_load_needs_a_database(run, warehouse, tmp_path, monkeypatch)
 def test_a_named_query_runs_on_a_data_folder(run, odd_dir, capsys):
     run("query", odd_dir, "quality_report")
     assert "rows_malformed" in capsys.readouterr().out
+
+
+def test_every_stored_result_can_be_shown(run, warehouse, tmp_path, capsys):
+    run("load", export_file(tmp_path / "export.csv", 1, 2), warehouse.root)
+    run("summarise", warehouse.root)
+    for name in cli.STORED_RESULTS:
+        run("show", warehouse.root, name)
+    shown = capsys.readouterr().out
+    assert all(word in shown for word in ("Aston", "|all", "max_delay_seconds"))

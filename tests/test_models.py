@@ -128,6 +128,14 @@ def test_segments_are_settled_and_explain_the_category_mix(any_sales):
     assert (own**2).sum() <= 0.75 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_the_segments_found_do_not_hang_on_the_seed(sample_sales):
+    def spread(seed):
+        distances = local(branch_segments(sample_sales, seed=seed)).distance
+        return (distances**2).sum()
+
+    assert spread(1) == pytest.approx(spread(100))
+
+
 @pytest.mark.parametrize("profiles", [1, 2, 4])
 def test_every_different_profile_gets_a_segment_while_there_are_enough(spark, profiles):
     rows = [
@@ -191,6 +199,15 @@ def test_planted_unusual_days_are_found_and_a_network_wide_rush_is_not(spark):
     assert_same_rows(found, [(*place, reason) for place, (_, reason) in planted.items()])
 
 
+def test_one_ordinary_return_in_a_quiet_branch_is_not_unusual(spark):
+    days = [NEW_YEAR + datetime.timedelta(n) for n in range(60)]
+    rows = [sale(sale_date=day, unit_price=5 * 2 ** (n % 5)) for n, day in enumerate(days[2:])]
+    rows += [sale(sale_date=days[0], unit_price=20, quantity=-1)]
+    rows += [sale(sale_date=days[1], unit_price=20, quantity=-30)]
+    found = tuples(unusual_branch_days(sales_frame(spark, rows)), "sale_date", "reasons")
+    assert found == [(days[1], "low_revenue")]
+
+
 def test_few_days_are_unusual(any_sales):
     days = any_sales.select(*OUTLET, "sale_date").distinct().count()
     assert 0 < unusual_branch_days(any_sales).count() < 0.1 * days

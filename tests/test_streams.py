@@ -16,7 +16,7 @@ from tillbook.plans.load import load_ledger
 from tillbook.schema import FIELDS, SALE, TILL_MESSAGE
 from tillbook.sources.inputs import input_path
 from tillbook.sources.tables import Table
-from tillbook.streaming import ingest, live_reports, monitors, spells
+from tillbook.streaming import ingest, live_reports, monitors, runner, spells
 from tillbook.streaming.feeds import read_correction_feed, read_till_feed
 from tillbook.streaming.runner import await_all
 
@@ -173,6 +173,9 @@ def test_a_horizon_bounds_the_state_without_doubling_old_repeats(feed, warehouse
     assert loaded.agg(F.count("*"), F.count_distinct("source_id")).first() == (22, 22)
 
 
-def test_a_small_batch_is_written_as_one_file(feed, warehouse):
-    feed.send(ingest.clean_and_load, [message(number) for number in range(100)])
-    assert len(warehouse.sales.read().inputFiles()) == 1
+def test_small_batches_add_one_file_each_until_they_are_compacted(feed, warehouse, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_WRITES", 2)
+    for batch, file_count in enumerate([1, 2, 1], start=1):
+        feed.send(ingest.clean_and_load, [message(number) for number in range(100 * batch)])
+        stored = warehouse.sales.read()
+        assert (stored.count(), len(stored.inputFiles())) == (100 * batch, file_count)

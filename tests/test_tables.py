@@ -8,10 +8,11 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.plans import rows_scanned
-from tests.rows import assert_same_rows, frame, tuples
-from tillbook.plans.load import load_ledger
-from tillbook.schema import DAY, TEXT, WHOLE, record
-from tillbook.sources.inputs import read_ledger
+from tests.rows import assert_same_rows, frame, tuples, void
+from tillbook.plans.corrections import merge_corrections
+from tillbook.plans.load import load_export, load_ledger
+from tillbook.schema import CORRECTION, DAY, TEXT, WHOLE, record
+from tillbook.sources.inputs import input_path, read_ledger
 from tillbook.sources.sales_table import FROM_LEDGER, for_storage, sold_between
 from tillbook.sources.tables import Table
 
@@ -90,20 +91,35 @@ def test_superseded_writes_are_listed_but_not_deleted(table, rows):
     assert Path(old).is_dir() and not any(old in file for file in table.read().inputFiles())
 
 
+def name_lookups(sales):
+    outlets = sales.groupBy("branch", "city").count().where("count between 300 and 1000")
+    some = sorted(tuples(outlets, "branch", "city"))[::60]
+    by_branch = [F.col("branch") == branch for branch, _ in some]
+    return by_branch + [F.col("city") == city for _, city in some]
+
+
 def test_lookups_skip_most_of_the_sales_table(spark, data_root, warehouse):
     ledger = read_ledger(spark, str(data_root / "sf0.1"))
     load_ledger(ledger, warehouse)
-    outlets = ledger.groupBy("branch", "city").count().where("count between 300 and 1000")
-    some = sorted(tuples(outlets, "branch", "city"))[::60]
-    lookups = [F.col("branch") == branch for branch, _ in some]
-    lookups += [F.col("city") == city for _, city in some]
-    lookups += [sold_between(datetime.date(2022, 11, 20), datetime.date(2022, 12, 10))]
-    for lookup in lookups:
+    three_weeks = sold_between(datetime.date(2022, 11, 20), datetime.date(2022, 12, 10))
+    for lookup in [*name_lookups(ledger), three_weeks]:
         found = warehouse.sales.read().where(lookup).select("invoice_id")
         assert rows_scanned(found) < ledger.count() / 3, lookup
         assert found.count() == for_storage(ledger, FROM_LEDGER).where(lookup).count() > 0
 
 
+def test_a_loaded_and_corrected_export_keeps_that_layout(spark, data_root, warehouse):
+    data_dir = str(data_root / "sf0.1")
+    load_export(input_path(data_dir, "pos_export"), warehouse)
+    one_per_month = warehouse.sales.read().groupBy("sales_month").agg(F.max("invoice_id"))
+    voids = [void(number, invoice) for number, (_, invoice) in enumerate(tuples(one_per_month))]
+    merge_corrections(frame(spark, voids, CORRECTION), warehouse)
+
+    stored = warehouse.sales.read()
+    for lookup in name_lookups(stored):
+        assert rows_scanned(stored.where(lookup).select("invoice_id")) < stored.count() / 3, lookup
+
+
 def test_a_change_to_a_snapshot_fails_if_the_table_has_moved_on(table, rows):
     snapshot = table.snapshot()
     table.append(rows(("other", 4, MONDAY)))

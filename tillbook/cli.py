@@ -8,7 +8,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.cleaning import clean
-from tillbook.plans import corrections, deliveries, incremental, load, refresh, report_files
+from tillbook.plans import (
+    corrections,
+    deliveries,
+    incremental,
+    load,
+    refresh,
+    report_files,
+    summaries,
+)
 from tillbook.registry import ANALYSES, COMPARISONS, PREDICTIONS, QUERIES
 from tillbook.reports import audits
 from tillbook.reports.ad_hoc import run_sql
@@ -38,6 +46,23 @@ TILL_STREAMS = {
     ),
 }
 
+STORED_RESULTS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "quarantine": lambda warehouse: load.quarantine(warehouse).read(),
+    "delivered-files": lambda warehouse: deliveries.file_register(warehouse).read(),
+    "ignored-corrections": lambda warehouse: corrections.ignored_corrections(warehouse).read(),
+    "monthly-summary": lambda warehouse: summaries.monthly_summary(warehouse).read(),
+    "distinct-invoices": summaries.distinct_invoices,
+    "rejected-messages": lambda warehouse: ingest.rejected_messages(warehouse).read(),
+    "message-counts": lambda warehouse: ingest.message_counts(warehouse).read(),
+    "branch-performance": lambda warehouse: live_reports.branch_table(warehouse).read(),
+    "hourly-revenue": lambda warehouse: live_reports.hourly_table(warehouse).read(),
+    "untimely-sales": lambda warehouse: live_reports.untimely_table(warehouse).read(),
+    "late-arrivals": lambda warehouse: monitors.delivery_table(warehouse).read(),
+    "low-rating-alerts": lambda warehouse: monitors.alert_table(warehouse).read(),
+    "busy-spells": spells.busy_spells,
+    "price-check": lambda warehouse: monitors.price_finding_table(warehouse).read(),
+}
+
 _HELP = {
     "export": "raw export: CSV with a header, or Parquet if the name ends in .parquet",
     "warehouse": "output folder, which all executors must be able to reach",
@@ -150,6 +175,17 @@ def _measures(spark: SparkSession, args: Arguments) -> None:
     _deliver(report_files.dashboard_measures(args.warehouse), args)
 
 
+def _summarise(spark: SparkSession, args: Arguments) -> None:
+    """Replace the monthly totals and invoice sketches that answer later questions quickly."""
+    summaries.store_monthly_summary(_sales(args), args.warehouse)
+    summaries.store_invoice_sketches(_sales(args), args.warehouse)
+
+
+def _show(spark: SparkSession, args: Arguments) -> None:
+    """Show what a job or a stream has stored beside the sales table."""
+    _deliver(STORED_RESULTS[args.name](args.warehouse), args)
+
+
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run your own SQL against the loaded table."""
     _deliver(run_sql(_sales(args), args.statement), args)
@@ -228,6 +264,8 @@ def _parser() -> argparse.ArgumentParser:
     reporting(command(_core_reports, "warehouse"))
     reporting(command(_customer_reports, "warehouse"))
     command(_measures, "warehouse", "--output")
+    command(_summarise, "warehouse")
+    command(_show, "warehouse", "--output").add_argument("name", choices=STORED_RESULTS)
     command(_sql, "warehouse", "statement", "--output")
     command(_analyse, "warehouse", "--output").add_argument("name", choices=ANALYSES)
     predict = command(_predict, "warehouse", "--output")

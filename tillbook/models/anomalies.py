@@ -1,5 +1,7 @@
 """Days on which a branch did not trade like itself."""
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +15,13 @@ ALARM_SCORE = 4.0
 MIN_TRADING_DAYS = 28
 
 # Floors on a branch's own scatter, so that a very steady one does not raise alarms over trifles.
-_MIN_RELATIVE_SCATTER = 0.02
+_MIN_RELATIVE_SCATTER = 0.06
 _MIN_RATING_SCATTER = 0.5
 
-_DEVIATIONS_PER_MEDIAN_DEVIATION = 1.4826
+# A branch's scatter is measured by the range that holds this share of its days. The unusual days
+# lie outside it, while something as frequent as a weekly bulk order counts as normal.
+_ORDINARY_DAYS = 0.9
+_ORDINARY_DEVIATIONS = NormalDist().inv_cdf((1 + _ORDINARY_DAYS) / 2)
 
 
 def unusual_branch_days(
@@ -25,8 +30,8 @@ def unusual_branch_days(
     """Trading days whose revenue, payment mix or ratings are far from the branch's own normal.
 
     Each of the three gets a score in standard deviations. ``reasons`` names those that reach
-    ``alarm_score``, and the usual values stand beside the day's. Branches with fewer than
-    ``min_days`` trading days have no normal yet and are not judged.
+    ``alarm_score`` and ``severity`` is the highest of them; the usual values stand beside the
+    day's. Branches with fewer than ``min_days`` trading days have no normal yet and are not judged.
     """
     scored = _with_rating_score(_with_revenue_score(_branch_days(sales)))
     revenue, rating = F.col("revenue_score"), F.col("rating_score")
@@ -39,12 +44,13 @@ def unusual_branch_days(
     }
     reasons = F.concat_ws(",", *(F.when(s >= alarm_score, name) for name, s in alarms.items()))
     return (
-        scored.withColumn("reasons", reasons)
-        .where((F.col("trading_days") >= min_days) & (F.col("reasons") != ""))
+        scored.withColumns({"reasons": reasons, "severity": F.greatest(*alarms.values())})
+        .where((F.col("trading_days") >= min_days) & (F.col("severity") >= alarm_score))
         .select(
             *OUTLET,
             "sale_date",
             "reasons",
+            "severity",
             "transaction_count",
             "day_revenue",
             "usual_revenue",
@@ -84,7 +90,7 @@ def _branch_days(sales: DataFrame) -> DataFrame:
         .agg(
             F.sum(count).alias("transaction_count"),
             *(F.sum(name).alias(name) for name in added_up),
-            F.max("methods").alias("methods"),
+            *(F.max(name).alias(name) for name in ("methods", "usual_basket")),
             F.max(F.struct("surprise", "payment_method")).alias("most_surprising"),
         )
     )
@@ -92,21 +98,23 @@ def _branch_days(sales: DataFrame) -> DataFrame:
         {
             "overused_payment_method": F.col("most_surprising.payment_method"),
             "payment_score": _chi_square_score(F.col("surprise"), F.col("methods") - 1),
-            "trade_elsewhere": F.cbrt(F.col("network_sales") - F.col("transaction_count")),
+            "trade_elsewhere": F.log1p(F.col("network_sales") - F.col("transaction_count")),
         }
     )
 
 
 def _usual_trade(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each branch's shares of payment methods, and the whole network's sales on each day."""
+    """Each branch's payment mix and mean basket, and the whole network's sales on each day."""
     count, outlet = F.col("transaction_count"), Window.partitionBy(*OUTLET)
     grains = [(*OUTLET, "payment_method"), ("sale_date",)]
-    by_method, by_day = totals_by_each(sales, grains, ["transaction_count"]).values()
+    totals = totals_by_each(sales, grains, ["transaction_count", "total_revenue"])
+    by_method, by_day = totals.values()
     mix = by_method.select(
         *OUTLET,
         "payment_method",
         (count / F.sum(count).over(outlet)).alias("usual_share"),
         F.count("*").over(outlet).alias("methods"),
+        ratio(F.sum("total_revenue").over(outlet), F.sum(count).over(outlet)).alias("usual_basket"),
     )
     network = by_day.select("sale_date", count.alias("network_sales"))
     return broadcast_if_small(mix), broadcast_if_small(network)
@@ -121,22 +129,21 @@ def _chi_square_score(statistic: Column, degrees_of_freedom: Column) -> Column:
 def _with_revenue_score(days: DataFrame) -> DataFrame:
     """Compare revenue with what the branch takes when the rest of the network is this busy.
 
-    That allows for weekdays, seasons and holidays at once. Cube roots even out the long tail of
-    daily revenue, and medians keep the unusual days from widening their own yardstick.
+    That allows for weekdays, seasons and holidays at once. Revenue is measured by its inverse
+    hyperbolic sine. For large sums that is a logarithm, but it passes smoothly through zero, so
+    that one ordinary return on a quiet day raises no alarm.
     """
     outlet = Window.partitionBy(*OUTLET)
+    small_sum = F.greatest(F.col("usual_basket") / 2, F.lit(0.01))
     size, elsewhere = F.col("size"), F.col("trade_elsewhere")
     slope = F.zeroifnull(F.regr_slope(size, elsewhere).over(outlet))
-    median_deviation = F.percentile(F.abs(size - F.col("usual")), 0.5).over(outlet)
-    scatter = F.greatest(
-        _DEVIATIONS_PER_MEDIAN_DEVIATION * median_deviation,
-        _MIN_RELATIVE_SCATTER * F.avg(F.abs(size)).over(outlet),
-    )
+    ordinary = F.percentile(F.abs(size - F.col("usual")), _ORDINARY_DAYS).over(outlet)
+    scatter = F.greatest(ordinary / _ORDINARY_DEVIATIONS, F.lit(_MIN_RELATIVE_SCATTER))
     return (
-        days.withColumn("size", F.cbrt("day_revenue"))
+        days.withColumn("size", F.asinh(ratio("day_revenue", small_sum)))
         .withColumns({"pull": slope * elsewhere, "trading_days": F.count("*").over(outlet)})
         .withColumn("usual", F.col("pull") + F.percentile(size - F.col("pull"), 0.5).over(outlet))
-        .withColumn("usual_revenue", F.pow("usual", 3))
+        .withColumn("usual_revenue", small_sum * F.sinh("usual"))
         .withColumn("revenue_score", ratio(size - F.col("usual"), scatter))
     )
 

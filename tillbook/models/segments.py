@@ -1,7 +1,7 @@
 """Segments of branches with a similar category mix, and what their members could stock more of."""
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
@@ -13,7 +13,7 @@ from tillbook.operators import vectors
 from tillbook.operators.joins import join_on
 from tillbook.operators.totals import totals_by
 from tillbook.schema import OUTLET
-from tillbook.session import checkpointed
+from tillbook.session import checkpointed, side_by_side
 
 SEGMENTS = 4
 
@@ -22,7 +22,8 @@ SEGMENTS = 4
 UNDERSOLD_BELOW = 0.8
 UNDERSOLD_ERRORS = 2.0
 
-_SEEDS_TO_TRY = 10
+# About one start in four leaves k-means in a poor local optimum, so the best of several is kept.
+_STARTS = 5
 
 
 def branch_segments(
@@ -118,16 +119,8 @@ def _segment(cells: DataFrame, segments: int, min_transactions: int, seed: int)
         return profiles.drop("profile").withColumns({"segment": F.lit(1), "distance": F.lit(0.0)})
 
     profiles = profiles.withColumn("features", array_to_vector("profile"))
-    for attempt in range(_SEEDS_TO_TRY):
-        k_means = KMeans(k=possible, seed=seed + attempt, initSteps=4, maxIter=300, tol=1e-9)
-        assigned = k_means.fit(profiles).transform(profiles)
-        centres = assigned.groupBy("prediction").agg(Summarizer.mean(F.col("features"))).collect()
-        if len(centres) == possible:
-            break
-    else:
-        raise RuntimeError(f"k-means left a segment empty with each of {_SEEDS_TO_TRY} seeds")
-
-    centre = F.array(*(vectors.literal(np.array(mean)) for _, mean in sorted(centres)))
+    assigned, centres = _best_clustering(profiles, possible, seed)
+    centre = F.array(*(vectors.literal(mean) for mean in centres))
     squares = F.zip_with("profile", centre[F.col("prediction")], lambda a, b: (a - b) * (a - b))
     return assigned.select(
         *OUTLET,
@@ -135,3 +128,21 @@ def _segment(cells: DataFrame, segments: int, min_transactions: int, seed: int)
         (F.col("prediction") + 1).alias("segment"),
         F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)).alias("distance"),
     )
+
+
+def _best_clustering(profiles: DataFrame, k: int, seed: int) -> tuple[DataFrame, list[np.ndarray]]:
+    """The profiles with their ``prediction`` from the tightest start that uses all ``k`` clusters.
+
+    The centres returned are the exact means of their members.
+    """
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed + start, initSteps=4, maxIter=300, tol=1e-9).fit(profiles)
+
+    models = side_by_side(profiles.sparkSession, fit, range(_STARTS))
+    for model in sorted(models, key=lambda model: round(model.summary.trainingCost, 9)):
+        assigned = model.transform(profiles)
+        means = assigned.groupBy("prediction").agg(Summarizer.mean(F.col("features"))).collect()
+        if len(means) == k:
+            return assigned, [mean.toArray() for _, mean in sorted(means)]
+    raise RuntimeError(f"k-means left a segment empty in each of {_STARTS} starts")

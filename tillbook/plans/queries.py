@@ -24,7 +24,6 @@ from tillbook.plans import (
     summaries,
 )
 from tillbook.reports.catalog import CORE_REPORTS, CUSTOMER_REPORTS, REPORTS, build_reports
-from tillbook.reports.estimates import distinct_invoices_by_period
 from tillbook.schema import FIELDS
 from tillbook.sources import database, export_files
 from tillbook.sources.inputs import input_path, read_input, read_ledger
@@ -176,8 +175,9 @@ def monthly_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly invoice sketches, and estimate each period's distinct invoices from them."""
-    table = summaries.store_invoice_sketches(read_ledger(spark, data_dir), Warehouse.scratch(spark))
-    return distinct_invoices_by_period(table.read())
+    warehouse = Warehouse.scratch(spark)
+    summaries.store_invoice_sketches(read_ledger(spark, data_dir), warehouse)
+    return summaries.distinct_invoices(warehouse)
 
 
 def append_new_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

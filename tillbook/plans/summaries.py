@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType
 
 from tillbook.operators.totals import totals_by
-from tillbook.reports.estimates import monthly_invoice_sketches
-from tillbook.schema import DAY, OUTLET, TEXT, TOTAL, WHOLE, record
+from tillbook.reports.estimates import distinct_invoices_by_period, monthly_invoice_sketches
+from tillbook.schema import DAY, SERIES, TEXT, TOTAL, WHOLE, record
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 
@@ -25,18 +25,31 @@ MONTHLY_SUMMARY = record(
 INVOICE_SKETCHES = record(sales_month=DAY, row_count=WHOLE, invoices=BinaryType())
 
 
-def store_monthly_summary(sales: DataFrame, warehouse: Warehouse) -> Table:
-    """Replace the totals by branch, city, category and month.
+def monthly_summary(warehouse: Warehouse) -> Table:
+    """Totals by branch, city, category and month.
 
     Any report that needs no other key takes this table in place of the sales.
     """
-    table = warehouse.table("monthly_summary", MONTHLY_SUMMARY)
-    table.replace(totals_by(sales, *OUTLET, "category", "sales_month"))
-    return table
+    return warehouse.table("monthly_summary", MONTHLY_SUMMARY)
+
 
+def invoice_sketches(warehouse: Warehouse) -> Table:
+    """For each month, its row count and a small sketch of its invoice numbers."""
+    return warehouse.table("invoice_sketches", INVOICE_SKETCHES)
 
-def store_invoice_sketches(sales: DataFrame, warehouse: Warehouse) -> Table:
-    """Replace the monthly sketches from which any period's distinct invoices are estimated."""
-    table = warehouse.table("invoice_sketches", INVOICE_SKETCHES)
-    table.replace(monthly_invoice_sketches(sales))
+
+def store_monthly_summary(sales: DataFrame, warehouse: Warehouse) -> Table:
+    """Replace the monthly summary with that of ``sales``, and return its table."""
+    table = monthly_summary(warehouse)
+    table.replace(totals_by(sales, *SERIES, "sales_month"))
     return table
+
+
+def store_invoice_sketches(sales: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the invoice sketches with those of ``sales``."""
+    invoice_sketches(warehouse).replace(monthly_invoice_sketches(sales))
+
+
+def distinct_invoices(warehouse: Warehouse) -> DataFrame:
+    """Estimated distinct invoices per month, per year and in all, from the stored sketches."""
+    return distinct_invoices_by_period(invoice_sketches(warehouse).read())

@@ -11,11 +11,12 @@ Published files are never changed or deleted. A table takes one writer at a time
 which another was published fails and changes nothing.
 """
 
+import dataclasses
 import math
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,8 @@ _WANTED_BLOCKS = 1_000
 _BLOCK_ROWS = (1_000, 100_000)
 
 # A write is shared among all cores, as far as each task's part stays within these sizes.
-_TASK_BYTES = (2 * 1024**2, 256 * 1024**2)
-_SHUFFLED_ROW_BYTES = 40
+_TASK_BYTES = (2 * 1024**2, 128 * 1024**2)
+_SHUFFLED_ROW_BYTES = 80
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -68,7 +69,7 @@ class Table:
     """A table at ``path``, optionally partitioned by a date column and sorted in each file.
 
     ``derive`` fills in the columns that follow from the others. It runs last, so that they add
-    nothing to the shuffle and the sort.
+    nothing to the shuffle and the sort. ``snapshot`` and ``sized_for`` set the last two fields.
     """
 
     spark: SparkSession
@@ -85,11 +86,11 @@ class Table:
 
         Reads do not see later writes, and the change fails if there has been one.
         """
-        return replace(self, pinned=self.version())
+        return dataclasses.replace(self, pinned=self.version())
 
     def sized_for(self, row_count: int) -> "Table":
         """The table for a write of about this many rows. Otherwise a very large one is assumed."""
-        return replace(self, rows_to_write=row_count)
+        return dataclasses.replace(self, rows_to_write=row_count)
 
     def version(self) -> Version:
         """The latest published state; number 0, without rows, if nothing was published yet."""
@@ -202,11 +203,8 @@ class Table:
         write = f"write={uuid.uuid4().hex}"
         target = f"{self.path}/data/{write}"
         writer = (self.derive(rows) if self.derive else rows).write
-        block_rows = _within(_BLOCK_ROWS, self.rows_to_write / _WANTED_BLOCKS)
-        writer = writer.option("parquet.block.row.count.limit", block_rows)
-        rows_per_core = self.rows_to_write / self.spark.sparkContext.defaultParallelism
-        task_bytes = _within(_TASK_BYTES, rows_per_core * _SHUFFLED_ROW_BYTES)
-        task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)}
+        writer = writer.option("parquet.block.row.count.limit", self._block_rows())
+        task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(self._task_bytes())}
         with configured(rows.sparkSession, task_size):
             writer.partitionBy(*self._partition_columns).parquet(target)
         if self.partition_by is None:
@@ -214,9 +212,16 @@ class Table:
         partitions = files.names(self.spark, target, f"{self.partition_by}=*")
         return [f"{write}/{name}" for name in partitions]
 
+    def _block_rows(self) -> int:
+        return _within(_BLOCK_ROWS, self.rows_to_write / _WANTED_BLOCKS)
+
+    def _task_bytes(self) -> int:
+        cores = self.spark.sparkContext.defaultParallelism
+        return _within(_TASK_BYTES, self.rows_to_write * _SHUFFLED_ROW_BYTES / cores)
+
     def _publish(self, version: Version) -> None:
         path = f"{self.path}/versions/{version.number:010}.json"
-        files.create_json(self.spark, path, asdict(version))
+        files.create_json(self.spark, path, dataclasses.asdict(version))
 
 
 @dataclass(frozen=True)

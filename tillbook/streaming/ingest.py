@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators import cleaning
-from tillbook.plans.corrections import apply_journal, record_corrections
+from tillbook.plans.corrections import (
+    apply_journal,
+    ignored_corrections,
+    journal,
+    record_corrections,
+)
 from tillbook.schema import FIELDS, TEXT, TILL_MESSAGE, WHOLE, record
 from tillbook.sources.sales_table import FROM_TILL, for_storage
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.feeds import first_deliveries
-from tillbook.streaming.runner import append_once, start
+from tillbook.streaming.runner import MAX_WRITES, append_once, start
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +74,8 @@ def apply_corrections(
     def apply(batch: DataFrame, number: int) -> None:
         record_corrections(batch, warehouse)
         if number % batches_per_rewrite == 0:
+            journal(warehouse).compact(MAX_WRITES)
+            ignored_corrections(warehouse).compact(MAX_WRITES)
             apply_journal(warehouse)
 
     return [start(corrections, warehouse.state("corrections"), apply, every)]

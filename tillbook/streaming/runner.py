@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.session import configured
 from tillbook.sources.tables import Table
 
+# Every batch adds files to a table. A partition is compacted when more batches than this have.
+MAX_WRITES = 500
+
 # RocksDB keeps state on disk rather than on the heap, and saves only each batch's changes.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -64,6 +67,7 @@ def append_once(table: Table, rows: DataFrame, stream: str, batch: int) -> None:
     """Append a batch's rows, unless an earlier attempt already did."""
     if is_new(table, stream, batch):
         table.append(rows, **{stream: batch})
+        table.compact(MAX_WRITES)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
