@@ -11,9 +11,10 @@ from tests.rows import arrow_table, raw_row, tuples
 from tillbook.operators.cleaning import clean
 from tillbook.plans import refresh, report_files
 from tillbook.plans.refresh import STAGES, RefreshRecord, run_refresh
-from tillbook.reports.catalog import CUSTOMER_REPORTS, REPORTS
+from tillbook.reports.catalog import CUSTOMER_REPORTS, REPORTS, build_reports
 from tillbook.reports.dashboard import HEADLINES
 from tillbook.schema import RAW_TRANSACTION
+from tillbook.sources import files
 from tillbook.sources.exports import read_export
 from tillbook.sources.warehouse import Warehouse
 
@@ -68,10 +69,10 @@ def test_a_failed_step_stops_the_run_and_only_what_is_left_is_redone(
 ):
     write = report_files.write_csv_file
 
-    def fail_on_one(report, path):
+    def fail_on_one(report, path, drafts):
         if path.endswith("monthly_revenue_trend.csv"):
             raise OSError("disk full")
-        return write(report, path)
+        return write(report, path, drafts)
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(report_files, "write_csv_file", fail_on_one)
@@ -82,6 +83,13 @@ def test_a_failed_step_stops_the_run_and_only_what_is_left_is_redone(
     assert report_bytes(warehouse) == report_bytes(unbroken)
 
 
+def test_an_unfinished_file_never_lies_among_the_reports(odd_sales, warehouse, monkeypatch):
+    unpublished = []
+    monkeypatch.setattr(files, "publish_file", lambda spark, draft, path: unpublished.append(draft))
+    report_files.write_reports(build_reports(odd_sales, CUSTOMER_REPORTS[:1]), warehouse)
+    assert len(unpublished) == 1 and not Path(warehouse.root, "reports").exists()
+
+
 def test_a_finished_refresh_is_run_again_in_full_with_the_same_result(export, unbroken, capsys):
     before, row_count = report_bytes(unbroken), unbroken.sales.read().count()
     assert run_refresh(export, unbroken) == list(STAGES)

@@ -85,7 +85,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillbook").setLevel(logging.INFO)
     spark = build_session(f"tillbook {args.command}")
     if "warehouse" in args:
-        args.warehouse = Warehouse(spark, args.warehouse)
+        args.warehouse = Warehouse(spark, args.warehouse.rstrip("/"))
     args.run(spark, args)
 
 

@@ -3,7 +3,8 @@
 All measures are sums and counts, so each task reduces its rows before the shuffle and a hot key
 costs no more than any other. Totals can also be added up again, which lets the same report run
 on transactions, on a stored summary or on a stream's running figures. Catalyst drops the
-measures that a report does not use, and with them their columns in the scan.
+measures that a report does not use, and with them their columns in the scan. Revenue and profit
+are multiplied out from price, quantity and margin, which is quicker than reading them.
 """
 
 from collections.abc import Callable, Iterable, Sequence

@@ -37,7 +37,7 @@ def write_reports(
     """Write reports side by side, calling ``when_written`` for each once its file is in place."""
 
     def write(name: str) -> None:
-        row_count = write_csv_file(built[name], warehouse.report_file(name))
+        row_count = write_csv_file(built[name], warehouse.report_file(name), warehouse.drafts)
         log.info("%s: %d rows written to %s", name, row_count, warehouse.report_file(name))
         when_written(name, row_count)
 

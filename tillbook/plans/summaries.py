@@ -45,9 +45,11 @@ def store_monthly_summary(sales: DataFrame, warehouse: Warehouse) -> Table:
     return table
 
 
-def store_invoice_sketches(sales: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the invoice sketches with those of ``sales``."""
-    invoice_sketches(warehouse).replace(monthly_invoice_sketches(sales))
+def store_invoice_sketches(sales: DataFrame, warehouse: Warehouse) -> Table:
+    """Replace the invoice sketches with those of ``sales``, and return their table."""
+    table = invoice_sketches(warehouse)
+    table.replace(monthly_invoice_sketches(sales))
+    return table
 
 
 def distinct_invoices(warehouse: Warehouse) -> DataFrame:

@@ -32,18 +32,19 @@ def write_csv_folder(rows: DataFrame, folder: str) -> None:
     rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_FILE_ROWS).csv(folder)
 
 
-def write_csv_file(report: DataFrame, path: str) -> int:
+def write_csv_file(report: DataFrame, path: str, drafts: str | None = None) -> int:
     """Replace one CSV file with the rows of an aggregated report, in order; return their number.
 
-    The file gets its name only when it is complete. Rows are numbered and sorted again after they
-    meet in one task, because merging partitions does not keep their order on a cluster.
+    The file is written under the folder ``drafts``, or else beside ``path``, and moved into place
+    when it is complete. Rows are numbered and sorted again after they meet in one task, because
+    merging partitions does not keep their order on a cluster.
     """
     spark = report.sparkSession
     numbered = report.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("n"))
     in_order = numbered.coalesce(1).sortWithinPartitions("n").select("row.*")
     written = Observation()
     in_order = in_order.observe(written, F.count("*").alias("rows"))
-    with files.staging_folder(spark, path.rpartition("/")[0] or ".") as staging:
+    with files.staging_folder(spark, drafts or path.rpartition("/")[0] or ".") as staging:
         in_order.write.options(**_DIALECT, maxRecordsPerFile=0).csv(staging)
         (part,) = files.names(spark, staging, "part-*")
         files.publish_file(spark, f"{staging}/{part}", path)

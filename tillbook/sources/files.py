@@ -64,7 +64,9 @@ def publish_file(spark: SparkSession, finished: str, path: str) -> None:
     system, source = _open(spark, finished)
     options = context._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileUtil.rename(system, source, hadoop.Path(path), options)
+    target = hadoop.Path(path)
+    system.mkdirs(target.getParent())
+    hadoop.FileUtil.rename(system, source, target, options)
 
 
 @contextmanager

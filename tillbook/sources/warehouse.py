@@ -32,6 +32,11 @@ class Warehouse:
         """The folder of CSV files that holds the cleaned transactions."""
         return f"{self.root}/cleaned_csv"
 
+    @property
+    def drafts(self) -> str:
+        """Where report files are written, so that a dashboard never imports an unfinished one."""
+        return f"{self.root}/drafts"
+
     def table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
         """Any other table. The job that owns it declares its schema."""
         return Table(self.spark, f"{self.root}/tables/{name}", schema, partition_by)

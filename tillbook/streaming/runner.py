@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.session import configured
+from tillbook.session import configured, runs_in_one_process
 from tillbook.sources.tables import Table
 
 # Every batch adds files to a table. A partition is compacted when more batches than this have.
@@ -42,7 +42,7 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(handle_cached).trigger(**trigger)
-    with configured(changes.sparkSession, _STATE_STORE):
+    with configured(changes.sparkSession, _state_settings(changes.sparkSession)):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -81,6 +81,14 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every state partition is a store of its own, so one machine gets just one for each core."""
+    if not runs_in_one_process(spark):
+        return _STATE_STORE
+    cores = spark.sparkContext.defaultParallelism
+    return _STATE_STORE | {"spark.sql.shuffle.partitions": str(cores)}
+
+
 @contextmanager
 def _adaptive_execution(session: SparkSession) -> Iterator[None]:
     """Spark turns it off for a stateful query, which then writes a tiny file per state partition.
