@@ -37,6 +37,7 @@ _BLOCK_ROWS = (1_000, 100_000)
 # A write is shared among all cores, as far as each task's part stays within these sizes.
 _TASK_BYTES = (2 * 1024**2, 128 * 1024**2)
 _SHUFFLED_ROW_BYTES = 80
+_FILES_PER_TASK = 128
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -204,8 +205,7 @@ class Table:
         target = f"{self.path}/data/{write}"
         writer = (self.derive(rows) if self.derive else rows).write
         writer = writer.option("parquet.block.row.count.limit", self._block_rows())
-        task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(self._task_bytes())}
-        with configured(rows.sparkSession, task_size):
+        with configured(rows.sparkSession, self._task_size()):
             writer.partitionBy(*self._partition_columns).parquet(target)
         if self.partition_by is None:
             return [write]
@@ -215,9 +215,14 @@ class Table:
     def _block_rows(self) -> int:
         return _within(_BLOCK_ROWS, self.rows_to_write / _WANTED_BLOCKS)
 
-    def _task_bytes(self) -> int:
+    def _task_size(self) -> dict[str, str]:
+        """A file's overhead shrinks with the tasks, or a scan would pack large files together."""
         cores = self.spark.sparkContext.defaultParallelism
-        return _within(_TASK_BYTES, self.rows_to_write * _SHUFFLED_ROW_BYTES / cores)
+        task_bytes = _within(_TASK_BYTES, self.rows_to_write * _SHUFFLED_ROW_BYTES / cores)
+        return {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+            "spark.sql.files.openCostInBytes": str(task_bytes // _FILES_PER_TASK),
+        }
 
     def _publish(self, version: Version) -> None:
         path = f"{self.path}/versions/{version.number:010}.json"
