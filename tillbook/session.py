@@ -1,10 +1,12 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,6 +39,15 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this package even if it is not installed."""
+    if runs_in_one_process(spark):
+        environment, root = spark.sparkContext.environment, str(Path(__file__).parents[1])
+        folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+        if root not in folders:
+            environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -65,6 +76,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
 
 
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark frees each query's shuffle files as soon as the query has ended."""
+    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the caller has not chosen."""
