@@ -69,6 +69,7 @@ class RunLengthIndex:
         run it jumps to the sample.
         """
         sources, lengths = np.zeros((2, self.string_ends[-1] + 1), np.int32)
+        sources[self.string_ends[1:]] = self.string_ends[:-1]
         sizes = np.diff(self.string_ends, prepend=-1) - 1
         rows = np.argsort(-sizes, kind="stable").astype(np.int32)
         positions = self.string_ends[rows]
