@@ -2,7 +2,8 @@
 
 Sentence patterns are regular expressions without capturing groups over normalised text, which is
 lower-case words and digits with single blanks between them: "GPL-2.0" reads "gpl 2 0", "v3" reads
-"version 3", and "licence" reads "license". Licences have their SPDX names.
+"version 3", "licence" reads "license", and a tag such as "License: X" reads "under x license".
+Licences have their SPDX names.
 """
 
 from typing import NamedTuple
@@ -39,7 +40,9 @@ LEGAL_TERMS = (
 
 _GRANTS = "(?:licensed|released|distributed|available|published|provided|offered|covered)"
 _TERMS_OF = "(?:the terms (?:and conditions )?of )?(?:either )?(?:the |an? )?"
-_UNDER = f"(?:under|governed by|subject to|license identifier|^license|license or) {_TERMS_OF}"
+
+# What has to follow a name that also means other things.
+_AS_A_LICENSE = "(?: license|$|(?= or ))"
 
 # The GNU licences: how each is named, and the versions that exist.
 _GNU = {
@@ -98,15 +101,15 @@ NAMES = {
     "BSL-1.0": f"(?:boost software license|bsl{_version('1.0')})",
     "BSD-3-Clause": "(?:bsd 3 clause|(?:3 clause|new|modified) bsd)",
     "BSD-2-Clause": "(?:bsd 2 clause|(?:2 clause|simplified) bsd)",
-    "MIT": "mit",
-    "ISC": "isc",
+    "MIT": f"mit{_AS_A_LICENSE}",
+    "ISC": f"isc{_AS_A_LICENSE}",
     "Unlicense": "unlicense",
     **_gnu_names(),
     **_commons_names(),
 }
 
 # A grant is a lead-in and then a name. Its identifier is the licence's name after "under:".
-GRANT_LEAD_IN = _UNDER
+GRANT_LEAD_IN = f"(?:under|governed by|subject to) {_TERMS_OF}"
 
 # The other known sentences by identifier, each by the phrase that sets it apart.
 SENTENCES = {

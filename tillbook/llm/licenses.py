@@ -31,7 +31,7 @@ _SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[ \t\r*#/]*\n"
 
 # Steps from a lower-case sentence to its normal form.
 _NORMALISATION = (
-    (r"(?m)^\W*licen[cs]e:", " under "),
+    (r"(?m)^[^\w\n]*(?:spdx-license-identifier|licen[cs]e):(.*)", " under $1 license "),
     (r"(?<=[0-9])\+", " or later"),
     (r"[^\p{L}0-9]+", " "),
     (r"licenc", "licens"),
