@@ -53,6 +53,11 @@ class SparseRows:
         """The same cells with other values."""
         return replace(self, values=values.astype(np.float32, copy=False))
 
+    def without_zeros(self) -> "SparseRows":
+        """The same matrix in fewer cells."""
+        kept = np.flatnonzero(self.values)
+        return SparseRows(np.searchsorted(kept, self.offsets), self.columns[kept], self.values[kept])
+
     def spread(self, per_row: np.ndarray) -> np.ndarray:
         """A value of each row, repeated for each of its cells."""
         return np.repeat(per_row, np.diff(self.offsets))
@@ -95,8 +100,9 @@ class TrainingSet:
 
     @classmethod
     def of(cls, sample: DataFrame) -> "TrainingSet":
-        """Store a result of ``labelled_sample`` and divide it by hashes of the ids."""
-        stored = checkpointed(sample)
+        """Store a result of ``labelled_sample``, each distinct text once, and divide it by hash."""
+        first_id, any_label = F.min("doc_id").alias("doc_id"), F.max("label").alias("label")
+        stored = checkpointed(sample.groupBy("text").agg(first_id, any_label))
         calibrates = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_FOLDS)) == 0
         fitted = stored.where(~calibrates)
         rows, positives, size = fitted.agg(

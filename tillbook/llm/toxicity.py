@@ -19,36 +19,34 @@ from tillbook.llm.linear import LinearModel, SparseRows, TrainingSet
 ORDERS = (4, 5, 6, 7)
 HASH_BITS = 21
 
+# Smoothing: so many texts, in the classes' proportions, are imagined to hold every n-gram.
+_IMAGINED_TEXTS = 3
+_CHANCE_LEVEL = 6.0
+
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_rows: int = 20_000,
-    smoothing: float = 10.0,
-    cost: float = 0.05,
+    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, cost: float = 0.1
 ) -> LinearModel:
     """Learn from at most ``max_rows`` documents, which ``labels.label`` marks 1 if toxic.
 
-    ``smoothing`` is the number of imagined texts, in the classes' proportions, that hold every
-    n-gram. Unusable and repeated labels are treated as ``labelled_sample`` says. Without any
-    labels the model scores every text 0.5.
+    Unusable and repeated labels are treated as ``labelled_sample`` says. Without any labels the
+    model scores every text 0.5.
     """
     training = TrainingSet.of(labelled_sample(docs, labels, max_rows))
     sizes = training.class_sizes
-    counts = sum_over_shards(training.shards, _count_by_class, (2, 1 << HASH_BITS))
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    in_clean, in_toxic = sum_over_shards(training.shards, _count_by_class, (2, 1 << HASH_BITS))
+    # A text is left out of its own ratios, or its rare n-grams would give its label away.
+    without_one_clean = log_count_ratios((in_clean - 1).clip(min=0), in_toxic, sizes)
+    without_one_toxic = log_count_ratios(in_clean, (in_toxic - 1).clip(min=0), sizes)
+    shared = docs.sparkSession.sparkContext.broadcast(np.append(without_one_clean, without_one_toxic))
 
     def scaled(texts: list[bytes], toxic: np.ndarray) -> SparseRows:
-        # A text is left out of its own ratios, or its rare n-grams would give its label away.
         present = _present_ngrams(texts)
-        own = present.spread(toxic.astype(np.float32))
-        in_clean, in_toxic = shared.value.take(present.columns, axis=1)
-        ratios = log_count_ratios(in_clean - (1 - own), in_toxic - own, sizes, smoothing)
-        return present.with_values(ratios)
+        return present.with_values(shared.value.take(_by_class(present, toxic))).without_zeros()
 
     weights, bias = training.fit(scaled, 1 << HASH_BITS, cost)
-    shared.unpersist()
-    weights *= log_count_ratios(*counts, sizes, smoothing)
+    shared.destroy()
+    weights *= log_count_ratios(in_clean, in_toxic, sizes)
     return training.calibrated(LinearModel(_present_ngrams, weights, bias))
 
 
@@ -67,12 +65,22 @@ def score_toxicity(docs: DataFrame, model: LinearModel, threshold: float = 0.5)
 
 
 def log_count_ratios(
-    in_clean: np.ndarray, in_toxic: np.ndarray, class_sizes: tuple[int, int], smoothing: float
+    in_clean: np.ndarray, in_toxic: np.ndarray, class_sizes: tuple[int, int]
 ) -> np.ndarray:
-    """The log of the share of toxic texts with each n-gram over the share of clean ones."""
+    """The log of the share of toxic texts with each n-gram over the share of clean ones.
+
+    A ratio is shrunk by how easily chance explains it, to zero below a G statistic of
+    ``_CHANCE_LEVEL``. Otherwise a long text's thousands of neutral n-grams drown its one insult.
+    """
     clean, toxic = (max(size, 1) for size in class_sizes)
-    prior = smoothing / (clean + toxic)
-    return np.log((in_toxic / toxic + prior) / (in_clean / clean + prior))
+    prior = _IMAGINED_TEXTS / (clean + toxic)
+    ratios = np.log((in_toxic / toxic + prior) / (in_clean / clean + prior))
+    overall_share = (in_clean + in_toxic).clip(min=1) / (clean + toxic)
+    evidence = sum(
+        2 * count * np.log(count.clip(min=1) / (size * overall_share))
+        for count, size in ((in_clean, clean), (in_toxic, toxic))
+    )
+    return ratios * (1 - _CHANCE_LEVEL / evidence.clip(min=_CHANCE_LEVEL))
 
 
 def _present_ngrams(texts: list[bytes]) -> SparseRows:
@@ -87,6 +95,10 @@ def _count_by_class(shard: pa.Table) -> np.ndarray:
     labels = shard["label"].to_numpy()
     for at, texts in text_slices(shard["text"]):
         present = _present_ngrams(texts)
-        cells = (present.spread(labels[at]) << HASH_BITS) | present.columns
-        np.add.at(counts.ravel(), cells, present.values)
+        np.add.at(counts.ravel(), _by_class(present, labels[at]), present.values)
     return counts
+
+
+def _by_class(present: SparseRows, labels: np.ndarray) -> np.ndarray:
+    """Each cell's place in a table that has the columns of clean texts, then those of toxic ones."""
+    return (present.spread(labels) << HASH_BITS) | present.columns
