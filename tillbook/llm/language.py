@@ -6,6 +6,7 @@ by multiplication, each rotated by its place. A text's profile bundles its n-gra
 language's prototype bundles its texts, and the nearest prototype by cosine names the language.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
@@ -136,7 +137,9 @@ def letter_vectors(codes: np.ndarray, dimensions: int) -> np.ndarray:
 def bundle(letters: Sequences, groups: np.ndarray, dimensions: int) -> np.ndarray:
     """The sum of the n-gram vectors of each group of texts.
 
-    Every distinct n-gram is bound once, and a product with the counts does the adding.
+    An n-gram weighs the number of binary digits of its count in a text, so that one text that
+    repeats itself endlessly cannot take over a prototype. Every distinct n-gram is bound once, and
+    a product with the weights does the adding.
     """
     n_groups = int(groups.max()) + 1
     packed = np.zeros(len(letters.values) + 1, np.int64)
@@ -147,10 +150,10 @@ def bundle(letters: Sequences, groups: np.ndarray, dimensions: int) -> np.ndarra
     numbers, distinct = numbered(packed[inside])
     ngrams = distinct.to_numpy()
 
-    cells = np.sort(numbers * n_groups + groups.take(rows[inside]))
+    cells = np.sort((numbers << 32) | rows[inside])
     firsts = np.flatnonzero(changes(cells))
-    counts = np.diff(firsts, append=len(cells))
-    numbers, owners = np.divmod(cells[firsts], n_groups)
+    _, digits = np.frexp(np.diff(firsts, append=len(cells)))
+    numbers, owners = cells[firsts] >> 32, groups.take(cells[firsts].astype(np.int32))
 
     exact = np.float32 if len(cells) < 1 << 24 else np.float64
     negatives = np.zeros((n_groups, dimensions), exact)
@@ -158,10 +161,10 @@ def bundle(letters: Sequences, groups: np.ndarray, dimensions: int) -> np.ndarra
         vectors = _bound(ngrams[first : first + _NGRAMS_AT_ONCE], dimensions)
         at = slice(*np.searchsorted(numbers, [first, first + _NGRAMS_AT_ONCE]))
         places, present = numbered(owners[at])
-        weights = np.zeros((len(present), len(vectors)), exact)
-        weights[places, numbers[at] - first] = counts[at]
-        negatives[present.to_numpy()] += weights @ vectors.astype(exact)
-    return np.bincount(owners, counts, n_groups)[:, None] - 2.0 * negatives
+        shape = (len(present), len(vectors))
+        weights = np.bincount(places * shape[1] + numbers[at] - first, digits[at], math.prod(shape))
+        negatives[present.to_numpy()] += weights.reshape(shape).astype(exact) @ vectors.astype(exact)
+    return np.bincount(owners, digits, n_groups)[:, None] - 2.0 * negatives
 
 
 def _bound(ngrams: np.ndarray, dimensions: int) -> np.ndarray:
