@@ -11,12 +11,11 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from tillbook.functions.bands import rating_tier, time_of_day
 from tillbook.functions.dates import month_start
 from tillbook.functions.parsing import read_hour
-from tillbook.functions.whole_sums import hundredths, sum_of, sum_of_products
+from tillbook.operators.cleaning import with_amounts
 from tillbook.operators.columns import with_computed_once
 from tillbook.operators.sizing import measured
 
@@ -31,21 +30,15 @@ _DERIVED_KEYS: dict[str, Callable[[], Column]] = {
     "rating_tier": lambda: rating_tier(F.col("rating")),
 }
 
-_HUNDREDTHS = {
-    "price_100": hundredths("unit_price"),
-    "units_100": hundredths("quantity"),
-    "margin_100": hundredths("profit_margin"),
-}
-
 # Ratings are widened because their own sum type would overflow at about a trillion rows.
 _MEASURES = {
     "transaction_count": "count(*)",
     "rated_count": "count(rating)",
-    "total_units": sum_of("units_100", DecimalType(22, 2)),
-    "unit_price_sum": sum_of("price_100", DecimalType(22, 2)),
+    "total_units": "sum(quantity)",
+    "unit_price_sum": "sum(unit_price)",
     "rating_sum": "sum(cast(rating AS decimal(8,1)))",
-    "total_revenue": sum_of_products("price_100", "units_100", DecimalType(34, 4)),
-    "total_profit": sum_of_products("price_100", "units_100", DecimalType(38, 6), "margin_100"),
+    "total_revenue": "sum(total_revenue)",
+    "total_profit": "sum(profit)",
 }
 
 
@@ -96,9 +89,7 @@ def _holds_totals(sales: DataFrame) -> bool:
 def _prepared(sales: DataFrame, keys: Iterable[str]) -> DataFrame:
     held = sales.columns
     added = {key: _DERIVED_KEYS[key]() for key in keys if key in _DERIVED_KEYS and key not in held}
-    if not _holds_totals(sales):
-        added |= {name: F.expr(value) for name, value in _HUNDREDTHS.items()}
-    return sales.withColumns(added)
+    return (sales if _holds_totals(sales) else with_amounts(sales)).withColumns(added)
 
 
 def _measures(sales: DataFrame) -> list[Column]:
