@@ -213,3 +213,11 @@ def test_a_statement_keeps_its_order_and_may_describe(spark):
 def test_a_statement_that_would_change_something_is_refused(spark, statement):
     with pytest.raises(ParseException):
         run_sql(sales_frame(spark, [sale()]), statement)
+
+
+def test_a_statement_may_repeat_a_column_name_or_start_with_comments(spark):
+    sales = sales_frame(spark, [sale()])
+    twice = "SELECT a.profit, b.profit FROM sales a JOIN sales b USING (invoice_id)"
+    result = as_doubles(run_sql(sales, twice))
+    assert result.dtypes == [("profit", "double")] * 2 and tuples(result) == [(2.5, 2.5)]
+    assert run_sql(sales, "-- what is there\n/* ? */ DESCRIBE sales").count() == len(sales.columns)

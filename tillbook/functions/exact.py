@@ -41,8 +41,10 @@ def change_pct(value: Column, base: Column) -> Column:
 
 def as_doubles(figures: DataFrame) -> DataFrame:
     """Finished figures with their decimals as doubles, the form that charting tools expect."""
-    decimals = [f.name for f in figures.schema if isinstance(f.dataType, DecimalType)]
-    return figures.withColumns({name: F.col(f"`{name}`").cast("double") for name in decimals})
+    by_place = figures.toDF(*(f"column_{place}" for place in range(len(figures.columns))))
+    decimals = [f.name for f in by_place.schema if isinstance(f.dataType, DecimalType)]
+    doubles = by_place.withColumns({name: F.col(name).cast("double") for name in decimals})
+    return doubles.toDF(*figures.columns)
 
 
 def _column(value: Column | str) -> Column:

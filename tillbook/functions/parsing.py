@@ -129,7 +129,13 @@ def read_date(field: str) -> Column:
 
 def read_hour(field: str) -> Column:
     """The hour, 0 to 23, of a time written as hour:minute:second."""
-    return F.when(is_time(F.col(field)), F.substring_index(field, ":", 1).try_cast("int"))
+    return F.expr(hour_sql(field))
+
+
+def hour_sql(field: str) -> str:
+    """``read_hour`` as SQL text."""
+    hour = f"try_cast(substring_index(`{field}`, ':', 1) AS int)"
+    return rf"if(`{field}` RLIKE r'\A{_TIME}\z', {hour}, NULL)"
 
 
 def read_second_of_day(field: str) -> Column:

@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import DataFrame
 
+from tillbook.functions.parsing import hour_sql
+
 PAYMENT_TRENDS_BY_MONTH = """
     SELECT date_format(first_day, 'yyyy-MM') AS sales_month,
            payment_method,
@@ -14,23 +16,40 @@ PAYMENT_TRENDS_BY_MONTH = """
     GROUP BY first_day, payment_method;
 """
 
+SALES_BY_WEEKDAY_AND_HOUR = """
+    SELECT date_format(sale_date, 'EEEE') AS day_of_week,
+           sale_hour,
+           sum(transactions) AS transaction_count,
+           sum(revenue) AS total_revenue
+    FROM (SELECT sale_date, sale_hour, count(*) AS transactions, sum(total_revenue) AS revenue
+          FROM (SELECT *, hour_of(sale_time) AS sale_hour FROM sales)
+          GROUP BY sale_date, sale_hour)
+    GROUP BY day_of_week, sale_hour;
+"""
+
 # Quoted text and comments are matched first, so that a semicolon inside them is left alone.
 _SEMICOLON = re.compile(
     r"""('(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/)"""
     r"|;(?=(?:[\s;]|--[^\n]*|/\*.*?\*/)*+\Z)",
     re.DOTALL,
 )
-_DESCRIBES = re.compile(r"\s*(?:describe|desc|explain|show)\b", re.IGNORECASE)
+_LEADING_COMMENTS = re.compile(r"\A(?:\s|--[^\n]*|/\*.*?\*/)*+", re.DOTALL)
+_DESCRIBES = re.compile(r"(?:describe|desc|explain|show)\b", re.IGNORECASE)
 
 
 def run_sql(sales: DataFrame, statement: str) -> DataFrame:
     """The rows of a reading statement, in which the sales go by the name ``sales``.
 
     A query is run inside parentheses. Spark accepts nothing but a query there, so a statement
-    that would change data fails to parse instead of running.
+    that would change data fails to parse instead of running. Any statement may call
+    ``hour_of(text)``, which gives the hour of a sale time, or null where ``hour`` would raise.
     """
     sales.createOrReplaceTempView("sales")
-    if _DESCRIBES.match(statement):
-        return sales.sparkSession.sql(statement)
+    sales.sparkSession.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION hour_of(time_text string) RETURNS int "
+        f"RETURN {hour_sql('time_text')}"
+    )
+    if _DESCRIBES.match(bare := _LEADING_COMMENTS.sub("", statement)):
+        return sales.sparkSession.sql(bare)
     query = _SEMICOLON.sub(r"\1", statement)
     return sales.sparkSession.sql(f"({query}\n)")

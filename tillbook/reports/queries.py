@@ -328,3 +328,10 @@ def sql_text_report(
 ) -> DataFrame:
     """The rows of an analyst's SQL over ``sales``; by default, payment trends by month."""
     return as_doubles(ad_hoc.run_sql(read_ledger(spark, data_dir), statement))
+
+
+def sql_sale_hour_report(
+    spark: SparkSession, data_dir: str, statement: str = ad_hoc.SALES_BY_WEEKDAY_AND_HOUR
+) -> DataFrame:
+    """An analyst's SQL that uses ``hour_of``; by default, sales by weekday and hour."""
+    return sql_text_report(spark, data_dir, statement)
