@@ -1,6 +1,8 @@
 """Audits of raw exports and of what has been loaded from them."""
 
-from pyspark.sql import DataFrame, Window
+import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_label, month_start, weekday_name
@@ -84,14 +86,14 @@ def repeated_invoice_audit(sales: DataFrame) -> DataFrame:
 def export_ledger_reconciliation(ledger: DataFrame, export: DataFrame) -> DataFrame:
     """Invoices whose row count or revenue differs between loaded sales and a cleaned export.
 
-    Only months that both hold are compared. Other months, and undated sales, are left out before
-    any shuffle.
+    Only months that both hold are compared. Each side is read once, and the export's months reach
+    the ledger's scan as a filter, so its other partitions and row groups are skipped.
     """
-    loaded = _invoice_rows(ledger)
-    exported = checkpointed(_by_invoice(_in_months_of(_invoice_rows(export), loaded), "export"))
-    compared = _by_invoice(_in_months_of(loaded, exported), "ledger").join(
-        exported, ["sales_month", "invoice_id"], "full"
-    )
+    offered = checkpointed(_invoice_rows(export))
+    in_those_months = ledger.where(_sold_in(_months_of(offered), ledger))
+    loaded = checkpointed(_by_invoice(_invoice_rows(in_those_months), "ledger"))
+    exported = _by_invoice(offered.where(F.col("sales_month").isin(_months_of(loaded))), "export")
+    compared = loaded.join(exported, ["sales_month", "invoice_id"], "full")
     ledger_rows, export_rows = F.col("ledger_rows"), F.col("export_rows")
     differ = (ledger_rows != export_rows) | (F.col("ledger_revenue") != F.col("export_revenue"))
     status = (
@@ -152,10 +154,16 @@ def _invoice_rows(sales: DataFrame) -> DataFrame:
     return numbered.select(month, "invoice_id", "total_revenue")
 
 
-def _in_months_of(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """A list of months can always be broadcast: ten thousand years have 120,000 of them."""
-    months = F.broadcast(other.select("sales_month").distinct())
-    return rows.join(months, "sales_month", "left_semi")
+def _months_of(rows: DataFrame) -> list[datetime.date]:
+    """The calendar bounds this list: two-digit years have 1,200 months."""
+    return sorted(month for (month,) in rows.select("sales_month").dropna().distinct().collect())
+
+
+def _sold_in(months: list[datetime.date], sales: DataFrame) -> Column:
+    if "sales_month" in sales.columns:
+        return F.col("sales_month").isin(months)
+    spans = [f"sale_date BETWEEN DATE '{month}' AND last_day(DATE '{month}')" for month in months]
+    return F.expr(" OR ".join(spans) or "false")
 
 
 def _by_invoice(rows: DataFrame, side: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tillbook.functions.dates import month_label, month_number
 from tillbook.functions.exact import change_pct, ratio
 from tillbook.operators.totals import dated, totals_by
 from tillbook.schema import OUTLET
+from tillbook.session import checkpointed
 
 
 def rolling_branch_revenue(sales: DataFrame) -> DataFrame:
@@ -32,8 +33,9 @@ def branch_yearly_decline(sales: DataFrame) -> DataFrame:
 
     A year without sales counts as zero up to the latest year of all, so closures show up.
     """
-    yearly = totals_by(dated(sales), *OUTLET, "category", "sales_year")
-    latest_year = sales.agg(F.year(F.max("sale_date"))).scalar()
+    keys = (*OUTLET, "category", "sales_year")
+    yearly = checkpointed(totals_by(dated(sales), *keys).select(*keys, "total_revenue"))
+    latest_year = yearly.agg(F.max("sales_year")).scalar()
 
     # A year's revenue takes part twice: as its own figure, and as the base of the year after.
     years_on, revenue = F.col("years_on"), F.col("total_revenue")
