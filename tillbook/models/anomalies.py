@@ -32,6 +32,7 @@ def unusual_branch_days(
     Each of the three gets a score in standard deviations. ``reasons`` names those that reach
     ``alarm_score`` and ``severity`` is the highest of them; the usual values stand beside the
     day's. Branches with fewer than ``min_days`` trading days have no normal yet and are not judged.
+    A null branch or city is a group like any other; only undated sales belong to no day.
     """
     scored = _with_rating_score(_with_revenue_score(_branch_days(sales)))
     revenue, rating = F.col("revenue_score"), F.col("rating_score")
@@ -70,7 +71,7 @@ def _branch_days(sales: DataFrame) -> DataFrame:
     A branch's totals by day and payment method meet in one task and are sorted once. All windows
     here and below run over that order.
     """
-    sales = dated(sales).where(F.col("branch").isNotNull())
+    sales = dated(sales)
     mix, network = _usual_trade(sales)
     count, rating = F.col("sales"), F.col("rating").cast("double")
     cells = sales.groupBy(*OUTLET, "sale_date", "payment_method").agg(

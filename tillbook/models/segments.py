@@ -11,6 +11,7 @@ from tillbook.functions.bands import MIN_SAMPLE
 from tillbook.functions.exact import ratio
 from tillbook.operators import vectors
 from tillbook.operators.joins import join_on
+from tillbook.operators.sizing import broadcast_if_small
 from tillbook.operators.totals import totals_by
 from tillbook.schema import OUTLET
 from tillbook.session import checkpointed, side_by_side
@@ -43,13 +44,15 @@ def assortment_recommendations(
 
     ``missed_transactions`` is what the branch would have sold in addition at its peers' share,
     ``missed_revenue`` prices that at the segment's mean basket, and ``priority`` ranks a branch's
-    categories by it. Categories that a branch has never sold are candidates too.
+    categories by it. Categories that a branch has never sold are candidates too. The segments
+    are those of ``branch_segments``, null branches and cities included. Sales without a category
+    count as traffic, but are never recommended, since nobody could order them.
     """
-    cells = _category_totals(sales.dropna(subset=[*OUTLET, "category"]))
+    cells = _category_totals(sales)
     members = checkpointed(_segment(cells, segments, min_transactions, seed).drop("distance"))
     sizes = members.groupBy("segment").agg((F.count("*") - 1).alias("peer_count"))
-    ranges = (
-        cells.join(members, list(OUTLET))
+    ranges = broadcast_if_small(
+        join_on(cells.where(F.col("category").isNotNull()), members, OUTLET)
         .groupBy("segment", "category")
         .agg(
             F.sum(F.col("sales") / F.col("transaction_count")).alias("share_sum"),
@@ -60,8 +63,7 @@ def assortment_recommendations(
 
     traffic, share, peers = F.col("transaction_count"), F.col("share"), F.col("peer_share")
     compared = (
-        members.join(ranges, "segment")
-        .join(cells, [*OUTLET, "category"], "left")
+        join_on(members.join(ranges, "segment"), cells, [*OUTLET, "category"], "left")
         .withColumn("share", F.zeroifnull("sales") / traffic)
         .withColumn("peer_share", ratio(F.col("share_sum") - share, "peer_count"))
         .withColumn("missed_transactions", (peers - share) * traffic)
