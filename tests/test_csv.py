@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.rows import HEADER, assert_same_rows, frame, tuples
 from tillbook.operators.cleaning import clean, screen
+from tillbook.plans.load import load_export, quarantine
 from tillbook.schema import SALE, TEXT, record
 from tillbook.sources.csv_files import read_csv, write_csv_file, write_csv_folder
 from tillbook.sources.export_files import read_lines
 from tillbook.sources.exports import fingerprint, read_export
+from tillbook.sources.warehouse import Warehouse
 
 texts = st.none() | st.text(' a,"\\\r\n\t#é﻿\U0001f3ec')
 
@@ -63,11 +65,11 @@ def test_short_lines_are_padded_and_long_ones_rejected(spark, tmp_path):
     assert screened.first().city == 'Aston, "Old"'
 
 
-def test_a_quoted_line_break_stays_in_its_field(spark, tmp_path):
+def test_a_quoted_line_break_stays_in_its_field_if_asked(spark, tmp_path):
     line = '1,B1,"Aston,\n""Old""",Tea,$2.50,2,05/01/19,13:08:00,Cash,9.1,0.48'
     path = tmp_path / "export.csv"
     path.write_text("\n".join([HEADER, line, f"{line},extra", "2,B1", line]))
-    screened = screen(read_export(spark, str(path)))
+    screened = screen(read_export(spark, str(path), multi_line=True))
     assert tuples(screened, "outcome") == [("kept",), ("too_many_fields",), ("dropped",), ("kept",)]
     assert screened.first().city == 'Aston,\n"Old"'
 
@@ -83,6 +85,23 @@ def test_a_file_whose_quotes_hide_no_line_break_is_read_by_many_tasks(spark, tmp
     assert tuples(clean(raw), "category") == [('32" screens',)] * 30
 
 
+@pytest.mark.parametrize("cut", ['10,B1,Aston,"Toys, ga', '10,B1,Aston,Tea,$2,2,5/1/19,,,9,"0.4'])
+def test_a_line_cut_inside_quotes_costs_only_itself(spark, tmp_path, cut):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    lines = [f'{n},B1,Aston,"Toys, games",$2,2,5/1/19,13:08:00,Cash,9,"0.48"' for n in range(1000)]
+    lines[10] = cut
+    path, warehouse = tmp_path / "export.csv", Warehouse(session, str(tmp_path / "warehouse"))
+    path.write_text("\n".join([HEADER, *lines]))
+
+    assert read_export(session, str(path)).rdd.getNumPartitions() > 1
+    counts = load_export(str(path), warehouse)
+    assert counts == {"rows_in": 1000, "rows_kept": 999, "rows_dropped": 0, "rows_malformed": 1}
+    assert warehouse.sales.read().where("category = 'Toys, games'").count() == 999
+    set_aside = tuples(quarantine(warehouse).read(), "reason", "misaligned_line")
+    assert set_aside == [("open_quote", cut)]
+
+
 def test_an_export_needs_its_money_columns_but_not_the_others(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text("till.note,unit_price,quantity,date,profit_margin\nx,$1,2,1/1/24,0.5\n")

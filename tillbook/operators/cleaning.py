@@ -7,6 +7,7 @@ Columns beyond the eleven transaction fields pass through, and nothing is dedupl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.csv_lines import ends_inside_quotes
 from tillbook.functions.parsing import (
     DAY_MONTH_YEAR,
     DOLLARS,
@@ -20,6 +21,7 @@ from tillbook.schema import MARGIN, PROFIT, QUANTITY, RATING, RAW_TEXT_FIELDS, R
 KEPT = "kept"
 DROPPED = "dropped"
 TOO_MANY_FIELDS = "too_many_fields"
+OPEN_QUOTE = "open_quote"
 
 FORMATS: dict[str, TextFormat] = {
     "unit_price": DOLLARS,
@@ -49,12 +51,19 @@ def screen(raw: DataFrame, **further_faults: Column) -> DataFrame:
     bad_price, *other_faults = (
         F.when(found, reason) for reason, found in (malformed_values() | further_faults).items()
     )
-    outcomes = [bad_price, F.when(lacks_amount(), DROPPED), *other_faults]
-    if "misaligned_line" in raw.columns:
-        outcomes.insert(0, F.when(F.col("misaligned_line").isNotNull(), TOO_MANY_FIELDS))
+    damage = [F.when(found, reason) for reason, found in damaged_lines(raw).items()]
+    outcomes = [*damage, bad_price, F.when(lacks_amount(), DROPPED), *other_faults]
     return raw.withColumn("outcome", F.coalesce(*outcomes, F.lit(KEPT)))
 
 
+def damaged_lines(raw: DataFrame) -> dict[str, Column]:
+    """By reason, whether a row's line could not be split into fields. Only CSV has such rows."""
+    if "misaligned_line" not in raw.columns:
+        return {}
+    line = F.col("misaligned_line")
+    return {OPEN_QUOTE: ends_inside_quotes(line), TOO_MANY_FIELDS: ~ends_inside_quotes(line)}
+
+
 def malformed_values() -> dict[str, Column]:
     """By reason, whether a raw row's number or date is neither readable nor missing."""
     return {

@@ -1,9 +1,9 @@
 """The raw export: one Parquet or CSV data set in which all files have the same columns."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.csv_lines import ends_inside_quotes, split_fields
+from tillbook.functions.csv_lines import ends_inside_quotes, split_fields, unquote
 from tillbook.functions.parsing import read_invoice_number
 from tillbook.operators.columns import with_computed_once
 from tillbook.schema import FIELDS, RAW_TRANSACTION, TEXT, record
@@ -14,41 +14,49 @@ STANDARD_HEADERS = {"Branch": "branch", "City": "city", "date": "sale_date", "ti
 # Without these columns neither revenue nor profit can be placed in time.
 REQUIRED_FIELDS = ("unit_price", "quantity", "sale_date", "profit_margin")
 
+_DIALECT = {"header": True, "escape": '"'}
+_UNSPLIT = {"header": True, "sep": "\x1f", "quote": ""}
+
 _USUAL_LINE_BYTES = 100
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Raw transactions from a path: Parquet if its name ends in ``.parquet``, otherwise CSV."""
     if _is_parquet(path):
         return spark.read.schema(RAW_TRANSACTION).parquet(path)
-    return read_csv_export(spark, path)
+    return read_csv_export(spark, path, multi_line)
 
 
-def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Raw transactions from CSV with a header, whatever the order of its columns.
 
-    Every column is declared as text. A large file is read by many tasks, unless some quoted field
-    spans lines; then each file takes one task. A line with more fields than the header has lost
-    its alignment, and is passed on whole in ``misaligned_line`` for cleaning to set aside.
+    Every line is one record, so a large file is read once by many tasks and a damaged line cannot
+    swallow its neighbours. A line that ends inside quotes or has more fields than the header is
+    passed on whole in ``misaligned_line``, for cleaning to set aside.
+
+    ``multi_line`` lets quoted fields span lines instead. Each file then takes one task and its
+    quotes have to be trusted.
     """
-    dialect = {"header": True, "escape": '"', "multiLine": _has_field_across_lines(spark, path)}
-    headers = spark.read.csv(path, inferSchema=False, **dialect).columns
-    header_of = {STANDARD_HEADERS.get(header, header): header for header in reversed(headers)}
-    if absent := [field for field in REQUIRED_FIELDS if field not in header_of]:
+    headers = spark.read.csv(path, inferSchema=False, multiLine=multi_line, **_DIALECT).columns
+    place_of = {STANDARD_HEADERS.get(name, name): n for n, name in reversed([*enumerate(headers)])}
+    if absent := [field for field in REQUIRED_FIELDS if field not in place_of]:
         raise ValueError(f"the export at {path} has no column for {', '.join(absent)}")
 
-    # The reader notices a line of the wrong length only if it parses all columns.
-    checks = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": "uneven"}
-    declared = record(**dict.fromkeys([*headers, "uneven"], TEXT))
-    rows = spark.read.schema(declared).options(**dialect, **checks).csv(path)
-    fields = [
-        (F.col(header_of[field]) if field in header_of else F.lit(None).cast(TEXT)).alias(field)
-        for field in FIELDS
-    ]
-    line = F.col("uneven")
-    misaligned = F.when(F.size(split_fields(line)) > len(headers), line)
-    worked_out = {"invoice_id": read_invoice_number("invoice_id"), "misaligned_line": misaligned}
-    raw = with_computed_once(rows.select(*fields, line), worked_out)
+    line = F.col("line")
+    if multi_line:
+        records = _records(spark, path, headers, multiLine=True, **_DIALECT)
+        damaged = F.size(split_fields(line)) > len(headers)
+    else:
+        records = with_computed_once(_lines(spark, path), {"cells": split_fields(line)})
+        damaged = (F.size("cells") > len(headers)) | ends_inside_quotes(line)
+
+    def text(field: str) -> Column:
+        cell = F.get("cells", place_of[field]) if field in place_of else F.lit(None).cast(TEXT)
+        return cell if multi_line else F.when(cell != "", unquote(cell))
+
+    texts = {"misaligned_line": F.when(damaged, line)} | {field: text(field) for field in FIELDS}
+    raw = records.select(F.inline(F.array(F.struct(*(v.alias(n) for n, v in texts.items())))))
+    raw = with_computed_once(raw, {"invoice_id": read_invoice_number("invoice_id")})
     return raw.select(*FIELDS, "misaligned_line")
 
 
@@ -75,5 +83,20 @@ def _listing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
 
 
-def _has_field_across_lines(spark: SparkSession, path: str) -> bool:
-    return not spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty()
+def _records(spark: SparkSession, path: str, headers: list[str], **dialect: object) -> DataFrame:
+    """Each record's ``cells``, and its ``line`` if they are too few or too many.
+
+    A file with another header fails. The reader counts fields only if it parses all columns.
+    """
+    checks = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": "uneven"}
+    declared = record(**dict.fromkeys([*headers, "uneven"], TEXT))
+    cells = [f"cell_{place}" for place in range(len(headers))]
+    rows = spark.read.schema(declared).options(**dialect, **checks).csv(path).toDF(*cells, "line")
+    return rows.select(F.array(*cells).alias("cells"), "line")
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` below the header. Unlike the text reader, this checks every file's header."""
+    header = spark.read.options(**_UNSPLIT).csv(path, inferSchema=False).columns
+    lines = _records(spark, path, header, **_UNSPLIT)
+    return lines.select(F.coalesce("line", F.get("cells", 0)).alias("line"))
