@@ -8,7 +8,7 @@ from tests.rows import assert_same_rows, frame, raw_frame, raw_row, sale, sales_
 from tillbook.plans import incremental, load
 from tillbook.plans.deliveries import file_register, load_delivery
 from tillbook.schema import EXPORT_LINE, SALE
-from tillbook.sources.export_files import standard_header_names
+from tillbook.sources.export_files import read_lines, standard_header_names
 
 
 def invoices(warehouse):
@@ -92,6 +92,25 @@ def test_files_load_whole_once_and_may_come_again_repaired(spark, warehouse):
     assert invoices(warehouse) == [11, 11, 21]
 
 
+def test_a_delivered_file_is_known_by_its_content(spark, warehouse, tmp_path):
+    def deliver(name, *numbers):
+        lines = [f"{number},1/1/26,$2,1,0.5" for number in numbers]
+        path = tmp_path / name
+        path.write_text("\n".join(["invoice_id,date,unit_price,quantity,profit_margin", *lines]))
+        found = load_delivery(read_lines(spark, str(path)), standard_header_names(spark), warehouse)
+        return tuples(found, "verdict", "rows_loaded")
+
+    def rows_registered():
+        return sum(rows for (rows,) in tuples(file_register(warehouse).read(), "rows_loaded"))
+
+    assert deliver("export.csv", 1, 2) == [("loaded", 2)]
+    assert deliver("export.csv", 3, 4, 5) == [("loaded", 3)]
+    assert deliver("renamed.csv", 1, 2) == [("skipped", 0)]
+    assert invoices(warehouse) == [1, 2, 3, 4, 5] and rows_registered() == 5
+    load.load_ledger(sales_frame(spark, [sale(invoice_id=9)]), warehouse)
+    assert rows_registered() == 0
+
+
 def test_appending_adds_unknown_invoices_once_and_rewrites_nothing(spark, warehouse):
     load.load_ledger(sales_frame(spark, [sale(invoice_id=n) for n in (1, 2, None)]), warehouse)
     old_files = set(warehouse.sales.read().inputFiles())

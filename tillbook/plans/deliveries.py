@@ -19,6 +19,7 @@ from tillbook.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 LOADED = "loaded"
+SKIPPED = "skipped"
 
 FILE_VERDICT = record(
     file_id=WHOLE,
@@ -31,16 +32,17 @@ FILE_VERDICT = record(
 
 
 def file_register(warehouse: Warehouse) -> Table:
-    """Every file ever delivered, with its latest verdict: ``loaded`` or why it was refused."""
-    return warehouse.table("delivered_files", FILE_VERDICT)
+    """Every file delivered since the last full load, as ``loaded`` or with why it was refused."""
+    generation = warehouse.sales.version().generation
+    return warehouse.table(f"delivered_files/{generation}", FILE_VERDICT)
 
 
 def load_delivery(lines: DataFrame, header_names: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the sound files of a delivery to the sales table and return each file's verdict.
 
     The table itself records which file a row came from, and a file that is already in it is
-    skipped. Repeating a delivery, or resuming it after a failure, therefore doubles nothing, and
-    a refused file can be repaired and delivered again.
+    returned as ``skipped``. Repeating a delivery, or resuming it after a failure, therefore doubles
+    nothing, and a refused file can be repaired and delivered again. Refused files are listed first.
     """
     layouts = file_layouts(lines, header_names)
     verdicts = checkpointed(_verdicts(lines, layouts))
@@ -48,19 +50,31 @@ def load_delivery(lines: DataFrame, header_names: DataFrame, warehouse: Warehous
     table = warehouse.sales.snapshot()
     stored = table.read().where(F.col("source") == FROM_FILE)
     present = stored.select(F.col("source_id").alias("file_id")).distinct()
-    accepted = verdicts.where(F.col("verdict") == LOADED).select("file_id")
-    new_files = broadcast_if_small(accepted.join(present, "file_id", "left_anti"))
+    accepted = F.col("verdict") == LOADED
+    skipped = accepted & F.col("present").isNotNull()
+    outcomes = checkpointed(
+        verdicts.join(present.withColumn("present", F.lit(True)), "file_id", "left")
+        .withColumns(
+            {
+                name: F.when(skipped, value).otherwise(F.col(name))
+                for name, value in (("verdict", SKIPPED), ("rows_loaded", 0), ("total_revenue", 0))
+            }
+        )
+        .drop("present")
+    )
+    new_files = broadcast_if_small(outcomes.where(accepted).select("file_id"))
 
     records = read_records(lines.join(new_files, "file_id", "left_semi"), layouts)
     numbered = records.withColumn("invoice_id", read_invoice_number("invoice_id"))
     sales = for_storage(cleaning.clean(numbered), FROM_FILE, "file_id")
-    sound_rows, refused, delivered = verdicts.agg(
-        F.zeroifnull(F.sum("rows_loaded")), F.count_if(F.col("verdict") != LOADED), F.count("*")
+    is_refused = ~F.col("verdict").isin(LOADED, SKIPPED)
+    new_rows, refused, delivered = outcomes.agg(
+        F.zeroifnull(F.sum("rows_loaded")), F.count_if(is_refused), F.count("*")
     ).first()
-    table.sized_for(sound_rows).append(sales)
+    table.sized_for(new_rows).append(sales)
     file_register(warehouse).upsert(verdicts, ["file_id"])
-    log.info("%d of %d files refused; the others hold %d sales", refused, delivered, sound_rows)
-    return verdicts
+    log.info("%d of %d files refused; %d sales loaded", refused, delivered, new_rows)
+    return outcomes.orderBy(is_refused.desc(), "verdict", "file_id")
 
 
 def _verdicts(lines: DataFrame, layouts: DataFrame) -> DataFrame:

@@ -20,25 +20,34 @@ from tillbook.sources.exports import STANDARD_HEADERS
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder as ``file_id``, ``line_no``, ``line_text`` and ``file_name``.
 
-    The id is a hash of the file's path. Large files are read in blocks by many tasks, and each
-    block's lines are numbered on from the line counts of the blocks before it.
+    The id is a digest of the file's numbered lines. New content under an old name is therefore a
+    new file, and old content is the same file under any name. Of several equal files in the folder,
+    one is read.
     """
+    lines = _numbered_lines(spark, folder)
+    by_path = lines.groupBy("path").agg(F.bit_xor(F.xxhash64("line_no", "line_text")).alias("file_id"))
+    distinct = broadcast_if_small(by_path.groupBy("file_id").agg(F.min("path").alias("path")))
+    return lines.join(distinct, "path").select("file_id", "line_no", "line_text", "file_name")
+
+
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Large files are read in blocks, each numbered on from the line counts of those before it."""
     lines = checkpointed(
         spark.read.text(folder).select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.xxhash64("_metadata.file_path").alias("path"),
             F.col("_metadata.file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
         )
     )
-    blocks = lines.groupBy("file_id", "block").agg(
+    blocks = lines.groupBy("path", "block").agg(
         F.max("serial").alias("last_serial"), F.count("*").alias("line_count")
     )
-    lines_so_far = F.sum("line_count").over(Window.partitionBy("file_id").orderBy("block"))
-    shifts = blocks.select("file_id", "block", (lines_so_far - F.col("last_serial")).alias("shift"))
-    return lines.join(broadcast_if_small(shifts), ["file_id", "block"]).select(
-        "file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text", "file_name"
+    lines_so_far = F.sum("line_count").over(Window.partitionBy("path").orderBy("block"))
+    shifts = blocks.select("path", "block", (lines_so_far - F.col("last_serial")).alias("shift"))
+    return lines.join(broadcast_if_small(shifts), ["path", "block"]).select(
+        "path", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text", "file_name"
     )
 
 
