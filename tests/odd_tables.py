@@ -61,6 +61,7 @@ def build():
         ],
         "till_feed": _with_repeats(chance, [_message(chance, number) for number in range(700)]),
         "ledger_corrections": _with_repeats(chance, [_correction(chance, n) for n in range(300)]),
+        "stock_counts": _with_repeats(chance, [_stock_count(chance, n) for n in range(250)]),
     }
 
 
@@ -151,6 +152,17 @@ def _correction(chance, number):
     return correction(number, invoice_id, day, **fields)
 
 
+def _stock_count(chance, number):
+    return _names(chance) | {
+        "count_id": number,
+        "counted_on": _day(chance, [(2022, 12), (2023, 1)]),
+        "on_hand": chance.choice([None, 0, "-1", "2.5", 40, 500]),
+        "on_order": chance.choice([None, 0, 12]),
+        "lead_days": chance.choice([None, -1, 7]),
+        "case_units": chance.choice([None, 0, -2, 1, 6, 24]),
+    }
+
+
 def _file(chance, file_id):
     columns = [(field, field) for field in FIELDS if chance.random() < 0.96]
     columns += chance.sample([("note", "note"), ("Price, each", "quantity"), ("City", "branch")], 2)

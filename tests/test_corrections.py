@@ -1,13 +1,29 @@
 """Corrections merged into the sales table and into the monthly figures."""
 
+import dataclasses
 import datetime
+from pathlib import Path
 
 import pytest
 
-from tests.rows import assert_same_rows, correction, frame, sale, sales_frame, tuples, void
-from tillbook.plans import corrections
+from tests.rows import (
+    HEADER,
+    assert_same_rows,
+    correction,
+    frame,
+    raw_frame,
+    raw_row,
+    sale,
+    sales_frame,
+    tuples,
+    void,
+)
+from tillbook.plans import corrections, incremental
+from tillbook.plans.deliveries import load_delivery
 from tillbook.plans.load import load_ledger
 from tillbook.schema import CORRECTION
+from tillbook.sources.export_files import read_lines, standard_header_names
+from tillbook.sources.sales_table import PENDING
 
 LEDGER = [
     sale(invoice_id=1),
@@ -62,26 +78,82 @@ def test_an_older_correction_in_a_later_run_undoes_nothing(loaded):
     assert_holds(loaded.sales.read(), [(2, 6, 6), *UNTOUCHED])
 
 
-def test_recorded_corrections_are_in_force_before_any_file_is_rewritten(spark, loaded):
-    issued = frame(spark, [correction(1, 1, quantity=5), void(2, 2)], CORRECTION)
-    corrections.record_corrections(issued, loaded)
-    assert loaded.sales.read().count() == len(LEDGER)
-    before_rewrite = corrections.current_sales(loaded)
+def test_corrections_are_in_force_before_any_file_is_rewritten(loaded):
+    folders = loaded.sales.version().folders
+    merge(loaded, correction(1, 1, quantity=5), void(2, 2))
+    assert loaded.sales.version().folders == folders
+    before_rewrite = loaded.sales.read()
     assert_holds(before_rewrite, [(1, 5, 1), *UNTOUCHED])
-    corrections.apply_journal(loaded)
+    assert_holds(loaded.sales.read(["2023-01-01", None]), [(1, 5, 1), (None, 1, None)])
+
+    assert loaded.sales.settle() == 2 and not loaded.sales.correction_folders(PENDING)
     assert_same_rows(tuples(loaded.sales.read()), tuples(before_rewrite))
+    assert loaded.sales.partitions() == {"2023-01-01", "2023-03-01", None}
+
+
+def test_settling_one_correction_leaves_the_other_files_of_its_month(spark, loaded):
+    incremental.append_new_invoices(raw_frame(spark, [raw_row(invoice_id=4)]), loaded)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "1")
+    two_files = raw_frame(session, [raw_row(invoice_id=5), raw_row(invoice_id=6)])
+    incremental.append_new_invoices(two_files, dataclasses.replace(loaded, spark=session))
+    merge(loaded, correction(1, 5, quantity=9))
+    assert loaded.sales.settle() == 1 and len(loaded.sales.version().dropped_files) == 1
+    january = [(1, 1, None), (2, 1, None), (4, 1, None), (5, 9, 1), (6, 1, None)]
+    assert_holds(loaded.sales.read(["2023-01-01"]), january)
+
+
+def test_a_replayed_or_outranked_correction_publishes_nothing(loaded):
+    merge(loaded, void(1, 1, day=5))
+    loaded.sales.settle()
+    before = loaded.sales.version()
+    merge(loaded, void(1, 1, day=5), correction(2, 1, day=4))
+    assert loaded.sales.version() == before
+
+
+@pytest.mark.parametrize(
+    ("reload", "settled"), [("months", False), ("months", True), ("append", True), ("files", True)]
+)
+def test_corrections_outlive_a_reload(spark, loaded, tmp_path, reload, settled):
+    merge(loaded, void(1, 1), correction(2, 7, quantity=7))
+    if settled:
+        loaded.sales.settle()
+    export = raw_frame(spark, [raw_row(invoice_id=1), raw_row(invoice_id=2)])
+    if reload == "months":
+        incremental.replace_exported_months(export, loaded)
+    elif reload == "append":
+        incremental.append_new_invoices(export, loaded)
+    else:
+        path = tmp_path / "again.csv"
+        path.write_text(f"{HEADER}\n1,B1,Aston,Tea,$10,1,02/01/23,10:00:00,Cash,7,0.25")
+        load_delivery(read_lines(spark, str(path)), standard_header_names(spark), loaded)
+    assert_holds(loaded.sales.read(), [(2, 1, None), (7, 7, 2), *UNTOUCHED])
+
+    merge(loaded, void(3, 3))
+    loaded.sales.settle()
+    assert_holds(loaded.sales.read(), [(2, 1, None), (7, 7, 2), (None, 1, None)])
+
+
+def test_corrections_and_an_export_are_published_in_one_step(spark, loaded):
+    issued = frame(spark, [void(1, 3), correction(2, 4, quantity=4)], CORRECTION)
+    export = raw_frame(spark, [raw_row(invoice_id=4), raw_row(invoice_id=5)])
+    before = loaded.sales.version().number
+    incremental.refresh_incrementally(loaded, issued, export)
+    assert loaded.sales.version().number == before + 1
+    assert_holds(loaded.sales.read(), [(1, 1, None), (4, 4, 2), (5, 1, None), (None, 1, None)])
+    assert len(list(Path(loaded.root).glob("reports/*.csv"))) == 14
 
 
 def test_a_full_load_starts_without_earlier_corrections(spark, loaded):
     merge(loaded, void(1, 1, day=9), correction(2, 7))
     load_ledger(sales_frame(spark, [sale(invoice_id=1), sale(invoice_id=2)]), loaded)
     merge(loaded, void(3, 2))
-    assert_holds(corrections.current_sales(loaded), [(1, 1, None)])
+    assert_holds(loaded.sales.read(), [(1, 1, None)])
 
 
 def test_an_unloaded_warehouse_has_no_current_sales(warehouse):
     with pytest.raises(FileNotFoundError):
-        corrections.current_sales(warehouse)
+        warehouse.loaded_sales()
 
 
 def test_restating_moves_sales_between_months_and_can_be_repeated(spark, warehouse):

@@ -1,12 +1,18 @@
 """The reports keep the shape of plan that lets them run on large tables."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.plans import file_scans, final_plan, nodes_under
+from tests.rows import raw_frame, raw_row, sale, sales_frame, tuples
 from tillbook.operators.cleaning import clean
+from tillbook.plans.load import load_database, load_ledger
 from tillbook.plans.queries import read_export_files
 from tillbook.reports import branch_trends, core, customer, dashboard, estimates
+from tillbook.reports.audits import export_ledger_reconciliation
 from tillbook.reports.catalog import REPORTS
+from tillbook.sources import database
 from tillbook.sources.inputs import read_input
 
 SINGLE_PASS = [
@@ -63,3 +69,25 @@ def test_cleaning_neither_shuffles_nor_parses_a_field_twice(spark, sample_dir):
 def test_cleaning_delivered_files_splits_each_line_once(spark, sample_dir):
     plan = final_plan(clean(read_export_files(spark, sample_dir)))
     assert sum(node.simpleString(1000).count("regexp_extract_all") for node in plan) == 1
+
+
+def test_a_reconciliation_opens_only_the_months_that_the_export_has(spark, warehouse):
+    load_ledger(sales_frame(spark, [sale(), sale(sale_date="2023-02-02")]), warehouse)
+    for file in Path(warehouse.sales.path).glob("data/*/sales_month=2023-02-01/*.parquet"):
+        file.write_bytes(b"made unreadable for the test")
+    found = export_ledger_reconciliation(warehouse.sales.read(), sales_frame(spark, [sale()] * 2))
+    assert tuples(found, "sales_month", "status") == [("2023-01", "changed")]
+
+
+def test_a_database_load_screens_the_export_once(spark, warehouse, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    raw = raw_frame(spark, [raw_row(), raw_row(rating="?"), raw_row(branch="x" * 21)])
+    monkeypatch.setattr(database, "replace_sales", lambda sales, *target: sales.count())
+    assert load_database(raw.mapInArrow(counted, raw.schema), warehouse, target=None) == 1
+    assert seen.value == 3

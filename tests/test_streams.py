@@ -9,11 +9,20 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import duck
-from tests.rows import arrow_table, assert_same_rows, message, tuples
+from tests.rows import (
+    arrow_table,
+    assert_same_rows,
+    correction,
+    message,
+    sale,
+    sales_frame,
+    tuples,
+    void,
+)
 from tillbook.functions.exact import as_doubles
 from tillbook.plans import corrections
 from tillbook.plans.load import load_ledger
-from tillbook.schema import FIELDS, SALE, TILL_MESSAGE
+from tillbook.schema import CORRECTION, FIELDS, SALE, TILL_MESSAGE
 from tillbook.sources.inputs import input_path
 from tillbook.sources.tables import Table
 from tillbook.streaming import ingest, live_reports, monitors, runner, spells
@@ -31,13 +40,13 @@ class Feed:
     def deliver(self, rows):
         pq.write_table(rows, self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
 
-    def run(self, job, read=read_till_feed, **options):
-        arriving = read(self.warehouse.spark, str(self.folder), batch_bytes=1, **options)
+    def run(self, job, read=read_till_feed):
+        arriving = read(self.warehouse.spark, str(self.folder), batch_bytes=1)
         await_all(job(arriving, self.warehouse))
 
-    def send(self, job, messages, **options):
+    def send(self, job, messages):
         self.deliver(arrow_table(messages, TILL_MESSAGE))
-        self.run(job, **options)
+        self.run(job)
 
 
 @pytest.fixture
@@ -48,7 +57,7 @@ def feed(warehouse, tmp_path):
 @pytest.fixture
 def replay_roughly(feed, odd_dir, monkeypatch):
     """Stream a table in three shuffled batches, crashing once just after a table has changed."""
-    publish = Table._publish
+    publish = Table.publish
 
     def publish_and_crash(table, version):
         publish(table, version)
@@ -61,7 +70,7 @@ def replay_roughly(feed, odd_dir, monkeypatch):
         feed.run(job, read)
         feed.deliver(rows.take(order[1::3]))
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-            patched.setattr(Table, "_publish", publish_and_crash)
+            patched.setattr(Table, "publish", publish_and_crash)
             feed.run(job, read)
         feed.deliver(rows.take(order[2::3]))
         feed.run(job, read)
@@ -124,8 +133,8 @@ def test_the_price_check_survives_a_rough_replay(replay_roughly, warehouse, odd_
 def test_corrections_survive_a_rough_replay(replay_roughly, warehouse, odd_dir, odd_sales):
     load_ledger(odd_sales, warehouse)
     replay_roughly(ingest.apply_corrections, "ledger_corrections", read_correction_feed)
-    in_force = corrections.current_sales(warehouse)
-    corrections.apply_journal(warehouse)
+    in_force = warehouse.sales.read()
+    warehouse.sales.settle()
     for sales in (in_force, warehouse.sales.read()):
         assert_as_in_one_go("merge_corrections", odd_dir, sales.select(*FIELDS, "source_id"))
     ignored = tuples(corrections.ignored_corrections(warehouse).read(), "correction_id")
@@ -158,21 +167,27 @@ def test_untimely_sales_go_to_the_side_output_once(feed, warehouse):
     assert_same_rows(apart, [(2, "late"), (3, "early"), (4, "untimed")])
 
 
-def test_a_horizon_bounds_the_state_without_doubling_old_repeats(feed, warehouse):
-    started = []
-
-    def job(messages, target):
-        started.extend(ingest.clean_and_load(messages, target))
-        return started[-1:]
-
-    old = [message(n, "2026-01-01 10:00:00") for n in range(20)]
-    feed.send(job, [*old, message(20, "2026-02-01 10:00:00")], forget_after="7 days")
-    feed.send(job, [*old, message(21, "2026-02-01 11:00:00")], forget_after="7 days")
-    assert started[-1].lastProgress.stateOperators[0].numRowsTotal == 2
+def test_a_message_counts_once_however_late_it_comes(feed, warehouse):
+    old = [message(n, "2025-01-01 10:00:00") for n in range(20)]
+    feed.send(ingest.clean_and_load, [*old, message(20, "2026-02-01 10:00:00")])
+    feed.send(ingest.clean_and_load, [*old, message(21, "2024-01-01 11:00:00")])
     loaded = warehouse.sales.read()
     assert loaded.agg(F.count("*"), F.count_distinct("source_id")).first() == (22, 22)
 
 
+def test_the_table_is_right_after_every_batch_of_corrections(spark, feed, warehouse):
+    load_ledger(sales_frame(spark, [sale(invoice_id=n) for n in (1, 2, 3)]), warehouse)
+    batches = [
+        ([correction(1, 1, day=2)], [(1, 1), (2, None), (3, None)]),
+        ([void(2, 2), void(3, 1, day=1)], [(1, 1), (3, None)]),
+        ([correction(4, 2, day=3), void(5, 3)], [(1, 1), (2, 4)]),
+    ]
+    for batch, expected in batches:
+        feed.deliver(arrow_table(batch, CORRECTION))
+        feed.run(ingest.apply_corrections, read_correction_feed)
+        assert_same_rows(tuples(warehouse.sales.read(), "invoice_id", "source_id"), expected)
+
+
 def test_small_batches_add_one_file_each_until_they_are_compacted(feed, warehouse, monkeypatch):
     monkeypatch.setattr(runner, "MAX_WRITES", 2)
     for batch, file_count in enumerate([1, 2, 1], start=1):

@@ -2,22 +2,27 @@
 
 import datetime
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.plans import rows_scanned
-from tests.rows import assert_same_rows, frame, tuples, void
+from tests.rows import assert_same_rows, correction, frame, sale, sales_frame, tuples, void
 from tillbook.plans.corrections import merge_corrections
 from tillbook.plans.load import load_export, load_ledger
-from tillbook.schema import CORRECTION, DAY, TEXT, WHOLE, record
+from tillbook.plans.maintenance import maintain_sales
+from tillbook.schema import CORRECTION, DAY, SALE, TEXT, WHOLE, record
+from tillbook.session import configured
+from tillbook.sources import files, upkeep
 from tillbook.sources.inputs import input_path, read_ledger
 from tillbook.sources.sales_table import FROM_LEDGER, for_storage, sold_between
 from tillbook.sources.tables import Table
 
 SHAPE = record(key=TEXT, value=WHOLE, day=DAY)
 MONDAY, TUESDAY = "2024-01-01", "2024-01-02"
+NO_RETENTION = datetime.timedelta(0)
 
 
 @pytest.fixture
@@ -84,13 +89,44 @@ def test_an_upsert_updates_adds_and_removes(table, rows):
         assert_same_rows(tuples(table.read(), "key", "value"), [("a", 1), ("c", 4), (None, 30)])
 
 
-def test_superseded_writes_are_listed_but_not_deleted(table, rows):
-    assert table.superseded_folders() == []
+def test_expiry_frees_dead_partitions_and_versions_but_spares_a_draft(table, rows):
+    old_files = [Path(unquote(urlparse(file).path)) for file in table.read().inputFiles()]
+    table.replace_partitions(rows(("z", 9, MONDAY)))
+    being_loaded = table.draft(rows(("y", 8, TUESDAY)))
+    assert upkeep.superseded_paths(table, datetime.timedelta(hours=1)) == []
+
+    expiry = upkeep.expire(table, NO_RETENTION)
+    assert [path.rpartition("/")[2] for path in expiry.removed] == [f"day={MONDAY}", "001.json"]
+    assert sum(file.exists() for file in old_files) == 2 and expiry.left == []
+    being_loaded.append()
+    assert values(table.read()) == [2, 3, 8, 9]
+
+
+def test_what_another_run_wrote_is_listed_but_not_deleted(table, rows, monkeypatch):
+    assert upkeep.superseded_paths(table, NO_RETENTION) == []
+    monkeypatch.setattr(files, "_made", set())
     table.replace(rows(("z", 9, MONDAY)))
-    (old,) = table.superseded_folders()
+    expiry = upkeep.expire(table, NO_RETENTION)
+    old, version = expiry.left
+    assert expiry.removed == [] and Path(version).is_file()
     assert Path(old).is_dir() and not any(old in file for file in table.read().inputFiles())
 
 
+def test_a_stale_writer_fails_even_after_the_next_version_has_expired(table, rows):
+    stale = table.draft(rows(("mine", 5, MONDAY)))
+    for value in (6, 7):
+        table.append(rows(("other", value, MONDAY)))
+    upkeep.expire(table, NO_RETENTION)
+    with pytest.raises(FileExistsError):
+        stale.append()
+
+
+def test_versions_are_found_beyond_the_first_thousand(table):
+    for number in (999, 1000):
+        table.publish(table.version().but(number=number))
+        assert table.version().number == number
+
+
 def name_lookups(sales):
     outlets = sales.groupBy("branch", "city").count().where("count between 300 and 1000")
     some = sorted(tuples(outlets, "branch", "city"))[::60]
@@ -114,6 +150,7 @@ def test_a_loaded_and_corrected_export_keeps_that_layout(spark, data_root, wareh
     one_per_month = warehouse.sales.read().groupBy("sales_month").agg(F.max("invoice_id"))
     voids = [void(number, invoice) for number, (_, invoice) in enumerate(tuples(one_per_month))]
     merge_corrections(frame(spark, voids, CORRECTION), warehouse)
+    warehouse.sales.settle()
 
     stored = warehouse.sales.read()
     for lookup in name_lookups(stored):
@@ -133,12 +170,20 @@ def test_compacting_merges_scattered_partitions_and_keeps_rows_and_progress(tabl
     for batch in range(2):
         table.append(rows(("a", 1, MONDAY)), stream=batch)
     tuesday = table.read([TUESDAY]).inputFiles()
-    assert table.compact(max_writes=3) == set()
-    assert table.compact(max_writes=2) == {MONDAY}
+    assert upkeep.compact(table, max_writes=3) == set()
+    assert upkeep.compact(table, max_writes=2) == {MONDAY}
     assert values(table.read()) == [1, 1, 1, 2, 3] and table.version().progress == {"stream": 1}
     assert len(table.read([MONDAY]).inputFiles()) == 1
     assert table.read([TUESDAY]).inputFiles() == tuesday
 
+    merged = set(table.read([MONDAY]).inputFiles())
+    assert upkeep.compact(table) == set()
+    for _ in range(2):
+        table.append(rows(("a", 1, MONDAY)))
+    assert upkeep.compact(table) == {MONDAY}
+    assert len(set(table.read([MONDAY]).inputFiles()) - merged) == 1
+    assert merged < set(table.read([MONDAY]).inputFiles())
+
 
 def test_a_write_into_one_partition_is_shared_among_tasks(spark, warehouse):
     key, day = F.sha2(F.col("id").cast("string"), 256), F.lit(MONDAY)
@@ -146,3 +191,52 @@ def test_a_write_into_one_partition_is_shared_among_tasks(spark, warehouse):
     table = warehouse.table("busy day", SHAPE, "day")
     table.sized_for(200_000).replace(monday)
     assert len(table.read().inputFiles()) > 1 and table.read().count() == 200_000
+
+
+def test_all_five_lookups_skip_most_of_a_table_with_large_months(spark, warehouse):
+    def one_of(count, salt):
+        return F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(count)).cast("int")
+
+    names = {"branch": one_of(200, 1), "category": one_of(16, 2), "payment_method": one_of(5, 3)}
+    ledger = spark.range(400_000).withColumns(
+        {
+            **names,
+            "city": names["branch"] % 90,
+            "sale_date": F.date_add(F.lit(datetime.date(2024, 1, 1)), one_of(91, 4)),
+        }
+    )
+    load_ledger(ledger, warehouse)
+    warehouse.sales.share_as("large_months")
+    lookups = [f"{name} = '3'" for name in (*names, "city")] + ["sale_date = '2024-02-03'"]
+    for stored in (warehouse.sales.read(), spark.table("large_months")):
+        for lookup in lookups:
+            found = stored.where(lookup).groupBy().count()
+            assert rows_scanned(found) < 200_000, lookup
+            assert found.first()[0] == ledger.where(lookup).count() > 0
+
+
+def test_a_catalog_name_follows_every_change(spark, warehouse):
+    def assert_shows(*invoices):
+        shown = spark.newSession().sql("SELECT * FROM followed_sales")
+        assert_same_rows(tuples(shown), tuples(warehouse.sales.read(), *SALE.names, "sales_month"))
+        assert sorted(tuples(shown, "invoice_id")) == [(number,) for number in invoices]
+
+    load_ledger(sales_frame(spark, [sale(invoice_id=1)]), warehouse)
+    warehouse.sales.share_as("followed_sales")
+    assert_shows(1)
+    ledger = [sale(invoice_id=2), sale(invoice_id=3), sale(invoice_id=4, sale_date=None)]
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        load_ledger(sales_frame(spark, ledger), warehouse)
+    assert_shows(2, 3, 4)
+    merge_corrections(frame(spark, [void(1, 2), correction(2, 5)], CORRECTION), warehouse)
+    assert_shows(3, 4, 5)
+    warehouse.sales.settle()
+    assert_shows(3, 4, 5)
+    maintain_sales(warehouse, NO_RETENTION)
+    assert_shows(3, 4, 5)
+
+    settled = warehouse.sales.version()
+    assert maintain_sales(warehouse, NO_RETENTION) == upkeep.Expiry([], [])
+    assert warehouse.sales.version() == settled
+    with pytest.raises(ValueError, match="catalog name"):
+        warehouse.sales.share_as("sales; DROP TABLE x")

@@ -13,15 +13,18 @@ from tillbook.plans import (
     deliveries,
     incremental,
     load,
+    maintenance,
     refresh,
+    replenishment,
     report_files,
+    star_schema,
     summaries,
 )
 from tillbook.registry import ANALYSES, COMPARISONS, PREDICTIONS, QUERIES
 from tillbook.reports import audits
 from tillbook.reports.ad_hoc import run_sql
 from tillbook.reports.catalog import CORE_REPORTS, CUSTOMER_REPORTS
-from tillbook.schema import CORRECTION, HEADER_NAME
+from tillbook.schema import CORRECTION, HEADER_NAME, STOCK_COUNT, TILL_MESSAGE
 from tillbook.session import build_session
 from tillbook.sources.database import Database
 from tillbook.sources.export_files import read_lines, standard_header_names
@@ -42,7 +45,7 @@ TILL_STREAMS = {
     "low-rating-alerts": monitors.low_rating_alerts,
     "busy-spells": spells.track_spells,
     "price-check": lambda messages, warehouse, every: monitors.price_check(
-        messages, corrections.current_sales(warehouse), warehouse, every
+        messages, warehouse.loaded_sales().read(), warehouse, every
     ),
 }
 
@@ -50,6 +53,9 @@ STORED_RESULTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "quarantine": lambda warehouse: load.quarantine(warehouse).read(),
     "delivered-files": lambda warehouse: deliveries.file_register(warehouse).read(),
     "ignored-corrections": lambda warehouse: corrections.ignored_corrections(warehouse).read(),
+    "order-list": lambda warehouse: replenishment.order_list(warehouse).read(),
+    "uncounted-stock": lambda warehouse: replenishment.uncounted_stock(warehouse).read(),
+    "dimension-totals": star_schema.member_totals,
     "monthly-summary": lambda warehouse: summaries.monthly_summary(warehouse).read(),
     "distinct-invoices": summaries.distinct_invoices,
     "rejected-messages": lambda warehouse: ingest.rejected_messages(warehouse).read(),
@@ -69,11 +75,14 @@ _HELP = {
     "folder": "folder of CSV files",
     "corrections": "Parquet file or folder of back-office corrections",
     "feed": "folder in which Parquet files of till messages appear",
+    "counts": "Parquet file or folder of stock counts",
+    "catalog_name": "name for the table in Spark's catalog, such as retail.sales",
     "statement": "a reading SQL statement over the table 'sales'",
     "data_dir": "folder of input tables, each named <table>.parquet",
     "--output": "write the result to this new Parquet folder instead of showing it",
     "--every": "keep running, with a batch this often (such as '1 minute')",
-    "--forget-after": "forget message ids, and ignore messages, older than this ('30 days')",
+    "--export": "raw export whose months replace those of the table",
+    "--corrections": "Parquet file or folder of back-office corrections",
     "--header-names": "Parquet table of header_name and field_name (default: the standard ones)",
 }
 
@@ -91,17 +100,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Load an export and write all fourteen reports, or resume a run that was stopped."""
-    refresh.run_refresh(args.export, args.warehouse, args.stop_after, args.ignore_case)
+    refresh.run_refresh(args.export, args.warehouse, args.stop_after, args.ignore_case, args.multi_line)
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Replace the sales table and the cleaned CSV, setting malformed rows aside."""
-    load.load_export(args.export, args.warehouse)
+    load.load_export(args.export, args.warehouse, args.multi_line)
 
 
 def _load_strictly(spark: SparkSession, args: Arguments) -> None:
     """Replace the sales table only if every row of the export passes every check."""
-    checks = load.strict_load(read_export(spark, args.export), args.warehouse)
+    checks = load.strict_load(_export(spark, args), args.warehouse)
     checks.show()
     if not checks.first().load_allowed:
         raise SystemExit("the load was refused")
@@ -122,42 +131,70 @@ def _load_database(spark: SparkSession, args: Arguments) -> None:
     target = Database.from_environment()
     if target is None:
         raise SystemExit("TILLBOOK_JDBC_URL is not set")
-    load.load_database(read_export(spark, args.export), args.warehouse, target, args.table)
+    load.load_database(_export(spark, args), args.warehouse, target, args.table)
 
 
 def _append(spark: SparkSession, args: Arguments) -> None:
     """Add the invoices of an export that the sales table does not hold yet."""
-    incremental.append_new_invoices(read_export(spark, args.export), args.warehouse)
+    incremental.append_new_invoices(_export(spark, args), args.warehouse)
 
 
 def _replace_months(spark: SparkSession, args: Arguments) -> None:
     """Replace only the months that an export covers."""
-    incremental.replace_exported_months(read_export(spark, args.export), args.warehouse)
+    incremental.replace_exported_months(_export(spark, args), args.warehouse)
 
 
 def _correct(spark: SparkSession, args: Arguments) -> None:
     """Merge corrected, added and voided invoices into the sales table."""
-    issued = spark.read.schema(CORRECTION).parquet(args.corrections)
-    corrections.merge_corrections(issued, args.warehouse)
+    corrections.merge_corrections(_corrections(spark, args), args.warehouse)
+
+
+def _update(spark: SparkSession, args: Arguments) -> None:
+    """Take in corrections, the months of an export or both, and write all fourteen reports."""
+    issued = _corrections(spark, args) if args.corrections else None
+    raw = _export(spark, args) if args.export else None
+    incremental.refresh_incrementally(args.warehouse, issued, raw)
+
+
+def _load_days(spark: SparkSession, args: Arguments) -> None:
+    """Append the complete days of till messages that are not loaded yet, one load a day."""
+    messages = spark.read.schema(TILL_MESSAGE).parquet(args.feed)
+    incremental.append_daily_loads(messages, args.warehouse)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Merge the small files that appends and streams leave in the sales table."""
-    months = args.warehouse.sales.compact(args.max_writes)
-    print(f"{len(months)} months compacted. The table no longer needs these folders:")
-    print(*args.warehouse.sales.superseded_folders(), sep="\n")
+    """Settle corrections, merge the sales table's small files and list what may be removed."""
+    retention = datetime.timedelta(days=args.retention_days)
+    expiry = maintenance.maintain_sales(args.warehouse, retention, args.max_writes)
+    print("The table no longer needs these paths, which earlier runs wrote:", *expiry.left, sep="\n")
+
+
+def _share(spark: SparkSession, args: Arguments) -> None:
+    """Offer the sales table to other tools under a catalog name that follows every change."""
+    args.warehouse.loaded_sales().share_as(args.catalog_name)
+
+
+def _publish_model(spark: SparkSession, args: Arguments) -> None:
+    """Replace the dashboard's fact table and its four dimensions."""
+    star_schema.publish_star_schema(_sales(args), args.warehouse)
+
+
+def _plan_orders(spark: SparkSession, args: Arguments) -> None:
+    """Replace the branches' order list, from the loaded sales and their stock counts."""
+    counts = spark.read.schema(STOCK_COUNT).parquet(args.counts)
+    replenishment.plan_orders(_sales(args), counts, args.warehouse)
 
 
 def _inspect(spark: SparkSession, args: Arguments) -> None:
     """Show what cleaning would make of an export, and profile its fields. Nothing is written."""
-    raw = read_export(spark, args.export)
+    raw = _export(spark, args)
     for audit in (audits.quality_report, audits.raw_field_profile):
         audit(raw).show(truncate=False)
 
 
 def _compare(spark: SparkSession, args: Arguments) -> None:
     """Compare an export with the loaded table before loading it."""
-    _deliver(COMPARISONS[args.name](_sales(args), clean(read_export(spark, args.export))), args)
+    _deliver(COMPARISONS[args.name](_sales(args), clean(_export(spark, args))), args)
 
 
 def _core_reports(spark: SparkSession, args: Arguments) -> None:
@@ -208,7 +245,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run or resume a streaming job over till messages."""
-    messages = feeds.read_till_feed(spark, args.feed, forget_after=args.forget_after)
+    messages = feeds.read_till_feed(spark, args.feed)
     await_all(TILL_STREAMS[args.name](messages, args.warehouse, args.every))
 
 
@@ -216,11 +253,18 @@ def _stream_corrections(spark: SparkSession, args: Arguments) -> None:
     """Apply corrections to the sales table as they arrive."""
     arriving = feeds.read_correction_feed(spark, args.corrections)
     await_all(ingest.apply_corrections(arriving, args.warehouse, args.every))
-    corrections.apply_journal(args.warehouse)
 
 
 def _sales(args: Arguments) -> DataFrame:
-    return corrections.current_sales(args.warehouse)
+    return args.warehouse.loaded_sales().read()
+
+
+def _export(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_export(spark, args.export, args.multi_line)
+
+
+def _corrections(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.schema(CORRECTION).parquet(args.corrections)
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
@@ -240,6 +284,10 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         for parameter in parameters:
             subparser.add_argument(parameter, help=_HELP[parameter])
+        if {"export", "--export"} & set(parameters):
+            subparser.add_argument(
+                "--multi-line", action="store_true", help="let quoted CSV fields span lines"
+            )
         return subparser
 
     def reporting(subparser: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -256,9 +304,18 @@ def _parser() -> argparse.ArgumentParser:
     command(_load_files, "folder", "warehouse", "--header-names")
     command(_load_database, "export", "warehouse").add_argument("--table", default="sales")
     command(_correct, "corrections", "warehouse")
-    command(_compact, "warehouse").add_argument(
+    command(_update, "warehouse", "--corrections", "--export")
+    command(_load_days, "feed", "warehouse")
+    compact = command(_compact, "warehouse")
+    compact.add_argument(
         "--max-writes", type=int, default=8, help="leave months alone that have no more writes"
     )
+    compact.add_argument(
+        "--retention-days", type=float, default=7, help="how long readers may use a past version"
+    )
+    command(_share, "warehouse", "catalog_name")
+    command(_publish_model, "warehouse")
+    command(_plan_orders, "counts", "warehouse")
     command(_inspect, "export")
     command(_compare, "export", "warehouse", "--output").add_argument("name", choices=COMPARISONS)
     reporting(command(_core_reports, "warehouse"))
@@ -272,7 +329,7 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("name", choices=PREDICTIONS)
     predict.add_argument("first_day", type=datetime.date.fromisoformat, help="yyyy-mm-dd")
     command(_query, "data_dir", "--output").add_argument("name", choices=QUERIES)
-    stream = command(_stream, "feed", "warehouse", "--every", "--forget-after")
+    stream = command(_stream, "feed", "warehouse", "--every")
     stream.add_argument("name", choices=TILL_STREAMS)
     command(_stream_corrections, "corrections", "warehouse", "--every")
     return parser

@@ -23,6 +23,15 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
     return by_invoice.agg(latest.alias("winner")).select("winner.*")
 
 
+def newer_than(winners: DataFrame, known: DataFrame) -> DataFrame:
+    """The winners that outrank all ``known`` corrections, of which only their invoices' shuffle."""
+    rank = F.struct("issued_at", "correction_id")
+    rivals = known.join(corrected_invoices(winners), "invoice_id", "left_semi")
+    to_beat = rivals.groupBy("invoice_id").agg(F.max(rank).alias("to_beat"))
+    compared = winners.join(to_beat, "invoice_id", "left")
+    return compared.where(F.isnull("to_beat") | (rank > F.col("to_beat"))).select(CORRECTION.names)
+
+
 def corrected_invoices(winners: DataFrame) -> DataFrame:
     """The invoices whose present rows the winners remove, ready to be joined to sales."""
     return broadcast_if_small(winners.select("invoice_id"))

@@ -1,10 +1,4 @@
-"""Apply back-office corrections to the sales table and to the published monthly figures.
-
-Corrections are first added to a journal. Because the journal remembers voids and issue times,
-an old correction that turns up late never undoes a newer one, in whichever run it arrives.
-"""
-
-import logging
+"""Apply back-office corrections to the sales table and to the published monthly figures."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +10,12 @@ from tillbook.operators.corrections import (
     replacement_rows,
     winning_corrections,
 )
-from tillbook.operators.sizing import measured
 from tillbook.operators.totals import totals_by
 from tillbook.schema import CORRECTION, DAY, TOTAL, WHOLE, record
 from tillbook.session import checkpointed
-from tillbook.sources.sales_table import FROM_CORRECTION, for_storage
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 MONTHLY_FIGURES = record(
     sales_month=DAY,
     count_before=WHOLE,
@@ -34,13 +24,6 @@ MONTHLY_FIGURES = record(
     revenue_after=TOTAL,
 )
 
-_JOURNAL = "correction_journal"
-
-
-def journal(warehouse: Warehouse) -> Table:
-    """The corrections recorded since the sales table was last loaded in full."""
-    return warehouse.table(f"{_JOURNAL}/{warehouse.sales.version().generation}", CORRECTION)
-
 
 def ignored_corrections(warehouse: Warehouse) -> Table:
     """The corrections that were set aside for lacking a price or a quantity."""
@@ -48,73 +31,20 @@ def ignored_corrections(warehouse: Warehouse) -> Table:
 
 
 def merge_corrections(corrections: DataFrame, warehouse: Warehouse) -> None:
-    """Update, add and remove invoices in the sales table. Readers see all of it or nothing."""
-    record_corrections(corrections, warehouse)
-    apply_journal(warehouse)
-
-
-def record_corrections(corrections: DataFrame, warehouse: Warehouse) -> None:
-    """Add corrections to the journal, or set them aside. Doing so twice changes no result."""
-    ignored = corrections.where(~is_applicable()).distinct()
-    known = ignored_corrections(warehouse).read().select("correction_id")
-    ignored_corrections(warehouse).append(ignored.join(known, "correction_id", "left_anti"))
-    journal(warehouse).append(winning_corrections(corrections))
-
-
-def apply_journal(warehouse: Warehouse) -> None:
-    """Rewrite the months in which the journal changes something, and publish them together."""
-    if not has_unapplied_corrections(warehouse):
-        return
-    table, recorded = warehouse.sales.snapshot(), journal(warehouse).snapshot()
-    winners = checkpointed(winning_corrections(recorded.read()))
-    winner = F.col("correction_id")
-    deciding = measured(winners.select("invoice_id", winner))
-
-    def with_winner(stored: DataFrame, how: str) -> DataFrame:
-        in_force = (F.col("source") == FROM_CORRECTION) & (F.col("source_id") == winner)
-        return stored.join(deciding.for_join(), "invoice_id", how).withColumn("in_force", in_force)
-
-    # Per month, the winners that are stored already, and a null if it holds any outdated row.
-    found = checkpointed(
-        with_winner(table.read(), "inner")
-        .select("sales_month", F.when(F.col("in_force"), winner).alias("correction_id"))
-        .distinct()
-    )
-    pending = winners.join(found.where(winner.isNotNull()), "correction_id", "left_anti")
-    added = for_storage(replacement_rows(pending), FROM_CORRECTION, "correction_id")
-    outdated = found.where(winner.isNull())
-    months = table.partitions_of(outdated.select("sales_month").union(added.select("sales_month")))
-
-    stored = table.read(months)
-    staying = with_winner(stored, "left").where(winner.isNull() | F.col("in_force"))
-    table = table.sized_for(stored.count())
-    if deciding.is_small:
-        rewritten = table.draft(added, carried_over=staying)
-    else:
-        rewritten = table.draft(staying.unionByName(added, allowMissingColumns=True))
-    rewritten.replace_partitions(months, **{_JOURNAL: recorded.version().number})
-    log.info("corrections changed %d months of %s", len(months), table.path)
-
-
-def has_unapplied_corrections(warehouse: Warehouse) -> bool:
-    """Whether the journal has grown since it was last applied to the sales table."""
-    applied = warehouse.sales.version().progress.get(_JOURNAL, 0)
-    return journal(warehouse).version().number > applied
+    """Update, add and remove invoices in the sales table. Readers see all of it or nothing.
 
+    The table remembers voids and issue times, so an old correction that turns up late never undoes
+    a newer one, in whichever run it arrives.
+    """
+    set_aside_ignored(corrections, warehouse)
+    warehouse.sales.correct(corrections)
 
-def current_sales(warehouse: Warehouse) -> DataFrame:
-    """The sales table with every recorded correction in force, rewritten yet or not.
 
-    A warehouse that was never loaded fails, rather than giving empty reports for a wrong path.
-    """
-    if not warehouse.sales.version().number:
-        raise FileNotFoundError(f"no sales table has been loaded at {warehouse.sales.path}")
-    if not has_unapplied_corrections(warehouse):
-        return warehouse.sales.read()
-    winners = winning_corrections(journal(warehouse).read())
-    untouched = warehouse.sales.read().join(corrected_invoices(winners), "invoice_id", "left_anti")
-    added = for_storage(replacement_rows(winners), FROM_CORRECTION, "correction_id")
-    return untouched.unionByName(added.drop("correction_id"), allowMissingColumns=True)
+def set_aside_ignored(corrections: DataFrame, warehouse: Warehouse) -> None:
+    """Record, once each, the corrections that cannot be applied."""
+    table = ignored_corrections(warehouse).snapshot()
+    ignored = corrections.where(~is_applicable()).distinct()
+    table.append(ignored.join(table.read().select("correction_id"), "correction_id", "left_anti"))
 
 
 def monthly_figures(warehouse: Warehouse) -> Table:

@@ -1,15 +1,25 @@
-"""Bring an export into a loaded sales table without reloading all of it."""
+"""Bring new sales and corrections into a loaded sales table without reloading all of it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import utc_day
 from tillbook.functions.parsing import is_missing
-from tillbook.operators.cleaning import KEPT, screen
+from tillbook.operators.cleaning import KEPT, clean, screen
 from tillbook.operators.joins import common_keys
 from tillbook.operators.sizing import broadcast_if_small
+from tillbook.plans.corrections import set_aside_ignored
 from tillbook.plans.load import draft_sales, quarantine
+from tillbook.plans.report_files import write_reports
+from tillbook.reports.catalog import REPORTS, build_reports
+from tillbook.session import shared_folder
+from tillbook.sources.files import staging_folder
+from tillbook.sources.sales_table import FROM_TILL, for_storage
+from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 
+_DAILY_LOADS = "daily_till_loads"
+
 
 def append_new_invoices(raw: DataFrame, warehouse: Warehouse) -> None:
     """Append the usable rows whose invoice the table does not hold yet, repeats among them too.
@@ -37,8 +47,47 @@ def append_new_invoices(raw: DataFrame, warehouse: Warehouse) -> None:
 def replace_exported_months(raw: DataFrame, warehouse: Warehouse) -> None:
     """Replace each month in which the export has a usable row, and leave the others' files alone.
 
-    An undated row belongs to no month, so it is quarantined.
+    An undated row belongs to no month, so it is quarantined. Corrections outlive the reload.
+    """
+    _replace_months(raw, warehouse.sales, warehouse)
+
+
+def refresh_incrementally(
+    warehouse: Warehouse, corrections: DataFrame | None = None, raw: DataFrame | None = None
+) -> None:
+    """Take in corrections, the months of an export or both, and replace all fourteen reports.
+
+    The table changes in one step, and repeating a run changes no row.
     """
+    table = warehouse.loaded_sales()
+    if corrections is not None:
+        set_aside_ignored(corrections, warehouse)
+    if raw is not None:
+        corrected = table if corrections is None else table.with_corrections(corrections)
+        _replace_months(raw, corrected, warehouse)
+    elif corrections is not None:
+        table.correct(corrections)
+    write_reports(build_reports(table.read(), list(REPORTS.values())), warehouse)
+
+
+def append_daily_loads(messages: DataFrame, warehouse: Warehouse) -> None:
+    """Append each usable till message once, in one load for each UTC day of arrival.
+
+    The days must be complete: the table records the last one loaded, and skips those up to it.
+    """
+    sales = for_storage(clean(messages).dropDuplicates(["message_id"]), FROM_TILL, "message_id")
+    day, spark = F.unix_date(utc_day("received_at")), warehouse.spark
+    loaded = warehouse.sales.version().progress.get(_DAILY_LOADS)
+    due = sales.withColumn("day", day).where(F.lit(True) if loaded is None else day > loaded)
+    with staging_folder(spark, shared_folder(spark)) as folder:
+        due.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+        by_day = spark.read.schema(due.schema).parquet(folder)
+        for number, size in sorted(by_day.groupBy("day").count().collect()):
+            table = warehouse.sales.sized_for(size, partitions=1)
+            table.append(by_day.where(F.col("day") == number), **{_DAILY_LOADS: number})
+
+
+def _replace_months(raw: DataFrame, table: Table, warehouse: Warehouse) -> None:
     screened = screen(raw, no_sale_date=is_missing("sale_date"))
-    sales, _ = draft_sales(screened, warehouse.sales.sized_for(raw.count()), quarantine(warehouse))
+    sales, _ = draft_sales(screened, table.sized_for(raw.count()), quarantine(warehouse))
     sales.replace_partitions()

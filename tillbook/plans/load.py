@@ -14,7 +14,7 @@ from tillbook.session import checkpointed
 from tillbook.sources import database
 from tillbook.sources.csv_files import read_csv, write_csv_folder
 from tillbook.sources.exports import read_export, rough_row_count
-from tillbook.sources.sales_table import FROM_EXPORT, FROM_LEDGER, for_storage
+from tillbook.sources.sales_table import FROM_EXPORT, FROM_LEDGER, for_storage, sales_table
 from tillbook.sources.tables import Draft, Table
 from tillbook.sources.warehouse import Warehouse
 
@@ -84,10 +84,10 @@ def read_cleaned_csv(warehouse: Warehouse) -> DataFrame:
     return read_csv(warehouse.spark, warehouse.cleaned_csv, SALE)
 
 
-def clean_and_load(
+def replace_sales(
     raw: DataFrame, warehouse: Warehouse, rough_size: int | None = None
 ) -> dict[str, int]:
-    """Replace the quarantine, the sales table and its CSV copy; return the row counts.
+    """Replace the quarantine and the sales table; return the row counts.
 
     The table changes in one step at the end of its write, so a failure while cleaning leaves the
     earlier table as it was. Giving the export's ``rough_size`` in rows saves counting it first.
@@ -95,20 +95,29 @@ def clean_and_load(
     table = warehouse.sales.sized_for(raw.count() if rough_size is None else rough_size)
     sales, counts = draft_sales(cleaning.screen(raw), table, quarantine(warehouse))
     sales.replace_all()
-    export_cleaned_csv(warehouse.sales.read(), warehouse)
     log.info("%d rows loaded into %s", counts["rows_kept"], warehouse.sales.path)
     return counts
 
 
-def load_export(path: str, warehouse: Warehouse) -> dict[str, int]:
+def clean_and_load(
+    raw: DataFrame, warehouse: Warehouse, rough_size: int | None = None
+) -> dict[str, int]:
+    """``replace_sales``, and then replace the table's CSV copy."""
+    counts = replace_sales(raw, warehouse, rough_size)
+    export_cleaned_csv(warehouse.sales.read(), warehouse)
+    return counts
+
+
+def load_export(path: str, warehouse: Warehouse, multi_line: bool = False) -> dict[str, int]:
     """The load step from locations: ``clean_and_load`` the CSV or Parquet export at ``path``."""
-    spark = warehouse.spark
-    return clean_and_load(read_export(spark, path), warehouse, rough_row_count(spark, path))
+    raw = read_export(warehouse.spark, path, multi_line)
+    return clean_and_load(raw, warehouse, rough_row_count(warehouse.spark, path))
 
 
 def load_ledger(ledger: DataFrame, warehouse: Warehouse) -> None:
     """Replace the sales table with sales that are already typed."""
-    warehouse.sales.sized_for(ledger.count()).replace(for_storage(ledger, FROM_LEDGER))
+    rows = for_storage(ledger, FROM_LEDGER)
+    warehouse.sales.measured_for(rows).replace(rows)
 
 
 def load_checks(raw: DataFrame) -> DataFrame:
@@ -117,12 +126,11 @@ def load_checks(raw: DataFrame) -> DataFrame:
     Prices are checked in all rows, everything else only in rows that would not be dropped. A row
     may fail several checks, and ``load_allowed`` is true only if no row fails any.
     """
-    faults = cleaning.malformed_values() | cleaning.overlong_names()
-    if "misaligned_line" in raw.columns:
-        faults[cleaning.TOO_MANY_FIELDS] = F.col("misaligned_line").isNotNull()
+    damage = cleaning.damaged_lines(raw)
+    faults = cleaning.malformed_values() | cleaning.overlong_names() | damage
 
     def result(check: str) -> Column:
-        sees_all = check in (cleaning.MALFORMED["unit_price"], cleaning.TOO_MANY_FIELDS)
+        sees_all = check in (cleaning.MALFORMED["unit_price"], *damage)
         seen = F.lit(True) if sees_all else F.col("has_amount")
         failed = seen & F.col(check)
         return F.struct(
@@ -162,9 +170,8 @@ def load_database(
     stored first, so that an insert which has to be repeated sends the very same rows.
     """
     screened = cleaning.screen(raw, **cleaning.overlong_names())
-    set_aside(screened, warehouse)
-    outbox = warehouse.table("database_outbox", SALE)
-    outbox.replace(cleaning.kept_rows(screened))
+    outbox = sales_table(warehouse.spark, f"{warehouse.root}/tables/database_outbox")
+    draft_sales(screened, outbox, quarantine(warehouse))[0].replace_all()
     row_count = database.replace_sales(outbox.read(), target, table)
     log.info("%d rows loaded into database table %s", row_count, table)
     return row_count

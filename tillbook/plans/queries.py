@@ -5,6 +5,7 @@ read back from what the job wrote.
 """
 
 import datetime
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,12 +20,16 @@ from tillbook.plans import (
     deliveries,
     incremental,
     load,
+    maintenance,
     refresh,
+    replenishment,
     report_files,
+    star_schema,
     summaries,
 )
 from tillbook.reports.catalog import CORE_REPORTS, CUSTOMER_REPORTS, REPORTS, build_reports
 from tillbook.schema import FIELDS
+from tillbook.session import checkpointed
 from tillbook.sources import database, export_files
 from tillbook.sources.inputs import input_path, read_input, read_ledger
 from tillbook.sources.sales_table import FROM_EXPORT, sold_between
@@ -92,8 +97,7 @@ def database_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, f"{warehouse.root}/database"
     )
     load.load_database(read_input(spark, data_dir, "pos_export"), warehouse, target)
-    by_method = database.read_sales(spark, target).groupBy("payment_method")
-    return as_doubles(by_method.agg(_row_count(), *_date_range(), *_amounts()))
+    return as_doubles(database.totals_by_name(spark, target, "payment_method"))
 
 
 def strict_export_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,6 +223,74 @@ def restate_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(corrections.monthly_figures(warehouse).read().withColumns(shown))
 
 
+def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the stored ledger with corrections and then an export; control rows of both runs."""
+    warehouse = _ledger_warehouse(spark, data_dir)
+
+    def run(number: int, **changes: DataFrame) -> DataFrame:
+        incremental.refresh_incrementally(warehouse, **changes)
+        sheet = report_files.control_sheet(list(REPORTS.values()), warehouse).select(
+            F.lit(number).alias("run_no"),
+            "report",
+            "row_count",
+            "first_label",
+            "control_total",
+            warehouse.sales.read().agg(F.count("*")).scalar().alias("table_rows"),
+        )
+        return checkpointed(as_doubles(sheet))
+
+    corrected = run(1, corrections=read_input(spark, data_dir, "ledger_corrections"))
+    return corrected.union(run(2, raw=read_input(spark, data_dir, "pos_export")))
+
+
+def shared_sales_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the ledger and then the export, and total what plain SQL sees under one catalog name."""
+    warehouse, name = _ledger_warehouse(spark, data_dir), f"sales_{uuid.uuid4().hex}"
+
+    def seen(number: int) -> DataFrame:
+        groups = spark.table(name).groupBy("category", "payment_method")
+        figures = groups.agg(_row_count(), *_date_range(), *_amounts())
+        return checkpointed(as_doubles(figures.select(F.lit(number).alias("load_no"), "*")))
+
+    warehouse.sales.share_as(name)
+    first = seen(1)
+    load.replace_sales(read_input(spark, data_dir, "pos_export"), warehouse)
+    return first.union(seen(2))
+
+
+def sales_table_upkeep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add daily till loads to the stored ledger, run the upkeep, and total the table by day."""
+    warehouse = _ledger_warehouse(spark, data_dir)
+    incremental.append_daily_loads(read_input(spark, data_dir, "till_feed"), warehouse)
+    before = checkpointed(
+        warehouse.sales.read().groupBy("sale_date").agg(F.count("*").alias("rows_before"))
+    )
+    maintenance.maintain_sales(warehouse, retention=datetime.timedelta(0))
+    figures = [
+        _row_count(),
+        F.count_distinct("branch").alias("branch_count"),
+        F.sum("quantity").alias("total_units"),
+        _revenue(),
+    ]
+    after = warehouse.sales.read().groupBy("sale_date").agg(*figures)
+    return as_doubles(join_on(before, after, ["sale_date"], "left"))
+
+
+def replenishment_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the order list and the list of uncounted stock, and return the rows of both."""
+    warehouse, counts = Warehouse.scratch(spark), read_input(spark, data_dir, "stock_counts")
+    replenishment.plan_orders(read_ledger(spark, data_dir), counts, warehouse)
+    orders, uncounted = replenishment.order_list(warehouse), replenishment.uncounted_stock(warehouse)
+    return as_doubles(orders.read().unionByName(uncounted.read(), allowMissingColumns=True))
+
+
+def dashboard_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the ledger as facts and dimensions, and total the facts of every member."""
+    warehouse = Warehouse.scratch(spark)
+    star_schema.publish_star_schema(read_ledger(spark, data_dir), warehouse)
+    return as_doubles(star_schema.member_totals(warehouse))
+
+
 def _ledger_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A fresh warehouse whose sales table holds the data folder's ledger."""
     warehouse = Warehouse.scratch(spark)

@@ -76,7 +76,11 @@ class RefreshRecord:
 
 
 def run_refresh(
-    export_path: str, warehouse: Warehouse, stop_after: str = STAGES[-1], ignore_case: bool = False
+    export_path: str,
+    warehouse: Warehouse,
+    stop_after: str = STAGES[-1],
+    ignore_case: bool = False,
+    multi_line: bool = False,
 ) -> list[str]:
     """Run or resume a refresh up to the stage ``stop_after``; return the stages that were run.
 
@@ -84,7 +88,8 @@ def run_refresh(
     """
     spark = warehouse.spark
     wanted = STAGES[: STAGES.index(stop_after) + 1]
-    inputs = {"export": fingerprint(spark, export_path), "ignore_case": ignore_case}
+    options = {"ignore_case": ignore_case, "multi_line": multi_line}
+    inputs = {"export": fingerprint(spark, export_path), **options}
     record = RefreshRecord.latest(warehouse)
     if not record.can_resume(inputs):
         record = RefreshRecord(warehouse, record.number + 1)
@@ -94,7 +99,7 @@ def run_refresh(
     log.info("refresh %d, run %d: %d of %d stages to do", record.number, run, len(due), len(STAGES))
 
     if LOAD in due:
-        counts = load_export(export_path, warehouse)
+        counts = load_export(export_path, warehouse, multi_line)
         version = warehouse.sales.version().number
         record.finish(LOAD, run, row_count=counts["rows_kept"], table_version=version)
 

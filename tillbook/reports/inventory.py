@@ -1,5 +1,6 @@
 """How much of each category a branch should keep in stock."""
 
+from collections.abc import Sequence
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_number
 from tillbook.functions.exact import ratio
+from tillbook.operators.joins import join_on
 from tillbook.operators.totals import dated, totals_by
 from tillbook.schema import OUTLET, SERIES
+from tillbook.session import checkpointed
 
 # Class A earns the first 80% of a branch's revenue and class B the next 15%.
 REVENUE_CLASS_PCT = {"A": 80, "B": 95}
@@ -16,6 +19,13 @@ REVENUE_CLASS_PCT = {"A": 80, "B": 95}
 # The most that monthly units may vary, as standard deviation over mean, in classes X and Y.
 DEMAND_CLASS_VARIATION = {"X": 0.5, "Y": 1.0}
 
+# A branch without a sale in this many days, up to the latest sale anywhere, orders nothing.
+TRADING_WINDOW_DAYS = 90
+UNCOUNTED = "uncounted"
+
+# Stock belongs to a branch code, in whichever city it trades.
+_STOCKED = ("branch", "category")
+
 
 def reorder_points(sales: DataFrame, lead_days: int = 7, service_level: float = 0.95) -> DataFrame:
     """The stock at which a branch should reorder a category that takes ``lead_days`` to arrive.
@@ -24,15 +34,39 @@ def reorder_points(sales: DataFrame, lead_days: int = 7, service_level: float =
     lasts until the delivery in ``service_level`` of all cases if demand is roughly normal.
     """
     daily = totals_by(dated(sales), *SERIES, "sale_date")
-    usual, scatter = F.col("mean_units"), F.col("units_deviation")
-    safety_stock = NormalDist().inv_cdf(service_level) * lead_days**0.5 * scatter
-    return _demand(daily, F.unix_date("sale_date")).select(
-        *SERIES,
-        F.col("periods").alias("days_observed"),
-        usual.alias("daily_units"),
-        scatter.alias("daily_deviation"),
-        safety_stock.alias("safety_stock"),
-        (lead_days * F.greatest(usual, F.lit(0.0)) + safety_stock).alias("reorder_point"),
+    return _reorder_points(daily, OUTLET, lead_days, service_level)
+
+
+def replenishment_orders(
+    sales: DataFrame, counts: DataFrame, lead_days: int = 7, service_level: float = 0.95
+) -> DataFrame:
+    """The whole cases that bring each trading branch's stock of a category to its reorder point.
+
+    The stock position is the latest usable count, plus what was then on order, less what has sold
+    since. ``status`` is ``order``, ``enough``, or ``uncounted`` with null figures.
+    """
+    day, position = F.col("sale_date"), F.col("stock_position")
+    daily = checkpointed(
+        totals_by(dated(sales), *_STOCKED, "sale_date").select(
+            *_STOCKED, day, "total_units", "total_revenue"
+        )
+    )
+    recent = F.datediff(daily.agg(F.max(day)).scalar(), day) < TRADING_WINDOW_DAYS
+    trading = daily.where(recent).select("branch").distinct()
+    points = _reorder_points(daily, ["branch"], lead_days, service_level)
+
+    shortfall = F.greatest(F.ceil(F.round("reorder_point", 6).cast("decimal(30,6)") - position), F.lit(0))
+    units = (shortfall + F.pmod(-shortfall, F.greatest("case_units", F.lit(1)))).cast("bigint")
+    status = F.when(position.isNull(), UNCOUNTED).when(units > 0, "order").otherwise("enough")
+    wanted = join_on(points, trading, ["branch"], "left_semi")
+    return join_on(wanted, _stock_positions(daily, counts), _STOCKED, "left").select(
+        *_STOCKED,
+        "reorder_point",
+        "counted_on",
+        "sold_since",
+        position,
+        F.when(position.isNotNull(), units).alias("order_units"),
+        status.alias("status"),
     )
 
 
@@ -44,7 +78,7 @@ def stock_classes(sales: DataFrame) -> DataFrame:
     monthly = totals_by(dated(sales), *SERIES, "sales_month")
     earned, outlet = F.greatest("total_revenue", F.lit(0)), Window.partitionBy(*OUTLET)
     best_first = outlet.orderBy(F.desc("total_revenue"), "category")
-    series = _demand(monthly, month_number("sales_month")).withColumns(
+    series = _demand(monthly, OUTLET, month_number("sales_month")).withColumns(
         {
             "earned_ahead": F.sum(earned).over(best_first) - earned,
             "earned_overall": F.sum(earned).over(outlet),
@@ -68,14 +102,47 @@ def stock_classes(sales: DataFrame) -> DataFrame:
     )
 
 
-def _demand(totals: DataFrame, period: Column) -> DataFrame:
+def _reorder_points(
+    daily: DataFrame, place: Sequence[str], lead_days: int, service_level: float
+) -> DataFrame:
+    usual, scatter = F.col("mean_units"), F.col("units_deviation")
+    safety_stock = NormalDist().inv_cdf(service_level) * lead_days**0.5 * scatter
+    return _demand(daily, place, F.unix_date("sale_date")).select(
+        *place,
+        "category",
+        F.col("periods").alias("days_observed"),
+        usual.alias("daily_units"),
+        scatter.alias("daily_deviation"),
+        safety_stock.alias("safety_stock"),
+        (lead_days * F.greatest(usual, F.lit(0.0)) + safety_stock).alias("reorder_point"),
+    )
+
+
+def _stock_positions(daily: DataFrame, counts: DataFrame) -> DataFrame:
+    counted = (F.col("on_hand") + F.zeroifnull("on_order")).alias("counted")
+    latest = (
+        counts.where(F.col("on_hand").isNotNull())
+        .groupBy(*_STOCKED)
+        .agg(F.max(F.struct("counted_on", "count_id", counted, "case_units")).alias("latest"))
+        .select(*_STOCKED, "latest.*")
+    )
+    since = F.when(F.col("sale_date") > F.col("counted_on"), F.col("total_units"))
+    return (
+        join_on(daily, latest, _STOCKED)
+        .groupBy(*latest.columns)
+        .agg(F.zeroifnull(F.sum(since)).alias("sold_since"))
+        .withColumn("stock_position", F.greatest(F.col("counted") - F.col("sold_since"), F.lit(0)))
+    )
+
+
+def _demand(totals: DataFrame, place: Sequence[str], period: Column) -> DataFrame:
     """Per branch and category, the mean and the standard deviation of its units in a period.
 
     Every period from the branch's first sale to its last counts. Those without sales add nothing
     to the sums, so they enter through the divisor alone and need no rows.
     """
-    units, outlet = F.col("total_units"), Window.partitionBy(*OUTLET)
-    series = totals.groupBy(*SERIES).agg(
+    units, outlet = F.col("total_units"), Window.partitionBy(*place)
+    series = totals.groupBy(*place, "category").agg(
         F.min(period).alias("first_period"),
         F.max(period).alias("last_period"),
         F.sum(units).alias("units"),

@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -56,6 +57,16 @@ TILL_MESSAGE = record(record(message_id=WHOLE, received_at=MOMENT), RAW_TRANSACT
 CORRECTION = record(
     record(correction_id=WHOLE, issued_at=MOMENT, is_void=BooleanType()), TRANSACTION
 )
+STOCK_COUNT = record(
+    count_id=WHOLE,
+    counted_on=DAY,
+    branch=TEXT,
+    category=TEXT,
+    on_hand=QUANTITY,
+    on_order=QUANTITY,
+    lead_days=IntegerType(),
+    case_units=IntegerType(),
+)
 EXPORT_LINE = record(file_id=WHOLE, line_no=WHOLE, line_text=TEXT)
 HEADER_NAME = record(header_name=TEXT, field_name=TEXT)
 

@@ -4,11 +4,21 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# What this process has created under names of its own choosing. It deletes nothing else.
+_made: set[str] = set()
+
+
+class Usage(NamedTuple):
+    """How much lies under a path."""
+
+    files: int
+    bytes: int
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at ``path``."""
@@ -33,6 +43,29 @@ def last_name(spark: SparkSession, folder: str, pattern: str = "*") -> str | Non
     return found[len(found) - 1].getPath().getName() if len(found) else None
 
 
+def usage(spark: SparkSession, path: str) -> Usage:
+    """The number and the size of the files under ``path``."""
+    system, location = _open(spark, path)
+    summary = system.getContentSummary(location)
+    return Usage(summary.getFileCount(), summary.getLength())
+
+
+def note_made(path: str) -> None:
+    """Record that this process has just created ``path``."""
+    _made.add(path)
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Delete ``path`` only if this process made it or a folder around it; say whether it did."""
+    parts = path.split("/")
+    for depth in range(len(parts), 0, -1):
+        if "/".join(parts[:depth]) in _made and ".." not in parts[depth:]:
+            system, location = _open(spark, path)
+            _made.discard(path)
+            return system.delete(location, True)
+    return False
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
     system, location = _open(spark, path)
@@ -55,6 +88,7 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
     if system.exists(location) or not system.rename(draft, location):
         system.delete(draft, False)
         raise FileExistsError(f"{path} was written by another job")
+    note_made(path)
 
 
 def publish_file(spark: SparkSession, finished: str, path: str) -> None:

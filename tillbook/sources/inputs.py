@@ -12,6 +12,7 @@ INPUT_SCHEMAS = {
     "header_names": schema.HEADER_NAME,
     "till_feed": schema.TILL_MESSAGE,
     "ledger_corrections": schema.CORRECTION,
+    "stock_counts": schema.STOCK_COUNT,
 }
 
 

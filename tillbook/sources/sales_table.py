@@ -1,20 +1,43 @@
-"""The sales table: its columns, its layout on storage and the lookups that the layout serves.
+"""The sales table: its columns, its layout on storage, and the corrections that it carries.
 
-Months are partitions, so a date filter opens only its own months. Within a file, rows are sorted
-by city, branch, category and payment method and cut into many row groups. Parquet's statistics
-and dictionaries then let a filter on those columns skip the groups without a match, which is the
-work that indexes do in a relational database.
+Months are partitions, so a date filter opens only its own months. A month is cut into many row
+groups, which Parquet's statistics and dictionaries let a filter skip; that is the work indexes do
+in a relational database. Rows are sorted by city and branch. From about 50,000 rows a month there
+are groups enough to divide them by payment method and category first, so those filters skip too.
+
+Corrections are published with the table's version, and follow one rule: until the next full load,
+a corrected invoice has just its winning correction's row, or none after a void, whatever else is
+loaded. New corrections are *pending*: they lie beside the files and every read applies them, so
+publishing them costs only their own size. ``settle`` later works them into the files that they
+touch. *Settled* ones are kept, to outrank older corrections and rows that are loaded again.
 """
 
+import dataclasses
 import datetime
+from collections.abc import Collection
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
 from tillbook.operators.cleaning import with_amounts
-from tillbook.schema import DAY, MOMENT, SALE, TEXT, WHOLE, record
-from tillbook.sources.tables import Table
+from tillbook.operators.corrections import newer_than, replacement_rows, winning_corrections
+from tillbook.operators.joins import common_keys
+from tillbook.operators.sizing import broadcast_if_small, measured
+from tillbook.schema import CORRECTION, DAY, MOMENT, SALE, TEXT, WHOLE, record
+from tillbook.session import checkpointed
+from tillbook.sources import files
+from tillbook.sources.catalog import checked_name, point_view
+from tillbook.sources.tables import (
+    FILE_OF_ROW,
+    Draft,
+    Partition,
+    Table,
+    Version,
+    folder_of,
+    partition_of,
+)
 
 # Where a row came from. ``source_id`` is then the number of its file, correction or message.
 FROM_LEDGER = "ledger"
@@ -25,12 +48,142 @@ FROM_TILL = "till"
 
 STORED_SALE = record(SALE, source=TEXT, source_id=WHOLE, received_at=MOMENT, sales_month=DAY)
 
+PENDING = "pending_corrections"
+SETTLED = "settled_corrections"
+
 _SORT_ORDER = ("city", "branch", "category", "payment_method")
 
+# A bucket of categories needs this many row groups for its payment methods and cities to skip any.
+_BLOCKS_PER_BUCKET = 16
+_CATEGORY_BUCKETS = (3, 64)
+
+
+class SalesTable(Table):
+    """A table of sales whose reads and writes keep its corrections in force."""
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The sales as they stand now, or some months of them, with all corrections applied."""
+        table = self.snapshot()
+        stored = Table.read(table, partitions)
+        if not table.correction_folders(PENDING):
+            return stored
+        pending = table._corrections(PENDING)
+        added = table._replacements(pending)
+        if partitions is not None:
+            added = added.where(_in_months(F.col("sales_month"), partitions))
+        untouched = stored.join(pending.select("invoice_id"), "invoice_id", "left_anti")
+        return untouched.unionByName(added)
+
+    def correction_folders(self, state: str) -> list[str]:
+        """The folders of the corrections that are ``PENDING`` or ``SETTLED``."""
+        return self.version().attached.get(state, [])
+
+    def with_corrections(self, corrections: DataFrame) -> Self:
+        """A snapshot in which those corrections are pending that outrank all known ones.
+
+        Other readers see them once the snapshot publishes, alone or together with a load.
+        """
+        table = self.snapshot()
+        winners = checkpointed(winning_corrections(corrections))
+        if table.correction_folders(PENDING) or table.correction_folders(SETTLED):
+            winners = checkpointed(newer_than(winners, table._corrections(PENDING, SETTLED)))
+        return dataclasses.replace(table, pinned=table._with_pending(table.version(), winners))
+
+    def correct(self, corrections: DataFrame) -> None:
+        """Put corrections in force, touching no stored sale. Doing so twice changes nothing."""
+        before = self.snapshot()
+        after = before.with_corrections(corrections).version()
+        if after != before.version():
+            self.publish(after.followed_by(after.folders))
+
+    def settle(self) -> int:
+        """Rewrite the files that hold an invoice with a pending correction; return their number.
+
+        No row changes, but reads no longer have to apply those corrections.
+        """
+        table = self.snapshot()
+        if not table.correction_folders(PENDING):
+            return 0
+        before, winners = table.version(), winning_corrections(table._corrections(PENDING))
+        settled = table._correction_store().draft(winners)
+        invoices = measured(settled.read().select("invoice_id"))
+        located = table.read_folders(before.folders, before.dropped_files, file=F.expr(FILE_OF_ROW))
+        hit = located.join(invoices.for_join(), "invoice_id", "left_semi").select("file").distinct()
+        outdated = sorted(file for (file,) in hit.collect())
+
+        stored, added = table.read_folders(outdated), table._replacements(settled.read())
+        staying = stored.join(invoices.for_join(), "invoice_id", "left_anti")
+        sized = table.measured_for(stored.unionByName(added))
+        if invoices.is_small:
+            rewritten = sized.draft(added, carried_over=staying)
+        else:
+            rewritten = sized.draft(staying.unionByName(added))
+        thinned = before.but(
+            dropped_files=before.dropped_files + outdated,
+            attached={SETTLED: table.correction_folders(SETTLED) + settled.folders},
+        )
+        table.publish(thinned.followed_by(table._folders_in_use(thinned) + rewritten.folders))
+        return len(outdated)
+
+    def share_as(self, name: str) -> None:
+        """Offer the table to plain SQL under a catalog name, which every later change follows."""
+        before = self.version()
+        self.publish(before.followed_by(before.folders).but(catalog_name=checked_name(name)))
 
-def sales_table(spark: SparkSession, path: str) -> Table:
+    def publish(self, version: Version) -> None:
+        """Publish ``version``, and then move the table's catalog name on to it."""
+        super().publish(version)
+        if version.catalog_name:
+            point_view(self, version, version.attached.get(PENDING, []))
+
+    def admitting(self, draft: Draft, version: Version) -> Version:
+        """Make settled corrections pending again where a load brings back or removes their rows."""
+        if not self.correction_folders(SETTLED):
+            return version
+        known = self._corrections(PENDING, SETTLED)
+        replaced = {partition_of(f) for f in set(self.version().folders) - set(version.folders)}
+        removed = known.where(~F.col("is_void") & _in_months(month_start("sale_date"), replaced))
+        invoices = common_keys(known, draft.read(), "invoice_id").union(removed.select("invoice_id"))
+        affected = known.join(broadcast_if_small(invoices), "invoice_id", "left_semi")
+        return self._with_pending(version, checkpointed(winning_corrections(affected)))
+
+    def _folders_in_use(self, version: Version) -> list[str]:
+        dropped = set(version.dropped_files)
+        emptied = {f for f in set(map(folder_of, dropped)) if self._files_in(f) <= dropped}
+        return [folder for folder in version.folders if folder not in emptied]
+
+    def _files_in(self, folder: str) -> set[str]:
+        names = files.names(self.spark, f"{self.path}/data/{folder}", "part-*")
+        return {f"{folder}/{name}" for name in names}
+
+    def _with_pending(self, version: Version, winners: DataFrame) -> Version:
+        if winners.isEmpty():
+            return version
+        folders = self.correction_folders(PENDING) + self._correction_store().draft(winners).folders
+        return version.but(attached=version.attached | {PENDING: folders})
+
+    def _correction_store(self) -> Table:
+        return Table(self.spark, self.path, CORRECTION, sort_by=["invoice_id"], pinned=Version())
+
+    def _corrections(self, *states: str) -> DataFrame:
+        folders = [folder for state in states for folder in self.correction_folders(state)]
+        return self._correction_store().read_folders(folders)
+
+    def _replacements(self, corrections: DataFrame) -> DataFrame:
+        rows = replacement_rows(winning_corrections(corrections))
+        return self._conformed(for_storage(rows, FROM_CORRECTION, "correction_id"))
+
+    def _clusters(self) -> list[Column]:
+        fewest, most = _CATEGORY_BUCKETS
+        buckets = int(min(self.partition_rows / self._block_rows() / _BLOCKS_PER_BUCKET, most))
+        if buckets < fewest:
+            return []
+        return [F.col("payment_method"), F.pmod(F.xxhash64("category"), F.lit(buckets))]
+
+
+def sales_table(spark: SparkSession, path: str) -> SalesTable:
     """The sales table at ``path``, whether or not it has been loaded yet."""
-    return Table(spark, path, STORED_SALE, "sales_month", _SORT_ORDER, derive=with_amounts)
+    return SalesTable(spark, path, STORED_SALE, "sales_month", _SORT_ORDER, derive=with_amounts)
 
 
 def for_storage(sales: DataFrame, source: str, source_id: str | None = None) -> DataFrame:
@@ -45,3 +198,7 @@ def sold_between(first: datetime.date, last: datetime.date) -> Column:
     """A filter for stored sales from ``first`` to ``last``, which also rules out other months."""
     in_months = F.col("sales_month").between(first.replace(day=1), last)
     return in_months & F.col("sale_date").between(first, last)
+
+
+def _in_months(month: Column, months: Collection[Partition]) -> Column:
+    return F.coalesce(month.cast(TEXT), F.lit("")).isin([name or "" for name in months])

@@ -5,18 +5,19 @@ loses the table and a reader can see half of it. Here every write goes to a new
 then published by a small numbered file that lists the folders making up the table::
 
     data/write=3f9c.../sales_month=2024-01-01/part-....parquet
-    versions/0000000007.json
+    versions/0000000/007.json
 
-Published files are never changed or deleted. A table takes one writer at a time: a write during
-which another was published fails and changes nothing.
+Published files are never changed; ``upkeep`` merges and expires them. A table takes one writer at
+a time: a write during which another was published fails and changes nothing.
 """
 
 import dataclasses
 import math
+import time
 import uuid
-from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,13 @@ from tillbook.sources import files
 # A partition is named by its date as yyyy-MM-dd, or by None for rows without one.
 Partition = str | None
 
-# Filters skip whole Parquet row groups, so a write is cut into many, within these lengths.
-_WANTED_BLOCKS = 1_000
+# The file that a row of a partitioned table lies in, named as versions name it.
+FILE_OF_ROW = "substring_index(_metadata.file_path, '/', -3)"
+
+# Filters skip whole Parquet row groups, so a partition is cut into many, within these lengths.
+_WANTED_BLOCKS = 128
 _BLOCK_ROWS = (1_000, 100_000)
+_USUAL_PARTITIONS = 24
 
 # A write is shared among all cores, as far as each task's part stays within these sizes.
 _TASK_BYTES = (2 * 1024**2, 128 * 1024**2)
@@ -46,8 +51,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Version:
     """One published state of a table.
 
-    ``progress`` holds how far each of its inputs has been taken in. It is published together
-    with the rows, which is what lets a job recognise work that it has already done.
+    Its rows are those of ``folders``, less the ``dropped_files`` in them. ``attached`` names
+    further lists of folders that change together with the rows. ``progress`` holds how far each
+    input has been taken in, which is what lets a job recognise work that it has already done.
     ``generation`` counts how often the whole content has been replaced.
     """
 
@@ -55,14 +61,31 @@ class Version:
     generation: int = 0
     folders: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
+    dropped_files: list[str] = field(default_factory=list)
+    compacted: list[str] = field(default_factory=list)
+    attached: dict[str, list[str]] = field(default_factory=dict)
+    catalog_name: str | None = None
+    published_at: float = 0.0
 
-    def followed_by(self, folders: list[str], progress: Mapping[str, int]) -> "Version":
+    def followed_by(self, folders: list[str], progress: Mapping[str, int] | None = None) -> Self:
         """The next state within the same generation."""
-        return Version(self.number + 1, self.generation, folders, {**self.progress, **progress})
+        live = set(folders)
+        return self.but(
+            number=self.number + 1,
+            folders=folders,
+            progress={**self.progress, **(progress or {})},
+            dropped_files=[file for file in self.dropped_files if folder_of(file) in live],
+            compacted=[folder for folder in self.compacted if folder in live],
+        )
 
     def replaced_by(self, folders: list[str]) -> "Version":
         """The first state of the next generation."""
-        return Version(self.number + 1, self.generation + 1, folders)
+        first = Version(self.number + 1, self.generation + 1, folders)
+        return first.but(catalog_name=self.catalog_name)
+
+    def but(self, **changes: object) -> Self:
+        """The same state with some fields changed."""
+        return dataclasses.replace(self, **changes)
 
 
 @dataclass(frozen=True)
@@ -70,7 +93,7 @@ class Table:
     """A table at ``path``, optionally partitioned by a date column and sorted in each file.
 
     ``derive`` fills in the columns that follow from the others. It runs last, so that they add
-    nothing to the shuffle and the sort. ``snapshot`` and ``sized_for`` set the last two fields.
+    nothing to the shuffle and the sort. ``snapshot`` and ``sized_for`` set the last three fields.
     """
 
     spark: SparkSession
@@ -81,35 +104,64 @@ class Table:
     derive: Callable[[DataFrame], DataFrame] | None = None
     pinned: Version | None = None
     rows_to_write: float = math.inf
+    partition_rows: float = math.inf
 
-    def snapshot(self) -> "Table":
+    def snapshot(self) -> Self:
         """The table as it is now, for a change that depends on what it reads.
 
         Reads do not see later writes, and the change fails if there has been one.
         """
         return dataclasses.replace(self, pinned=self.version())
 
-    def sized_for(self, row_count: int) -> "Table":
+    def sized_for(self, row_count: int, partitions: float = _USUAL_PARTITIONS) -> Self:
         """The table for a write of about this many rows. Otherwise a very large one is assumed."""
-        return dataclasses.replace(self, rows_to_write=row_count)
+        sizes = {"rows_to_write": row_count, "partition_rows": row_count / partitions}
+        return dataclasses.replace(self, **sizes)
+
+    def measured_for(self, rows: DataFrame) -> Self:
+        """``sized_for`` these rows, judged by the size of the partition that a typical one is in."""
+        count = F.col("count").cast("double")
+        per_partition = rows.groupBy(*self._partition_columns).count()
+        total, squares = per_partition.agg(F.sum(count), F.sum(count * count)).first()
+        return self.sized_for(int(total), total * total / squares) if total else self.sized_for(0)
 
     def version(self) -> Version:
         """The latest published state; number 0, without rows, if nothing was published yet."""
-        if self.pinned:
-            return self.pinned
-        name = files.last_name(self.spark, f"{self.path}/versions", "*.json")
-        if name is None:
+        return self.pinned or self.version_numbered(self._latest_number())
+
+    def version_numbered(self, number: int) -> Version:
+        """Any state that has not expired."""
+        if not number:
             return Version()
-        return Version(**files.read_json(self.spark, f"{self.path}/versions/{name}"))
+        return Version(**files.read_json(self.spark, self.version_file(number)))
+
+    def version_file(self, number: int) -> str:
+        """A folder takes a thousand versions, so finding the latest never lists them all."""
+        return f"{self.path}/versions/{number // 1000:07}/{number % 1000:03}.json"
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows published now, or some partitions of them. Later writes don't change them."""
-        folders = self.version().folders
-        return self._read([f for f in folders if partitions is None or _partition(f) in partitions])
+        version = self.version()
+        wanted = [f for f in version.folders if partitions is None or partition_of(f) in partitions]
+        return self.read_folders(wanted, version.dropped_files)
+
+    def read_folders(
+        self, folders: Sequence[str], without: Sequence[str] = (), **further: Column
+    ) -> DataFrame:
+        """The rows that lie in some folders or files, leaving out the files ``without``."""
+        if not folders:
+            nothing = self._conformed(self.spark.range(0).select())
+            return nothing.withColumns(dict.fromkeys(further, F.lit(None).cast(TEXT)))
+        data = f"{self.path}/data"
+        reader = self.spark.read.schema(record(self.schema, write=TEXT)).option("basePath", data)
+        rows = reader.parquet(*(f"{data}/{folder}" for folder in folders))
+        if without:
+            rows = rows.where(f"NOT {is_among(FILE_OF_ROW, without)}")
+        return rows.select(*self.schema.names, *(value.alias(c) for c, value in further.items()))
 
     def partitions(self) -> set[Partition]:
-        """The partitions that hold rows."""
-        return {_partition(folder) for folder in self.version().folders}
+        """The partitions that hold files."""
+        return {partition_of(folder) for folder in self.version().folders}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong to. The calendar bounds their number."""
@@ -122,13 +174,18 @@ class Table:
         """Write ``rows`` in the table's layout, without publishing them yet.
 
         ``carried_over`` are further rows, read from this table and not shuffled since. They are
-        written as they lie, which saves shuffling and sorting a large table for a few changes.
+        written as they lie, which saves shuffling and sorting large files for a few changes.
         """
         table, rows = self.snapshot(), self._arranged(rows)
         if carried_over is not None:
             rows = self._conformed(carried_over).union(rows)
         return Draft(table, table._write(rows))
 
+    def draft_as_they_lie(self, rows: DataFrame) -> "Draft":
+        """Like ``draft`` without a shuffle, for rows that come in well-sized partitions."""
+        table = self.snapshot()
+        return Draft(table, table._write(self._conformed(rows)))
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         self.draft(rows).replace_all()
@@ -157,47 +214,44 @@ class Table:
             rows = unchanged.union(table._conformed(rows))
         table.replace_partitions(rows, touched)
 
-    def compact(self, max_writes: int = 1) -> set[Partition]:
-        """Rewrite the partitions that are spread over more than ``max_writes``, and return them.
+    def publish(self, version: Version) -> None:
+        """Make ``version`` the table's state. It fails unless it follows the latest one."""
+        if self._latest_number() >= version.number:
+            raise FileExistsError(f"{self.path} was changed by another job")
+        content = dataclasses.asdict(version.but(published_at=time.time()))
+        files.create_json(self.spark, self.version_file(version.number), content)
 
-        Every append adds files. Compacting merges and sorts them again and changes no row.
-        """
-        table = self.snapshot()
-        writes = Counter(_partition(folder) for folder in table.version().folders)
-        scattered = {partition for partition, count in writes.items() if count > max_writes}
-        if scattered:
-            rows = table.read(scattered)
-            table.sized_for(rows.count()).replace_partitions(rows, scattered)
-        return scattered
-
-    def superseded_folders(self) -> list[str]:
-        """Writes of which nothing is published any more, for a retention job to expire."""
-        live = {folder.partition("/")[0] for folder in self.version().folders}
-        writes = files.names(self.spark, f"{self.path}/data", "write=*")
-        return [f"{self.path}/data/{write}" for write in writes if write not in live]
+    def admitting(self, draft: "Draft", version: Version) -> Version:
+        """The state to publish when ``version`` brings in the new rows of ``draft``."""
+        return version
 
     @property
     def _partition_columns(self) -> list[str]:
         return [self.partition_by] if self.partition_by else []
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self._conformed(self.spark.range(0).select())
-        data = f"{self.path}/data"
-        reader = self.spark.read.schema(record(self.schema, write=TEXT)).option("basePath", data)
-        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).select(self.schema.names)
+    def _latest_number(self) -> int:
+        for thousands in reversed(files.names(self.spark, f"{self.path}/versions")):
+            if name := files.last_name(self.spark, f"{self.path}/versions/{thousands}", "*.json"):
+                return int(thousands + name.removesuffix(".json"))
+        return 0
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         values = dict.fromkeys(self.schema.names, "NULL") | {c: f"`{c}`" for c in rows.columns}
         kinds = {column.name: column.dataType.simpleString() for column in self.schema}
         return rows.selectExpr(*(f"cast({values[c]} AS {kinds[c]}) AS `{c}`" for c in kinds))
 
+    def _clusters(self) -> list[Column]:
+        """What divides a partition's rows ahead of their sort order."""
+        return []
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rows in the table's layout. Rebalancing splits a hot partition and packs small ones."""
-        rows = self._conformed(rows).hint("rebalance", *self._partition_columns)
+        clusters = {f"cluster_{n}": value for n, value in enumerate(self._clusters())}
+        together = [*self._partition_columns, *clusters]
+        rows = self._conformed(rows).withColumns(clusters).hint("rebalance", *together)
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*self._partition_columns, *self.sort_by)
-        return rows
+            rows = rows.sortWithinPartitions(*together, *self.sort_by)
+        return rows.select(self.schema.names)
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write to a new folder, and return the folders that now hold the rows."""
@@ -207,13 +261,14 @@ class Table:
         writer = writer.option("parquet.block.row.count.limit", self._block_rows())
         with configured(rows.sparkSession, self._task_size()):
             writer.partitionBy(*self._partition_columns).parquet(target)
+        files.note_made(target)
         if self.partition_by is None:
             return [write]
         partitions = files.names(self.spark, target, f"{self.partition_by}=*")
         return [f"{write}/{name}" for name in partitions]
 
     def _block_rows(self) -> int:
-        return _within(_BLOCK_ROWS, self.rows_to_write / _WANTED_BLOCKS)
+        return _within(_BLOCK_ROWS, self.partition_rows / _WANTED_BLOCKS)
 
     def _task_size(self) -> dict[str, str]:
         """A file's overhead shrinks with the tasks, or a scan would pack large files together."""
@@ -224,10 +279,6 @@ class Table:
             "spark.sql.files.openCostInBytes": str(task_bytes // _FILES_PER_TASK),
         }
 
-    def _publish(self, version: Version) -> None:
-        path = f"{self.path}/versions/{version.number:010}.json"
-        files.create_json(self.spark, path, dataclasses.asdict(version))
-
 
 @dataclass(frozen=True)
 class Draft:
@@ -236,34 +287,52 @@ class Draft:
     table: Table
     folders: list[str]
 
+    def read(self) -> DataFrame:
+        """The drafted rows."""
+        return self.table.read_folders(self.folders)
+
     def split_off(self, partition: Partition) -> tuple[DataFrame, "Draft"]:
         """The rows of one partition, and the draft without them."""
-        apart = [folder for folder in self.folders if _partition(folder) == partition]
+        apart = [folder for folder in self.folders if partition_of(folder) == partition]
         others = [folder for folder in self.folders if folder not in apart]
-        return self.table._read(apart), Draft(self.table, others)
+        return self.table.read_folders(apart), Draft(self.table, others)
 
     def replace_all(self) -> None:
         """Publish the draft as the whole content of the table."""
-        self.table._publish(self.table.version().replaced_by(self.folders))
+        self.table.publish(self.table.version().replaced_by(self.folders))
 
     def append(self, **progress: int) -> None:
         """Publish the draft in addition to what the table holds."""
-        before = self.table.version()
-        self.table._publish(before.followed_by(before.folders + self.folders, progress))
+        self._publish_beside(self.table.version().folders, progress)
 
     def replace_partitions(self, also: Collection[Partition] = (), **progress: int) -> None:
         """Publish the draft in place of the partitions it has rows in, and of ``also`` these."""
-        before = self.table.version()
-        replaced = {_partition(folder) for folder in self.folders} | set(also)
-        staying = [folder for folder in before.folders if _partition(folder) not in replaced]
-        self.table._publish(before.followed_by(staying + self.folders, progress))
+        replaced = {partition_of(folder) for folder in self.folders} | set(also)
+        before = self.table.version().folders
+        self._publish_beside([f for f in before if partition_of(f) not in replaced], progress)
 
+    def _publish_beside(self, staying: list[str], progress: Mapping[str, int]) -> None:
+        version = self.table.version().followed_by(staying + self.folders, progress)
+        self.table.publish(self.table.admitting(self, version))
 
-def _partition(folder: str) -> Partition:
+
+def partition_of(folder: str) -> Partition:
+    """The partition whose rows a folder of a version holds."""
     value = folder.partition("/")[2].partition("=")[2]
     return None if value in ("", _NULL_PARTITION) else value
 
 
+def folder_of(file: str) -> str:
+    """The folder that a file of a version lies in."""
+    return file.rpartition("/")[0]
+
+
+def is_among(value: str, names: Iterable[str]) -> str:
+    """SQL for whether a value is one of some names of folders or files, which need no escaping."""
+    listed = ", ".join(f"'{name}'" for name in names)
+    return f"({value} IN ({listed}))" if listed else "false"
+
+
 def _within(bounds: tuple[int, int], value: float) -> int:
     least, most = bounds
     return int(min(max(value, least), most))

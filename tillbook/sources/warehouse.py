@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.session import work_folder
-from tillbook.sources.sales_table import sales_table
+from tillbook.sources.sales_table import SalesTable, sales_table
 from tillbook.sources.tables import Table
 
 
@@ -23,10 +23,16 @@ class Warehouse:
         return cls(spark, work_folder(spark, "warehouse"))
 
     @property
-    def sales(self) -> Table:
+    def sales(self) -> SalesTable:
         """The sales table."""
         return sales_table(self.spark, f"{self.root}/tables/sales")
 
+    def loaded_sales(self) -> SalesTable:
+        """The sales table. If it was never loaded this fails, so a wrong path gives no reports."""
+        if not self.sales.version().number:
+            raise FileNotFoundError(f"no sales table has been loaded at {self.sales.path}")
+        return self.sales
+
     @property
     def cleaned_csv(self) -> str:
         """The folder of CSV files that holds the cleaned transactions."""

@@ -24,21 +24,16 @@ LATE = "late"
 EARLY = "early"
 UNTIMED = "untimed"
 
-# The time of arrival is the same in every copy. As part of the key it lets a watermark free state.
 _MESSAGE_KEY = ["message_id", "received_at"]
 
 
-def read_till_feed(
-    spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES, forget_after: str | None = None
-) -> DataFrame:
+def read_till_feed(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Till messages from Parquet files as they appear at ``path``.
 
-    A repeat is recognised however late it comes, at the price of one small key of state for each
-    message. ``forget_after``, such as ``"30 days"``, sets a watermark that lets older keys go;
-    messages first received before it are then ignored.
+    There is no watermark: a message counts and a repeat is recognised however late they come, at
+    the price of one small key of state for each message.
     """
-    messages = _read_files(spark, path, TILL_MESSAGE, batch_bytes)
-    return messages.withWatermark("received_at", forget_after) if forget_after else messages
+    return _read_files(spark, path, TILL_MESSAGE, batch_bytes)
 
 
 def read_correction_feed(

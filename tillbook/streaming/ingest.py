@@ -7,18 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators import cleaning
-from tillbook.plans.corrections import (
-    apply_journal,
-    ignored_corrections,
-    journal,
-    record_corrections,
-)
+from tillbook.plans.corrections import ignored_corrections, merge_corrections
 from tillbook.schema import FIELDS, TEXT, TILL_MESSAGE, WHOLE, record
-from tillbook.sources.sales_table import FROM_TILL, for_storage
+from tillbook.sources.sales_table import FROM_TILL, PENDING, for_storage
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.feeds import first_deliveries
-from tillbook.streaming.runner import MAX_WRITES, append_once, start
+from tillbook.streaming.runner import MAX_WRITES, append_once, start, tidy
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +22,6 @@ BATCH_COUNTS = record(
     batch=WHOLE, rows_in=WHOLE, rows_kept=WHOLE, rows_dropped=WHOLE, rows_malformed=WHOLE
 )
 
-BATCHES_PER_REWRITE = 20
-
 
 def rejected_messages(warehouse: Warehouse) -> Table:
     """The malformed till messages as they came, each with its reason."""
@@ -59,23 +52,19 @@ def clean_and_load(
 
 
 def apply_corrections(
-    corrections: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    batches_per_rewrite: int = BATCHES_PER_REWRITE,
+    corrections: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> list[StreamingQuery]:
     """Apply corrections to the sales table as they arrive, in whatever order.
 
-    A batch is in force for ``current_sales`` as soon as it is in the journal. A few corrections
-    can touch every month, so the table's own files are rewritten with the first batch and then
-    only every ``batches_per_rewrite``. Both steps can be repeated without effect.
+    Every reader sees a batch as soon as it is handled, at a cost that follows the batch, and a
+    replayed batch changes nothing. Many batches are now and then settled into the table's files.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        record_corrections(batch, warehouse)
-        if number % batches_per_rewrite == 0:
-            journal(warehouse).compact(MAX_WRITES)
-            ignored_corrections(warehouse).compact(MAX_WRITES)
-            apply_journal(warehouse)
+        merge_corrections(batch, warehouse)
+        tidy(ignored_corrections(warehouse))
+        if len(warehouse.sales.correction_folders(PENDING)) > MAX_WRITES:
+            warehouse.sales.settle()
+        log.info("batch %d of corrections applied", number)
 
     return [start(corrections, warehouse.state("corrections"), apply, every)]

@@ -10,7 +10,7 @@ from tillbook.functions.dates import utc_day, utc_midnight
 from tillbook.functions.exact import ratio
 from tillbook.functions.parsing import read_date, read_text
 from tillbook.operators.cleaning import clean
-from tillbook.operators.sizing import measured
+from tillbook.operators.sizing import broadcast_if_small
 from tillbook.schema import DAY, PRICE, TEXT, WHOLE, record
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
@@ -111,12 +111,11 @@ def price_check(
 ) -> list[StreamingQuery]:
     """List sales priced outside anything that their category fetched in ``known_sales``.
 
-    The price ranges are worked out once, when the stream starts. If they can be broadcast, sound
-    prices are dropped as they are read, and only suspect messages need to be remembered. If not,
-    they are joined to finished batches, where adaptive execution can split a hot category.
+    The price ranges are worked out once, when the stream starts, and joined to finished batches.
+    What the stream remembers therefore does not depend on them.
     """
     stream, price = "price_check", F.col("unit_price")
-    ranges = measured(
+    ranges = broadcast_if_small(
         known_sales.groupBy("category").agg(
             F.min(price).alias("min_known_price"), F.max(price).alias("max_known_price")
         )
@@ -127,14 +126,11 @@ def price_check(
         .when(price > F.col("max_known_price"), "above")
     )
 
-    def findings(sales: DataFrame) -> DataFrame:
-        compared = sales.join(ranges.for_join(), "category", "left")
-        return compared.withColumn("finding", finding).where(F.col("finding").isNotNull())
-
     def report(batch: DataFrame, number: int) -> None:
-        append_once(price_finding_table(warehouse), findings(batch), stream, number)
+        compared = batch.join(ranges, "category", "left").withColumn("finding", finding)
+        findings = compared.where(F.col("finding").isNotNull())
+        append_once(price_finding_table(warehouse), findings, stream, number)
 
     sales = clean(messages).where(F.col("category").isNotNull())
-    suspects = findings(sales) if ranges.is_small else sales
-    once = first_deliveries(suspects, "branch", "category", "unit_price")
+    once = first_deliveries(sales, "branch", "category", "unit_price")
     return [start(once, warehouse.state(stream), report, every)]

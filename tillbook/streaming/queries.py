@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.exact import as_doubles
-from tillbook.plans.corrections import apply_journal
 from tillbook.plans.load import load_ledger
 from tillbook.schema import OUTLET, SALE
 from tillbook.sources.inputs import input_path, read_ledger
@@ -33,7 +32,6 @@ def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     load_ledger(read_ledger(spark, data_dir), warehouse)
     feed = read_correction_feed(spark, input_path(data_dir, "ledger_corrections"))
     await_all(ingest.apply_corrections(feed, warehouse))
-    apply_journal(warehouse)
     figures = [
         F.count("*").alias("row_count"),
         F.count_if(F.col("source") == FROM_CORRECTION).alias("corrected_rows"),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.session import configured, runs_in_one_process
+from tillbook.sources import upkeep
 from tillbook.sources.tables import Table
 
 # Every batch adds files to a table. A partition is compacted when more batches than this have.
@@ -67,7 +68,13 @@ def append_once(table: Table, rows: DataFrame, stream: str, batch: int) -> None:
     """Append a batch's rows, unless an earlier attempt already did."""
     if is_new(table, stream, batch):
         table.append(rows, **{stream: batch})
-        table.compact(MAX_WRITES)
+        tidy(table)
+
+
+def tidy(table: Table) -> None:
+    """Merge the latest batches' small files once they are many, and free what earlier merges left."""
+    if upkeep.compact(table, MAX_WRITES):
+        upkeep.expire(table, upkeep.RETENTION)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
