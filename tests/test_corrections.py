@@ -22,6 +22,7 @@ from tillbook.plans import corrections, incremental
 from tillbook.plans.deliveries import load_delivery
 from tillbook.plans.load import load_ledger
 from tillbook.schema import CORRECTION
+from tillbook.sources import sales_table
 from tillbook.sources.export_files import read_lines, standard_header_names
 from tillbook.sources.sales_table import PENDING
 
@@ -103,6 +104,15 @@ def test_settling_one_correction_leaves_the_other_files_of_its_month(spark, load
     assert_holds(loaded.sales.read(["2023-01-01"]), january)
 
 
+@pytest.mark.parametrize("limit", ["MAX_PENDING_BATCHES", "MAX_PENDING_CORRECTIONS"])
+def test_too_many_pending_corrections_are_settled_at_once(loaded, monkeypatch, limit):
+    monkeypatch.setattr(sales_table, limit, 1)
+    for invoice, pending_batches in ((1, 1), (2, 0)):
+        merge(loaded, void(invoice, invoice))
+        assert len(loaded.sales.correction_folders(PENDING)) == pending_batches
+    assert_holds(loaded.sales.read(), UNTOUCHED)
+
+
 def test_a_replayed_or_outranked_correction_publishes_nothing(loaded):
     merge(loaded, void(1, 1, day=5))
     loaded.sales.settle()

@@ -38,6 +38,8 @@ def merge_corrections(corrections: DataFrame, warehouse: Warehouse) -> None:
     """
     set_aside_ignored(corrections, warehouse)
     warehouse.sales.correct(corrections)
+    if warehouse.sales.needs_settling():
+        warehouse.sales.settle()
 
 
 def set_aside_ignored(corrections: DataFrame, warehouse: Warehouse) -> None:

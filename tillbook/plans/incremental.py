@@ -67,6 +67,8 @@ def refresh_incrementally(
         _replace_months(raw, corrected, warehouse)
     elif corrections is not None:
         table.correct(corrections)
+    if table.needs_settling():
+        table.settle()
     write_reports(build_reports(table.read(), list(REPORTS.values())), warehouse)
 
 

@@ -51,6 +51,10 @@ STORED_SALE = record(SALE, source=TEXT, source_id=WHOLE, received_at=MOMENT, sal
 PENDING = "pending_corrections"
 SETTLED = "settled_corrections"
 
+# Within these limits, Spark finds the pending invoices small enough to broadcast to every read.
+MAX_PENDING_BATCHES = 500
+MAX_PENDING_CORRECTIONS = 1_000_000
+
 _SORT_ORDER = ("city", "branch", "category", "payment_method")
 
 # A bucket of categories needs this many row groups for its payment methods and cities to skip any.
@@ -96,6 +100,13 @@ class SalesTable(Table):
         if after != before.version():
             self.publish(after.followed_by(after.folders))
 
+    def needs_settling(self) -> bool:
+        """Whether so many corrections are pending that applying them would slow reads down."""
+        batches = len(self.correction_folders(PENDING))
+        return batches > MAX_PENDING_BATCHES or (
+            batches > 0 and self._corrections(PENDING).count() > MAX_PENDING_CORRECTIONS
+        )
+
     def settle(self) -> int:
         """Rewrite the files that hold an invoice with a pending correction; return their number.
 
@@ -107,9 +118,7 @@ class SalesTable(Table):
         before, winners = table.version(), winning_corrections(table._corrections(PENDING))
         settled = table._correction_store().draft(winners)
         invoices = measured(settled.read().select("invoice_id"))
-        located = table.read_folders(before.folders, before.dropped_files, file=F.expr(FILE_OF_ROW))
-        hit = located.join(invoices.for_join(), "invoice_id", "left_semi").select("file").distinct()
-        outdated = sorted(file for (file,) in hit.collect())
+        outdated = table._files_with(invoices.for_join())
 
         stored, added = table.read_folders(outdated), table._replacements(settled.read())
         staying = stored.join(invoices.for_join(), "invoice_id", "left_anti")
@@ -143,10 +152,19 @@ class SalesTable(Table):
         known = self._corrections(PENDING, SETTLED)
         replaced = {partition_of(f) for f in set(self.version().folders) - set(version.folders)}
         removed = known.where(~F.col("is_void") & _in_months(month_start("sale_date"), replaced))
-        invoices = common_keys(known, draft.read(), "invoice_id").union(removed.select("invoice_id"))
-        affected = known.join(broadcast_if_small(invoices), "invoice_id", "left_semi")
+        brought_back = common_keys(known, draft.read(), "invoice_id")
+        invoices = broadcast_if_small(brought_back.union(removed.select("invoice_id")))
+        affected = known.join(invoices, "invoice_id", "left_semi")
         return self._with_pending(version, checkpointed(winning_corrections(affected)))
 
+    def _files_with(self, invoices: DataFrame) -> list[str]:
+        """Only invoice numbers are read, and only from row groups within the invoices' range."""
+        number, version = F.col("invoice_id"), self.version()
+        in_range = number.between(*invoices.agg(F.min(number), F.max(number)).first())
+        rows = self.read_folders(version.folders, version.dropped_files, file=F.expr(FILE_OF_ROW))
+        found = rows.where(in_range).join(invoices, "invoice_id", "left_semi")
+        return sorted(file for (file,) in found.select("file").distinct().collect())
+
     def _folders_in_use(self, version: Version) -> list[str]:
         dropped = set(version.dropped_files)
         emptied = {f for f in set(map(folder_of, dropped)) if self._files_in(f) <= dropped}

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.operators import cleaning
 from tillbook.plans.corrections import ignored_corrections, merge_corrections
 from tillbook.schema import FIELDS, TEXT, TILL_MESSAGE, WHOLE, record
-from tillbook.sources.sales_table import FROM_TILL, PENDING, for_storage
+from tillbook.sources.sales_table import FROM_TILL, for_storage
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.feeds import first_deliveries
-from tillbook.streaming.runner import MAX_WRITES, append_once, start, tidy
+from tillbook.streaming.runner import append_once, start, tidy
 
 log = logging.getLogger(__name__)
 
@@ -63,8 +63,6 @@ def apply_corrections(
     def apply(batch: DataFrame, number: int) -> None:
         merge_corrections(batch, warehouse)
         tidy(ignored_corrections(warehouse))
-        if len(warehouse.sales.correction_folders(PENDING)) > MAX_WRITES:
-            warehouse.sales.settle()
         log.info("batch %d of corrections applied", number)
 
     return [start(corrections, warehouse.state("corrections"), apply, every)]
