@@ -100,11 +100,12 @@ def test_a_branchs_payment_mix_stands_beside_the_networks(run):
 
 
 def test_a_branch_needs_thirty_ratings_to_lead_or_lag(run):
-    rows = [sale(branch="A", rating=9), sale(branch=None, rating=9), sale(branch="C", rating=3)] * 30
+    rows = [sale(branch=name, rating=score) for name, score in (("A", 9), (None, 9), ("C", 3))] * 30
     rows += [sale(branch="D", rating=1)] * 29 + [sale(branch="D", rating=None)]
-    found = run("rating_leaders_and_laggards", rows, "side", "position", "branch", "network_avg_rating")
+    columns = ("side", "position", "branch", "network_avg_rating")
+    found = run("rating_leaders_and_laggards", rows, *columns)
     sides = {"leader": [None, "A", "C"], "laggard": ["C", None, "A"]}
-    expected = [(s, *place, 659 / 119) for s, names in sides.items() for place in enumerate(names, 1)]
+    expected = [(side, *place, 659 / 119) for side in sides for place in enumerate(sides[side], 1)]
     assert_same_rows(found, expected)
 
 
@@ -151,7 +152,7 @@ def test_ranks_by_volume_and_margin_are_shared_or_null(run):
 
 def test_seasonality_counts_months_without_sales_as_zero(run):
     units = {"2022-01-31": 4, "2023-01-01": 6, "2022-06-15": 3}
-    found = run("category_seasonality", [sale(sale_date=day, quantity=n) for day, n in units.items()])
+    found = run("category_seasonality", [sale(sale_date=day, quantity=units[day]) for day in units])
     busy = {1: (2, 5.0, 5.0), 6: (1, 3.0, 3.0)}
     assert_same_rows(found, [("Tea", m, *busy.get(m, (1, 0.0, 0.0))) for m in range(1, 13)])
 
@@ -164,7 +165,8 @@ def test_the_bridge_needs_positive_units_in_neighbouring_years(run):
 
 def test_a_price_point_is_frequent_from_a_thousandth_of_the_rows(run):
     rows = [sale()] * 2996 + [sale(category=None)] * 3 + [sale(unit_price="10.01")]
-    assert_same_rows(run("frequent_price_points", rows), [("Tea", 10, 2996, 3000), (None, 10, 3, 3000)])
+    expected = [("Tea", 10, 2996, 3000), (None, 10, 3, 3000)]
+    assert_same_rows(run("frequent_price_points", rows), expected)
 
 
 def test_alike_cities_go_by_their_commonest_spelling(run):
@@ -183,9 +185,11 @@ def test_orders_come_in_whole_cases_and_only_for_trading_branches(run):
 
     days = ("2023-06-01", "2023-06-02")
     rows = [sale(category=c, quantity=2, sale_date=d) for c in ("Tea", "Oil", "Rice") for d in days]
-    rows += [sale(branch="Open", sale_date="2023-03-05"), sale(branch="Shut", sale_date="2023-03-04")]
+    rows += [sale(branch="Open", sale_date="2023-03-05")]
+    rows += [sale(branch="Shut", sale_date="2023-03-04")]
     counts = [count(1, "Tea", on_hand=99), *[count(2, "Tea")] * 2, count(3, "Tea", on_hand=None)]
-    counts += [count(4, "Oil", on_order=11), count(5, "Tea", branch="Open", on_hand=-3, case_units=0)]
+    counts += [count(4, "Oil", on_order=11)]
+    counts += [count(5, "Tea", branch="Open", on_hand=-3, case_units=0)]
     counted_on = datetime.date(2023, 6, 1)
     expected = [
         ("B1", "Tea", 14.0, counted_on, 2.0, 3.0, 12, "order"),
@@ -207,7 +211,8 @@ def test_the_calendar_dimension_has_every_day_and_one_for_undated_sales(run):
 def test_unreadable_times_have_a_null_hour_in_an_analysts_sql(run):
     times = ["9:05:00", "09:05:00", "23:59:59", "24:00:00", "closed", "9:05:00\n", None]
     found = run("sql_sale_hour_report", [sale(sale_time=time) for time in times])
-    assert_same_rows(found, [("Monday", hour, n, 10.0 * n) for hour, n in ((9, 2), (23, 1), (None, 4))])
+    counts = {9: 2, 23: 1, None: 4}
+    assert_same_rows(found, [("Monday", hour, n, 10.0 * n) for hour, n in counts.items()])
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

@@ -100,7 +100,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Load an export and write all fourteen reports, or resume a run that was stopped."""
-    refresh.run_refresh(args.export, args.warehouse, args.stop_after, args.ignore_case, args.multi_line)
+    options = {"ignore_case": args.ignore_case, "multi_line": args.multi_line}
+    refresh.run_refresh(args.export, args.warehouse, args.stop_after, **options)
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -166,7 +167,8 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     """Settle corrections, merge the sales table's small files and list what may be removed."""
     retention = datetime.timedelta(days=args.retention_days)
     expiry = maintenance.maintain_sales(args.warehouse, retention, args.max_writes)
-    print("The table no longer needs these paths, which earlier runs wrote:", *expiry.left, sep="\n")
+    print("The table no longer needs these paths, which earlier runs wrote:")
+    print(*expiry.left, sep="\n")
 
 
 def _share(spark: SparkSession, args: Arguments) -> None:

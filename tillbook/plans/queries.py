@@ -280,8 +280,9 @@ def replenishment_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the order list and the list of uncounted stock, and return the rows of both."""
     warehouse, counts = Warehouse.scratch(spark), read_input(spark, data_dir, "stock_counts")
     replenishment.plan_orders(read_ledger(spark, data_dir), counts, warehouse)
-    orders, uncounted = replenishment.order_list(warehouse), replenishment.uncounted_stock(warehouse)
-    return as_doubles(orders.read().unionByName(uncounted.read(), allowMissingColumns=True))
+    orders = replenishment.order_list(warehouse).read()
+    uncounted = replenishment.uncounted_stock(warehouse).read()
+    return as_doubles(orders.unionByName(uncounted, allowMissingColumns=True))
 
 
 def dashboard_model_job(spark: SparkSession, data_dir: str) -> DataFrame:

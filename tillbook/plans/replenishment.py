@@ -35,6 +35,7 @@ def uncounted_stock(warehouse: Warehouse) -> Table:
 
 def plan_orders(sales: DataFrame, counts: DataFrame, warehouse: Warehouse) -> None:
     """Replace both lists from the sales and the branches' stock counts."""
-    orders, uncounted = checkpointed(replenishment_orders(sales, counts)), F.col("status") == UNCOUNTED
+    orders = checkpointed(replenishment_orders(sales, counts))
+    uncounted = F.col("status") == UNCOUNTED
     order_list(warehouse).replace(orders.where(~uncounted))
     uncounted_stock(warehouse).replace(orders.where(uncounted))

@@ -105,7 +105,8 @@ def _key(columns: Sequence[str]) -> Column:
 
 def _calendar(trading_days: DataFrame) -> DataFrame:
     day = F.col("sale_date")
-    span = trading_days.agg(F.sequence(F.min(F.unix_date(day)), F.max(F.unix_date(day))).alias("days"))
+    first, last = F.unix_date(F.min(day)), F.unix_date(F.max(day))
+    span = trading_days.agg(F.sequence(first, last).alias("days"))
     dated = span.select(F.explode("days").alias("day")).select(F.date_from_unix_date("day"))
     days = trading_days.where(day.isNull()).union(dated)
     return days.withColumns(

@@ -55,7 +55,8 @@ def replenishment_orders(
     trading = daily.where(recent).select("branch").distinct()
     points = _reorder_points(daily, ["branch"], lead_days, service_level)
 
-    shortfall = F.greatest(F.ceil(F.round("reorder_point", 6).cast("decimal(30,6)") - position), F.lit(0))
+    level = F.col("reorder_point").cast("decimal(30,6)")
+    shortfall = F.greatest(F.ceil(level - position), F.lit(0))
     units = (shortfall + F.pmod(-shortfall, F.greatest("case_units", F.lit(1)))).cast("bigint")
     status = F.when(position.isNull(), UNCOUNTED).when(units > 0, "order").otherwise("enough")
     wanted = join_on(points, trading, ["branch"], "left_semi")

@@ -43,7 +43,7 @@ def share_library(spark: SparkSession) -> None:
     """Let a local session's Python workers import this package even if it is not installed."""
     if runs_in_one_process(spark):
         environment, root = spark.sparkContext.environment, str(Path(__file__).parents[1])
-        folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+        folders = list(filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)))
         if root not in folders:
             environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
 

@@ -25,7 +25,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     one is read.
     """
     lines = _numbered_lines(spark, folder)
-    by_path = lines.groupBy("path").agg(F.bit_xor(F.xxhash64("line_no", "line_text")).alias("file_id"))
+    digest = F.bit_xor(F.xxhash64("line_no", "line_text"))
+    by_path = lines.groupBy("path").agg(digest.alias("file_id"))
     distinct = broadcast_if_small(by_path.groupBy("file_id").agg(F.min("path").alias("path")))
     return lines.join(distinct, "path").select("file_id", "line_no", "line_text", "file_name")
 

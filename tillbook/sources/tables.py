@@ -119,7 +119,7 @@ class Table:
         return dataclasses.replace(self, **sizes)
 
     def measured_for(self, rows: DataFrame) -> Self:
-        """``sized_for`` these rows, judged by the size of the partition that a typical one is in."""
+        """``sized_for`` these rows, judged by the size of a typical row's partition."""
         count = F.col("count").cast("double")
         per_partition = rows.groupBy(*self._partition_columns).count()
         total, squares = per_partition.agg(F.sum(count), F.sum(count * count)).first()

@@ -72,7 +72,7 @@ def append_once(table: Table, rows: DataFrame, stream: str, batch: int) -> None:
 
 
 def tidy(table: Table) -> None:
-    """Merge the latest batches' small files once they are many, and free what earlier merges left."""
+    """Merge the latest batches' small files once they are many, and free those merged earlier."""
     if upkeep.compact(table, MAX_WRITES):
         upkeep.expire(table, upkeep.RETENTION)
 
