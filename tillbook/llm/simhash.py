@@ -29,6 +29,7 @@ from tillbook.session import checkpointed
 SEED = 42
 PIVOTS = scrambled(np.arange(32))
 
+_BITS = (1 << np.arange(64)).tolist()
 _SALTS = 1024
 _SHINGLES_AT_ONCE = 50_000
 _CELL = ["free_bits", "fixed_value"]
@@ -96,7 +97,9 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """One row of each group of ``near_duplicate_groups``, unchanged: that with the least id.
 
     If that row is repeated, one of its copies stays. Rows without an id cannot be told apart by
@@ -123,21 +126,22 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, cell_limit: int)
     """Pairs of distinct fingerprints that connect exactly what all close pairs would connect.
 
     A cell gives fewer pairs than it has members, however many of them are close to each other.
+    Its members are fully sorted, so a task that has to run again gives the very same pairs.
     """
     if cell_limit < 2**max_distance:
         raise ValueError("cell_limit must be at least 2 ** max_distance")
     return (
         _bounded_cells(fingerprints, max_distance + 1, cell_limit)
         .repartition(*_CELL)
-        .sortWithinPartitions(*_CELL)
+        .sortWithinPartitions(*_CELL, "fingerprint")
         .mapInArrow(partial(_link_cells, max_distance=max_distance), "node long, root long")
     )
 
 
 def _bounded_cells(fingerprints: DataFrame, parts: int, limit: int) -> DataFrame:
     """Each fingerprint in each of its cells. A cell's members agree outside its free bits."""
-    (masks,) = fingerprints.sparkSession.range(1).select(_divided(F.lit(-1), parts)).first()
-    members = checkpointed(_dealt(fingerprints.withColumn("masks", F.lit(masks).cast("array<long>"))))
+    masks = _long_array([~sum(_BITS[part::parts]) for part in range(parts)])
+    members = checkpointed(_dealt(fingerprints.withColumn("masks", masks)))
     settled = []
     while True:
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
@@ -155,17 +159,19 @@ def _bounded_cells(fingerprints: DataFrame, parts: int, limit: int) -> DataFrame
 
 def _divided(varying: Column, parts: int) -> Column:
     """For each part of the varying bits, the mask of the bits that stay free once it is fixed."""
-    one = F.lit(1).cast("long")
-    bits = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda n: F.call_function("shiftleft", one, n))
-    free = F.filter(bits, lambda bit: bit.bitwiseAND(varying) != 0)
+    free = F.filter(_long_array(_BITS), lambda bit: bit.bitwiseAND(varying) != 0)
 
     def without(part: Column) -> Column:
         others = F.filter(free, lambda _, place: place % parts != part)
-        return F.aggregate(others, one - one, lambda mask, bit: mask.bitwiseOR(bit))
+        return F.aggregate(others, F.lit(0).cast("long"), lambda mask, bit: mask.bitwiseOR(bit))
 
     return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), without)
 
 
+def _long_array(values: list[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+
+
 def _dealt(rows: DataFrame) -> DataFrame:
     dealt = rows.select("fingerprint", F.explode("masks").alias("free_bits"))
     return dealt.withColumn("fixed_value", F.expr("fingerprint & ~free_bits"))
