@@ -33,7 +33,8 @@ _TABLES = {
 def prose(seed, n_words=80, lang="north"):
     """Sentences of invented words; different seeds share next to no phrases."""
     chance = random.Random(f"{lang} {seed}")
-    words = ("".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4))) for _ in range(n_words))
+    sizes = (chance.randint(1, 4) for _ in range(n_words))
+    words = ("".join(chance.choices(SYLLABLES[lang], k=size)) for size in sizes)
     return "".join(word + chance.choice([" "] * 9 + [". ", ".\n"]) for word in words).rstrip()
 
 
@@ -44,7 +45,7 @@ ODD_TEXTS = [
     "1234 !!! #$",
     "x",
     "Two words",
-    "ÉCOLE École straße İstanbul \U0001f3ec \x00\x1c\x85 é 漢字",
+    "ÉCOLE École\u00a0straße İstanbul \U0001f3ec\u2003\x00\x1c\x85 e\u0301 漢字",
     "a a a a a",
     "same line\nsame line\r\nsame line\n \n \n",
     "y" * 5_000,

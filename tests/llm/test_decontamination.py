@@ -57,7 +57,8 @@ def test_leaks_paraphrases_and_odd_rows(spark):
         107: (ITEMS[2], [2]),
         None: (hidden(ITEMS[5], 8), [5]),
     }
-    rows = [document(n, text, lang=None) for n, (text, _) in leaks.items()] + [document(107, ITEMS[2])]
+    rows = [document(n, text, lang=None) for n, (text, _) in leaks.items()]
+    rows += [document(107, ITEMS[2])]
     rows += [document(n, text) for n, text in enumerate([*ODD_TEXTS, *map(prose, range(40))])]
     docs = documents(spark, rows).withColumns(dict.fromkeys(["item_id", "cosine"], F.lit("mine")))
 
@@ -65,13 +66,14 @@ def test_leaks_paraphrases_and_odd_rows(spark):
     assert len(found) == len(rows)
     for row in found:
         expected = leaks.get(row.doc_id, ("", []))[1]
-        assert (row.doc_id, row.item_ids, row.contaminated) == (row.doc_id, expected, bool(expected))
+        assert (row.item_ids, row.contaminated) == (expected, bool(expected)), row.doc_id
         assert (row.lcs_share is None) == (not expected)
 
 
 def test_a_stated_answer_decides_a_free_paraphrase_in_any_block(spark):
     loose = [reworded(item, every=3) for item in ITEMS[2:4]]
-    texts = [hidden(f"{loose[0]} It is Forty-two.", 1), hidden(f"{loose[1]} It is nine.", 2), ITEMS[4]]
+    texts = [hidden(f"{loose[0]} It is Forty-two.", 1), hidden(f"{loose[1]} It is nine.", 2)]
+    texts += [ITEMS[4]]
     items = benchmark(spark, ITEMS[2:5], answer=["forty two", "seven", None])
     found = benchmark_matches(documents(spark, texts), items, block_bytes=500).collect()
     assert sorted((row.doc_id, row.item_id, row.answer_found) for row in found) == [

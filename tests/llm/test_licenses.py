@@ -12,8 +12,8 @@ BSD_GRANT = """Copyright (c) 2020 A. Nobody. All rights reserved.
 SOURCE = " * 1. Redistributions of source code must retain the above copyright\n * notice.\n"
 BINARY = " * 2. Redistributions in binary form must reproduce the above copyright notice;\n"
 ADVERTISING = " * 3. All advertising materials mentioning features or use of this software must.\n"
-ENDORSEMENT = """ * Neither name may be used to endorse or promote products derived from this software
- * without specific prior written permission.
+ENDORSEMENT = """ * Neither name may be used to endorse or promote products derived from this
+ * software without specific prior written permission.
 """
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of it. "
 MIT_NOTICE = "The above notice and this permission notice shall be included in all copies. "
@@ -69,4 +69,4 @@ def test_the_query_finds_each_licence_line_without_python_or_a_shuffle(spark, sa
     steps = " ".join(node.nodeName() for node in final_plan(result))
     assert not any(word in steps for word in ("Python", "Arrow", "Pandas", "Exchange"))
     for n, row in by_id(result).items():
-        assert set(row.licenses) == {name for line, name in lines.items() if line in sample[n]["text"]}
+        assert set(row.licenses) == {lines[line] for line in lines if line in sample[n]["text"]}

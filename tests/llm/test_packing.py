@@ -54,7 +54,7 @@ def test_hot_groups_and_odd_rows_are_packed_whatever_the_partitioning(spark):
     rows += [(1000, None, 1, 1), (1001, 0, 1, 1), (1002, -4, 1, 1), (1003, 100, None, None)]
     rows += [(1004, 100_001, 2, 2), (None, 7, None, None), *[(1005, 3, 5, 5)] * 2]
     table = pa.table(list(map(list, zip(*rows))), names=["doc_id", "n_tokens", "source", "cluster"])
-    docs = spark.createDataFrame(table).withColumns(dict.fromkeys(["piece", "shard"], F.lit("mine")))
+    docs = spark.createDataFrame(table).withColumns({"piece": F.lit("x"), "shard": F.lit("y")})
 
     pieces = pack_documents(docs, capacity=100, shard_pieces=500).collect()
     sizes = {n: max(size or 0, 0) for n, size, _, _ in rows} | {1005: 6}

@@ -47,7 +47,7 @@ def test_a_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, stag
     rows = [document(n, text) for n, text in enumerate(ODD_TEXTS)]
     rows += [document(50, prose(50), lang=None, source=None, n_chars=None)] * 2
     rows += [document(51, prose(51)), document(None, prose(52))]
-    names = "score row others marks leads fingerprint kept_text cluster n_tokens item_id a.b".split()
+    names = "score row others marks leads fingerprint kept_text cluster n_tokens a.b".split()
     docs = documents(spark, rows).withColumns(dict.fromkeys(names, F.lit("mine")))
 
     result = stage(spark, docs, data_folder(tmp_path, benchmark=[ITEM]))

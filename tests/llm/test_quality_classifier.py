@@ -63,7 +63,8 @@ def test_odd_rows(spark):
     marks = labels(spark, [(n, n % 2) for n in range(61)] * 2 + [(None, 1), (2, None)])
     forest = fit_quality_classifier(docs, marks)
     found = apply_to_odd_rows(spark, lambda rows: score_quality(rows, forest))
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found.values())
+    for row in found.values():
+        assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
     assert found[prose(99)].predicted == 1
 
 

@@ -44,7 +44,7 @@ def model(spark):
 
 
 @settings(max_examples=200)
-@given(st.lists(st.text("ab é#|\n\r\x0b\x1c \U0001f3ec  "), min_size=1))
+@given(st.lists(st.text("ab é#|\n\r\x0b\x1c\u00a0\U0001f3ec  "), min_size=1))
 def test_base_counts_equal_a_recount(texts):
     counts = base_counts([text.encode() for text in texts])
     assert [dict(zip(counts, row)) for row in zip(*counts.values())] == list(map(recount, texts))
@@ -76,6 +76,7 @@ def test_calibration_recovers_the_true_probabilities():
 
 def test_the_query_keeps_the_good_sample_documents(spark, sample_dir, sample):
     found = by_id(queries.quality_rules(spark, sample_dir))
-    assert all(recount(doc["text"]).items() <= found[n].asDict().items() for n, doc in sample.items())
+    for n, doc in sample.items():
+        assert recount(doc["text"]).items() <= found[n].asDict().items()
     judged = [n for n, doc in sample.items() if "quality" in doc and not found[n].base_failed]
     assert np.mean([found[n].kept == sample[n]["quality"] for n in judged]) > 0.97

@@ -82,8 +82,8 @@ def test_hard_cases_equal_remembering_every_window(spark):
 
 
 def test_odd_rows(spark):
-    found = apply_to_odd_rows(spark, remove_repeated_passages)
-    assert all(row.kept_text == (text or "") and not row.removed_spans for text, row in found.items())
+    for text, row in apply_to_odd_rows(spark, remove_repeated_passages).items():
+        assert row.kept_text == (text or "") and not row.removed_spans
 
 
 def test_the_query_equals_remembering_every_window(spark, sample_dir, sample):

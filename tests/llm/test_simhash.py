@@ -65,7 +65,7 @@ def test_odd_rows_and_a_large_group_of_copies(spark):
     rows = [document(n, text) for n, text in enumerate(ODD_TEXTS)]
     rows += [document(n, prose("copied", 10)) for n in range(100, 3100)]
     rows += [document(50, prose(50), lang=None)] * 2 + [document(None, prose(51))]
-    docs = documents(spark, rows).withColumns(dict.fromkeys(["fingerprint", "leads"], F.lit("mine")))
+    docs = documents(spark, rows).withColumns({"fingerprint": F.lit("x"), "leads": F.lit("y")})
 
     found = simhash.near_duplicate_groups(docs).collect()
     expected = {n: n for n in range(len(ODD_TEXTS))} | {1: 0, 2: 0, 50: 50, None: None}
@@ -80,5 +80,6 @@ def test_odd_rows_and_a_large_group_of_copies(spark):
 
 def test_the_query_equals_comparing_every_pair(spark, sample_dir, sample):
     prints = {n: plain_fingerprint(doc["text"]) for n, doc in sample.items()}
-    expected = {n: (n, f"{prints[n]:016x}", least) for n, least in groups_by_all_pairs(prints).items()}
+    groups = groups_by_all_pairs(prints)
+    expected = {n: (n, f"{prints[n]:016x}", groups[n]) for n in sample}
     assert by_id(queries.simhash_groups(spark, sample_dir)) == expected

@@ -1,5 +1,7 @@
 """The transducer counts exactly the tokens that the tokenizer library produces."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -11,8 +13,8 @@ from tillbook.llm import queries, token_counts
 from tillbook.llm.transducer import MergeRules
 
 FRAGMENTS = [
-    *"' 's 'r 're 'l 'll 've 't e l S the ing Ġ 1 23 . !! - = é 漢 \U0001f3ec ½ ́".split(),
-    *" \n\t\r\x0b\x1c\x85  ᠎\x00",
+    *"' 's 'r 're 'l 'll 've 't e l S the ing Ġ 1 23 . !! - = é 漢 \U0001f3ec ½ \u0301".split(),
+    *" \n\t\r\x0b\x1c\x85\u00a0\u2003\u180e\x00",
     "  ",
     "<|endoftext|>",
     "<|endof",
@@ -41,8 +43,8 @@ def test_any_text_counts_as_in_the_library(rules, by_library, texts):
 
 
 def test_awkward_pieces_count_as_in_the_library_wherever_chunks_cut_them(rules, by_library):
-    chance = np.random.default_rng(8)
-    texts = ["".join(FRAGMENTS[n] for n in chance.choice(len(FRAGMENTS), size)) for size in range(400)]
+    chance = random.Random(8)
+    texts = ["".join(chance.choices(FRAGMENTS, k=size)) for size in range(400)]
     assert counts(texts, rules) == list(map(by_library, texts))
 
 

@@ -139,10 +139,8 @@ def _dealt(runs: np.ndarray, buckets: int) -> pa.RecordBatch:
 
 
 def _shared_in(bucket: pa.Table) -> pa.Table:
-    records = np.concatenate(
-        [np.frombuffer(blob, np.uint8).reshape(_RUN.itemsize, -1) for blob in bucket["runs"].to_pylist()],
-        axis=1,
-    )
+    blobs = (np.frombuffer(blob, np.uint8) for blob in bucket["runs"].to_pylist())
+    records = np.hstack([blob.reshape(_RUN.itemsize, -1) for blob in blobs])
     runs = np.ascontiguousarray(records.T).view(_RUN).ravel()
     order, _, shared = _by_anchor(runs)
     runs["anchor"][order[shared]] |= 1

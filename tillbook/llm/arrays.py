@@ -85,7 +85,9 @@ def sum_over_shards(
         parts = [values[first : first + _BLOCK_VALUES].tobytes() for first in firsts]
         return pa.table({"first": list(firsts), "values": parts})
 
-    def added(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def added(
+        key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         total = sum(
             np.frombuffer(values, np.float32).astype(np.float64)
             for batch in parts

@@ -59,9 +59,9 @@ class Boosting:
         edges = np.array([self._bin_edges(column) for column in rows.T])
         binned = np.array([np.searchsorted(*pair, side="right") for pair in zip(edges, rows.T)])
         margins = np.full(len(rows), forest.base)
-        random = np.random.default_rng(0)
+        random, n_offered = np.random.default_rng(0), math.ceil(n_features * self.features_per_tree)
         for tree in range(self.trees):
-            offered = random.permutation(n_features)[: math.ceil(n_features * self.features_per_tree)]
+            offered = random.permutation(n_features)[:n_offered]
             predicted = sigmoid(margins)
             slopes = predicted - labels, predicted * (1 - predicted)
             features, cuts, reached = self._grow(binned[offered], *slopes)

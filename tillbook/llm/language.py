@@ -158,12 +158,12 @@ def bundle(letters: Sequences, groups: np.ndarray, dimensions: int) -> np.ndarra
     exact = np.float32 if len(cells) < 1 << 24 else np.float64
     negatives = np.zeros((n_groups, dimensions), exact)
     for first in range(0, len(ngrams), _NGRAMS_AT_ONCE):
-        vectors = _bound(ngrams[first : first + _NGRAMS_AT_ONCE], dimensions)
+        vectors = _bound(ngrams[first : first + _NGRAMS_AT_ONCE], dimensions).astype(exact)
         at = slice(*np.searchsorted(numbers, [first, first + _NGRAMS_AT_ONCE]))
         places, present = numbered(owners[at])
         shape = (len(present), len(vectors))
         weights = np.bincount(places * shape[1] + numbers[at] - first, digits[at], math.prod(shape))
-        negatives[present.to_numpy()] += weights.reshape(shape).astype(exact) @ vectors.astype(exact)
+        negatives[present.to_numpy()] += weights.reshape(shape).astype(exact) @ vectors
     return np.bincount(owners, digits, n_groups)[:, None] - 2.0 * negatives
 
 

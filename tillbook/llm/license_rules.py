@@ -120,7 +120,7 @@ SENTENCES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "this permission notice shall be included in all copies",
     "mit_as_is": "the software is provided as is without warranty of any kind",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any",
     "isc_notice": "this permission notice appear in all copies",
     "isc_as_is": "the software is provided as is and the authors? disclaims? all warranties",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification",

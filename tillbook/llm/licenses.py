@@ -78,7 +78,7 @@ def _normalised(sentence: Column) -> Column:
 
 
 def _identifiers(sentence: Column) -> Column:
-    """The known sentences in one normalised sentence, which has several if full stops are missing."""
+    """The known sentences in a normalised one, which has several if full stops are missing."""
     any_name = f"(?:{'|'.join(NAMES.values())})"
     grant = rf"{GRANT_LEAD_IN}{any_name}|\G(?!^) (?:license )?(?:or|and) (?:the )?{any_name}"
     known = rf"\b(?:{'|'.join(SENTENCES.values())}|{grant})\b"

@@ -39,9 +39,8 @@ class SparseRows:
     ) -> "SparseRows":
         """How often each row's n-grams fall into each of ``2 ** bits`` columns."""
         kind = np.uint32 if n_rows << bits < 1 << 32 else np.uint64
-        cells = np.concatenate(
-            [(rows.astype(kind) << bits) | (hashes >> 64 - bits).astype(kind) for rows, hashes in ngrams]
-        )
+        columns = ((rows, (hashes >> 64 - bits).astype(kind)) for rows, hashes in ngrams)
+        cells = np.concatenate([(rows.astype(kind) << bits) | column for rows, column in columns])
         cells.sort()
         firsts = np.flatnonzero(changes(cells))
         counts = np.diff(firsts, append=len(cells)).astype(np.float32)
@@ -56,7 +55,8 @@ class SparseRows:
     def without_zeros(self) -> "SparseRows":
         """The same matrix in fewer cells."""
         kept = np.flatnonzero(self.values)
-        return SparseRows(np.searchsorted(kept, self.offsets), self.columns[kept], self.values[kept])
+        offsets = np.searchsorted(kept, self.offsets)
+        return SparseRows(offsets, self.columns[kept], self.values[kept])
 
     def spread(self, per_row: np.ndarray) -> np.ndarray:
         """A value of each row, repeated for each of its cells."""

@@ -38,7 +38,8 @@ def fit_toxicity(
     # A text is left out of its own ratios, or its rare n-grams would give its label away.
     without_one_clean = log_count_ratios((in_clean - 1).clip(min=0), in_toxic, sizes)
     without_one_toxic = log_count_ratios(in_clean, (in_toxic - 1).clip(min=0), sizes)
-    shared = docs.sparkSession.sparkContext.broadcast(np.append(without_one_clean, without_one_toxic))
+    ratios = np.append(without_one_clean, without_one_toxic)
+    shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def scaled(texts: list[bytes], toxic: np.ndarray) -> SparseRows:
         present = _present_ngrams(texts)
@@ -100,5 +101,5 @@ def _count_by_class(shard: pa.Table) -> np.ndarray:
 
 
 def _by_class(present: SparseRows, labels: np.ndarray) -> np.ndarray:
-    """Each cell's place in a table that has the columns of clean texts, then those of toxic ones."""
+    """Each cell's place in a table with the columns of clean texts, then those of toxic ones."""
     return (present.spread(labels) << HASH_BITS) | present.columns
