@@ -11,6 +11,11 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def drawn(column: str, share: float) -> Column:
+    """Whether a value is among the ``share`` of all values that have the least hashes."""
+    return F.xxhash64(column) / 2.0**64 + 0.5 <= share
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` as bytes and ``label`` of at most ``max_rows`` labelled documents.
 
@@ -19,9 +24,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     the id, so it is the same however the tables are partitioned. Its bound makes it safe to
     broadcast, and no text is shuffled.
     """
+    usable = labels.select("doc_id", F.col("label").cast("int")).where(
+        F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)
+    )
+    # Thinned first, so that the one task which makes the final choice gets about twice the sample.
     chosen = (
-        labels.select("doc_id", F.col("label").cast("int"))
-        .where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+        usable.where(drawn("doc_id", 2 * (max_rows + 50) / max(usable.count(), 1)))
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
