@@ -1,13 +1,12 @@
 """Reports that are kept current as till messages arrive.
 
-Each is a streaming aggregate in update mode, of which only the changed rows are written.
+Each reads the feed once, and writes only the partitions in which a figure has changed.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.functions.dates import utc_day
 from tillbook.operators.cleaning import clean, with_amounts
 from tillbook.operators.totals import totals_by
 from tillbook.reports.core import branch_figures
@@ -15,7 +14,7 @@ from tillbook.schema import DAY, MOMENT, OUTLET, SALE, TEXT, TOTAL, WHOLE, recor
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.feeds import ON_TIME, first_deliveries, with_timing
-from tillbook.streaming.runner import append_once, start, start_upserts
+from tillbook.streaming.runner import append_once, is_new, start, start_upserts
 
 BRANCH_FIGURES = record(
     branch=TEXT,
@@ -71,26 +70,23 @@ def hourly_revenue(
     Lateness is judged by a message's own two timestamps and not by a watermark, so replaying a
     feed gives the same figures as following it live.
     """
-    sales = with_timing(clean(messages))
-    on_time = F.col("timing") == ON_TIME
-
-    hours = (
-        first_deliveries(sales.where(on_time), "sold_at", "category", "quantity", "total_revenue")
-        .groupBy(F.window("sold_at", "1 hour"), "category")
-        .agg(
-            F.count("*").alias("transaction_count"),
-            F.sum("quantity").alias("total_units"),
-            F.sum("total_revenue").alias("total_revenue"),
-        )
-        .withColumns({"hour_start": F.col("window.start"), "sale_date": utc_day("window.start")})
-    )
-    checkpoint, keys = warehouse.state("hourly_revenue"), ["hour_start", "category"]
-
-    def list_apart(batch: DataFrame, number: int) -> None:
-        append_once(untimely_table(warehouse), batch, "untimely_sales", number)
-
-    untimely = first_deliveries(sales.where(~on_time), *SALE.names, "timing")
-    return [
-        start_upserts(hours, checkpoint, hourly_table(warehouse), keys, every),
-        start(untimely, warehouse.state("untimely_sales"), list_apart, every),
-    ]
+    stream, on_time = "hourly_revenue", F.col("timing") == ON_TIME
+    keys = ("hour_start", "category", "sale_date")
+    sums = [F.sum(name).alias(name) for name in HOURLY_FIGURES.names if name not in keys]
+
+    def take_in(batch: DataFrame, number: int) -> None:
+        if is_new(table := hourly_table(warehouse).snapshot(), stream, number):
+            added = batch.where(on_time).select(
+                F.window("sold_at", "1 hour")["start"].alias("hour_start"),
+                "category",
+                F.lit(1).alias("transaction_count"),
+                F.col("quantity").alias("total_units"),
+                "total_revenue",
+                "sale_date",
+            )
+            hours = table.read(table.partitions_of(added)).unionByName(added).groupBy(*keys)
+            table.replace_partitions(hours.agg(*sums), **{stream: number})
+        append_once(untimely_table(warehouse), batch.where(~on_time), stream, number)
+
+    sales = first_deliveries(with_timing(clean(messages)), *SALE.names, "sold_at", "timing")
+    return [start(sales, warehouse.state(stream), take_in, every)]
