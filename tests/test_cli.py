@@ -8,7 +8,7 @@ import pytest
 from tests.rows import HEADER, arrow_table, message, void
 from tillbook import cli
 from tillbook.reports.catalog import REPORTS
-from tillbook.schema import CORRECTION, TILL_MESSAGE
+from tillbook.schema import CORRECTION, STOCK_COUNT, TILL_MESSAGE
 
 
 @pytest.fixture
@@ -68,6 +68,28 @@ def test_every_way_of_changing_the_table_works_on_the_same_warehouse(run, wareho
     assert len(warehouse.sales.version().folders) == len(warehouse.sales.partitions())
 
 
+def test_a_shared_table_is_kept_current_and_planned_from(spark, run, warehouse, tmp_path, capsys):
+    root = warehouse.root
+    run("load", export_file(tmp_path / "a.csv", 1, 2), root, "--multi-line")
+    run("share", root, "planned_sales")
+    pq.write_table(arrow_table([void(1, 1)], CORRECTION), tmp_path / "batch")
+    run("update", root, "--corrections", tmp_path / "batch")
+    for arrived in (1, 2):
+        messages = [message(number, invoice_id=7 + number) for number in range(arrived)]
+        pq.write_table(arrow_table(messages * 2, TILL_MESSAGE), tmp_path / f"feed {arrived}")
+        run("load-days", tmp_path / f"feed {arrived}", root)
+    assert sorted(row.invoice_id for row in spark.table("planned_sales").collect()) == [2, 7, 8]
+
+    pq.write_table(arrow_table([], STOCK_COUNT), tmp_path / "counts")
+    run("plan-orders", tmp_path / "counts", root)
+    run("publish-model", root)
+    capsys.readouterr()
+    run("show", root, "uncounted-stock")
+    run("show", root, "dimension-totals")
+    shown = capsys.readouterr().out
+    assert all(word in shown for word in ("uncounted", "calendar"))
+
+
 def test_an_export_can_be_examined_before_it_is_loaded(run, warehouse, tmp_path, capsys):
     run("load", export_file(tmp_path / "old.csv", 1), warehouse.root)
     offered = export_file(tmp_path / "new.csv", 1, 2, price="$3")

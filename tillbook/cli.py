@@ -158,7 +158,7 @@ def _update(spark: SparkSession, args: Arguments) -> None:
 
 
 def _load_days(spark: SparkSession, args: Arguments) -> None:
-    """Append the complete days of till messages that are not loaded yet, one load a day."""
+    """Append the till messages that are not loaded yet, in one load for each day."""
     messages = spark.read.schema(TILL_MESSAGE).parquet(args.feed)
     incremental.append_daily_loads(messages, args.warehouse)
 

@@ -18,8 +18,6 @@ from tillbook.sources.sales_table import FROM_TILL, for_storage
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 
-_DAILY_LOADS = "daily_till_loads"
-
 
 def append_new_invoices(raw: DataFrame, warehouse: Warehouse) -> None:
     """Append the usable rows whose invoice the table does not hold yet, repeats among them too.
@@ -75,18 +73,23 @@ def refresh_incrementally(
 def append_daily_loads(messages: DataFrame, warehouse: Warehouse) -> None:
     """Append each usable till message once, in one load for each UTC day of arrival.
 
-    The days must be complete: the table records the last one loaded, and skips those up to it.
+    The table records which message a row came from, so messages that it holds are skipped. A
+    repeated or resumed run adds nothing twice, and a day may be offered again with more messages.
     """
-    sales = for_storage(clean(messages).dropDuplicates(["message_id"]), FROM_TILL, "message_id")
-    day, spark = F.unix_date(utc_day("received_at")), warehouse.spark
-    loaded = warehouse.sales.version().progress.get(_DAILY_LOADS)
-    due = sales.withColumn("day", day).where(F.lit(True) if loaded is None else day > loaded)
+    spark, arrival = warehouse.spark, F.col("received_at")
+    span = messages.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
+    in_span = arrival.between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in span))
+    held = warehouse.sales.read().where((F.col("source") == FROM_TILL) & in_span)
+    due = (
+        for_storage(clean(messages).dropDuplicates(["message_id"]), FROM_TILL, "message_id")
+        .join(held.select("source_id"), "source_id", "left_anti")
+        .withColumn("day", utc_day(arrival))
+    )
     with staging_folder(spark, shared_folder(spark)) as folder:
         due.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
         by_day = spark.read.schema(due.schema).parquet(folder)
-        for number, size in sorted(by_day.groupBy("day").count().collect()):
-            table = warehouse.sales.sized_for(size, partitions=1)
-            table.append(by_day.where(F.col("day") == number), **{_DAILY_LOADS: number})
+        for day, size in sorted(by_day.groupBy("day").count().collect()):
+            warehouse.sales.sized_for(size, partitions=1).append(by_day.where(F.col("day") == day))
 
 
 def _replace_months(raw: DataFrame, table: Table, warehouse: Warehouse) -> None:
