@@ -172,6 +172,13 @@ def test_hidden_sales_come_back_as_recommendations(sample_sales):
     assert advice.where(hidden).count() >= 0.8 * len(chosen) > 0
 
 
+def test_a_branch_without_a_city_gets_advice_too(spark):
+    peers = [sale(branch=name, category=c) for name in "AB" for c in ("Tea", "Oil", None)] * 50
+    rows = [*peers, *[sale(branch="C", city=None)] * 100]
+    advice = assortment_recommendations(sales_frame(spark, rows), segments=1)
+    assert tuples(advice.where("city IS NULL"), "branch", "category") == [("C", "Oil")]
+
+
 def test_planted_unusual_days_are_found_and_a_network_wide_rush_is_not(spark):
     chance = random.Random(3)
     days = [NEW_YEAR + datetime.timedelta(n) for n in range(120)]
