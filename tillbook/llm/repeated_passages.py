@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.anchors import Passages, anchor_runs, shared_ranges, window_anchors
-from tillbook.llm.arrays import offsets_of, true_runs
+from tillbook.llm.arrays import changes, offsets_of, true_runs
 from tillbook.llm.batches import text_bytes, text_slices, unused_name, with_fields
 from tillbook.llm.run_length_index import RunLengthIndex
 from tillbook.operators.sizing import measured
@@ -160,7 +160,7 @@ def _mark_within_keys(window: int, batches: Iterator[pa.RecordBatch]) -> Iterato
     Where a slice ends within a key, the key's unmarked windows are carried into the next index.
     """
     carried = []
-    for passages, keys in _slices(batches, carried):
+    for passages, keys in _slices(map(_in_company, batches), carried):
         marked = _matches_with_earlier(passages, window)
         yield _marks(passages, marked)
         last_key = np.repeat(keys == keys[-1], passages.lengths + 1)
@@ -168,6 +168,14 @@ def _mark_within_keys(window: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         carried[:] = [_stretches(passages, firsts, stops - firsts, window, keys[[-1] * len(firsts)])]
 
 
+def _in_company(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Leave out the stretches known to be alone with their key, which have nothing to match."""
+    opens = changes(batch["key"].to_numpy())
+    alone = np.zeros(len(batch), bool)
+    alone[1:-1] = opens[1:-1] & opens[2:]
+    return batch.filter(~alone)
+
+
 def _slices(
     batches: Iterator[pa.RecordBatch], carried: Iterable[pa.RecordBatch] = ()
 ) -> Iterator[tuple[Passages, np.ndarray]]:

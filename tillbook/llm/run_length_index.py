@@ -17,19 +17,32 @@ _FIRST_DEPTH = 5
 _TERMINATOR = 256
 
 
+class RankedBits:
+    """A bit vector that counts the set bits up to any place in constant time."""
+
+    def __init__(self, flags: np.ndarray):
+        packed = np.packbits(flags, bitorder="little")
+        self._words = np.append(packed, np.zeros(-len(packed) % 8, np.uint8)).view("<u8")
+        self._before = offsets_of(np.bitwise_count(self._words)) - 1
+
+    def rank(self, places: np.ndarray) -> np.ndarray:
+        """The number, from 0, of the last set bit at or before each place."""
+        word = places >> 6
+        up_to_place = self._words.take(word) << (~places & 63).view(np.uint64)
+        return self._before.take(word) + np.bitwise_count(up_to_place)
+
+
 @dataclass(frozen=True)
 class RunLengthIndex:
-    """For each run: its first row, the row that row maps to, and the sample that lies above it.
+    """The runs of the transform. Its rows are the suffixes in sorted order.
 
-    Rows are the suffixes in sorted order. ``first_targets`` is the last-to-first mapping of each
-    run's first row. The row above a target is where the previous run of the same byte ends up, so
-    ``samples`` holds that run end's text position, and ``sample_matches`` the bytes they share.
+    ``runs`` has four numbers for each. The first two are its first row and the target of that row
+    under the last-to-first mapping. The row above the target is where the previous run of the same
+    byte ends up, so the others are that run end's text position, and the bytes the two rows share.
     """
 
-    run_starts: np.ndarray
-    first_targets: np.ndarray
-    samples: np.ndarray
-    sample_matches: np.ndarray
+    run_starts: RankedBits
+    runs: np.ndarray
     string_ends: np.ndarray
 
     @classmethod
@@ -46,7 +59,8 @@ class RunLengthIndex:
         preceding = np.roll(text, 1).astype(np.uint16)
         preceding[offsets[:-1]] = _TERMINATOR
         transform = preceding.take(suffixes)
-        starts = np.flatnonzero(changes(transform))
+        opens_run = changes(transform)
+        starts = np.flatnonzero(opens_run)
         stops = np.append(starts[1:], len(text))
         symbols = transform.take(starts)
 
@@ -59,7 +73,8 @@ class RunLengthIndex:
         targets[order] = len(lengths) + offsets_of(lasts - firsts + 1)[:-1]
         samples[order] = above
         matches[order] = _common_lengths(words, remaining, heads, above)
-        return cls(starts.astype(np.int32), targets, samples, matches, ends)
+        runs = np.column_stack([starts.astype(np.int32), targets, samples, matches])
+        return cls(RankedBits(opens_run), runs, ends)
 
     def matching_statistics(self) -> tuple[np.ndarray, np.ndarray]:
         """For each text position, its longest match among the suffixes sorted before its own.
@@ -71,16 +86,16 @@ class RunLengthIndex:
         sources, lengths = np.zeros((2, self.string_ends[-1] + 1), np.int32)
         sources[self.string_ends[1:]] = self.string_ends[:-1]
         sizes = np.diff(self.string_ends, prepend=-1) - 1
-        rows = np.argsort(-sizes, kind="stable").astype(np.int32)
+        rows = np.argsort(-sizes, kind="stable")
         positions = self.string_ends[rows]
+        source, length = sources[positions], lengths[positions]
         for active in np.searchsorted(-sizes[rows], -np.arange(sizes.max())):
-            rows, after = rows[:active], positions[:active]
-            runs = np.searchsorted(self.run_starts, rows, side="right") - 1
-            depth = rows - self.run_starts.take(runs)
-            positions = after - 1
-            sources[positions] = np.where(depth, sources[after] - 1, self.samples.take(runs))
-            lengths[positions] = np.where(depth, lengths[after] + 1, self.sample_matches.take(runs))
-            rows = self.first_targets.take(runs) + depth
+            rows, positions = rows[:active], positions[:active] - 1
+            start, target, sample, match = self.runs.take(self.run_starts.rank(rows), axis=0).T
+            inside = rows > start
+            sources[positions] = source = np.where(inside, source[:active] - 1, sample)
+            lengths[positions] = length = np.where(inside, length[:active] + 1, match)
+            rows = rows + (target - start)
         return sources, lengths
 
 
