@@ -93,8 +93,9 @@ def shared_ranges(texts: DataFrame, window: int, buckets: int) -> DataFrame:
 
     Every window that two documents share is among them. Runs travel packed, many to a row. An
     anchor that repeats within a task goes to its bucket only once, so none can crowd a bucket.
+    Tasks sort their documents first, so that one that has to run again deals its runs the same way.
     """
-    packed = texts.mapInArrow(
+    packed = texts.sortWithinPartitions("doc_id").mapInArrow(
         partial(_packed_runs, window=window, buckets=buckets), "bucket long, runs binary"
     )
     return packed.groupBy("bucket").applyInArrow(_shared_in, "doc_id long, start int, stop int")

@@ -25,14 +25,18 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
 
 
+def row_slices(texts: pa.Array | pa.ChunkedArray, slice_bytes: int) -> Iterator[slice]:
+    """Consecutive ranges of rows whose texts have about ``slice_bytes`` together."""
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1)).tolist()
+    return map(slice, cuts, [*cuts[1:], len(texts)])
+
+
 def text_slices(
     texts: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES
 ) -> Iterator[tuple[slice, list[bytes]]]:
-    """Consecutive runs of whole texts of about ``slice_bytes``, each with its range of rows."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
-    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1)).tolist()
-    for start, stop in zip(cuts, [*cuts[1:], len(texts)]):
-        yield slice(start, stop), texts[start:stop].to_pylist()
+    """Each of the ``row_slices`` with its texts."""
+    return ((at, texts[at].to_pylist()) for at in row_slices(texts, slice_bytes))
 
 
 def with_text_columns(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.anchors import Passages, anchor_runs, shared_ranges, window_anchors
 from tillbook.llm.arrays import changes, offsets_of, true_runs
-from tillbook.llm.batches import text_bytes, text_slices, unused_name, with_fields
+from tillbook.llm.batches import row_slices, text_bytes, text_slices, unused_name, with_fields
 from tillbook.llm.run_length_index import RunLengthIndex
 from tillbook.operators.sizing import measured
 from tillbook.session import checkpointed, shared_folder, shuffles_released
@@ -43,8 +43,8 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove each byte covered by ``window`` bytes that also occur in a document of smaller id.
 
-    Adds ``removed_spans``, the maximal removed ranges of the text's UTF-8 bytes, and ``kept_bytes``,
-    all other bytes. ``kept_text`` is those as text, without the halves of cut characters.
+    Adds ``removed_spans``, the maximal removed ranges of the UTF-8 bytes, and ``kept_bytes``, all
+    other bytes. ``kept_text`` is those as text, without the halves of cut characters.
 
     Matches are judged on the input, may overlap, and never cross documents; repeats inside one
     document stay. Null and empty texts keep nothing and lose nothing. Rows with one id are taken
@@ -146,7 +146,7 @@ def _pieces(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 def _mark_among_alike(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Marked windows as rows without text, and the others as stretches keyed by their anchor."""
-    for passages, _ in _slices(batches):
+    for passages in map(_passages_of, _slices(batches)):
         marked = _matches_with_earlier(passages, window)
         yield _marks(passages, marked)
         unmarked = passages.window_starts(window) & ~marked
@@ -159,13 +159,17 @@ def _mark_within_keys(window: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 
     Where a slice ends within a key, the key's unmarked windows are carried into the next index.
     """
-    carried = []
-    for passages, keys in _slices(map(_in_company, batches), carried):
+    carried = None
+    for rows in _slices(map(_in_company, batches)):
+        if carried:
+            rows = pa.concat_batches([carried.select(rows.schema.names).cast(rows.schema), rows])
+        passages, keys = _passages_of(rows), rows["key"].to_numpy()
         marked = _matches_with_earlier(passages, window)
         yield _marks(passages, marked)
         last_key = np.repeat(keys == keys[-1], passages.lengths + 1)
         firsts, stops = true_runs(passages.window_starts(window) & ~marked & last_key)
-        carried[:] = [_stretches(passages, firsts, stops - firsts, window, keys[[-1] * len(firsts)])]
+        same_key = np.full(len(firsts), keys[-1])
+        carried = _stretches(passages, firsts, stops - firsts, window, same_key)
 
 
 def _in_company(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -176,19 +180,14 @@ def _in_company(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.filter(~alone)
 
 
-def _slices(
-    batches: Iterator[pa.RecordBatch], carried: Iterable[pa.RecordBatch] = ()
-) -> Iterator[tuple[Passages, np.ndarray]]:
-    """As many stretches at a time as one index takes, after any carried ones, and their keys."""
-    for batch in batches:
-        for at, texts in text_slices(batch["text"], INDEX_BYTES):
-            parts = [*carried, batch[at]]
-            doc_ids, starts, keys = (
-                np.concatenate([part[name].to_numpy() for part in parts])
-                for name in ("doc_id", "start", "key")
-            )
-            earlier = [text for part in carried for text in part["text"].to_pylist()]
-            yield Passages.of(doc_ids, starts, earlier + texts), keys
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """As many stretches at a time as one index takes."""
+    return (batch[at] for batch in batches for at in row_slices(batch["text"], INDEX_BYTES))
+
+
+def _passages_of(rows: pa.RecordBatch) -> Passages:
+    doc_ids, starts = rows["doc_id"].to_numpy(), rows["start"].to_numpy()
+    return Passages.of(doc_ids, starts, rows["text"].to_pylist())
 
 
 def _matches_with_earlier(passages: Passages, window: int) -> np.ndarray:
@@ -227,7 +226,7 @@ def _places(passages: Passages, firsts: np.ndarray, counts: np.ndarray) -> dict[
 
 
 def _with_bounded_keys(stretches: DataFrame, window: int, limit: int) -> DataFrame:
-    """Replace the stretches of each anchor that has over ``limit`` by their single windows."""
+    """Split into single windows each anchor that has more bytes than ``limit`` long stretches."""
     size = F.sum(F.col("stop") - F.col("start") + window)
     crowded = measured(
         stretches.select("key", "start", "stop")
