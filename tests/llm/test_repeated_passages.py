@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -12,7 +13,7 @@ from tests.llm.corpus import apply_to_odd_rows, by_id, document, documents, pros
 from tillbook.llm import queries
 from tillbook.llm.anchors import Passages, window_anchors
 from tillbook.llm.arrays import true_runs
-from tillbook.llm.repeated_passages import remove_repeated_passages
+from tillbook.llm.repeated_passages import _mark_within_keys, remove_repeated_passages
 from tillbook.llm.run_length_index import RunLengthIndex
 
 
@@ -61,6 +62,16 @@ def test_an_anchor_depends_on_its_window_alone():
             assert window_anchors(text[at : at + window], window)[0] == anchors[at]
 
 
+def test_matches_are_found_across_the_slices_of_one_key():
+    chance = random.Random(5)
+    texts = {n: "".join(chance.choices("ab", k=12)) for n in range(60)}
+    columns = {"doc_id": list(texts), "start": [0] * 60, "key": [1] * 60}
+    rows = pa.table(columns | {"text": [text.encode() for text in texts.values()]})
+    marks = pa.Table.from_batches(_mark_within_keys(8, iter(rows.to_batches(3)))).to_pylist()
+    expected = {n for n, (spans, _) in by_remembering(texts, window=8).items() if spans}
+    assert {mark["doc_id"] for mark in marks} == expected and 10 < len(expected) < 55
+
+
 def test_hard_cases_equal_remembering_every_window(spark):
     chance, shared, line = random.Random(9), prose("shared", 200), prose("line", 30)[:40]
     fifty = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMN"

@@ -5,7 +5,7 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
-from functools import cache, cached_property, lru_cache
+from functools import cache, cached_property
 
 import numpy as np
 
@@ -13,6 +13,8 @@ from tillbook.llm.arrays import GOLDEN, offsets_of, scrambled, true_runs
 
 BLANK = ord(" ")
 
+_PLACE_FACTORS = scrambled(np.arange(256))
+
 
 class Kind(IntEnum):
     """What a character is. The kinds up to ``DIGIT`` make up words."""
@@ -106,9 +108,13 @@ def blanked(characters: Sequences, keep: np.ndarray) -> Sequences:
 def words_of(characters: Sequences, in_word: np.ndarray) -> Sequences:
     """A 64-bit hash of each maximal run of the characters marked."""
     starts, _ = true_runs(in_word)
-    powers, inverses = _powers(len(in_word).bit_length())
-    terms = (characters.values * in_word) * powers[: len(in_word)]
-    hashes = np.add.reduceat(terms, starts) * inverses[starts]
+    # A character's place in its word, modulo 256, picks the random number that it is multiplied by.
+    places = np.arange(len(in_word), dtype=np.uint32).astype(np.uint8)
+    edges = np.concatenate([[0], starts, [len(in_word)]])
+    places -= np.repeat(edges[:-1].astype(np.uint8), np.diff(edges))
+    terms = _PLACE_FACTORS.take(places)
+    terms *= characters.values * in_word
+    hashes = np.add.reduceat(terms, starts)
     return Sequences(scrambled(hashes), np.searchsorted(starts, characters.offsets))
 
 
@@ -137,10 +143,3 @@ def _kind(character: str) -> Kind:
         return Kind.SPACE
     category = unicodedata.category(character)
     return _CATEGORY_KINDS.get(category, _CATEGORY_KINDS[category[0]])
-
-
-@lru_cache(maxsize=3)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``2 ** bits`` powers of an odd number modulo 2 ** 64, and their inverses."""
-    inverse = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
-    return np.full(1 << bits, GOLDEN).cumprod(), np.full(1 << bits, inverse).cumprod()
