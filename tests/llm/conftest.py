@@ -3,15 +3,15 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tillbook.session import share_library
+from tillbook.llm.batches import prepare_session
 from tillbook.sources.inputs import input_path
 
 
 @pytest.fixture(scope="session")
 def spark(spark):
     """A session that keeps its few shuffle partitions apart, as large data would."""
-    share_library(spark)
     session = spark.newSession()
+    prepare_session(session)
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session

@@ -9,17 +9,29 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tillbook.session import share_library
+
 SLICE_BYTES = 256 * 1024
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * 1024 * 1024
+
 # What a row weighs beside its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 256
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Let workers import the library, and keep batches of texts small unless the caller chose."""
+    share_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def text_bytes() -> Column:
     """The ``text`` column as UTF-8 bytes, with null as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")

@@ -11,12 +11,17 @@ is a fair sample of the corpus, so a dominant source or cluster is spread over a
 from bisect import bisect_left, insort
 from collections import Counter
 from dataclasses import dataclass, field
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.batches import with_text_columns
+from tillbook.llm.simhash import fingerprint
+from tillbook.llm.token_counts import COUNTED_AT_ONCE, token_counts
+from tillbook.llm.transducer import MergeRules
 from tillbook.session import checkpointed
 
 _PLACED = "bin_id long, bin_offset long, doc_id long, piece long, doc_offset long, n_tokens long"
@@ -32,6 +37,21 @@ class _Bin:
     per_source: Counter = field(default_factory=Counter)
 
 
+def pack_texts(docs: DataFrame, tokenizer_file: str | Path, capacity: int = 2048) -> DataFrame:
+    """``pack_documents`` by the tokens of ``text``, with equal SimHash fingerprints as clusters.
+
+    Both are measured in one call, so that a task needs only one Python worker.
+    """
+    rules = docs.sparkSession.sparkContext.broadcast(MergeRules.from_file(tokenizer_file))
+
+    def measure(texts: list[bytes]) -> dict[str, np.ndarray | list[int]]:
+        clusters = [fingerprint(text, shingle_words=3) for text in texts]
+        return {"n_tokens": token_counts(texts, rules.value), "cluster": clusters}
+
+    measured = with_text_columns(docs, measure, "n_tokens long, cluster long", COUNTED_AT_ONCE)
+    return pack_documents(measured, capacity)
+
+
 def pack_documents(
     docs: DataFrame, capacity: int = 2048, max_per_source: int = 1, shard_pieces: int = 4096
 ) -> DataFrame:

@@ -10,18 +10,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.batches import prepare_session
 from tillbook.llm.decontamination import flag_contamination
 from tillbook.llm.labels import in_fold
 from tillbook.llm.language import fit_languages, identify_language
 from tillbook.llm.licenses import scan_licenses
-from tillbook.llm.packing import pack_documents
+from tillbook.llm.packing import pack_texts
 from tillbook.llm.quality_classifier import fit_quality_classifier, score_quality
 from tillbook.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from tillbook.llm.repeated_passages import remove_repeated_passages
-from tillbook.llm.simhash import near_duplicate_groups, with_fingerprints
+from tillbook.llm.simhash import near_duplicate_groups
 from tillbook.llm.token_counts import count_tokens
 from tillbook.llm.toxicity import fit_toxicity, score_toxicity
-from tillbook.session import share_library
 from tillbook.sources.inputs import input_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -30,7 +30,7 @@ TOKEN_LIMIT = 512
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of the data folder."""
-    share_library(spark)
+    prepare_session(spark)
     return spark.read.parquet(input_path(data_dir, table))
 
 
@@ -80,12 +80,6 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_texts(read_table(spark, data_dir, "documents"), default_tokenizer())
 
 
-def pack_texts(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
-    """Pack documents by their token counts, keeping those with equal fingerprints apart."""
-    counted = count_tokens(docs.select("doc_id", "text", "source"), tokenizer_file)
-    return pack_documents(with_fingerprints(counted).withColumnRenamed("fingerprint", "cluster"))
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned without a held-out quarter of the documents."""
     docs = read_table(spark, data_dir, "documents")

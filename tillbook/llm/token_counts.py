@@ -21,9 +21,9 @@ from tillbook.llm.transducer import END_OF_TEXT, SPECIAL_TOKEN, START, MergeRule
 # A prime, so that the chunks of a long run of one character soon meet every phase of its tokens.
 CHUNK = 127
 MAX_TRANSITIONS = 1_000_000
+COUNTED_AT_ONCE = 2 * 1024 * 1024
 
 _LOOK_BACK = 20
-_SLICE_BYTES = 2 * 1024 * 1024
 _STATE_BITS = 32
 
 
@@ -40,7 +40,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     def count(texts: list[bytes]) -> dict[str, np.ndarray | list[int]]:
         return {"n_bytes": list(map(len, texts)), "n_tokens": token_counts(texts, rules.value)}
 
-    return with_text_columns(docs, count, "n_bytes long, n_tokens long", _SLICE_BYTES)
+    return with_text_columns(docs, count, "n_bytes long, n_tokens long", COUNTED_AT_ONCE)
 
 
 def token_counts(texts: list[bytes], rules: MergeRules) -> np.ndarray:
