@@ -13,12 +13,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import GOLDEN, binary_array, changes, offsets_of, ranges, scrambled
 from tillbook.llm.batches import text_slices
 
 # A run of windows with one anchor. The anchor's lowest bit says that it is known to be shared.
 _RUN = np.dtype([("anchor", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("windows", "<i4")])
+_BUCKET_TEXT_BYTES = 4 * 1024 * 1024
 _RUNS_AT_ONCE = 500_000
 _HASHES_AT_ONCE = 1 << 15
 
@@ -88,17 +90,21 @@ def anchor_runs(
     return firsts, counts, scrambled(anchors[firsts])
 
 
-def shared_ranges(texts: DataFrame, window: int, buckets: int) -> DataFrame:
+def shared_ranges(texts: DataFrame, window: int) -> DataFrame:
     """``doc_id``, ``start`` and ``stop`` of window positions whose anchor another document has.
 
     Every window that two documents share is among them. Runs travel packed, many to a row. An
     anchor that repeats within a task goes to its bucket only once, so none can crowd a bucket.
     Tasks sort their documents first, so that one that has to run again deals its runs the same way.
     """
+    (size,) = texts.agg(F.sum(F.length("text"))).first()
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = partitions * (1 + (size or 0) // (partitions * _BUCKET_TEXT_BYTES))
     packed = texts.sortWithinPartitions("doc_id").mapInArrow(
-        partial(_packed_runs, window=window, buckets=buckets), "bucket long, runs binary"
+        partial(_packed_runs, window=window, buckets=buckets), "bucket int, runs binary"
     )
-    return packed.groupBy("bucket").applyInArrow(_shared_in, "doc_id long, start int, stop int")
+    evenly = packed.repartitionById(partitions, "bucket")
+    return evenly.groupBy("bucket").applyInArrow(_shared_in, "doc_id long, start int, stop int")
 
 
 def _packed_runs(
@@ -135,7 +141,7 @@ def _dealt(runs: np.ndarray, buckets: int) -> pa.RecordBatch:
     # Byte by byte, the ids and positions of consecutive runs differ little and compress well.
     records = runs.take(order).view(np.uint8).reshape(-1, _RUN.itemsize)
     blobs = [part.T.tobytes() for part in np.split(records, firsts)[1:]]
-    names = bucket[order[firsts]].astype(np.int64)
+    names = bucket[order[firsts]].astype(np.int32)
     return pa.record_batch({"bucket": names, "runs": pa.array(blobs, pa.binary())})
 
 

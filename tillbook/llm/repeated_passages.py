@@ -29,7 +29,6 @@ from tillbook.sources.files import staging_folder
 PIECE_WINDOWS = 256
 INDEX_BYTES = 1024 * 1024
 
-_BUCKET_BYTES = 2 * 1024 * 1024
 _STRETCHES = "doc_id long, start int, stop int, key long, text binary"
 _REMOVAL = {
     "kept_text": "string",
@@ -71,14 +70,11 @@ def repeated_windows(docs: DataFrame, window: int, anchor_limit: int) -> DataFra
         raise ValueError("window must be from 8 to 2048 bytes")
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes()).where("doc_id IS NOT NULL")
-    (size,) = texts.agg(F.sum(F.length("text"))).first()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max((size or 0) // _BUCKET_BYTES, partitions)
     # What an anchor carries from one slice to the next has to fit into an index beside that slice.
     anchor_limit = min(anchor_limit, INDEX_BYTES // (4 * window))
 
     with staging_folder(spark, shared_folder(spark)) as folder, shuffles_released(spark):
-        suspects = _gathered(shared_ranges(texts, window, buckets), "ranges")
+        suspects = _gathered(shared_ranges(texts, window), "ranges")
         suspects = _stored(suspects, f"{folder}/suspects")
         pieces = texts.join(suspects, "doc_id").mapInArrow(partial(_pieces, window), _STRETCHES)
         alike = _stored(
