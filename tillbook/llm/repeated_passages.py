@@ -52,7 +52,7 @@ def remove_repeated_passages(
     An empty table stays empty. ``anchor_limit`` bounds a task's memory and changes no result.
     """
     marks = unused_name(docs, "marks")
-    found = _gathered(repeated_windows(docs, window, anchor_limit), marks)
+    found = _repeated_windows(docs, window, anchor_limit).withColumnRenamed("ranges", marks)
     kind = ", ".join(f"{name} {kind}" for name, kind in _REMOVAL.items())
 
     @F.arrow_udf(kind)
@@ -60,12 +60,12 @@ def remove_repeated_passages(
         return _without_windows(texts, window_ranges, window)
 
     cut = removal.asNondeterministic()(text_bytes(), marks)
-    marked = docs.join(checkpointed(found), "doc_id", "left").select(docs["*"], marks)
+    marked = docs.join(found, "doc_id", "left").select(docs["*"], marks)
     return with_fields(marked, cut, list(_REMOVAL)).drop(marks)
 
 
-def repeated_windows(docs: DataFrame, window: int, anchor_limit: int) -> DataFrame:
-    """``doc_id``, ``start`` and ``stop`` of ranges of positions where a repeated window starts."""
+def _repeated_windows(docs: DataFrame, window: int, anchor_limit: int) -> DataFrame:
+    """For each document that has any, the ``ranges`` of positions where repeated windows start."""
     if not 8 <= window <= 2048:
         raise ValueError("window must be from 8 to 2048 bytes")
     spark = docs.sparkSession
@@ -74,8 +74,7 @@ def repeated_windows(docs: DataFrame, window: int, anchor_limit: int) -> DataFra
     anchor_limit = min(anchor_limit, INDEX_BYTES // (4 * window))
 
     with staging_folder(spark, shared_folder(spark)) as folder, shuffles_released(spark):
-        suspects = _gathered(shared_ranges(texts, window), "ranges")
-        suspects = _stored(suspects, f"{folder}/suspects")
+        suspects = _stored(_gathered(shared_ranges(texts, window)), f"{folder}/suspects")
         pieces = texts.join(suspects, "doc_id").mapInArrow(partial(_pieces, window), _STRETCHES)
         alike = _stored(
             _stored(pieces, f"{folder}/pieces")
@@ -90,8 +89,7 @@ def repeated_windows(docs: DataFrame, window: int, anchor_limit: int) -> DataFra
             .sortWithinPartitions("key", "doc_id")
             .mapInArrow(partial(_mark_within_keys, window), _STRETCHES)
         )
-        marks = alike.where("key IS NULL").unionByName(by_anchor)
-        return checkpointed(marks.select("doc_id", "start", "stop"))
+        return checkpointed(_gathered(alike.where("key IS NULL").unionByName(by_anchor)))
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
@@ -99,10 +97,10 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _gathered(window_ranges: DataFrame, name: str) -> DataFrame:
+def _gathered(window_ranges: DataFrame) -> DataFrame:
     """Each document's ranges in one array, which the document's own length bounds."""
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")
-    return window_ranges.groupBy("doc_id").agg(F.collect_list(packed).alias(name))
+    return window_ranges.groupBy("doc_id").agg(F.collect_list(packed).alias("ranges"))
 
 
 def _merged(packed_ranges: Iterable[int], widen: int = 0) -> list[list[int]]:
