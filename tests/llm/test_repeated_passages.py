@@ -92,6 +92,12 @@ def test_hard_cases_equal_remembering_every_window(spark):
     assert found[7 * 10 - 20].kept_text == "" and len(found[7 * 10 - 20].kept_bytes) == 2
 
 
+def test_one_window_may_repeat_more_often_than_an_index_holds(spark):
+    texts = ["z" * 200_000, f"<{'z' * 100_000}>", "no end " * 60_000, "no end " * 60_000]
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [found[n].kept_text for n in range(4)] == [texts[0], "<>", texts[2], ""]
+
+
 def test_odd_rows(spark):
     for text, row in apply_to_odd_rows(spark, remove_repeated_passages).items():
         assert row.kept_text == (text or "") and not row.removed_spans

@@ -141,7 +141,7 @@ def _pieces(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 def _mark_among_alike(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Marked windows as rows without text, and the others as stretches keyed by their anchor."""
     for passages in map(_passages_of, _slices(batches)):
-        marked = _matches_with_earlier(passages, window)
+        marked = _has_earlier(passages, _window_classes(passages, window))
         yield _marks(passages, marked)
         unmarked = passages.window_starts(window) & ~marked
         firsts, counts, anchors = anchor_runs(passages.text, unmarked, window)
@@ -151,17 +151,21 @@ def _mark_among_alike(window: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 def _mark_within_keys(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Mark stretches that are sorted by key and document.
 
-    Where a slice ends within a key, the key's unmarked windows are carried into the next index.
+    Where a slice ends within a key, one of each of its distinct windows goes on to the next index.
     """
     carried = None
     for rows in _slices(map(_in_company, batches)):
         if carried:
             rows = pa.concat_batches([carried.select(rows.schema.names).cast(rows.schema), rows])
         passages, keys = _passages_of(rows), rows["key"].to_numpy()
-        marked = _matches_with_earlier(passages, window)
+        classes = _window_classes(passages, window)
+        marked = _has_earlier(passages, classes)
         yield _marks(passages, marked)
         last_key = np.repeat(keys == keys[-1], passages.lengths + 1)
-        firsts, stops = true_runs(passages.window_starts(window) & ~marked & last_key)
+        unmarked = np.flatnonzero(passages.window_starts(window) & ~marked & last_key)
+        to_carry = np.zeros(len(marked), bool)
+        to_carry[unmarked[np.unique(classes[unmarked], return_index=True)[1]]] = True
+        firsts, stops = true_runs(to_carry)
         same_key = np.full(len(firsts), keys[-1])
         carried = _stretches(passages, firsts, stops - firsts, window, same_key)
 
@@ -184,8 +188,8 @@ def _passages_of(rows: pa.RecordBatch) -> Passages:
     return Passages.of(doc_ids, starts, rows["text"].to_pylist())
 
 
-def _matches_with_earlier(passages: Passages, window: int) -> np.ndarray:
-    """Whether the window at each position also occurs, among these, under a smaller id."""
+def _window_classes(passages: Passages, window: int) -> np.ndarray:
+    """For the window at each position, one position that stands for all its occurrences."""
     sources, lengths = RunLengthIndex.build(passages.text, passages.lengths).matching_statistics()
     # Long matches chain all occurrences of a window to the one that sorts first.
     matched = np.flatnonzero(lengths >= window)
@@ -194,10 +198,15 @@ def _matches_with_earlier(passages: Passages, window: int) -> np.ndarray:
     moving = matched
     while len(moving := moving[first[first[moving]] != first[moving]]):
         first[moving] = first[first[moving]]
+    return first
+
+
+def _has_earlier(passages: Passages, classes: np.ndarray) -> np.ndarray:
+    """Whether the window at each position also occurs, among these, under a smaller id."""
     owners = np.repeat(passages.doc_ids, passages.lengths + 1)
     earliest = owners.copy()
-    np.minimum.at(earliest, first[matched], owners[matched])
-    return earliest.take(first) < owners
+    np.minimum.at(earliest, classes, owners)
+    return earliest.take(classes) < owners
 
 
 def _marks(passages: Passages, marked: np.ndarray) -> pa.RecordBatch:
