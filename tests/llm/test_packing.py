@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -69,6 +70,15 @@ def test_hot_groups_and_odd_rows_are_packed_whatever_the_partitioning(spark):
     assert pack_documents(docs.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("hot_id", [None, -1])
+def test_an_id_that_a_third_of_the_rows_have_crowds_no_shard(spark, hot_id):
+    doc_id = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(F.lit(hot_id))
+    columns = {"doc_id": doc_id, "n_tokens": F.lit(30), "source": doc_id, "cluster": doc_id}
+    pieces = pack_documents(spark.range(3000).withColumns(columns), 100, 1, 100).collect()
+    checked_bins(pieces, {n: 30 for n in range(3000) if n % 3} | {hot_id: 30_000}, 100)
+    assert max(Counter(piece.bin_id >> 32 for piece in pieces).values()) <= 200
+
+
 def test_the_query_packs_all_tokens_tightly_and_keeps_copies_apart(spark, sample_dir, sample):
     sizes = {n: row.n_tokens for n, row in by_id(queries.token_counts(spark, sample_dir)).items()}
     bins = checked_bins(queries.packed_sequences(spark, sample_dir).collect(), sizes, 2048)

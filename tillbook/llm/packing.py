@@ -5,7 +5,7 @@ longer than a sequence are cut. Conflicts keep sequences mixed. None holds two d
 duplicate cluster, from which a model would learn to copy, or too many of one source.
 
 A hash deals the pieces into shards of a few thousand, which are packed independently. Each shard
-is a fair sample of the corpus, so a dominant source or cluster is spread over all of them.
+is a fair sample of the corpus, so a dominant source, cluster or id is spread over all of them.
 """
 
 from bisect import bisect_left, insort
@@ -22,6 +22,7 @@ from tillbook.llm.batches import with_text_columns
 from tillbook.llm.simhash import fingerprint
 from tillbook.llm.token_counts import COUNTED_AT_ONCE, token_counts
 from tillbook.llm.transducer import MergeRules
+from tillbook.operators.sizing import broadcast_if_small
 from tillbook.session import checkpointed
 
 _PLACED = "bin_id long, bin_offset long, doc_id long, piece long, doc_offset long, n_tokens long"
@@ -60,7 +61,8 @@ def pack_documents(
     ``docs`` has ``doc_id``, ``n_tokens``, ``source`` and ``cluster``; other columns are ignored.
     The result has a row for each ``piece`` of a document, numbered from 0: its ``n_tokens`` from
     ``doc_offset`` on lie at ``bin_offset`` in the bin ``bin_id``. A long document fills whole bins
-    and has its remainder packed like a short one. The result does not depend on partitioning.
+    and has its remainder packed like a short one. The result does not depend on partitioning,
+    unless so many rows share an id that a shard would get over twice ``shard_pieces``.
 
     A document with a null, zero or negative count has one row of 0 tokens and a null bin. A null
     source or cluster conflicts with nothing, and a null id is packed like any other. Repeated rows
@@ -78,9 +80,9 @@ def pack_documents(
         .withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), last_piece)))
         .withColumn("doc_offset", F.col("piece") * capacity)
         .withColumn("n_tokens", F.least(F.col("tokens") - F.col("doc_offset"), F.lit(capacity)))
+        .withColumn("place", F.monotonically_increasing_id())
         .drop("tokens")
     )
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(1 + pieces.count() // shard_pieces))
 
     def pack_shard(rows: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "piece", "source", "cluster")]
@@ -96,7 +98,7 @@ def pack_documents(
         kept = ("doc_id", "piece", "doc_offset", "n_tokens")
         return pa.table(placed | {name: rows[name] for name in kept})
 
-    return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(pack_shard, _PLACED)
+    return _sharded(pieces, shard_pieces).groupBy("shard").applyInArrow(pack_shard, _PLACED)
 
 
 def best_fit(
@@ -129,6 +131,18 @@ def best_fit(
     return numbers, offsets
 
 
+def _sharded(pieces: DataFrame, shard_pieces: int) -> DataFrame:
+    """Deal pieces by id, and those of a crowded shard anew by their stored ``place``."""
+    n_shards = F.lit(1 + pieces.count() // shard_pieces)
+    by_id = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), n_shards))
+    crowded = broadcast_if_small(
+        by_id.groupBy("shard").count().where(F.col("count") > 2 * shard_pieces)
+    )
+    by_place = F.pmod(F.xxhash64("place"), n_shards)
+    shard = F.when(F.col("count").isNull(), F.col("shard")).otherwise(by_place)
+    return by_id.join(crowded, "shard", "left").withColumn("shard", shard).drop("count", "place")
+
+
 def _key(name: str) -> Column:
     """A hash in place of a value of any type. A collision can only add a conflict."""
     return F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name)
