@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,11 @@ from tests.llm.corpus import apply_to_odd_rows, by_id, document, documents, pros
 from tillbook.llm import queries
 from tillbook.llm.anchors import Passages, window_anchors
 from tillbook.llm.arrays import true_runs
-from tillbook.llm.repeated_passages import _mark_within_keys, remove_repeated_passages
+from tillbook.llm.repeated_passages import (
+    _mark_within_keys,
+    _with_bounded_keys,
+    remove_repeated_passages,
+)
 from tillbook.llm.run_length_index import RunLengthIndex
 
 
@@ -98,6 +103,27 @@ def test_one_window_may_repeat_more_often_than_an_index_holds(spark):
     assert [found[n].kept_text for n in range(4)] == [texts[0], "<>", texts[2], ""]
 
 
+def test_a_window_that_all_documents_have_is_spread_and_always_meets_its_earliest(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "10")
+    columns = ("id AS doc_id", "0 AS start", "5 AS stop", "1L AS key")
+    stretches = session.range(7, 607).selectExpr(*columns, "binary(repeat('z', 54)) AS text")
+    groups = defaultdict(list)
+    for row in _with_bounded_keys(stretches.union(stretches), window=50, limit=10).collect():
+        groups[row.key].append((row.doc_id, row.start))
+    assert set().union(*groups.values()) == {(n, at) for n in range(7, 607) for at in range(5)}
+    assert all(len(group) < 400 and min(group) == (7, 0) for group in groups.values())
+
+
+def test_a_row_that_is_repeated_many_times_counts_as_one_document(spark):
+    texts = {1: prose(1, 30), 2: f"{prose(2, 30)}#{prose(1, 30)}", 3: prose(2, 30)}
+    rows = [document(n, texts[n]) for n in [1] * 500 + [2] * 500 + [3]]
+    found = remove_repeated_passages(documents(spark, rows), anchor_limit=10).collect()
+    expected = by_remembering(texts)
+    assert len(found) == len(rows)
+    assert all((row.removed_spans, row.kept_bytes) == expected[row.doc_id] for row in found)
+
+
 def test_odd_rows(spark):
     for text, row in apply_to_odd_rows(spark, remove_repeated_passages).items():
         assert row.kept_text == (text or "") and not row.removed_spans

@@ -7,7 +7,8 @@ one. Each index streams matching statistics and marks the long matches with an e
 2. The rest is sorted so that similar passages lie together, and indexed a slice at a time. These
    slices are highly repetitive: of however many copies, one in each slice stays unmarked.
 3. The unmarked windows are grouped by anchor and indexed again, which finds every remaining match.
-   The windows of an anchor that is too common are grouped by their own bytes instead.
+   The windows of an anchor that is too common are grouped by their own bytes instead, and the
+   occurrences of one window are spread over all tasks, each of which also gets the earliest.
 """
 
 from collections.abc import Iterable, Iterator
@@ -98,16 +99,18 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _gathered(window_ranges: DataFrame) -> DataFrame:
-    """Each document's ranges in one array, which the document's own length bounds."""
-    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")
-    return window_ranges.groupBy("doc_id").agg(F.collect_list(packed).alias("ranges"))
+    """Each document's distinct ranges in one array, which the document's own length bounds."""
+    # Start and length. A long's hash is the XOR of its halves, so start and stop would collide.
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + (F.col("stop") - F.col("start"))
+    return window_ranges.groupBy("doc_id").agg(F.collect_set(packed).alias("ranges"))
 
 
 def _merged(packed_ranges: Iterable[int], widen: int = 0) -> list[list[int]]:
     """The union of gathered ranges, each lengthened by ``widen``, as maximal ranges."""
     merged: list[list[int]] = []
     for packed in sorted(packed_ranges):
-        start, stop = divmod(packed + widen, 1 << 32)
+        start, length = divmod(packed, 1 << 32)
+        stop = start + length + widen
         if not merged or start > merged[-1][1]:
             merged.append([start, stop])
         elif stop > merged[-1][1]:
@@ -242,11 +245,31 @@ def _with_bounded_keys(stretches: DataFrame, window: int, limit: int) -> DataFra
     text = F.substring("text", F.col("position") - F.col("start") + 1, window)
     windows = (
         stretches.join(crowded, "key", "left_semi")
+        .distinct()
         .select("*", position)
-        .select("doc_id", "position", F.xxhash64(text), text)
+        .select("doc_id", F.col("position").alias("start"), text.alias("text"))
     )
-    sparse = stretches.join(crowded, "key", "left_anti")
-    return sparse.select("doc_id", "start", "key", "text").union(windows)
+    sparse = stretches.join(crowded, "key", "left_anti").drop("stop")
+    return sparse.unionByName(_salted_with_earliest(windows))
+
+
+def _salted_with_earliest(windows: DataFrame) -> DataFrame:
+    """Give a window's occurrences up to one ``key`` for each task, and each key the earliest.
+
+    An occurrence has an earlier one exactly if the earliest is earlier, so no match is lost.
+    """
+    salts = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64("doc_id", "start"), F.lit(salts))
+    salted = windows.withColumn("salt", salt)
+    earliest = (
+        salted.groupBy("text", "salt")
+        .agg(F.min(F.struct("doc_id", "start")).alias("first"))
+        .groupBy("text")
+        .agg(F.min("first").alias("first"), F.collect_list("salt").alias("salts"))
+        .select("first.*", "text", F.explode("salts").alias("salt"))
+        .where(F.col("salt") != salt)
+    )
+    return salted.unionByName(earliest).withColumn("key", F.xxhash64("text", "salt")).drop("salt")
 
 
 def _without_windows(texts: pa.Array, window_ranges: pa.Array, window: int) -> pa.Array:
