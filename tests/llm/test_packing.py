@@ -9,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import by_id
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tillbook.llm import queries
-from tillbook.llm.packing import best_fit, pack_documents
+from tillbook.llm.packing import best_fit, pack_documents, pack_texts
+from tillbook.llm.simhash import fingerprint
 
 BITS = st.sampled_from([0, 1, 2, 4, 8])
 
@@ -79,6 +80,25 @@ def test_an_id_that_a_third_of_the_rows_have_crowds_no_shard(spark, hot_id):
     assert max(Counter(piece.bin_id >> 32 for piece in pieces).values()) <= 200
 
 
+def test_near_copies_never_share_a_sequence(spark):
+    def distance(left, right):
+        unlike = fingerprint(left.encode(), 3) ^ fingerprint(right.encode(), 3)
+        return (unlike % 2**64).bit_count()
+
+    text = prose("original", 200)
+    longer = (f"{text} {prose(n, 1)}" for n in range(40))
+    copies = [text, *(copy for copy in longer if 1 <= distance(text, copy) <= 3)]
+    clashing = dict.fromkeys(["fingerprint", "cluster", "root", "place"], F.lit("mine"))
+    docs = documents(spark, copies + ODD_TEXTS).withColumns(clashing)
+
+    def bins_of_copies(max_distance):
+        found = by_id(pack_texts(docs, queries.default_tokenizer(), 10**6, max_distance))
+        assert len(found) == len(copies + ODD_TEXTS)
+        return len({found[n].bin_id for n in range(len(copies))})
+
+    assert bins_of_copies(0) < bins_of_copies(3) == len(copies)
+
+
 def test_the_query_packs_all_tokens_tightly_and_keeps_copies_apart(spark, sample_dir, sample):
     sizes = {n: row.n_tokens for n, row in by_id(queries.token_counts(spark, sample_dir)).items()}
     bins = checked_bins(queries.packed_sequences(spark, sample_dir).collect(), sizes, 2048)

@@ -66,6 +66,7 @@ def test_a_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, stag
         queries.toxicity_scores,
         queries.simhash_groups,
         queries.license_scan,
+        queries.packed_sequences,
         queries.document_languages,
         queries.token_counts,
         queries.repeated_passages,

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import with_text_columns
-from tillbook.llm.simhash import fingerprint
+from tillbook.llm.simhash import fingerprint, group_roots
 from tillbook.llm.token_counts import COUNTED_AT_ONCE, token_counts
 from tillbook.llm.transducer import MergeRules
 from tillbook.operators.sizing import broadcast_if_small
@@ -38,19 +38,25 @@ class _Bin:
     per_source: Counter = field(default_factory=Counter)
 
 
-def pack_texts(docs: DataFrame, tokenizer_file: str | Path, capacity: int = 2048) -> DataFrame:
-    """``pack_documents`` by the tokens of ``text``, with equal SimHash fingerprints as clusters.
+def pack_texts(
+    docs: DataFrame, tokenizer_file: str | Path, capacity: int = 2048, max_distance: int = 3
+) -> DataFrame:
+    """``pack_documents`` by the tokens of ``text``, with groups of near copies as clusters.
 
-    Both are measured in one call, so that a task needs only one Python worker.
+    A group is all texts whose SimHash fingerprints link at up to ``max_distance`` differing bits;
+    0 spares that search where near copies are already gone. Texts are read whole, and null and
+    empty ones have no tokens. Tokens and fingerprints are measured in one call, so that a task
+    needs only one Python worker.
     """
     rules = docs.sparkSession.sparkContext.broadcast(MergeRules.from_file(tokenizer_file))
 
     def measure(texts: list[bytes]) -> dict[str, np.ndarray | list[int]]:
-        clusters = [fingerprint(text, shingle_words=3) for text in texts]
-        return {"n_tokens": token_counts(texts, rules.value), "cluster": clusters}
+        prints = [fingerprint(text, shingle_words=3) for text in texts]
+        return {"n_tokens": token_counts(texts, rules.value), "fingerprint": prints}
 
-    measured = with_text_columns(docs, measure, "n_tokens long, cluster long", COUNTED_AT_ONCE)
-    return pack_documents(measured, capacity)
+    sized = with_text_columns(docs, measure, "n_tokens long, fingerprint long", COUNTED_AT_ONCE)
+    sized = sized.select("doc_id", "n_tokens", "source", "fingerprint")
+    return pack_documents(_clustered(sized, max_distance), capacity)
 
 
 def pack_documents(
@@ -131,6 +137,16 @@ def best_fit(
     return numbers, offsets
 
 
+def _clustered(sized: DataFrame, max_distance: int) -> DataFrame:
+    """Add ``cluster``, the least fingerprint of each row's group."""
+    if max_distance == 0:
+        return sized.withColumn("cluster", F.col("fingerprint"))
+    stored = checkpointed(sized)
+    roots = broadcast_if_small(group_roots(stored, max_distance))
+    cluster = F.coalesce("root", "fingerprint")
+    return stored.join(roots, "fingerprint", "left").withColumn("cluster", cluster)
+
+
 def _sharded(pieces: DataFrame, shard_pieces: int) -> DataFrame:
     """Deal pieces by id, and those of a crowded shard anew by their stored ``place``."""
     n_shards = F.lit(1 + pieces.count() // shard_pieces)

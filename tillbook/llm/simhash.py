@@ -80,8 +80,7 @@ def near_duplicate_groups(
     )
     # However many copies share a fingerprint, they are a bounded number of rows from here on.
     salted = checkpointed(prints.groupBy("fingerprint", "salt").agg(F.min("doc_id").alias("first")))
-    links = spanning_links(salted.select("fingerprint").distinct(), max_distance, cell_limit)
-    roots = component_roots(links).withColumnRenamed("node", "fingerprint")
+    roots = group_roots(salted, max_distance, cell_limit)
     rooted = checkpointed(
         salted.join(roots, "fingerprint", "left").withColumn(
             "root", F.coalesce("root", "fingerprint")
@@ -122,6 +121,12 @@ def drop_near_duplicates(
     return single.union(repeated.dropDuplicates(["doc_id"])).select(docs["*"])
 
 
+def group_roots(prints: DataFrame, max_distance: int = 3, cell_limit: int = 2048) -> DataFrame:
+    """Each ``fingerprint`` that links lead from to a lesser one, with the least as its ``root``."""
+    links = spanning_links(prints.select("fingerprint").distinct(), max_distance, cell_limit)
+    return component_roots(links).withColumnRenamed("node", "fingerprint")
+
+
 def spanning_links(fingerprints: DataFrame, max_distance: int, cell_limit: int) -> DataFrame:
     """Pairs of distinct fingerprints that connect exactly what all close pairs would connect.
 
