@@ -1,6 +1,7 @@
 """The transducer counts exactly the tokens that the tokenizer library produces."""
 
 import random
+import weakref
 
 import numpy as np
 import pytest
@@ -54,6 +55,15 @@ def test_long_runs_that_never_forget_their_start_count_as_in_the_library(rules,
     assert counts(texts, rules) == list(map(by_library, texts))
 
 
+def test_the_compiled_machine_is_freed_with_its_rules():
+    rules = MergeRules(((b"a", b"b"),), ())
+    assert token_counts.token_counts([b"abab c"], rules).tolist() == [4]
+    machine = weakref.ref(rules.transducer)
+    assert machine().n_transitions > 0
+    del rules
+    assert machine() is None
+
+
 def test_counts_stay_right_when_the_transducer_starts_afresh(rules, by_library, monkeypatch):
     monkeypatch.setattr(token_counts, "MAX_TRANSITIONS", 0)
     for text in ("It's the first text.", "And that's the second."):

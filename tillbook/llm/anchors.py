@@ -21,7 +21,7 @@ from tillbook.llm.batches import text_slices
 # A run of windows with one anchor. The anchor's lowest bit says that it is known to be shared.
 _RUN = np.dtype([("anchor", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("windows", "<i4")])
 _BUCKET_TEXT_BYTES = 4 * 1024 * 1024
-_RUNS_AT_ONCE = 500_000
+_RUNS_AT_ONCE = 250_000
 _HASHES_AT_ONCE = 1 << 15
 
 

@@ -38,10 +38,15 @@ def text_bytes() -> Column:
 
 
 def row_slices(texts: pa.Array | pa.ChunkedArray, slice_bytes: int) -> Iterator[slice]:
-    """Consecutive ranges of rows whose texts have about ``slice_bytes`` together."""
+    """Consecutive ranges of rows whose texts have about ``slice_bytes`` together.
+
+    After the last, freed memory goes back to the system. Workers are reused, and would otherwise
+    keep the peak of each allocator over all the jobs that they have run.
+    """
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1)).tolist()
-    return map(slice, cuts, [*cuts[1:], len(texts)])
+    yield from map(slice, cuts, [*cuts[1:], len(texts)])
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(

@@ -8,7 +8,6 @@ short ones.
 """
 
 import re
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -45,7 +44,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
 
 def token_counts(texts: list[bytes], rules: MergeRules) -> np.ndarray:
     """The number of tokens of each text."""
-    machine = _transducer(rules)
+    machine = rules.transducer
     if machine.n_transitions > MAX_TRANSITIONS:
         machine.clear()
     chunks, offsets = _chunked(texts, rules.special_tokens)
@@ -69,12 +68,6 @@ def prefix_scan(exits: np.ndarray, emitted: np.ndarray) -> np.ndarray:
     return emitted[:, 0]
 
 
-@lru_cache(maxsize=1)
-def _transducer(rules: MergeRules) -> Transducer:
-    """A worker process keeps what it has compiled from one task to the next."""
-    return Transducer(rules)
-
-
 def _chunked(texts: list[bytes], special_tokens: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Code points with one chunk in each column, and the range of chunks of each text."""
     decoded = [text.decode(errors="replace") for text in texts]

@@ -11,7 +11,7 @@ therefore compiled from the merge rules when it is first taken, and looked up ev
 import json
 from dataclasses import dataclass
 from enum import IntEnum
-from functools import cache, lru_cache
+from functools import cache, cached_property, lru_cache, partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -62,6 +62,14 @@ class MergeRules:
         merges = tuple((_token_bytes(left), _token_bytes(right)) for left, right in pairs)
         return cls(merges, tuple(token["content"] for token in added))
 
+    @cached_property
+    def transducer(self) -> "Transducer":
+        """The machine compiled so far, which lives as long as these rules.
+
+        Once they are broadcast, a worker keeps it from task to task and frees it for another job.
+        """
+        return Transducer(self)
+
 
 class Piece(IntEnum):
     """The kinds of piece that a text is split into. No token spans two pieces."""
@@ -86,10 +94,10 @@ class Transducer:
     """The compiled transitions, in a hash table that whole arrays of states can step through."""
 
     def __init__(self, rules: MergeRules):
-        self._ranks = {pair: rank for rank, pair in enumerate(rules.merges)}
+        ranks = {pair: rank for rank, pair in enumerate(rules.merges)}
         tokens = (left + right for left, right in rules.merges)
         self._unfinished = {token[:n] for token in tokens for n in range(1, len(token))}
-        self._boundaries = lru_cache(maxsize=1 << 16)(self._merged_boundaries)
+        self._boundaries = lru_cache(maxsize=1 << 16)(partial(_merged_boundaries, ranks))
         self.clear()
 
     def clear(self) -> None:
@@ -194,20 +202,21 @@ class Transducer:
     def _count(self, piece: bytes) -> int:
         return self._boundaries(piece).bit_count()
 
-    def _merged_boundaries(self, piece: bytes) -> int:
-        """A bit for each byte of ``piece`` that ends a token once all merges are applied."""
-        parts = [piece[at : at + 1] for at in range(len(piece))]
-        never = len(self._ranks)
-        while ranks := [self._ranks.get(pair, never) for pair in zip(parts, parts[1:])]:
-            if (best := min(ranks)) == never:
-                break
-            at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        boundaries = end = 0
-        for part in parts:
-            end += len(part)
-            boundaries |= 1 << end - 1
-        return boundaries
+
+def _merged_boundaries(merge_ranks: dict[tuple[bytes, bytes], int], piece: bytes) -> int:
+    """A bit for each byte of ``piece`` that ends a token once all merges are applied."""
+    parts = [piece[at : at + 1] for at in range(len(piece))]
+    never = len(merge_ranks)
+    while ranks := [merge_ranks.get(pair, never) for pair in zip(parts, parts[1:])]:
+        if (best := min(ranks)) == never:
+            break
+        at = ranks.index(best)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    boundaries = end = 0
+    for part in parts:
+        end += len(part)
+        boundaries |= 1 << end - 1
+    return boundaries
 
 
 @cache
