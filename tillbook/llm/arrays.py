@@ -11,6 +11,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 _BLOCK_VALUES = 8192
+_BLOCKS_AT_ONCE = 64
 _BLOCKS = "first long, values binary"
 
 
@@ -80,11 +81,33 @@ def sum_over_shards(
     """
 
     def blocks(shard: pa.Table) -> pa.Table:
-        values = compute(shard).astype(np.float32, copy=False).ravel()
-        firsts = range(0, len(values), _BLOCK_VALUES)
-        parts = [values[first : first + _BLOCK_VALUES].tobytes() for first in firsts]
-        return pa.table({"first": list(firsts), "values": parts})
+        return _in_blocks(compute(shard))
 
+    return _sum_of_blocks(rows.groupBy("shard").applyInArrow(blocks, _BLOCKS), shape)
+
+
+def sum_over_partitions(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    shape: tuple[int, ...],
+) -> np.ndarray:
+    """Like ``sum_over_shards``, but ``compute`` streams each partition's rows where they lie."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _in_blocks(compute(batches)).to_batches(_BLOCKS_AT_ONCE)
+        pa.default_memory_pool().release_unused()
+
+    return _sum_of_blocks(rows.mapInArrow(blocks, _BLOCKS), shape)
+
+
+def _in_blocks(array: np.ndarray) -> pa.Table:
+    values = array.astype(np.float32, copy=False).ravel()
+    firsts = np.arange(0, len(values), _BLOCK_VALUES)
+    sizes = np.diff(firsts, append=len(values)) * values.itemsize
+    return pa.table({"first": firsts, "values": binary_array(values.view(np.uint8), sizes)})
+
+
+def _sum_of_blocks(partial: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
     def added(
         key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
@@ -95,7 +118,6 @@ def sum_over_shards(
         )
         yield pa.record_batch({"first": [key[0]], "values": [total.astype(np.float32).tobytes()]})
 
-    partial = rows.groupBy("shard").applyInArrow(blocks, _BLOCKS)
     result = np.zeros(shape, np.float32)
     for first, values in partial.groupBy("first").applyInArrow(added, _BLOCKS).collect():
         result.ravel()[first : first + _BLOCK_VALUES] = np.frombuffer(values, np.float32)

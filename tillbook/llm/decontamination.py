@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm.arrays import offsets_of, ranges, scrambled, segment_sums
-from tillbook.llm.batches import text_bytes, text_slices
+from tillbook.llm.batches import text_bytes
 from tillbook.llm.characters import Sequences, plain_words
-from tillbook.llm.latent_space import BLOCK_WORDS, PassageGrid, fit_term_vectors
+from tillbook.llm.latent_space import BLOCK_WORDS, PassageGrid, fit_term_vectors, word_slices
 from tillbook.operators.sizing import broadcast_if_small
 
 # An item without a stated answer is taken to end with it, as cloze and completion items do.
@@ -106,14 +106,13 @@ def benchmark_matches(
     benchmark: DataFrame,
     thresholds: Thresholds = Thresholds(),
     block_bytes: int = 2 * 1024 * 1024,
-    max_fit_passages: int = 16_384,
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``cosine``, ``lcs_share`` and ``answer_found`` of every leak.
 
     ``benchmark`` has ``item_id`` and ``text``, and may have an ``answer``. Words compare regardless
     of case and punctuation. The benchmark is measured and sent to the executors in blocks of about
     ``block_bytes``, each searched for in one scan; no document is shuffled. The latent space is
-    fitted on at most ``max_fit_passages`` of either table, but every passage is searched.
+    fitted on every passage of both tables, and every passage is searched.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(
@@ -125,7 +124,7 @@ def benchmark_matches(
     n_blocks = 1 + (size or 0) // block_bytes
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
 
-    term_vectors = fit_term_vectors(docs, benchmark, max_fit_passages)
+    term_vectors = fit_term_vectors(docs, benchmark)
     space = docs.sparkSession.sparkContext.broadcast(term_vectors)
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
     searches = (
@@ -196,8 +195,8 @@ def _search(
         items = _Items(shared.value, space.value)
         for batch in batches:
             doc_ids, matches = batch["doc_id"].to_pylist(), []
-            for at, some in text_slices(batch["text"]):
-                found = _leaks(plain_words(some), items, space.value, thresholds)
+            for at, words in word_slices(batch["text"]):
+                found = _leaks(words, items, space.value, thresholds)
                 for (row, item), (share, answered, cosine) in found.items():
                     pair = (doc_ids[at.start + row], items.ids[item])
                     matches.append((*pair, cosine, share, answered))

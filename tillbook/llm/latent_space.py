@@ -7,7 +7,7 @@ The SVD follows Halko, Martinsson and Tropp, "Finding Structure with Randomness"
 of passages by terms stays on the executors, and only its products with thin matrices are gathered.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,28 +15,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import (
-    binary_array,
-    changes,
-    offsets_of,
-    ranges,
-    scrambled,
-    sum_over_shards,
-)
-from tillbook.llm.batches import text_bytes, text_slices
+from tillbook.llm.arrays import changes, offsets_of, ranges, sum_over_partitions
+from tillbook.llm.batches import row_slices, text_bytes, text_slices
 from tillbook.llm.characters import Sequences, plain_words
-from tillbook.llm.labels import drawn
-from tillbook.session import checkpointed
+from tillbook.session import shared_folder, shuffles_released
+from tillbook.sources.files import staging_folder
 
 BLOCK_WORDS = 16
 N_TERMS = 1 << 15
 
 _NO_WORD = 0
-_SHARD_PASSAGES = 8192
 _PASSAGES_AT_ONCE = 1024
+_VECTORS_AT_ONCE = 512
+_BYTES_AT_ONCE = 64 * 1024
 _OVERSAMPLING = 8
 _POWER_PASSES = 2
 
+_SLICE = "side long, blocks binary, firsts binary"
+_SLICE_BYTES = 2 * 1024 * 1024
+_SLICE_PASSAGES = 12_000
+
+# The lengths to which the uses of a term in a slice are filled up.
+_WIDTHS = np.unique(np.floor(1.4 ** np.arange(40)).astype(np.intp))
+
+# Hashed terms hardly compress, and a reader holds a whole row group of these long rows.
+_PLAIN_STORAGE = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 4 * 1024 * 1024,
+}
+
+# Every task hands on a whole product, so it takes a number of passages between these.
+_TASK_PASSAGES = (1 << 16, 1 << 21)
+
 
 @dataclass(frozen=True)
 class PassageGrid:
@@ -60,157 +71,198 @@ class PassageGrid:
         first_words = (firsts - starts[rows]) * BLOCK_WORDS
         return cls(blocks.reshape(-1, BLOCK_WORDS), firsts, rows, first_words)
 
-    def terms(self) -> np.ndarray:
-        """A row of terms for each passage."""
-        return np.hstack([self.blocks[self.first_blocks], self.blocks[self.first_blocks + 1]])
+    def parts(self, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Up to ``size`` passages at a time: the first's number, their blocks and first blocks."""
+        for first in range(0, len(self.rows), size):
+            wanted = self.first_blocks[first : first + size]
+            yield first, self.blocks[wanted[0] : wanted[-1] + 2], wanted - wanted[0]
 
     def directions(self, term_vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """The passages' latent unit vectors, some at a time, with the number of the first."""
-        for first in range(0, len(self.rows), _PASSAGES_AT_ONCE):
-            wanted = self.first_blocks[first : first + _PASSAGES_AT_ONCE]
-            sums = _summed(self.blocks[wanted[0] : wanted[-1] + 2], term_vectors)
-            vectors = (sums[:-1] + sums[1:])[wanted - wanted[0]]
+        for first, blocks, firsts in self.parts(_PASSAGES_AT_ONCE):
+            sums = _summed(blocks, term_vectors)
+            vectors = (sums[:-1] + sums[1:])[firsts]
             lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors)).clip(min=1e-9)
             yield first, vectors / lengths[:, None]
 
 
-def fit_term_vectors(
-    docs: DataFrame, queries: DataFrame, max_passages: int, rank: int = 128
-) -> np.ndarray:
+def word_slices(texts: pa.Array) -> Iterator[tuple[slice, Sequences]]:
+    """Long ranges of rows with their words, split in steps that fit the processor's cache."""
+    for at in row_slices(texts, _SLICE_BYTES):
+        parts = [plain_words(some) for _, some in text_slices(texts[at], _BYTES_AT_ONCE)]
+        lengths = np.concatenate([part.lengths for part in parts])
+        yield at, Sequences(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
+
+def fit_term_vectors(docs: DataFrame, queries: DataFrame, rank: int = 128) -> np.ndarray:
     """Each term's IDF times its latent coordinates, so that a passage is the sum of its words.
 
-    IDF is counted over every passage of both tables. The SVD is fitted on at most ``max_passages``
-    distinct passages of each, chosen by hash. The two samples weigh the same, or the directions
-    that tell the few queries apart would be the first to be lost.
+    IDF and the SVD both cover every passage of both tables. The two tables weigh the same in the
+    SVD, or the directions that tell the few queries apart would be the first to be lost.
     """
-    corpus, asked = docs.select(text_bytes()), queries.select(text_bytes())
-    in_corpus, in_queries = _passage_frequencies(corpus), _passage_frequencies(asked)
-    frequencies = in_corpus + in_queries
-    idf = np.log((2 + frequencies[_NO_WORD]) / (1 + frequencies)).astype(np.float32)
-    idf[_NO_WORD] = 0
+    spark = docs.sparkSession
+    with staging_folder(spark, shared_folder(spark)) as folder, shuffles_released(spark):
+        slices = _slices(docs, table=0).union(_slices(queries, table=1))
+        slices.write.options(**_PLAIN_STORAGE).parquet(folder)
+        matrix = spark.read.schema(_SLICE).parquet(folder)
+        by_table = _passage_frequencies(matrix)
+        frequencies, sizes = by_table.sum(axis=0), by_table[:, _NO_WORD]
+        idf = np.log((2 + frequencies[_NO_WORD]) / (1 + frequencies)).astype(np.float32)
+        idf[_NO_WORD] = 0
+
+        most, fewest = (1 + int(sizes.sum()) // passages for passages in _TASK_PASSAGES)
+        tasks = min(max(spark.sparkContext.defaultParallelism, fewest), most)
+        weights = 1 / sizes.clip(min=1)
+        return _right_singular_vectors(matrix.coalesce(tasks), weights, idf, rank) * idf[:, None]
+
+
+def _slices(texts: DataFrame, table: int) -> DataFrame:
+    """The passages of all texts, many to a row, so that words are split only once for the fit."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, words in word_slices(batch["text"]):
+                for _, blocks, firsts in PassageGrid.of(words).parts(_SLICE_PASSAGES):
+                    packed = [blocks.tobytes()], [firsts.astype(np.uint16).tobytes()]
+                    yield pa.record_batch([[table], *packed], ["side", "blocks", "firsts"])
 
-    sample, size = _sample(corpus, in_corpus[_NO_WORD], max_passages)
-    query_sample, query_size = _sample(asked, in_queries[_NO_WORD], max_passages)
-    shard = F.pmod(F.hash("terms"), F.lit(1 + (size + query_size) // _SHARD_PASSAGES))
-    matrix = sample.union(query_sample).withColumn("shard", shard)
-    return _right_singular_vectors(matrix, idf, rank) * idf[:, None]
+    return texts.select(text_bytes()).mapInArrow(pack, _SLICE)
 
 
-def _passages_in(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Rows of terms in ascending order, one for each passage of the texts."""
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each slice's table, its blocks of terms, and the first block of each of its passages."""
     for batch in batches:
-        for _, texts in text_slices(batch["text"]):
-            terms = PassageGrid.of(plain_words(texts)).terms()
-            # Processors sort 32-bit numbers several times faster than shorter ones.
-            yield np.sort(terms.astype(np.int32), axis=1).astype(np.uint16)
+        for table, blocks, firsts in zip(*batch.columns):
+            terms = np.frombuffer(blocks.as_py(), np.uint16).reshape(-1, BLOCK_WORDS)
+            yield table.as_py(), terms, np.frombuffer(firsts.as_py(), np.uint16).astype(np.intp)
+    pa.default_memory_pool().release_unused()
 
 
-def _passage_frequencies(texts: DataFrame) -> np.ndarray:
-    """How many passages hold each term. The entry of the padding term counts all passages."""
+def _repeats(blocks: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each further use of a term in a passage: the passage, the term, and its uses before."""
+    # Processors sort 32-bit numbers several times faster than shorter ones.
+    terms = np.hstack([blocks[:-1], blocks[1:]]).take(firsts, axis=0).astype(np.int32)
+    terms.sort(axis=1)
+    new = changes(terms.ravel())
+    new[:: terms.shape[1]] = True
+    places = np.flatnonzero(~new)
+    earlier = places - np.maximum.accumulate((places - 1) * new[places - 1])
+    return places // terms.shape[1], terms.ravel()[places], earlier
+
+
+def _passage_frequencies(matrix: DataFrame) -> np.ndarray:
+    """How many passages of either table hold each term. The padding term counts all passages."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(N_TERMS, np.int64)
-        for terms in _passages_in(batches):
-            new = np.diff(terms, axis=1, prepend=np.uint16(_NO_WORD)) > 0
-            counts += np.bincount(terms[new], minlength=N_TERMS)
-            counts[_NO_WORD] += len(terms)
+        counts = np.zeros((2, N_TERMS), np.int64)
+        for table, blocks, firsts in _unpacked(batches):
+            terms = blocks.take(np.concatenate([firsts, firsts + 1]), axis=0)
+            found = np.bincount(terms.ravel(), minlength=N_TERMS)
+            found -= np.bincount(_repeats(blocks, firsts)[1], minlength=N_TERMS)
+            found[_NO_WORD] = len(firsts)
+            counts[table] += found
         seen = np.flatnonzero(counts)
-        yield pa.record_batch({"term": seen, "passages": counts[seen]})
+        yield pa.record_batch({"cell": seen, "passages": counts.ravel()[seen]})
 
-    partial = texts.mapInArrow(count, "term long, passages long")
-    totals = partial.groupBy("term").agg(F.sum("passages").alias("passages")).toArrow()
-    frequencies = np.zeros(N_TERMS, np.int64)
-    frequencies[totals["term"].to_numpy()] = totals["passages"].to_numpy()
+    partial = matrix.mapInArrow(count, "cell long, passages long")
+    totals = partial.groupBy("cell").agg(F.sum("passages").alias("passages")).toArrow()
+    frequencies = np.zeros((2, N_TERMS), np.int64)
+    frequencies.ravel()[totals["cell"].to_numpy()] = totals["passages"].to_numpy()
     return frequencies
 
 
-def _sample(texts: DataFrame, n_passages: int, limit: int) -> tuple[DataFrame, int]:
-    """At most ``limit`` distinct passages, weighing 1 together, and their number.
+def _right_singular_vectors(
+    matrix: DataFrame, weights: np.ndarray, idf: np.ndarray, rank: int
+) -> np.ndarray:
+    """Find the range by power passes from a random start, then solve the small problem in it.
 
-    Texts are drawn first, so that most are never split into words, and then passages of those.
+    The Nyström form of that problem needs only the last pass's basis and product.
     """
-    wanted = 2 * limit / max(n_passages, 1)
-    text_share = min(4 * float(wanted), 1.0)
-    share = wanted / text_share
-    texts = texts.where(drawn("text", text_share))
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for terms in _passages_in(batches):
-            lots = scrambled(scrambled(terms.view(np.uint64)).sum(axis=1)) / 2.0**64
-            chosen = terms[lots < share].view(np.uint8)
-            packed = binary_array(chosen.ravel(), np.full(len(chosen), chosen.shape[1]))
-            yield pa.record_batch({"lot": lots[lots < share], "terms": packed})
-
-    passages = texts.mapInArrow(draw, "lot double, terms binary").distinct()
-    sample = checkpointed(passages.orderBy("lot", "terms").limit(limit).select("terms"))
-    size = sample.count()
-    return sample.withColumn("weight", F.lit(1 / max(size, 1))), size
-
-
-def _right_singular_vectors(matrix: DataFrame, idf: np.ndarray, rank: int) -> np.ndarray:
-    """Find the range by power passes from a random start, then solve the small problem in it."""
-    width = rank + _OVERSAMPLING
-    basis = np.random.default_rng(0).standard_normal((N_TERMS, width), np.float32)
+    product = np.random.default_rng(0).standard_normal((N_TERMS, rank + _OVERSAMPLING), np.float32)
     for _ in range(_POWER_PASSES):
-        basis = _orthonormal(_product(matrix, idf, basis, _add_to_terms, N_TERMS) * idf[:, None])
-    _, rotation = np.linalg.eigh(_product(matrix, idf, basis, _add_to_gram, width))
-    return basis @ rotation[:, ::-1][:, :rank]
+        basis = _orthonormal(product)
+        product = _product(matrix, weights, idf, basis)
+    factor = product @ _inverse_root(_inner_products(basis, product), tolerance=1e-6)
+    return np.ascontiguousarray(_orthonormal(factor)[:, ::-1][:, :rank])
 
 
 def _product(
-    matrix: DataFrame,
-    idf: np.ndarray,
-    basis: np.ndarray,
-    add: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], None],
-    height: int,
+    matrix: DataFrame, weights: np.ndarray, idf: np.ndarray, basis: np.ndarray
 ) -> np.ndarray:
-    """Project every passage on ``basis`` and let ``add`` gather the projections in a matrix."""
-    shape = (height, basis.shape[1])
+    """The Gram matrix of the passages' unit vectors, weighted by table, times ``basis``."""
+    shape = basis.shape
     shared = matrix.sparkSession.sparkContext.broadcast(basis * idf[:, None])
 
-    def multiply(shard: pa.Table) -> np.ndarray:
+    def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(shape, np.float32)
-        for batch in shard.sort_by("terms").to_batches(_PASSAGES_AT_ONCE):
-            packed = b"".join(batch["terms"].to_pylist())
-            terms = np.frombuffer(packed, np.uint16).reshape(len(batch), -1)
-            repeats = (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-            squared_norms = (repeats * idf[terms] ** 2).sum(axis=1)
-            weights = (batch["weight"].to_numpy() / squared_norms).astype(np.float32)
-            add(total, terms, _summed(terms, shared.value), weights[:, None])
+        for table, blocks, firsts in _unpacked(batches):
+            scales = np.zeros((len(blocks) - 1, 1), np.float32)
+            scales[firsts, 0] = weights[table] / _squared_norms(blocks, firsts, idf)
+            # A block is summed once for both of its passages, and gets both their projections.
+            sums = _summed(blocks, shared.value)
+            projected = sums[:-1] + sums[1:]
+            projected *= scales
+            by_block = np.empty((len(blocks) + 1, shape[1]), np.float32)
+            np.add(projected[:-1], projected[1:], out=by_block[1:-2])
+            by_block[0], by_block[-2], by_block[-1] = projected[0], projected[-1], 0
+            _add_to_terms(total, blocks, by_block)
         return total
 
-    product = sum_over_shards(matrix, multiply, shape)
+    product = sum_over_partitions(matrix, multiply, shape)
     shared.destroy()
+    product *= idf[:, None]
     return product
 
 
-def _add_to_terms(
-    total: np.ndarray, terms: np.ndarray, projected: np.ndarray, weights: np.ndarray
-) -> None:
-    order = np.argsort(terms, axis=None, kind="stable")
-    ordered = terms.ravel()[order]
-    firsts = np.flatnonzero(changes(ordered))
-    spread = np.ascontiguousarray((projected * weights).T).take(order // terms.shape[1], axis=1)
-    total[ordered[firsts]] += np.add.reduceat(spread, firsts, axis=1).T
+def _squared_norms(blocks: np.ndarray, firsts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The squared length of each passage's TF-IDF vector."""
+    by_block = np.einsum("ij,ij->i", *[idf.take(blocks)] * 2)
+    passages, terms, earlier = _repeats(blocks, firsts)
+    further = np.bincount(passages, 2 * earlier * idf.take(terms) ** 2, len(firsts))
+    return by_block[firsts] + by_block[firsts + 1] + further
 
 
-def _add_to_gram(
-    total: np.ndarray, terms: np.ndarray, projected: np.ndarray, weights: np.ndarray
-) -> None:
-    total += projected.T @ (projected * weights)
+def _add_to_terms(total: np.ndarray, blocks: np.ndarray, by_block: np.ndarray) -> None:
+    """Add each block's vector to all its terms. ``by_block`` ends with a further row of zeros.
+
+    Terms that are about equally frequent are summed together, filled up with that row.
+    """
+    order = np.argsort(blocks, axis=None, kind="stable")[np.count_nonzero(blocks == _NO_WORD) :]
+    terms, holders = blocks.take(order), np.append(order // BLOCK_WORDS, len(blocks))
+    starts = np.flatnonzero(changes(terms))
+    counts = np.diff(starts, append=len(terms))
+    widths = _WIDTHS.take(np.searchsorted(_WIDTHS, counts))
+    for width in np.flatnonzero(np.bincount(widths)):
+        alike, steps = np.flatnonzero(widths == width), np.arange(width)
+        places = np.where(steps < counts[alike, None], starts[alike, None] + steps, len(terms))
+        rows, sums = terms[starts[alike]], _summed(holders.take(places), by_block)
+        sums += total.take(rows, axis=0)
+        total[rows] = sums
 
 
 def _orthonormal(vectors: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of the columns' span, filled up with zero columns if that is smaller."""
-    parts = (part.astype(np.float64) for part in np.array_split(vectors, 16))
-    strengths, axes = np.linalg.eigh(sum(part.T @ part for part in parts))
-    strong = strengths > 1e-10 * strengths[-1]
-    scales = strong / np.sqrt(np.where(strong, strengths, 1))
-    return vectors @ (axes * scales).astype(np.float32)
-
-
-def _summed(terms: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
-    sums = np.zeros((len(terms), term_vectors.shape[1]), np.float32)
-    for column in terms.T:
-        sums += term_vectors.take(column, axis=0)
+    """The left singular vectors, weakest first, with zero columns where the span is smaller."""
+    return vectors @ _inverse_root(_inner_products(vectors, vectors), tolerance=1e-10)
+
+
+def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    parts = zip(np.array_split(left, 16), np.array_split(right, 16))
+    return sum(one.T.astype(np.float64) @ other.astype(np.float64) for one, other in parts)
+
+
+def _inverse_root(gram: np.ndarray, tolerance: float) -> np.ndarray:
+    strengths, axes = np.linalg.eigh(gram)
+    strong = strengths > tolerance * strengths[-1]
+    return (axes * strong / np.sqrt(np.where(strong, strengths, 1))).astype(np.float32)
+
+
+def _summed(rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The sum of the vectors that each row names, in steps that fit the processor's cache."""
+    if rows.shape[1] == 1:
+        return vectors.take(rows[:, 0], axis=0)
+    sums = np.empty((len(rows), vectors.shape[1]), np.float32)
+    ones, step = np.ones(rows.shape[1], np.float32), max(_VECTORS_AT_ONCE // rows.shape[1], 1)
+    for first in range(0, len(rows), step):
+        named = vectors.take(rows[first : first + step].T, axis=0)
+        np.dot(ones, named.reshape(len(ones), -1), out=sums[first : first + step].ravel())
     return sums
