@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from tests import odd_tables
+from tillbook.plans.load import load_ledger
 from tillbook.sources.inputs import read_ledger
 from tillbook.sources.warehouse import Warehouse
 
@@ -86,3 +87,13 @@ def any_sales(request):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def large_ledger(spark, warehouse, monkeypatch):
+    """The number of sales in a loaded table that is large for tasks of 2,000 rows."""
+    size = 10_000 * spark.sparkContext.defaultParallelism
+    sales = spark.range(size).selectExpr("id AS invoice_id", "DATE '2024-01-01' AS sale_date")
+    load_ledger(sales, warehouse)
+    monkeypatch.setattr("tillbook.operators.sizing.TASK_ROWS", 2_000)
+    return size

@@ -1,5 +1,11 @@
 """Look at how Spark runs a DataFrame."""
 
+import json
+from collections import namedtuple
+from contextlib import contextmanager
+
+Task = namedtuple("Task", "rows_shuffled rows_written")
+
 
 def final_plan(result):
     """Run a DataFrame and return the nodes of the plan that it ended up with."""
@@ -29,3 +35,27 @@ def rows_scanned(result):
     """How many rows the Parquet readers hand on while a DataFrame is computed."""
     scans = file_scans(final_plan(result))
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@contextmanager
+def recorded_tasks(spark, folder):
+    """A list that holds, once the block has ended, the tasks that an event log shows for it."""
+    context, java, tasks = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm, []
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    log = java.org.apache.spark.scheduler.EventLoggingListener(
+        "events", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "events").read_text().splitlines():
+        if metrics := json.loads(line).get("Task Metrics"):
+            shuffled = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            tasks.append(Task(shuffled, metrics["Output Metrics"]["Records Written"]))

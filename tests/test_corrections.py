@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.plans import recorded_tasks
 from tests.rows import (
     HEADER,
     assert_same_rows,
@@ -178,3 +179,15 @@ def test_restating_moves_sales_between_months_and_can_be_repeated(spark, warehou
     expected = {(datetime.date(2023, month, 1), *rest) for month, rest in figures.items()}
     stored = tuples(corrections.monthly_figures(warehouse).read())
     assert len(stored) == 5 and set(stored) == expected | {(None, 1, 1, 10, 10)}
+
+
+def test_a_large_merge_is_settled_in_small_tasks(
+    spark, warehouse, large_ledger, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(sales_table, "MAX_PENDING_CORRECTIONS", 0)
+    voids = [void(number, number) for number in range(0, large_ledger, 1000)]
+    with recorded_tasks(spark, tmp_path) as tasks:
+        corrections.merge_corrections(frame(spark, voids, CORRECTION), warehouse)
+    written = [task.rows_written for task in tasks]
+    assert warehouse.sales.read().count() == large_ledger - len(voids) <= sum(written)
+    assert max(written) <= 4_000

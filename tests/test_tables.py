@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.plans import rows_scanned
+from tests.plans import recorded_tasks, rows_scanned
 from tests.rows import assert_same_rows, correction, frame, sale, sales_frame, tuples, void
 from tillbook.plans.corrections import merge_corrections
 from tillbook.plans.load import load_export, load_ledger
@@ -193,6 +193,15 @@ def test_a_write_into_one_partition_is_shared_among_tasks(spark, warehouse):
     assert len(table.read().inputFiles()) > 1 and table.read().count() == 200_000
 
 
+def test_a_large_write_gives_no_task_more_rows_than_it_sorts_with_ease(spark, warehouse, tmp_path):
+    key, day = F.sha2(F.col("id").cast("string"), 256), F.lit(MONDAY)
+    monday = spark.range(800_000, numPartitions=8).withColumns({"key": key, "day": day})
+    with recorded_tasks(spark, tmp_path) as tasks:
+        warehouse.table("busy day", SHAPE, "day").replace(monday)
+    written = [task.rows_written for task in tasks]
+    assert sum(written) == 800_000 and max(written) <= 500_000
+
+
 def test_all_five_lookups_skip_most_of_a_table_with_large_months(spark, warehouse):
     def one_of(count, salt):
         return F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(count)).cast("int")

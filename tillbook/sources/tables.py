@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.operators.joins import join_on
+from tillbook.operators.sizing import TASK_ROWS, enough_tasks
 from tillbook.schema import TEXT, record
 from tillbook.session import configured
 from tillbook.sources import files
@@ -39,9 +40,9 @@ _WANTED_BLOCKS = 128
 _BLOCK_ROWS = (1_000, 100_000)
 _USUAL_PARTITIONS = 24
 
-# A write is shared among all cores, as far as each task's part stays within these sizes.
-_TASK_BYTES = (2 * 1024**2, 128 * 1024**2)
+# A write is shared among all cores, as far as the part that each task sorts stays within bounds.
 _SHUFFLED_ROW_BYTES = 80
+_TASK_BYTES = (2 * 1024**2, TASK_ROWS * _SHUFFLED_ROW_BYTES)
 _FILES_PER_TASK = 128
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -183,7 +184,7 @@ class Table:
 
     def draft_as_they_lie(self, rows: DataFrame) -> "Draft":
         """Like ``draft`` without a shuffle, for rows that come in well-sized partitions."""
-        table = self.snapshot()
+        table = dataclasses.replace(self.snapshot(), rows_to_write=rows.count())
         return Draft(table, table._write(self._conformed(rows)))
 
     def replace(self, rows: DataFrame) -> None:
@@ -271,10 +272,13 @@ class Table:
         return _within(_BLOCK_ROWS, self.partition_rows / _WANTED_BLOCKS)
 
     def _task_size(self) -> dict[str, str]:
-        """A file's overhead shrinks with the tasks, or a scan would pack large files together."""
+        """Scans are divided too, since the writer sorts even unshuffled rows by partition.
+
+        A file's overhead shrinks with the tasks, or a scan would pack large files together.
+        """
         cores = self.spark.sparkContext.defaultParallelism
         task_bytes = _within(_TASK_BYTES, self.rows_to_write * _SHUFFLED_ROW_BYTES / cores)
-        return {
+        return enough_tasks(self.spark, self.rows_to_write) | {
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
             "spark.sql.files.openCostInBytes": str(task_bytes // _FILES_PER_TASK),
         }
