@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import duck
+from tests.plans import recorded_tasks
 from tests.rows import (
     arrow_table,
     assert_same_rows,
@@ -23,6 +24,7 @@ from tillbook.functions.exact import as_doubles
 from tillbook.plans import corrections
 from tillbook.plans.load import load_ledger
 from tillbook.schema import CORRECTION, FIELDS, SALE, TILL_MESSAGE
+from tillbook.sources import sales_table
 from tillbook.sources.inputs import input_path
 from tillbook.sources.tables import Table
 from tillbook.streaming import ingest, live_reports, monitors, runner, spells
@@ -194,3 +196,16 @@ def test_small_batches_add_one_file_each_until_they_are_compacted(feed, warehous
         feed.send(ingest.clean_and_load, [message(number) for number in range(100 * batch)])
         stored = warehouse.sales.read()
         assert (stored.count(), len(stored.inputFiles())) == (100 * batch, file_count)
+
+
+def test_streamed_corrections_are_settled_in_small_tasks(
+    feed, warehouse, large_ledger, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(sales_table, "MAX_PENDING_CORRECTIONS", 0)
+    voids = [void(number, number) for number in range(0, large_ledger, 1000)]
+    feed.deliver(arrow_table(voids, CORRECTION))
+    with recorded_tasks(warehouse.spark, tmp_path) as tasks:
+        feed.run(ingest.apply_corrections, read_correction_feed)
+    written = [task.rows_written for task in tasks]
+    assert warehouse.sales.read().count() == large_ledger - len(voids) <= sum(written)
+    assert max(written) <= 4_000
