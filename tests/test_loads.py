@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tests.plans import recorded_tasks
 from tests.rows import assert_same_rows, frame, raw_frame, raw_row, sale, sales_frame, tuples
 from tillbook.plans import incremental, load
 from tillbook.plans.deliveries import file_register, load_delivery
@@ -145,3 +146,12 @@ def test_only_months_with_a_usable_row_are_replaced(spark, warehouse):
         assert invoices(warehouse) == [2, 3, 4, 6]
         assert reasons(warehouse) == ["bad_rating", "no_sale_date"]
     assert untouched < set(warehouse.sales.read().inputFiles())
+
+
+def test_known_invoices_are_found_in_small_tasks(spark, warehouse, large_ledger, tmp_path):
+    numbers = spark.range(large_ledger + 10).toDF("invoice_id")
+    export = numbers.crossJoin(F.broadcast(raw_frame(spark, [raw_row()]).drop("invoice_id")))
+    with recorded_tasks(spark, tmp_path) as tasks:
+        incremental.append_new_invoices(export, warehouse)
+    assert warehouse.sales.read().count() == large_ledger + 10
+    assert max(task.rows_shuffled for task in tasks) <= 4_000
