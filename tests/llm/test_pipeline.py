@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, by_id, data_folder, document, documents, prose
-from tillbook.llm import queries
+from tillbook.llm import decontamination, queries
+from tillbook.llm.characters import plain_words
+from tillbook.llm.latent_space import PassageGrid, fit_term_vectors
 from tillbook.llm.token_counts import count_tokens
 
 ITEM = {"item_id": 1, "text": prose("item", 40)}
@@ -75,3 +77,19 @@ def test_a_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, stag
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, data_folder(tmp_path)).collect() == []
+
+
+def test_leaks_are_sought_in_a_space_fitted_on_every_document(spark, tmp_path, monkeypatch):
+    spaces = []
+
+    def fit_and_keep(*arguments):
+        spaces.append(fit_term_vectors(*arguments))
+        return spaces[-1]
+
+    monkeypatch.setattr(decontamination, "fit_term_vectors", fit_and_keep)
+    rare = [f"word{n}" for n in range(40_000)]
+    docs = documents(spark, [*(f"common {word}" for word in rare), ITEM["text"]])
+    folder = data_folder(tmp_path, benchmark=[ITEM])
+    assert set(by_id(corpus_pipeline.drop_benchmark_leaks(spark, docs, folder))) == {*range(40_000)}
+    terms = PassageGrid.of(plain_words([word.encode() for word in rare])).blocks[::2, 0]
+    assert spaces[0][terms].any(axis=1).all()
