@@ -19,10 +19,12 @@ from tests.rows import (
     tuples,
     void,
 )
+from tillbook.operators.sizing import Measured
 from tillbook.plans import corrections, incremental
 from tillbook.plans.deliveries import load_delivery
 from tillbook.plans.load import load_ledger
 from tillbook.schema import CORRECTION
+from tillbook.session import configured
 from tillbook.sources import sales_table
 from tillbook.sources.export_files import read_lines, standard_header_names
 from tillbook.sources.sales_table import PENDING
@@ -191,3 +193,14 @@ def test_a_large_merge_is_settled_in_small_tasks(
     written = [task.rows_written for task in tasks]
     assert warehouse.sales.read().count() == large_ledger - len(voids) <= sum(written)
     assert max(written) <= 4_000
+
+
+def test_a_much_repeated_invoice_floods_no_task_of_the_file_search(spark, warehouse, tmp_path):
+    columns = "least(id, 100) AS invoice_id", "DATE '2024-01-01' AS sale_date"
+    load_ledger(spark.range(50_000).selectExpr(*columns), warehouse)
+    invoices = Measured(spark.range(101).toDF("invoice_id"), is_small=False)
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, no_broadcasts), recorded_tasks(spark, tmp_path) as tasks:
+        found = warehouse.sales._files_with(invoices)
+    assert len(found) == len(warehouse.sales.read().inputFiles())
+    assert max(task.rows_shuffled for task in tasks) <= 1_000

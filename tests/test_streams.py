@@ -21,9 +21,11 @@ from tests.rows import (
     void,
 )
 from tillbook.functions.exact import as_doubles
+from tillbook.operators.sizing import SMALL_LIMIT_SETTING
 from tillbook.plans import corrections
 from tillbook.plans.load import load_ledger
 from tillbook.schema import CORRECTION, FIELDS, SALE, TILL_MESSAGE
+from tillbook.session import configured
 from tillbook.sources import sales_table
 from tillbook.sources.inputs import input_path
 from tillbook.sources.tables import Table
@@ -209,3 +211,24 @@ def test_streamed_corrections_are_settled_in_small_tasks(
     written = [task.rows_written for task in tasks]
     assert warehouse.sales.read().count() == large_ledger - len(voids) <= sum(written)
     assert max(written) <= 4_000
+
+
+def test_corrections_too_many_to_broadcast_meet_the_sales_in_small_tasks(
+    spark, feed, warehouse, large_ledger, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(sales_table, "MAX_PENDING_CORRECTIONS", 0)
+    # The rewrite gets small tasks too, to match the small table.
+    monkeypatch.setattr("tillbook.sources.tables._TASK_BYTES", (8_000, 8_000))
+    settings = {
+        SMALL_LIMIT_SETTING: "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    voids = [void(number, number) for number in range(0, large_ledger, 1000)]
+    feed.deliver(arrow_table(voids, CORRECTION))
+    with configured(spark, settings), recorded_tasks(spark, tmp_path) as tasks:
+        feed.run(ingest.apply_corrections, read_correction_feed)
+    left = sorted(number for (number,) in tuples(warehouse.sales.read(), "invoice_id"))
+    assert left == [number for number in range(large_ledger) if number % 1000]
+    assert not warehouse.sales.correction_folders(sales_table.PENDING)
+    assert max(task.rows_shuffled for task in tasks) <= 4_000

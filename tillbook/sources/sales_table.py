@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_start
 from tillbook.operators.cleaning import with_amounts
 from tillbook.operators.corrections import newer_than, replacement_rows, winning_corrections
-from tillbook.operators.joins import common_keys
-from tillbook.operators.sizing import broadcast_if_small, measured
+from tillbook.operators.joins import common_keys, sized_for_keys
+from tillbook.operators.sizing import Measured, broadcast_if_small, measured
 from tillbook.schema import CORRECTION, DAY, MOMENT, SALE, TEXT, WHOLE, record
 from tillbook.session import checkpointed
 from tillbook.sources import files
@@ -118,7 +118,7 @@ class SalesTable(Table):
         before, winners = table.version(), winning_corrections(table._corrections(PENDING))
         settled = table._correction_store().draft(winners)
         invoices = measured(settled.read().select("invoice_id"))
-        outdated = table._files_with(invoices.for_join())
+        outdated = table._files_with(invoices)
 
         stored, added = table.read_folders(outdated), table._replacements(settled.read())
         staying = stored.join(invoices.for_join(), "invoice_id", "left_anti")
@@ -157,13 +157,20 @@ class SalesTable(Table):
         affected = known.join(invoices, "invoice_id", "left_semi")
         return self._with_pending(version, checkpointed(winning_corrections(affected)))
 
-    def _files_with(self, invoices: DataFrame) -> list[str]:
-        """Only invoice numbers are read, and only from row groups within the invoices' range."""
+    def _files_with(self, invoices: Measured) -> list[str]:
+        """Only invoice numbers are read, and only from row groups within the invoices' range.
+
+        File names and repeated rows shrink to almost nothing in a shuffle but are sorted in full,
+        so a search that shuffles goes by counted rows and drops repeats first.
+        """
         number, version = F.col("invoice_id"), self.version()
-        in_range = number.between(*invoices.agg(F.min(number), F.max(number)).first())
+        in_range = number.between(*invoices.rows.agg(F.min(number), F.max(number)).first())
         rows = self.read_folders(version.folders, version.dropped_files, file=F.expr(FILE_OF_ROW))
-        found = rows.where(in_range).join(invoices, "invoice_id", "left_semi")
-        return sorted(file for (file,) in found.select("file").distinct().collect())
+        places = rows.where(in_range).select("invoice_id", "file")
+        if invoices.is_small:
+            return _files_among(places, invoices.for_join())
+        with sized_for_keys(places, invoices.rows, "invoice_id"):
+            return _files_among(places.distinct(), invoices.rows)
 
     def _folders_in_use(self, version: Version) -> list[str]:
         dropped = set(version.dropped_files)
@@ -218,5 +225,10 @@ def sold_between(first: datetime.date, last: datetime.date) -> Column:
     return in_months & F.col("sale_date").between(first, last)
 
 
+def _files_among(places: DataFrame, invoices: DataFrame) -> list[str]:
+    found = places.join(invoices, "invoice_id", "left_semi")
+    return sorted(file for (file,) in found.select("file").distinct().collect())
+
+
 def _in_months(month: Column, months: Collection[Partition]) -> Column:
     return F.coalesce(month.cast(TEXT), F.lit("")).isin([name or "" for name in months])
